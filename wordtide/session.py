@@ -7,11 +7,20 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+# Streaming jobs build the same plans for every micro-batch. The last two settings spare them a
+# stack capture per expression and the recompiling of generated code.
+SESSION_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(name: str = "wordtide", options: Mapping[str, str] | None = None) -> SparkSession:
     """Return a UTC session. The master and its resources are left to ``spark-submit``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map=defaults | dict(options or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=SESSION_DEFAULTS | dict(options or {}))
+    return builder.getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:
