@@ -1,11 +1,16 @@
 """Small tools for driving streams, and plain Python statements of the text rules."""
 
 import re
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.sinks.base import Sink
+from wordtide.streaming.runtime import drain
 
 START = datetime(2024, 3, 1, tzinfo=UTC)
 
@@ -26,6 +31,21 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
 
 
+def stored_rows(capture: str, table: str) -> list[SimpleNamespace]:
+    """A captured table, read without Spark."""
+    return [SimpleNamespace(**row) for row in pq.read_table(f"{capture}/{table}.parquet").to_pylist()]
+
+
+def record(offset: int, payload: bytes | None, key: bytes | None = None, ids=(), second: float = 0) -> tuple:
+    """A record of partition 0 of the topic ``t``, with one ``record-id`` header per id."""
+    headers = [("record-id", record_id) for record_id in ids]
+    return "t", 0, offset, key, payload, at(second - 1), 0, headers, at(second)
+
+
+def text_of(data: bytes | None) -> str | None:
+    return None if data is None else data.decode(errors="replace")
+
+
 def split_raw(line: str | None) -> list[str]:
     if line is None:
         return []
@@ -51,6 +71,13 @@ class Inbox:
         frame.repartition(1).write.mode("append").parquet(self._path)
 
 
+def feed_with_restarts(inbox: Inbox, start: Callable[[], StreamingQuery], *batches: list[tuple]) -> None:
+    """Run a job once for each batch, so that all it remembers must come from its checkpoint."""
+    for batch in batches:
+        inbox.add(*batch)
+        drain(start())
+
+
 class Recorder(Sink):
     """Keeps the named columns of each batch. A repeated batch replaces itself."""
 

@@ -24,14 +24,17 @@ class Style(Enum):
 
     def parse(self, line: Column) -> Column:
         """A ``(style, word, count)`` struct if the whole line is in this style, or else null."""
-        before, between, after = (re.escape(text) for text in self.value)
-        pattern = rf"\A{before}(\S*){between}({COUNT_PATTERN}){after}\z"
+        before, between, after = self.value
+        pattern = rf"\A{re.escape(before)}\S*{re.escape(between)}{COUNT_PATTERN}{re.escape(after)}\z"
+        ending = F.substring_index(line, between, -1)
+        digits = F.left(ending, F.length(ending) - len(after))
+        word_length = F.length(line) - F.length(ending) - len(before + between)
         return F.when(
             line.rlike(pattern),
             F.struct(
                 F.lit(self.name.lower()).alias("style"),
-                F.regexp_extract(line, pattern, 1).alias("word"),
-                F.regexp_extract(line, pattern, 2).try_cast("long").alias("count"),
+                F.substring(line, len(before) + 1, word_length).alias("word"),
+                digits.try_cast("long").alias("count"),
             ),
         )
 

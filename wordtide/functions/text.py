@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wordtide.functions.arrays import with_value
+
 # The characters that separate raw words: space, tab, LF, VT, FF and CR.
 SEPARATORS = " \t\n\x0b\f\r"
 
@@ -37,11 +39,12 @@ def spellings(text: Column) -> Column:
 
 def text_lines(text: Column) -> Column:
     """Cut text at LF or CR LF. A lone CR stays, and the last line needs no ending."""
+
+    def without_empty_end(lines: Column) -> Column:
+        return F.slice(lines, 1, F.size(lines) - (F.element_at(lines, -1) == "").cast("int"))
+
     pieces = F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
-    return F.transform(
-        F.array(pieces),
-        lambda lines: F.slice(lines, 1, F.size(lines) - (F.element_at(lines, -1) == "").cast("int")),
-    )[0]
+    return with_value(pieces, without_empty_end)
 
 
 def without_final_cr(line: Column) -> Column:
@@ -66,8 +69,5 @@ def neighbour_pairs(words: Column, reach: int = 1) -> Column:
             F.slice(items, 1 + distance, count).alias("second_word"),
         )
 
-    # Passing the words through a one-element array tokenizes the text once, not once per slice.
-    return F.transform(
-        F.array(words),
-        lambda items: F.concat(*(pairs_apart(items, distance) for distance in range(1, reach + 1))),
-    )[0]
+    distances = range(1, reach + 1)
+    return with_value(words, lambda items: F.concat(*(pairs_apart(items, d) for d in distances)))

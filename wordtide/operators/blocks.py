@@ -16,18 +16,23 @@ SAMPLES_PER_BLOCK = 64
 INSTANT_BLOCK_SECONDS = 10
 
 
-def order_block(rows: DataFrame, order: Sequence[str], blocks: int | None = None) -> Column:
+def order_block(
+    rows: DataFrame, order: Sequence[str], blocks: int | None = None, size: int | None = None
+) -> Column:
     """A block number, from 0 up to ``blocks - 1``, that never falls along the ``order`` columns.
 
     The cuts come from a fixed-size sample of whole positions, so the blocks stay even when the
     leading column ties or has outliers. The sample is taken now and built into the expression,
     which therefore gives the same number in every branch of a plan and on every task retry.
     It only balances the work: results never depend on where the cuts lie.
+
+    ``size`` is the number of rows, if the caller has counted them already.
     """
     blocks = blocks or BLOCKS_PER_TASK * parallelism(rows.sparkSession)
     position = F.struct(*(_exact(rows, name).alias(name) for name in order))
     positions = rows.select(position.alias("position"))
-    fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(rows.count(), 1))
+    size = rows.count() if size is None else size
+    fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(size, 1))
     in_order = F.transform(F.sort_array(F.collect_list("position")), lambda item: F.to_json(item))
     (sample,) = positions.sample(fraction=fraction, seed=0).agg(in_order).first()
     cuts = [sample[len(sample) * block // blocks] for block in range(1, blocks)] if sample else []

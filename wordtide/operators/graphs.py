@@ -3,46 +3,42 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.session import settings
 from wordtide.storage import materialize
 
 LINKS_PER_SHARD = 100_000
 STEPS_PER_CUT = 5
+# A score is three numbers, so this many of them come to a few dozen megabytes.
+MAX_BROADCAST_SCORES = 1_000_000
 
 
 def page_rank(links: DataFrame, weight: str, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Each linked ``word`` with its ``strength`` and its weighted PageRank ``score``.
 
     The links of a hub are dealt over several shards, and its score is sent to each of them, so no
-    task holds more than its part of any word's links.
+    task holds more than its part of any word's links. The steps work on numbers, not on words.
     """
-    arcs = materialize(_both_ways(links, weight), "arcs")
+    arcs = _both_ways(materialize(links, "links"), weight)
     nodes = arcs.groupBy("word").agg(
         F.sum(weight).alias("strength"), F.ceil(F.count("*") / LINKS_PER_SHARD).alias("shards")
     )
-    nodes = materialize(nodes, "nodes")
-    size = max(nodes.count(), 1)
-    shares = arcs.join(nodes, "word").select(
-        "word",
-        F.pmod(F.xxhash64("other"), F.col("shards")).alias("shard"),
-        "other",
-        weight,
-        (F.col(weight) / F.col("strength")).alias("share"),
-    )
-    shares = materialize(shares, "shares")
-
-    scores = nodes.withColumn("score", F.lit(1 / size))
-    for step in range(1, steps + 1):
-        shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-        sent = shares.join(scores.select("word", "score", shard), ["word", "shard"])
-        # Links run both ways, so a word's incoming links also tell its strength and its shards.
-        scores = sent.groupBy(F.col("other").alias("word")).agg(
-            F.sum(weight).alias("strength"),
-            F.ceil(F.count("*") / LINKS_PER_SHARD).alias("shards"),
-            ((1 - damping) / size + damping * F.sum(F.col("score") * F.col("share"))).alias("score"),
-        )
-        if step % STEPS_PER_CUT == 0 and step < steps:
-            scores = materialize(scores, "scores")
-    return scores.select("word", "strength", "score")
+    nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+    size, shards = nodes.agg(F.greatest(F.count("*"), F.lit(1)), F.zeroifnull(F.sum("shards"))).first()
+    shares = materialize(_link_shares(arcs, nodes, weight), "shares")
+    strategy = "broadcast" if shards <= MAX_BROADCAST_SCORES else "merge"
+
+    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    gathered = (1 - damping) / size + damping * F.sum(F.col("score") * F.col("share"))
+    scores = nodes.select("node", "shards", F.lit(1 / size).alias("score"))
+    # Without their step's number in the name, all steps share one compiled and warmed-up class.
+    with settings(links.sparkSession, {"spark.sql.codegen.useIdInClassName": "false"}):
+        for steps_left in reversed(range(steps)):
+            sent = scores.select(F.col("node").alias("source"), shard, "score").hint(strategy)
+            received = shares.join(sent, ["source", "shard"]).groupBy("node", "shards")
+            scores = received.agg(gathered.alias("score"))
+            if steps_left % STEPS_PER_CUT == 0:
+                scores = materialize(scores, "scores")
+    return nodes.join(scores, "node").select("word", "strength", "score")
 
 
 def connected_groups(links: DataFrame) -> DataFrame:
@@ -66,6 +62,19 @@ def _both_ways(links: DataFrame, *keep: str) -> DataFrame:
     return links.select(F.inline(F.array(*ends)), *keep)
 
 
+def _link_shares(arcs: DataFrame, nodes: DataFrame, weight: str) -> DataFrame:
+    """The ``share`` of its score that a ``source`` passes through a ``shard`` to a ``node``."""
+    outgoing = arcs.join(nodes, "word").select(
+        F.col("node").alias("source"),
+        F.pmod(F.xxhash64("other"), F.col("shards")).alias("shard"),
+        (F.col(weight) / F.col("strength")).alias("share"),
+        F.col("other").alias("word"),
+    )
+    shares = outgoing.join(nodes, "word").select("source", "shard", "share", "node", "shards")
+    # Stored by receiver, a node's shares are mostly summed before a step's shuffle.
+    return shares.hint("rebalance", "node")
+
+
 def _with_least_neighbour(arcs: DataFrame) -> DataFrame:
     least = arcs.groupBy("word").agg(F.min("other").alias("least"))
     return arcs.join(materialize(least, "least"), "word")

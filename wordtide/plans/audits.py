@@ -141,7 +141,7 @@ FROM filled
 
 def printed_totals_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """One final total per run and word, recovered from the console logs of counting jobs."""
-    return final_totals(valid_lines(Capture(spark, data_dir).table("printed_lines")))
+    return final_totals(valid_lines(Capture(spark, data_dir).text_table("printed_lines")))
 
 
 PRINTED_TOTALS_RECOVERY_SQL = f"""
@@ -153,7 +153,7 @@ FROM {sql.PRINTED_RESULTS} GROUP BY run_id, run_kind, word
 
 def running_output_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words whose printed running counts lost or doubled an update."""
-    printed = Capture(spark, data_dir).table("printed_lines").where(F.col("run_kind") == RUNNING)
+    printed = Capture(spark, data_dir).text_table("printed_lines").where(F.col("run_kind") == RUNNING)
     return audit_running_counts(valid_lines(printed), ["run_id", "word"])
 
 

@@ -130,7 +130,7 @@ FROM {sql.raw_words("socket_lines")} GROUP BY word
 
 def parse_count_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Printed results read back into words and counts; other lines are also set aside."""
-    printed = Capture(spark, data_dir).table("printed_lines").select("print_id", "line")
+    printed = Capture(spark, data_dir).text_table("printed_lines").select("print_id", "line")
     return parse_with_quarantine(printed, Workspace(spark, "rejected-lines").output).drop("line")
 
 

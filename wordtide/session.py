@@ -7,12 +7,13 @@ from pyspark.sql import SparkSession
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Streaming jobs build the same plans for every micro-batch. The last two settings spare them a
+# Streaming jobs build the same plans for every micro-batch. The last three settings spare them a
 # stack capture per expression and the recompiling of generated code.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 

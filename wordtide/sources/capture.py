@@ -33,9 +33,11 @@ COLUMNS = {
     "events": "event_id bigint, ts timestamp_ntz, event_type string, value double",
 }
 
-# Stored bytes per core in one micro-batch, and below which a table in few files is dealt out.
+# Stored bytes: per core in one micro-batch, in Spark's smallest scan task, and in the smallest
+# share of text that is worth a task of its own.
 BATCH_BYTES_PER_CORE = 128 << 20
-SPREAD_BYTES_PER_CORE = 32 << 20
+MIN_SPLIT_BYTES = 4 << 20
+MIN_SHARE_BYTES = 256 << 10
 
 
 @dataclass(frozen=True)
@@ -66,8 +68,7 @@ class Capture:
         self, name: str, *columns: str | Column, order: str = "arrived_at", where: Column | None = None
     ) -> Replay:
         """Columns of the table as a stream that follows ``order``. Repeated rows stay."""
-        rows = self._selected(name, where).select(*columns)
-        return Replay(rows, order, self._slices(name), lambda chosen: self._spread(name, chosen))
+        return Replay(self._selected(name, where).select(*columns), order, self._slices(name))
 
     def replay_records(self, *columns: str, where: Column | None = None) -> Replay:
         """The topic records in order of arrival, with ``arrived_at`` and the named columns.
@@ -108,8 +109,12 @@ class Capture:
         return BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal out a small table whose few row groups would leave cores idle."""
-        cores = self.spark.sparkContext.defaultParallelism
-        usage = self._location(name).usage()
-        is_narrow = usage.files < cores and usage.size_bytes < cores * SPREAD_BYTES_PER_CORE
-        return rows.repartition(cores) if is_narrow else rows
+        """Deal out a table whose scan would leave most cores idle. Large tables pass untouched."""
+        location = self._location(name)
+        files, size = location.usage()
+        if location.is_folder():
+            scan_tasks = max(files, size // BATCH_BYTES_PER_CORE)
+        else:
+            scan_tasks = min(location.row_groups(), 1 + size // MIN_SPLIT_BYTES)
+        shares = min(self.spark.sparkContext.defaultParallelism, size // MIN_SHARE_BYTES)
+        return rows.repartition(shares) if shares > 2 * scan_tasks else rows

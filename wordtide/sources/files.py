@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.text import decode_utf8, without_final_cr
 from wordtide.operators.words import unite
+from wordtide.session import parallelism
 
 # What the file count reads when it is given no input.
 SAMPLE_LINES = (
@@ -18,6 +19,7 @@ SAMPLE_LINES = (
 
 # Spark passes over files that are a week older than the newest one, unless told otherwise.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -30,6 +32,10 @@ def watch_text(spark: SparkSession, folder: str, max_files: int | None = None) -
 
     Each file is read once, oldest first, so it must be complete when it is moved in.
     """
+    # Left alone, Spark looks up each new file in a task of its own. The source reads this setting
+    # from the session for as long as it runs, so it cannot be limited to the query's start.
+    if spark.conf.get(LISTING_TASKS, None) is None:
+        spark.conf.set(LISTING_TASKS, str(parallelism(spark)))
     reader = spark.readStream.options(**ANY_FILE_AGE)
     if max_files is not None:
         reader = reader.option("maxFilesPerTrigger", max_files)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.operators.blocks import order_block
-from wordtide.session import settings
+from wordtide.session import parallelism, settings
 from wordtide.sources.files import ANY_FILE_AGE
 from wordtide.storage import Location, scratch_folder
 from wordtide.streaming.runtime import drain
 
 # Seconds since the epoch, far beyond any date that a table can hold.
 END_OF_TIME = 10**12
+MIN_FILE_ROWS = 4096
 
 
 class Replay:
@@ -38,14 +39,18 @@ class Replay:
         prepared = prepare(rows)
         self.spark = rows.sparkSession
         self._order = order
-        self._schema = prepared.schema
         self._folder = scratch_folder(self.spark, "replay")
-        sliced = prepared.withColumn("slice", order_block(rows, [order], slices))
-        sliced.write.partitionBy("slice").parquet(self._at("held").path)
+        size = rows.count()
+        sliced = prepared.withColumn("slice", order_block(rows, [order], slices, size))
+        # Enough files per slice to occupy every task, even if few tasks wrote them.
+        file_rows = max(size // (slices * parallelism(self.spark)), MIN_FILE_ROWS)
+        sliced.write.option("maxRecordsPerFile", file_rows).partitionBy("slice").parquet(self._at("held").path)
         names = (name for name in self._at("held").names() if name.startswith("slice="))
         self._held = sorted(int(name.removeprefix("slice=")) for name in names)
-        self._wants_final_tick = False
-        self.stream = self._watch("released")
+        for watched in ("released", "ended"):
+            self._at(watched).make_folder()
+        reader = self.spark.readStream.options(recursiveFileLookup=True, **ANY_FILE_AGE)
+        self.stream = reader.schema(prepared.schema).parquet(self._at("released").path)
 
     @property
     def slices_left(self) -> int:
@@ -57,12 +62,13 @@ class Replay:
         ``stream`` is the replay's own, or one further down a chain of jobs. Either way its time
         is the replay's order column, which must not lie before 1970, where watermarks begin.
         """
-        self._wants_final_tick = True
         time = F.col(self._order)
         too_early = F.raise_error(F.lit(f"cannot replay a {self._order} before 1970 into windows"))
         rows = self.stream if stream is None else stream
         checked = rows.withColumn(self._order, F.when(F.unix_micros(time) < 0, too_early).otherwise(time))
-        return checked.unionByName(self._watch("tick").select(time), allowMissingColumns=True)
+        notices = self.spark.readStream.text(self._at("ended").path)
+        tick = notices.select(F.timestamp_seconds(F.col("value").cast("long")).alias(self._order))
+        return checked.unionByName(tick, allowMissingColumns=True)
 
     def release_slice(self) -> None:
         """Let the stream see the next slice."""
@@ -73,18 +79,11 @@ class Replay:
         """Let the stream see all that is left. No job may be running, or the tick could overtake."""
         while self._held:
             self.release_slice()
-        if self._wants_final_tick:
-            end = F.timestamp_seconds(F.lit(END_OF_TIME)).alias(self._order)
-            self.spark.range(1, numPartitions=1).select(end).write.parquet(self._at("tick/end").path)
+        self._at("ended/notice").make_file(str(END_OF_TIME).encode())
 
     def _at(self, name: str) -> Location:
         return Location(self.spark, f"{self._folder}/{name}")
 
-    def _watch(self, name: str) -> DataFrame:
-        self._at(name).make_folder()
-        reader = self.spark.readStream.options(recursiveFileLookup=True, **ANY_FILE_AGE)
-        return reader.schema(self._schema).parquet(self._at(name).path)
-
 
 def play(replays: Sequence[Replay], *jobs: Callable[[], StreamingQuery]) -> None:
     """Feed the replays to the jobs until all rows are handled. List a chain's upstream job first.

@@ -3,6 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
@@ -48,6 +50,12 @@ class Location:
         summary = self._system.getContentSummary(self._path)
         return Usage(summary.getFileCount(), summary.getLength())
 
+    def row_groups(self) -> int:
+        """The number of row groups in a Parquet file, which limits how far a scan can split it."""
+        opener = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(opener.open(self._system.getConf(), self._path)) as reader:
+            return reader.getRowGroups().size()
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -58,6 +66,11 @@ class Location:
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
+    def make_file(self, content: bytes) -> None:
+        """Create a small file that does not exist yet."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(content)
+
     def move_to(self, target: "Location") -> None:
         """Rename to a path that is not taken yet."""
         if target.exists():

@@ -10,7 +10,7 @@ from wordtide.functions.times import window_number
 from wordtide.operators.blocks import INSTANT_BLOCK_SECONDS
 from wordtide.operators.ranges import explode_range
 from wordtide.operators.running import running_aggregate
-from wordtide.streaming.ordered import OrderedOperator
+from wordtide.streaming.ordered import OrderedOperator, state_of_keys_in
 
 
 @dataclass(frozen=True)
@@ -32,12 +32,14 @@ class CountWindows(OrderedOperator):
     def state_shape(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.keys, self.time, F.lit(0).cast("long").alias("total"))
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys, self.time).agg(F.count("*").alias("added"))
+
     def advance(self, rows: DataFrame, state: DataFrame) -> DataFrame:
         """One row per key and block that the batch adds to, with the key's ``total`` by then."""
-        instants = rows.groupBy(*self.keys, self.time).agg(F.count("*").alias("added"))
         # A key's state rejoins as a row of its latest block that weighs as much as all rows so far.
-        weighted = instants.withColumn("total", F.col("added")).unionByName(
-            state.withColumn("added", F.lit(0))
+        weighted = rows.withColumn("total", F.col("added")).unionByName(
+            state_of_keys_in(rows, state, self.keys).withColumn("added", F.lit(0))
         )
         stretch = window_number(F.col(self.time), INSTANT_BLOCK_SECONDS)
         order = [self.time, "added"]
@@ -45,14 +47,17 @@ class CountWindows(OrderedOperator):
 
         last_row = F.col("total")
         first_row = F.least(last_row - F.col("added") + 1, last_row)
-        shares = explode_range(counted, self._block_of(first_row), self._block_of(last_row), "block_no")
-        blocks = shares.groupBy(*self.keys, "block_no").agg(
-            F.min(self.time).alias("first_at"),
-            F.max(self.time).alias("last_at"),
-            F.max("total").alias("total"),
-            F.max("added").alias("added"),
+        touched = counted.withColumns(
+            {
+                "first_block": self._block_of(first_row),
+                "last_block": self._block_of(last_row),
+                "first_at": F.col(self.time),
+                "last_at": F.col(self.time),
+            }
         )
-        return blocks.where(F.col("added") > 0).drop("added")
+        spans = self._merge(touched, "first_block", "last_block")
+        shares = explode_range(spans, F.col("first_block"), F.col("last_block"), "block_no")
+        return self._merge(shares, "block_no").where(F.col("added") > 0).drop("added")
 
     def results(self, advanced: DataFrame) -> DataFrame:
         return advanced.where(F.col("total") >= F.col("block_no") * self.size).drop("total")
@@ -61,5 +66,9 @@ class CountWindows(OrderedOperator):
         began = F.max("first_at").alias(self.time)
         return advanced.groupBy(*self.keys).agg(began, F.max("total").alias("total"))
 
+    def _merge(self, rows: DataFrame, *blocks: str) -> DataFrame:
+        latest = (F.max(name).alias(name) for name in ("last_at", "total", "added"))
+        return rows.groupBy(*self.keys, *blocks).agg(F.min("first_at").alias("first_at"), *latest)
+
     def _block_of(self, row_number: Column) -> Column:
         return F.call_function("div", row_number - 1, F.lit(self.size)) + 1

@@ -28,11 +28,13 @@ class ExpiringCount(OrderedOperator):
     def state_shape(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.keys, self.time, F.lit(0).cast("long").alias("total"))
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys, self.time).agg(F.count("*").alias("added"))
+
     def advance(self, rows: DataFrame, state: DataFrame) -> DataFrame:
         # No block is longer than the idle limit, so a count can restart only between blocks.
         block = window_number(F.col(self.time), min(self.idle_seconds, INSTANT_BLOCK_SECONDS))
-        instants = rows.groupBy(*self.keys, self.time).agg(F.count("*").alias("added"))
-        instants = instants.withColumns({BLOCK: block, "total": F.col("added")})
+        instants = rows.withColumns({BLOCK: block, "total": F.col("added")})
         openings = self._openings(instants, state)
         counted = continue_blocks(instants, openings, self.keys, [self.time], {"total": F.sum})
         return counted.unionByName(state.withColumn("added", F.lit(0)))

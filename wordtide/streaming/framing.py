@@ -9,7 +9,7 @@ from wordtide.functions.text import decode_utf8, without_final_cr
 from wordtide.operators.blocks import order_block
 from wordtide.operators.running import running_aggregate
 from wordtide.sinks.base import Sink
-from wordtide.streaming.ordered import OrderedOperator
+from wordtide.streaming.ordered import OrderedOperator, state_of_keys_in
 
 # This charset maps bytes to characters one to one, so string functions can cut undecoded data.
 BYTES_AS_TEXT = "ISO-8859-1"
@@ -33,13 +33,15 @@ class LineFraming(OrderedOperator):
         numbers = (F.col("chunk_no").alias(name) for name in ("last_chunk_no", "seen_chunk_no"))
         return rows.select("conn_id", F.lit(0).cast("long").alias("line_no"), "payload", *numbers)
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.select("conn_id", "chunk_no", "payload").distinct()
+
     def advance(self, rows: DataFrame, state: DataFrame) -> DataFrame:
         """One row per line that the batch adds to; each connection's last is not ``finished``."""
         seen = state.select("conn_id", "seen_chunk_no")
         is_new = F.col("seen_chunk_no").isNull() | (F.col("chunk_no") > F.col("seen_chunk_no"))
         reads = rows.join(seen, "conn_id", "left").where(is_new)
-        reads = reads.select("conn_id", "chunk_no", "payload").distinct()
-        unfinished = state.join(rows.select("conn_id").distinct(), "conn_id", "left_semi").select(
+        unfinished = state_of_keys_in(rows, state, ["conn_id"]).select(
             "conn_id",
             F.coalesce("last_chunk_no", "seen_chunk_no").alias("chunk_no"),
             "payload",

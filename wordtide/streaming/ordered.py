@@ -1,7 +1,7 @@
 """The frame for stateful operators whose results depend on the order of rows.
 
 A per-key state function would pull all of a dominant key's rows through one task. These operators
-instead treat each micro-batch as a table, and carry what they must remember in a small stored
+instead treat each micro-batch as a table, and carry what they must remember in a stored
 table beside the checkpoint. Batches must follow the operator's order; rows within one need not.
 """
 
@@ -28,9 +28,13 @@ class OrderedOperator(ABC):
     def state_shape(self, rows: DataFrame) -> DataFrame:
         """A projection of the input that has the state's columns; only its schema is used."""
 
+    def condense(self, rows: DataFrame) -> DataFrame:
+        """A batch boiled down for ``advance``. It is cached, so the source is read only once."""
+        return rows
+
     @abstractmethod
     def advance(self, rows: DataFrame, state: DataFrame) -> DataFrame:
-        """The work that ``results`` and ``next_state`` share."""
+        """The work on a condensed batch that ``results`` and ``next_state`` share."""
 
     @abstractmethod
     def results(self, advanced: DataFrame) -> DataFrame:
@@ -43,7 +47,7 @@ class OrderedOperator(ABC):
     def apply(self, rows: DataFrame) -> DataFrame:
         """The results for a whole table, taken as one batch."""
         no_state = rows.sparkSession.createDataFrame([], self._state_columns(rows)).limit(0)
-        return self.results(self.advance(rows, no_state))
+        return self.results(self.advance(self.condense(rows), no_state))
 
     def start(self, rows: DataFrame, sink: Sink, checkpoint: str) -> StreamingQuery:
         """Start sending the results for a stream to a sink."""
@@ -53,7 +57,7 @@ class OrderedOperator(ABC):
         def step(batch: DataFrame, batch_id: int) -> None:
             # Reading the version before this batch makes a repeated batch give the same rows.
             state = table.read(batch.sparkSession, before=batch_id)
-            with cached(self.advance(batch, state)) as advanced:
+            with cached(self.condense(batch)) as fresh, cached(self.advance(fresh, state)) as advanced:
                 sink.write(self.results(advanced), batch_id)
                 save_state(self.next_state(advanced), batch_id)
 
@@ -66,3 +70,9 @@ class OrderedOperator(ABC):
     def _state_columns(self, rows: DataFrame) -> str:
         fields = self.state_shape(rows).schema
         return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in fields)
+
+
+def state_of_keys_in(rows: DataFrame, state: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The state of those keys that a batch holds. Null is a key like any other."""
+    present = rows.select(*keys).distinct()
+    return state.join(present, [state[key].eqNullSafe(present[key]) for key in keys], "left_semi")

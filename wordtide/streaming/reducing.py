@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.times import window_start
 from wordtide.operators.reducing import VALUE, CombiningRule, reduce_by_key, running_reduce
-from wordtide.streaming.ordered import OrderedOperator
+from wordtide.streaming.ordered import OrderedOperator, state_of_keys_in
 
 
 @dataclass(frozen=True)
@@ -27,9 +27,7 @@ class RunningReduce(OrderedOperator):
         return rows.select(*self.keys, VALUE)
 
     def advance(self, rows: DataFrame, state: DataFrame) -> DataFrame:
-        present = rows.select(*self.keys).distinct()
-        same_key = [state[key].eqNullSafe(present[key]) for key in self.keys]
-        opening = state.join(present, same_key, "left_semi")
+        opening = state_of_keys_in(rows, state, self.keys)
         return running_reduce(rows, self.keys, self.order, self.rule, opening)
 
     def results(self, advanced: DataFrame) -> DataFrame:

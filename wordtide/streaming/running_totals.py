@@ -1,0 +1,44 @@
+"""Running totals at the steps of an order, such as the files that appear in a folder."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from wordtide.operators.blocks import order_block
+from wordtide.operators.running import running_aggregate
+from wordtide.streaming.ordered import OrderedOperator, state_of_keys_in
+
+
+@dataclass(frozen=True)
+class RunningTotals(OrderedOperator):
+    """For each key and place in ``order``, the rows ``added`` there and the ``total`` by then."""
+
+    keys: Sequence[str]
+    order: Sequence[str]
+
+    @property
+    def state_keys(self) -> Sequence[str]:
+        return self.keys
+
+    def state_shape(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.keys, F.lit(0).cast("long").alias("total"))
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.order, *self.keys).agg(F.count("*").alias("added"))
+
+    def advance(self, rows: DataFrame, state: DataFrame) -> DataFrame:
+        # State rows have no order columns, so they sort ahead of the batch.
+        steps = rows.withColumn("total", F.col("added")).unionByName(
+            state_of_keys_in(rows, state, self.keys), allowMissingColumns=True
+        )
+        block = order_block(rows, self.order)
+        totals = running_aggregate(steps, self.keys, self.order, {"total": F.sum}, block)
+        return totals.dropna(subset=["added"])
+
+    def results(self, advanced: DataFrame) -> DataFrame:
+        return advanced
+
+    def next_state(self, advanced: DataFrame) -> DataFrame:
+        return advanced.groupBy(*self.keys).agg(F.max("total").alias("total"))

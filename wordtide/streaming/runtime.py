@@ -41,7 +41,10 @@ def for_each_batch(
     rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append"
 ) -> StreamingQuery:
     """Start calling ``handle`` with every micro-batch of a stream and its id."""
-    adaptive = {_ADAPTIVE: rows.sparkSession.conf.get(_ADAPTIVE)}
+    adaptive = {
+        _ADAPTIVE: rows.sparkSession.conf.get(_ADAPTIVE),
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
 
     def handle_as_table(batch: DataFrame, batch_id: int) -> None:
         # Spark turns adaptive execution off for stateful plans. The handler's own plans have no
