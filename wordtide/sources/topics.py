@@ -1,16 +1,19 @@
 """Topics, which jobs both read and write: on Kafka brokers, or as folders of records."""
 
+import uuid
 from abc import abstractmethod
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from wordtide.functions.headers import HEADERS_TYPE
 from wordtide.sinks.base import Sink
-from wordtide.sinks.folder import ParquetFolder
+from wordtide.sources.files import ANY_FILE_AGE
+from wordtide.storage import Location, write_once
 
+QUERY_ID = "sql.streaming.queryId"
 RECORD_COLUMNS = (
     "topic string, partition_id bigint, record_offset bigint, record_key binary, payload binary, "
     f"created_at timestamp, timestamp_type int, headers {HEADERS_TYPE}, arrived_at timestamp"
@@ -76,31 +79,33 @@ class KafkaTopic(Topic):
 class FolderTopic(Topic):
     """A topic kept as the Parquet folder ``root/name``, for chaining jobs without a broker.
 
-    Each micro-batch is stored exactly once. Records have neither keys nor offsets, and streams
-    start at the first of them.
+    Any number of jobs can publish to it, and each of their micro-batches is stored exactly once.
+    Records have neither keys nor offsets, and streams start at the first of them.
     """
 
     root: str
     name: str
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._folder().read(spark, RECORD_COLUMNS)
+        return self._load(spark, spark.read)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return self._folder().read_stream(spark, RECORD_COLUMNS)
+        return self._load(spark, spark.readStream.options(**ANY_FILE_AGE))
 
     def write(self, rows: DataFrame, batch_id: int = 0) -> None:
-        self._folder().write(self._addressed(rows), batch_id)
-
-    def stream_writer(self, rows: DataFrame) -> DataStreamWriter:
-        return self._folder().stream_writer(self._addressed(rows))
+        # A query keeps its id for as long as it keeps its checkpoint.
+        publisher = rows.sparkSession.sparkContext.getLocalProperty(QUERY_ID) or uuid.uuid4()
+        now = F.current_timestamp().alias("arrived_at")
+        records = rows.select(F.lit(self.name).alias("topic"), "payload", "headers", now)
+        write_once(records, self._path, f"{publisher}-{batch_id}")
 
-    def _folder(self) -> ParquetFolder:
-        return ParquetFolder(f"{self.root}/{self.name}")
+    @property
+    def _path(self) -> str:
+        return f"{self.root}/{self.name}"
 
-    def _addressed(self, rows: DataFrame) -> DataFrame:
-        now = F.current_timestamp().alias("arrived_at")
-        return rows.select(F.lit(self.name).alias("topic"), "payload", "headers", now)
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        Location(spark, self._path).make_folder()
+        return reader.schema(RECORD_COLUMNS).option("recursiveFileLookup", True).parquet(self._path)
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:

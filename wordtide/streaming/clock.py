@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 WATERMARK_MARK = "spark.watermarkDelayMs"
+POLL_SECONDS = 0.25
 
 
 def on_wall_clock(lines: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def drain_wall_clock_windows(query: StreamingQuery, seconds: int) -> None:
     Ticks never end, so ``drain`` would wait for ever on such a query.
     """
     try:
-        while not query.awaitTermination(1) and not _has_fired_all(query, seconds):
+        while not query.awaitTermination(POLL_SECONDS) and not _has_fired_all(query, seconds):
             pass
     finally:
         query.stop()
@@ -54,4 +55,5 @@ def _has_fired_all(query: StreamingQuery, seconds: int) -> bool:
     # The ticks are the last source of the plan.
     busy = [batch for batch in batches if any(source.numInputRows for source in batch.sources[:-1])]
     last_input = busy[-1] if busy else batches[0]
-    return window_of(batches[-1].eventTime["watermark"]) > window_of(last_input.timestamp)
+    last_stamp = last_input.eventTime.get("max", last_input.timestamp)
+    return window_of(batches[-1].eventTime["watermark"]) > window_of(last_stamp)
