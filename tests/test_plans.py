@@ -5,6 +5,7 @@ import pytest
 from tests.comparison import assert_matches_sql
 from wordtide.plans.catalog import all_plans, defining_sql
 from wordtide.session import settings
+from wordtide.sources.capture import MIN_SLICES
 
 PLANS = {name: plan for name, plan in all_plans().items() if defining_sql(plan)}
 
@@ -15,6 +16,6 @@ def test_plan_on_a_recorded_capture(spark, small_capture, plan):
 
 
 @pytest.mark.parametrize("plan", PLANS.values(), ids=PLANS)
-def test_plan_on_awkward_rows_in_another_time_zone(spark, awkward_capture, plan):
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns"}):
+def test_plan_on_awkward_rows_in_more_batches_and_another_time_zone(spark, awkward_capture, plan):
+    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns", MIN_SLICES: "3"}):
         assert_matches_sql(plan(spark, awkward_capture), defining_sql(plan), awkward_capture)

@@ -72,7 +72,7 @@ def test_a_captured_table_may_be_a_folder_of_files(spark, small_capture, tmp_pat
 
 def test_a_replay_moves_forward_and_keeps_ties_together(spark, checkpoint):
     rows = spark.createDataFrame([(at(number * 7 % 50), number) for number in range(400)], ["arrived_at", "id"])
-    replay, sink = Replay(rows, slices=5), Recorder()
+    replay, sink = Replay.in_slices(rows, 5), Recorder()
     play([replay], lambda: write_stream(replay.stream, sink, checkpoint))
     assert sink.rows == rows_of(rows)
     assert len(sink.batches) == 5
@@ -80,7 +80,8 @@ def test_a_replay_moves_forward_and_keeps_ties_together(spark, checkpoint):
 
 
 def test_a_replay_refuses_times_that_a_watermark_would_drop(spark, checkpoint):
-    replay = Replay(spark.createDataFrame([(datetime(1969, 1, 1, tzinfo=UTC), "a")], ["arrived_at", "line"]))
+    rows = spark.createDataFrame([(datetime(1969, 1, 1, tzinfo=UTC), "a")], ["arrived_at", "line"])
+    replay = Replay.in_slices(rows, 1)
     counts = window_word_count(in_time_order(replay.with_final_tick()), 5)
     with pytest.raises(StreamingQueryException, match="before 1970"):
         play([replay], lambda: write_stream(counts, Recorder(), checkpoint))

@@ -29,6 +29,8 @@ def order_block(
     ``size`` is the number of rows, if the caller has counted them already.
     """
     blocks = blocks or BLOCKS_PER_TASK * parallelism(rows.sparkSession)
+    if blocks == 1:
+        return F.lit(0)
     position = F.struct(*(_exact(rows, name).alias(name) for name in order))
     positions = rows.select(position.alias("position"))
     size = rows.count() if size is None else size

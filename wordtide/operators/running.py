@@ -6,12 +6,18 @@ opens with, and the blocks then run side by side.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.blocks import BLOCK, order_block
 from wordtide.operators.words import Splitter, number_words
+from wordtide.session import parallelism
+
+# Whole blocks are hashed to tasks, so they must be small enough for collisions to even out.
+TEXT_BLOCKS_PER_TASK = 4
 
 Mergeable = Callable[[str], Column]
 """An aggregate that can be applied to its own results, such as ``F.sum``, ``F.min`` or ``F.max``."""
@@ -30,6 +36,11 @@ def running_aggregate(
     never falls along the order; by default it is derived from a sample of ``rows``.
     """
     blocked = rows.withColumn(BLOCK, order_block(rows, order) if block is None else block)
+    return continue_blocks(blocked, block_openings(blocked, keys, aggregates), keys, order, aggregates)
+
+
+def block_openings(blocked: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Mergeable]) -> DataFrame:
+    """What each key has gathered before each of its blocks, where it has gathered anything."""
     summaries = blocked.groupBy(*keys, BLOCK).agg(
         *(aggregate(name).alias(name) for name, aggregate in aggregates.items())
     )
@@ -37,7 +48,7 @@ def running_aggregate(
     openings = summaries.withColumns(
         {name: aggregate(name).over(earlier) for name, aggregate in aggregates.items()}
     )
-    return continue_blocks(blocked, openings, keys, order, aggregates)
+    return openings.where(reduce(or_, (F.col(name).isNotNull() for name in aggregates)))
 
 
 def continue_blocks(
@@ -75,7 +86,13 @@ def running_sum(
 def running_word_count(
     rows: DataFrame, splitter: Splitter, order: Sequence[str], text: str = "line"
 ) -> DataFrame:
-    """Give every occurrence in a text column its ``pos`` and the word's ``count`` so far."""
-    blocked = rows.withColumn(BLOCK, order_block(rows, order))
-    words = number_words(blocked, splitter, [BLOCK, *order], text).withColumn("count", F.lit(1))
-    return running_aggregate(words, ["word"], [*order, "pos"], {"count": F.sum}, F.col(BLOCK))
+    """Give every occurrence in a text column its ``pos`` and the word's ``count`` so far.
+
+    The texts are gathered by block before they are split. Only they and each block's vocabulary
+    are shuffled; the far bulkier occurrences stay in the task that made them.
+    """
+    blocks, count = TEXT_BLOCKS_PER_TASK * parallelism(rows.sparkSession), {"count": F.sum}
+    blocked = rows.withColumn(BLOCK, order_block(rows, order, blocks)).repartition(blocks, BLOCK)
+    words = number_words(blocked, splitter, [BLOCK, *order], text).withColumn("count", F.lit(1).cast("long"))
+    openings = block_openings(words, ["word"], count).repartition(blocks, BLOCK)
+    return continue_blocks(words, openings, ["word"], [*order, "pos"], count)

@@ -53,7 +53,7 @@ FROM {sql.normalized_words(_ALL_LINES)} GROUP BY word
 
 def column_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence in the documents with its running count, in document order."""
-    documents = Capture(spark, data_dir).text_table("documents")
+    documents = Capture(spark, data_dir).table("documents")
     return running_word_count(documents, normalized_words, ["doc_id"], text="text")
 
 
@@ -121,7 +121,7 @@ FROM {sql.normalized_words(sql.FILES)} LEFT JOIN openings USING (word)
 def expiring_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running word count of all topics, which forgets a word after a minute without it."""
     work, counter = Workspace(spark, "expiring-count"), ExpiringCount(idle_seconds=60)
-    replay = Capture(spark, data_dir).replay("topic_records", "arrived_at", "payload")
+    replay = Capture(spark, data_dir).replay("topic_records", "arrived_at", "payload", stop_midway=True)
     words = split_words(record_lines(replay.stream), raw_words, ["arrived_at"])
     play([replay], lambda: counter.start(words, work.output, work.checkpoint))
     return work.results("word string, arrived_at timestamp, count bigint")
@@ -144,7 +144,7 @@ FROM lives
 def first_seen_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each normalized word, announced once with the first record of any topic that holds it."""
     work, order = Workspace(spark, "new-words"), ["arrived_at", *POSITION]
-    replay = Capture(spark, data_dir).replay("topic_records", *order, "payload")
+    replay = Capture(spark, data_dir).replay("topic_records", *order, "payload", stop_midway=True)
     lines = record_lines(replay.stream)
     play([replay], lambda: start_new_words(lines, order, work.output, work.checkpoint))
     announced = work.results(

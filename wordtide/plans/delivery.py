@@ -90,7 +90,9 @@ FROM {sql.DELIVERIES} WHERE topic = 'source-topic' GROUP BY line
 def record_id_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that are left when redeliveries and publisher retries have been dropped."""
     work = Workspace(spark, "record-dedup")
-    replay = Capture(spark, data_dir).replay("topic_records", *POSITION, "arrived_at", "payload", "headers")
+    replay = Capture(spark, data_dir).replay(
+        "topic_records", *POSITION, "arrived_at", "payload", "headers", stop_midway=True
+    )
     play([replay], lambda: start_record_dedup(replay.stream, work.output, work.checkpoint))
     kept = work.results("topic string, partition_id bigint, record_offset bigint, payload binary")
     return record_lines(kept).drop("payload")
@@ -108,7 +110,7 @@ QUALIFY id IS NULL
 def feed_to_relay_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each line is in the feed, in the topic it is published to, and in its relay."""
     capture, work = Capture(spark, data_dir), Workspace(spark, "feed-relay-chain")
-    replay = capture.replay("feed_strings", "seq_no", "line", order="seq_no")
+    replay = capture.replay("feed_strings", "seq_no", "line", order="seq_no", stop_midway=True)
     middle, sink = _topic(work, SOURCE_TOPIC), _topic(work, SINK_TOPIC)
     play(
         [replay],
@@ -169,7 +171,8 @@ def _topic(work: Workspace, name: str) -> FolderTopic:
 
 
 def _replay_source_topic(capture: Capture) -> Replay:
-    return capture.replay("topic_records", "arrived_at", "payload", where=F.col("topic") == SOURCE_TOPIC)
+    in_topic = F.col("topic") == SOURCE_TOPIC
+    return capture.replay("topic_records", "arrived_at", "payload", where=in_topic, stop_midway=True)
 
 
 def _downstream_lines(replay: Replay, topic: FolderTopic) -> DataFrame:

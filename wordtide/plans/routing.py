@@ -43,7 +43,7 @@ FROM {_ROUTED_BY_LENGTH}
 def routed_store_and_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per tag and word, made by a second job from a store that the routing job fills."""
     work = Workspace(spark, "routed-store")
-    replay = Capture(spark, data_dir).replay("socket_lines", "arrived_at", "line")
+    replay = Capture(spark, data_dir).replay("socket_lines", "arrived_at", "line", stop_midway=True)
     store = RoutedStore(work.path("store"))
     counts = KeyedTable(work.path("counts"), "tag string, word string, count bigint", ["tag", "word"])
     play(

@@ -27,7 +27,9 @@ def stream_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of word totals after all topics have streamed into it."""
     work = Workspace(spark, "word-totals")
     totals = WordTotals(work.path("table"))
-    replay = Capture(spark, data_dir).replay("topic_records", *POSITION, "arrived_at", "payload")
+    replay = Capture(spark, data_dir).replay(
+        "topic_records", *POSITION, "arrived_at", "payload", stop_midway=True
+    )
     play([replay], lambda: totals.start(replay.stream, work.checkpoint))
     return totals.table.read(spark)
 
@@ -43,7 +45,7 @@ def topic_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "latest-lines")
     latest = LatestLines(work.path("table"))
     replay = Capture(spark, data_dir).replay(
-        "topic_records", *POSITION, "arrived_at", "record_key", "payload"
+        "topic_records", *POSITION, "arrived_at", "record_key", "payload", stop_midway=True
     )
     play([replay], lambda: latest.start(replay.stream, work.checkpoint))
     return latest.table.read(spark)
@@ -61,7 +63,7 @@ def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing of an archive in which all topics have been landed for later replay."""
     work = Workspace(spark, "archive")
     archive = TopicArchive(work.path("records"))
-    replay = Capture(spark, data_dir).replay("topic_records", "*")
+    replay = Capture(spark, data_dir).replay("topic_records", "*", stop_midway=True)
     play([replay], lambda: archive.start(replay.stream, work.checkpoint))
     return archive.listing(spark)
 

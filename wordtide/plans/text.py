@@ -38,7 +38,7 @@ def socket_line_framing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each connection, put together from its raw reads while they stream in."""
     work, framing = Workspace(spark, "framing"), LineFraming()
     reads = Capture(spark, data_dir).replay(
-        "socket_chunks", "conn_id", "chunk_no", "payload", order="chunk_no"
+        "socket_chunks", "conn_id", "chunk_no", "payload", order="chunk_no", stop_midway=True
     )
     play([reads], lambda: framing.start(reads.stream, work.output, work.checkpoint))
     framing.close(reads.stream, work.output, work.checkpoint)

@@ -61,7 +61,7 @@ def user_running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
 
     work, has_line = Workspace(spark, "running-reduce"), F.col("line").isNotNull()
     replay = Capture(spark, data_dir).replay(
-        "socket_lines", "line_id", "conn_id", "arrived_at", "line", where=has_line
+        "socket_lines", "line_id", "conn_id", "arrived_at", "line", where=has_line, stop_midway=True
     )
     own_best = F.struct(
         F.col("line_id").alias("best_line_id"), F.length("line").cast("long").alias("best_length")

@@ -59,7 +59,7 @@ FROM {sql.raw_words(sql.DELIVERIES)} WHERE topic = 'line-topic' GROUP BY window_
 def topic_to_topic_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the source topic in 1-second windows, as read back from the sink topic."""
     work = Workspace(spark, "published-windows")
-    replay = _replay_topic(Capture(spark, data_dir), SOURCE_TOPIC)
+    replay = _replay_topic(Capture(spark, data_dir), SOURCE_TOPIC, stop_midway=True)
     lines, sink = record_lines(replay.with_final_tick()), FolderTopic(work.path("topics"), SINK_TOPIC)
     play([replay], lambda: start_window_publish(lines, sink, work.checkpoint))
     return published_counts(sink.read(spark))
@@ -235,5 +235,6 @@ def _replay_socket(capture: Capture) -> Replay:
     return capture.replay("socket_lines", "arrived_at", "line")
 
 
-def _replay_topic(capture: Capture, topic: str) -> Replay:
-    return capture.replay("topic_records", "arrived_at", "payload", where=F.col("topic") == topic)
+def _replay_topic(capture: Capture, topic: str, stop_midway: bool = False) -> Replay:
+    in_topic = F.col("topic") == topic
+    return capture.replay("topic_records", "arrived_at", "payload", where=in_topic, stop_midway=stop_midway)

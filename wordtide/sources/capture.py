@@ -33,6 +33,9 @@ COLUMNS = {
     "events": "event_id bigint, ts timestamp_ntz, event_type string, value double",
 }
 
+# A session setting that makes even a small capture replay in this many micro-batches.
+MIN_SLICES = "spark.wordtide.replay.minSlices"
+
 # Stored bytes: per core in one micro-batch, in Spark's smallest scan task, and in the smallest
 # share of text that is worth a task of its own.
 BATCH_BYTES_PER_CORE = 128 << 20
@@ -65,10 +68,22 @@ class Capture:
         return self._spread(name, reader.parquet(path))
 
     def replay(
-        self, name: str, *columns: str | Column, order: str = "arrived_at", where: Column | None = None
+        self,
+        name: str,
+        *columns: str | Column,
+        order: str = "arrived_at",
+        where: Column | None = None,
+        stop_midway: bool = False,
     ) -> Replay:
-        """Columns of the table as a stream that follows ``order``. Repeated rows stay."""
-        return Replay(self._selected(name, where).select(*columns), order, self._slices(name))
+        """Columns of the table as a stream that follows ``order``. Repeated rows stay.
+
+        A table that fits one micro-batch is streamed in place, unless ``stop_midway`` asks that
+        the job be stopped and resumed in the middle of it.
+        """
+        slices = max(self._slices(name), 2 if stop_midway else 1)
+        if slices == 1:
+            return Replay.at_once(_filtered(self.stream(name), where).select(*columns), order)
+        return Replay.in_slices(_filtered(self.table(name), where).select(*columns), slices, order)
 
     def replay_records(self, *columns: str, where: Column | None = None) -> Replay:
         """The topic records in order of arrival, with ``arrived_at`` and the named columns.
@@ -81,8 +96,8 @@ class Capture:
         def once_each(deliveries: DataFrame) -> DataFrame:
             return distinct_records(deliveries, *beside_position).select(*wanted)
 
-        rows = self._selected("topic_records", where)
-        return Replay(rows, "arrived_at", self._slices("topic_records"), once_each)
+        rows = _filtered(self.table("topic_records"), where)
+        return Replay.in_slices(rows, self._slices("topic_records"), prepare=once_each)
 
     def file_texts(self) -> DataFrame:
         """The text files, with the whole decoded content of each in ``line``."""
@@ -99,11 +114,9 @@ class Capture:
     def _location(self, name: str) -> Location:
         return Location(self.spark, f"{self.folder}/{name}.parquet")
 
-    def _selected(self, name: str, where: Column | None) -> DataFrame:
-        return self.table(name) if where is None else self.table(name).where(where)
-
     def _slices(self, name: str) -> int:
-        return 2 + self._location(name).usage().size_bytes // self._batch_bytes()
+        needed = 1 + self._location(name).usage().size_bytes // self._batch_bytes()
+        return max(needed, int(self.spark.conf.get(MIN_SLICES, "1")))
 
     def _batch_bytes(self) -> int:
         return BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
@@ -118,3 +131,7 @@ class Capture:
             scan_tasks = min(location.row_groups(), 1 + size // MIN_SPLIT_BYTES)
         shares = min(self.spark.sparkContext.defaultParallelism, size // MIN_SHARE_BYTES)
         return rows.repartition(shares) if shares > 2 * scan_tasks else rows
+
+
+def _filtered(rows: DataFrame, condition: Column | None) -> DataFrame:
+    return rows if condition is None else rows.where(condition)

@@ -23,34 +23,47 @@ MIN_FILE_ROWS = 4096
 
 
 class Replay:
-    """The table ``rows`` as a ``stream`` of up to ``slices`` batches that follow ``order``.
+    """A finite ``stream`` whose batches follow the column ``order``. Drive it with ``play``.
 
     Rows that tie in the order always share a batch. Within a batch, rows come in any order.
-    ``prepare`` is applied after the cuts have been sampled, so its work is done only once.
     """
 
-    def __init__(
-        self,
+    def __init__(self, stream: DataFrame, order: str, folder: str):
+        self.spark = stream.sparkSession
+        self.stream = stream
+        self._order = order
+        self._folder = folder
+        names = (name for name in self._at("held").names() if name.startswith("slice="))
+        self._held = sorted(int(name.removeprefix("slice=")) for name in names)
+        self._at("ended").make_folder()
+
+    @classmethod
+    def at_once(cls, stream: DataFrame, order: str = "arrived_at") -> "Replay":
+        """Replay a stream that delivers all its rows in one batch, and so needs no ordering."""
+        return cls(stream, order, scratch_folder(stream.sparkSession, "replay"))
+
+    @classmethod
+    def in_slices(
+        cls,
         rows: DataFrame,
+        slices: int,
         order: str = "arrived_at",
-        slices: int = 2,
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ):
-        prepared = prepare(rows)
-        self.spark = rows.sparkSession
-        self._order = order
-        self._folder = scratch_folder(self.spark, "replay")
-        size = rows.count()
-        sliced = prepared.withColumn("slice", order_block(rows, [order], slices, size))
+    ) -> "Replay":
+        """Replay a table in up to ``slices`` batches of similar size.
+
+        ``prepare`` is applied after the cuts have been sampled, so its work is done only once.
+        """
+        spark, size = rows.sparkSession, rows.count()
+        folder = scratch_folder(spark, "replay")
+        sliced = prepare(rows).withColumn("slice", order_block(rows, [order], slices, size))
         # Enough files per slice to occupy every task, even if few tasks wrote them.
-        file_rows = max(size // (slices * parallelism(self.spark)), MIN_FILE_ROWS)
-        sliced.write.option("maxRecordsPerFile", file_rows).partitionBy("slice").parquet(self._at("held").path)
-        names = (name for name in self._at("held").names() if name.startswith("slice="))
-        self._held = sorted(int(name.removeprefix("slice=")) for name in names)
-        for watched in ("released", "ended"):
-            self._at(watched).make_folder()
-        reader = self.spark.readStream.options(recursiveFileLookup=True, **ANY_FILE_AGE)
-        self.stream = reader.schema(prepared.schema).parquet(self._at("released").path)
+        file_rows = max(size // (slices * parallelism(spark)), MIN_FILE_ROWS)
+        sliced.write.option("maxRecordsPerFile", file_rows).partitionBy("slice").parquet(f"{folder}/held")
+
+        Location(spark, f"{folder}/released").make_folder()
+        reader = spark.readStream.options(recursiveFileLookup=True, **ANY_FILE_AGE)
+        return cls(reader.schema(sliced.drop("slice").schema).parquet(f"{folder}/released"), order, folder)
 
     @property
     def slices_left(self) -> int:
