@@ -10,7 +10,8 @@ from wordtide.session import build_session
 
 # The tests run many tiny jobs, for which the optimizing compiler costs more than it saves.
 SESSION_OPTIONS = {
-    "spark.master": "local[3]",
+    "spark.master": "local[*]",
+    "spark.default.parallelism": "3",
     "spark.sql.shuffle.partitions": "3",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

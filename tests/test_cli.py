@@ -45,7 +45,8 @@ def typed(tmp_path):
 
 
 def test_default_topics_chain_the_jobs():
-    assert parse("publish-feed").topic == parse("relay").source_topic == parse("count-topic-to-topic").source_topic
+    assert parse("publish-feed").topic == parse("relay").source_topic
+    assert parse("publish-feed").topic == parse("count-topic-to-topic").source_topic
     assert parse("publish-socket").topic == parse("count-topic").topic
     assert (parse("count-feed").rate, parse("publish-feed").rate) == (10_000, 100)
     assert (parse("count-topic").window, parse("count-topic-to-topic").window) == (5, 1)

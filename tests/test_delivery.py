@@ -55,7 +55,8 @@ def test_the_relay_passes_on_values_only(spark, inbox, tmp_path, checkpoint):
 def test_a_crash_repeats_only_the_batch_in_flight(inbox, checkpoint):
     records, broker = inbox(RECORD_COLUMNS), AppendingSink("payload")
     drill = CrashDrill(broker)
-    feed_with_restarts(records, lambda: start_relay(records.stream, broker, checkpoint), [record(0, b"saved")])
+    records.add(record(0, b"saved"))
+    drain(start_relay(records.stream, broker, checkpoint))
     feed_with_restarts(
         records,
         lambda: drill.run(lambda: start_relay(records.stream, drill, checkpoint)),

@@ -33,9 +33,10 @@ def test_heavy_hitters(spark, capture):
     rows = stored_rows(capture, "topic_records")
     counts = Counter(word for row in rows for word in split_raw(text_of(row.payload)))
     found = rows_of(estimates.heavy_hitter_words(spark, capture))
-    assert {word for word, count in counts.items() if count >= 0.002 * counts.total()} <= {r[0] for r in found}
-    for word, estimate, total in found:
-        assert total == counts.total()
+    total = counts.total()
+    assert {word for word in counts if counts[word] >= 0.002 * total} <= {word for word, _, _ in found}
+    for word, estimate, stated_total in found:
+        assert stated_total == total
         assert counts[word] >= 0.001 * total
         assert abs(estimate - counts[word]) <= 0.0005 * total
 
@@ -53,7 +54,7 @@ def test_word_counts_from_stored_sketches(spark, capture):
     counts = Counter(word for row in rows for word in split_normalized(text_of(row.payload)))
     asked = {word for row in stored_rows(capture, "socket_lines") for word in split_normalized(row.line)}
     found, total = rows_of(estimates.word_frequency_summary(spark, capture)), counts.total()
-    assert [(word, stated_total) for word, _, stated_total in found] == [(word, total) for word in sorted(asked)]
+    assert [(word, stated) for word, _, stated in found] == [(word, total) for word in sorted(asked)]
     assert all(counts[word] <= estimate <= total for word, estimate, _ in found)
     close = [estimate - counts[word] <= max(1, 0.0001 * total) for word, estimate, _ in found]
     assert sum(close) >= 0.99 * len(found)
@@ -91,12 +92,14 @@ def test_folder_overlap(spark, capture):
 def test_overlap_of_vocabularies_larger_than_their_sketches(spark):
     left = spark.range(300_000).selectExpr("'a' AS side", "string(id) AS word")
     right = spark.range(200_000, 400_000).selectExpr("'b' AS side", "string(id) AS word")
-    ((_, _, union, shared),) = rows_of(vocabulary_overlap(vocabulary_sketches(left.union(right), "side"), "side"))
+    sketches = vocabulary_sketches(left.union(right), "side")
+    ((_, _, union, shared),) = rows_of(vocabulary_overlap(sketches, "side"))
     assert (union, shared) == pytest.approx((400_000, 100_000), abs=0.03 * 400_000)
 
 
 def test_wall_clock_windows_add_up_to_the_totals(spark, awkward_capture):
     rows = stored_rows(awkward_capture, "socket_lines")
     found = rows_of(windows.live_clock_window_count(spark, awkward_capture))
-    assert {word: count for word, count, _ in found} == Counter(w for row in rows for w in split_raw(row.line))
+    totals = Counter(word for row in rows for word in split_raw(row.line))
+    assert {word: count for word, count, _ in found} == totals
     assert all(1 <= emitted <= count for _, count, emitted in found)

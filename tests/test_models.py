@@ -29,7 +29,8 @@ def test_the_classifier_beats_naming_the_commonest_topic(spark, medium_capture):
 @pytest.mark.parametrize(("examples", "predicted"), [([], None), ([("only", None)], "only")])
 def test_the_classifier_with_hardly_any_training(spark, examples, predicted):
     classifier = LineClassifier.train(spark.createDataFrame(examples, "topic string, line string"), "topic")
-    assert rows_of(classifier.predict(from_lines(spark, ["a", "", None]), "guess"), "guess") == [(predicted,)] * 3
+    guesses = classifier.predict(from_lines(spark, ["a", "", None]), "guess")
+    assert rows_of(guesses, "guess") == [(predicted,)] * 3
 
 
 def test_the_forecast_beats_repeating_the_last_window(spark, medium_capture):

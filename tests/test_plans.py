@@ -1,4 +1,6 @@
-"""Every plan that SQL can state gives the rows of its SQL."""
+"""Every plan that SQL can state gives the rows of its SQL, on recorded and on awkward rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,13 +11,32 @@ from wordtide.sources.capture import MIN_SLICES
 
 PLANS = {name: plan for name, plan in all_plans().items() if defining_sql(plan)}
 
+# The awkward rows also come in more micro-batches, and in a zone with a half-hour offset and DST.
+CAPTURE_SETTINGS = {
+    "small_capture": {},
+    "awkward_capture": {MIN_SLICES: "3", "spark.sql.session.timeZone": "America/St_Johns"},
+}
 
-@pytest.mark.parametrize("plan", PLANS.values(), ids=PLANS)
-def test_plan_on_a_recorded_capture(spark, small_capture, plan):
-    assert_matches_sql(plan(spark, small_capture), defining_sql(plan), small_capture)
+
+def check(session, plan, folder, options):
+    with settings(session, options):
+        assert_matches_sql(plan(session, folder), defining_sql(plan), folder)
+
+
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Runs the selected cases side by side: at this size a plan mostly waits for the planner."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, running = ThreadPoolExecutor(max_workers=4), {}
+    for case in cases:
+        plan, capture = case["plan"], case["capture"]
+        folder, options = request.getfixturevalue(capture), CAPTURE_SETTINGS[capture]
+        running[plan, capture] = pool.submit(check, spark.newSession(), plan, folder, options)
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("capture", CAPTURE_SETTINGS)
 @pytest.mark.parametrize("plan", PLANS.values(), ids=PLANS)
-def test_plan_on_awkward_rows_in_more_batches_and_another_time_zone(spark, awkward_capture, plan):
-    with settings(spark, {"spark.sql.session.timeZone": "America/St_Johns", MIN_SLICES: "3"}):
-        assert_matches_sql(plan(spark, awkward_capture), defining_sql(plan), awkward_capture)
+def test_plan_matches_its_sql(checks, plan, capture):
+    checks[plan, capture].result()

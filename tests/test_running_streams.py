@@ -95,7 +95,8 @@ def test_only_short_words_are_counted(inbox, checkpoint):
 
 def test_readers_of_a_routed_store_skip_uncommitted_files(spark, inbox, checkpoint, tmp_path):
     lines, store = inbox("line string"), RoutedStore(str(tmp_path / "store"))
-    feed_with_restarts(lines, lambda: store.start_filling(lines.stream, checkpoint), [("hi hello",)], [("ho",)])
+    batches = [("hi hello",)], [("ho",)]
+    feed_with_restarts(lines, lambda: store.start_filling(lines.stream, checkpoint), *batches)
     stray = spark.range(1).select(F.lit("half").alias("word"))
     stray.write.mode("append").parquet(str(tmp_path / "store" / "tag=main"))
     assert rows_of(store.read_tag(spark, "main"), "word") == [("hi",), ("ho",)]
@@ -122,7 +123,9 @@ def test_count_windows_span_batches_and_survive_a_crash(spark, inbox, checkpoint
         [("a", at(2)), ("b", at(2))],
         [*[("a", at(3))] * 8, ("b", at(3)), ("b", at(40))],
     ]
-    feed_with_restarts(words, lambda: drill.run(lambda: windows.start(words.stream, drill, checkpoint)), *batches)
+    feed_with_restarts(
+        words, lambda: drill.run(lambda: windows.start(words.stream, drill, checkpoint)), *batches
+    )
     assert sink.rows == [
         ("a", 1, at(1), at(3)),
         ("a", 2, at(3), at(3)),

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.helpers import Recorder, at, rows_of
 from wordtide.functions.headers import RECORD_ID, header, record_time
+from wordtide.operators.offsets import starting_offsets
 from wordtide.operators.records import drop_retries, record_lines, to_records
 from wordtide.operators.windows import window_word_count
 from wordtide.sources.capture import Capture
@@ -41,7 +42,8 @@ def test_the_generator_gives_the_same_strings_as_table_and_stream(spark, checkpo
 
 
 def test_lines_ids_and_times_survive_the_columns_of_a_broker(spark):
-    lines = spark.createDataFrame([(1, at(1), "é a"), (2, at(2), "é a"), (3, at(3), None)], ["id", "time", "line"])
+    rows = [(b"1", at(1), "é a"), (b"2", at(2), "é a"), (b"3", at(3), None)]
+    lines = spark.createDataFrame(rows, ["id", "time", "line"])
     published = to_kafka(to_records(lines, "id", "time"))
     stored = published.union(published).selectExpr(
         "cast(null as binary) as key",
@@ -57,7 +59,14 @@ def test_lines_ids_and_times_survive_the_columns_of_a_broker(spark):
     assert published.dtypes == [("value", "binary"), ("headers", "array<struct<key:string,value:binary>>")]
     assert records.dtypes == spark.createDataFrame([], RECORD_COLUMNS).dtypes
     seen = record_lines(drop_retries(records)).withColumns({"id": header(RECORD_ID), "time": record_time()})
-    assert rows_of(seen, "id", "time", "line") == [(b"1", at(1), "é a"), (b"2", at(2), "é a"), (b"3", at(3), None)]
+    assert rows_of(seen, "id", "time", "line") == rows
+
+
+def test_a_groups_commits_become_starting_offsets(spark):
+    rows = [(1, "g", 0, 9, at(0)), (2, "g", 0, 7, at(0)), (3, "g", 1, 5, at(0)), (0, "g", 1, None, at(1))]
+    columns = ["commit_id", "group_name", "partition_id", "next_offset", "committed_at"]
+    commits = spark.createDataFrame([*rows, (4, "other", 2, 3, at(0))], columns).selectExpr("*", "'t' topic")
+    assert starting_offsets(commits, "g", "t", partitions=3) == '{"t": {"0": 7, "1": -1, "2": -1}}'
 
 
 def test_a_captured_table_may_be_a_folder_of_files(spark, small_capture, tmp_path, checkpoint):
@@ -71,7 +80,7 @@ def test_a_captured_table_may_be_a_folder_of_files(spark, small_capture, tmp_pat
 
 
 def test_a_replay_moves_forward_and_keeps_ties_together(spark, checkpoint):
-    rows = spark.createDataFrame([(at(number * 7 % 50), number) for number in range(400)], ["arrived_at", "id"])
+    rows = spark.createDataFrame([(at(n * 7 % 50), n) for n in range(400)], ["arrived_at", "id"])
     replay, sink = Replay.in_slices(rows, 5), Recorder()
     play([replay], lambda: write_stream(replay.stream, sink, checkpoint))
     assert sink.rows == rows_of(rows)

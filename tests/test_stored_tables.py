@@ -55,7 +55,8 @@ def test_rebuilding_a_rollup_replaces_it(spark, tmp_path):
     for word in ("old", "new"):
         lines = spark.createDataFrame([(at(0), word), (at(4), word)], ["arrived_at", "line"])
         rollup.rebuild(lines)
-    assert rows_of(rollup.table.read(spark)) == [(1, at(0), "new", 1), (1, at(4), "new", 1), (5, at(0), "new", 2)]
+    expected = [(1, at(0), "new", 1), (1, at(4), "new", 1), (5, at(0), "new", 2)]
+    assert rows_of(rollup.table.read(spark)) == expected
     with pytest.raises(ValueError, match="divide"):
         WindowRollup(str(tmp_path), sizes=(2, 5)).rebuild(lines)
 

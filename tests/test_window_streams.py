@@ -3,11 +3,11 @@
 from datetime import UTC, datetime
 
 from tests.helpers import Recorder, at, feed_with_restarts, rows_of
-from wordtide.jobs.window_counts import start_window_report
+from wordtide.jobs.window_counts import start_event_time_count, start_late_output, start_window_report
 from wordtide.operators.windows import activity_sessions, merged_window_count
 from wordtide.sinks.folder import TextFolder
 from wordtide.streaming.clock import drain_wall_clock_windows, in_time_order, on_wall_clock
-from wordtide.streaming.event_time import count_by_creation_time
+from wordtide.streaming.event_time import EventTimeWindows
 from wordtide.streaming.matching import DeadlineMatch
 from wordtide.streaming.reducing import WindowReduce
 from wordtide.streaming.runtime import drain, write_stream
@@ -60,17 +60,19 @@ def test_a_lagging_source_holds_its_windows_open(inbox, checkpoint):
     assert sink.rows == [(at(0), "a", 3, 2), (at(0), "c", 1, 1)]
 
 
-def test_a_record_dated_ahead_makes_no_other_late(inbox, checkpoint):
-    lines, sink = inbox(f"created_at timestamp, {TIMED_LINES}"), Recorder("window_start", "word", "count")
-    counts = count_by_creation_time(lines.stream, seconds=5, wait_seconds=60)
+def test_a_record_dated_ahead_makes_no_other_late(inbox, checkpoint, tmp_path):
+    lines, windows = inbox(f"created_at timestamp, {TIMED_LINES}"), EventTimeWindows(5, wait_seconds=60)
+    sink, late = Recorder("window_start", "word", "count"), Recorder("line")
     feed_with_restarts(
         lines,
-        lambda: write_stream(counts, sink, checkpoint),
+        lambda: start_event_time_count(lines.stream, sink, checkpoint, windows),
         [(at(0), at(1), "a"), (at(90_000), at(1), "ahead")],
         [(None, at(64), "undated")],
-        [(at(0), at(65), "a"), (at(0), at(65.000001), "late"), (None, at(70), None)],
+        [(at(0), at(65), "a"), (at(0), at(65.000001), "late"), (at(70), at(70), "open")],
     )
+    drain(start_late_output(lines.stream, late, str(tmp_path / "late"), windows))
     assert sink.rows == [(at(0), "a", 2)]
+    assert late.rows == [("late",), ("undated",)]
 
 
 def test_a_pause_of_exactly_the_gap_continues_a_session(inbox, checkpoint):
@@ -98,7 +100,8 @@ def test_a_request_waits_for_a_lagging_stream_of_answers(spark, inbox, checkpoin
     assert sink.rows == []
     feed_with_restarts(answers, start, [(at(10), "a"), (at(60), "b"), (at(71.000001), "a"), (at(310), None)])
     assert sink.rows == [(1, 10_000_000), (2, 0), (3, None), (4, 60_000_000)]
-    assert rows_of(matcher.state_table(both, checkpoint).read(spark), "arrived_at") == [(at(300),), (at(310),)]
+    remembered = matcher.state_table(both, checkpoint).read(spark)
+    assert rows_of(remembered, "arrived_at") == [(at(300),), (at(310),)]
 
 
 def test_a_python_rule_carries_an_open_window_over(spark, inbox, checkpoint):

@@ -8,6 +8,9 @@ from wordtide.functions.arrays import with_value
 # The characters that separate raw words: space, tab, LF, VT, FF and CR.
 SEPARATORS = " \t\n\x0b\f\r"
 
+# The two non-ASCII letters with an ASCII lower case. The dot that stays on the i ends its word.
+ASCII_WHEN_LOWERED = {"\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}": "i ", "\N{KELVIN SIGN}": "k"}
+
 
 def decode_utf8(data: Column) -> Column:
     """Read bytes as UTF-8, with one U+FFFD for each maximal malformed subsequence."""
@@ -29,7 +32,12 @@ def raw_words(line: Column) -> Column:
 
 def normalized_words(text: Column) -> Column:
     """The runs of ``a-z``, ``0-9`` and ``_`` in the lower-cased text; null for null."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\w+"), 0)
+    # Spark lower-cases other text by the JVM's locale, so the text is made ASCII first.
+    mapped = text
+    for letter, replacement in ASCII_WHEN_LOWERED.items():
+        mapped = F.replace(mapped, F.lit(letter), F.lit(replacement))
+    in_ascii = F.when(_is_ascii(text), text).otherwise(F.regexp_replace(mapped, r"\P{ASCII}+", " "))
+    return F.regexp_extract_all(F.lower(in_ascii), F.lit(r"\w+"), 0)
 
 
 def spellings(text: Column) -> Column:
@@ -54,9 +62,8 @@ def without_final_cr(line: Column) -> Column:
 
 def utf16_length(word: Column) -> Column:
     """The length in UTF-16 code units, in which an emoji counts twice."""
-    is_ascii = F.octet_length(word) == F.length(word)
     code_units = F.shiftright(F.octet_length(F.encode(word, "UTF-16BE")), 1)
-    return F.when(is_ascii, F.octet_length(word)).otherwise(code_units).cast("long")
+    return F.when(_is_ascii(word), F.octet_length(word)).otherwise(code_units).cast("long")
 
 
 def neighbour_pairs(words: Column, reach: int = 1) -> Column:
@@ -71,3 +78,7 @@ def neighbour_pairs(words: Column, reach: int = 1) -> Column:
 
     distances = range(1, reach + 1)
     return with_value(words, lambda items: F.concat(*(pairs_apart(items, d) for d in distances)))
+
+
+def _is_ascii(text: Column) -> Column:
+    return F.octet_length(text) == F.length(text)

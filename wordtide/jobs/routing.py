@@ -10,6 +10,7 @@ from wordtide.functions.styles import Style
 from wordtide.functions.text import raw_words
 from wordtide.operators.routing import LENGTH_RULES, MAIN, Rule, route, tagged_output
 from wordtide.operators.words import split_words, with_line
+from wordtide.session import parallelism
 from wordtide.sinks.base import Sink
 from wordtide.sinks.folder import ParquetFolder
 from wordtide.sinks.keyed_table import KeyedTable
@@ -23,7 +24,7 @@ def start_route_and_count(
     """Route raw words to the sink of their tag, as ``word, count, line`` rows.
 
     Words in ``main`` get a running count; those in side outputs always count 1. One query feeds
-    all outputs, so a socket is opened once.
+    all outputs from a single read of the lines.
     """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
@@ -36,7 +37,9 @@ def start_route_and_count(
                     counts = words.select("word", F.lit(1).cast("long").alias("count"))
                 sink.write(with_line(counts, Style.SPACED), batch_id)
 
-    routed = route(split_words(lines, raw_words), rules)
+    # The rows and their totals both draw on this one shuffle, instead of each scanning the source.
+    dealt_out = lines.select("line").repartition(parallelism(lines.sparkSession))
+    routed = route(split_words(dealt_out, raw_words), rules)
     counted = with_totals(routed, ["tag", "word"], only=F.col("tag") == MAIN)
     return for_each_batch(counted, emit, checkpoint, "update")
 

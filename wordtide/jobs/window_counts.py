@@ -17,6 +17,7 @@ from wordtide.operators.windows import count_jumps, window_word_count
 from wordtide.operators.words import with_line
 from wordtide.sinks.base import Sink
 from wordtide.streaming.clock import in_time_order
+from wordtide.streaming.event_time import EventTimeWindows
 from wordtide.streaming.runtime import for_each_batch, write_stream
 
 PRINTED_WINDOW_SECONDS = 5
@@ -50,6 +51,20 @@ def published_counts(records: DataFrame) -> DataFrame:
     return parsed.select(record_time().alias("window_start"), "parsed.word", "parsed.count", "topic", "line")
 
 
+def start_event_time_count(
+    lines: DataFrame, sink: Sink, checkpoint: str, windows: EventTimeWindows
+) -> StreamingQuery:
+    """Write the window counts, by ``created_at``, of the lines that came in time."""
+    return write_stream(windows.count_words(lines), sink, checkpoint)
+
+
+def start_late_output(
+    records: DataFrame, sink: Sink, checkpoint: str, windows: EventTimeWindows
+) -> StreamingQuery:
+    """Write the late and undated records that such a count sets aside. It takes no ticks."""
+    return write_stream(windows.set_aside(records), sink, checkpoint)
+
+
 def start_top_words(
     lines: DataFrame, sink: Sink, checkpoint: str, seconds: int = 5, places: int = 5
 ) -> StreamingQuery:

@@ -3,41 +3,56 @@
 from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import HashingTF, StringIndexerModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import normalized_words
+from wordtide.storage import materialize
 
-FEATURES = 1 << 16
+FEATURES = 1 << 18
+# Weights are whole multiples of one such part, which keeps their sums exact in any order.
+WEIGHT_UNIT = 1000
 
 
 @dataclass(frozen=True)
 class LineClassifier:
     """Multinomial naive Bayes over hashed word counts.
 
-    Training is one aggregation of whole numbers, so it is repeatable. Hashing fixes the size of
-    the model whatever the vocabulary, and predicting needs no shuffle.
+    Training is one aggregation of whole numbers, so it is repeatable. Hashing fixes the model's
+    size per label whatever the vocabulary, and predicting needs no shuffle.
     """
 
     labels: list[str]
     model: NaiveBayesModel | None
 
     @classmethod
-    def train(cls, lines: DataFrame, label: str, smoothing: float = 1.0) -> "LineClassifier":
-        """Learn the column ``label`` from ``line``."""
-        if lines.isEmpty():
+    def train(cls, lines: DataFrame, label: str, neutral_sightings: float = 6.0) -> "LineClassifier":
+        """Learn the column ``label`` from ``line``.
+
+        Every word starts with ``neutral_sightings`` spread over the labels in proportion to their
+        text, so that rare and unknown words favour none. Spark smooths all labels alike; weighing
+        them up to equal size has that effect, and the thresholds then restore their true odds.
+        """
+        examples = _with_word_counts(materialize(lines.select(label, "line"), "examples"))
+        sizes = dict(examples.groupBy(label).agg(F.sum(F.size("_words")) + 1).collect())
+        if not sizes:
             return cls([], None)
-        indexer = StringIndexer(inputCol=label, outputCol="_label").fit(lines)
+        labels = sorted(sizes)
+        weights = [float(WEIGHT_UNIT * sum(sizes.values()) // sizes[name]) for name in labels]
+        numbered = StringIndexerModel.from_labels(labels, label, "_label").transform(examples)
         bayes = NaiveBayes(
             featuresCol="_counts",
             labelCol="_label",
+            weightCol="_weight",
             predictionCol="_prediction",
             probabilityCol="",
             rawPredictionCol="",
-            smoothing=smoothing,
+            smoothing=WEIGHT_UNIT * neutral_sightings,
+            thresholds=weights,
         )
-        return cls(indexer.labels, bayes.fit(indexer.transform(_with_word_counts(lines))))
+        weight = F.get(F.lit(weights), F.col("_label").cast("int"))
+        return cls(labels, bayes.fit(numbered.withColumn("_weight", weight)))
 
     def predict(self, lines: DataFrame, prediction: str) -> DataFrame:
         """Add the column ``prediction``: a label seen in training, or null if there was none."""

@@ -30,7 +30,8 @@ class VolumeForecaster:
         is_training = F.col("window_start") < train_until
 
         factors = self._cycle_factors(phased.where(is_training))
-        candidates = self._candidates(phased.join(factors, ["topic", "phase"], "left").fillna(1.0, ["factor"]))
+        factored = phased.join(factors, ["topic", "phase"], "left").fillna(1.0, ["factor"])
+        candidates = self._candidates(factored)
         chosen = self._best_decays(candidates.where(is_training))
         return (
             candidates.where(~is_training)

@@ -36,8 +36,8 @@ class ThemeFinder:
         worded = materialize(worded, "words").where(F.size("words") > 0)
         vocabulary = self._vocabulary(worded)
         if not vocabulary:
-            nothing = {"theme": "int", "share": "double", "main_words": "array<string>"}
-            return worded.select(text_id, *(F.lit(None).cast(kind).alias(name) for name, kind in nothing.items()))
+            types = {"theme": "int", "share": "double", "main_words": "array<string>"}
+            return worded.select(text_id, *(F.lit(None).cast(types[name]).alias(name) for name in types))
 
         counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
         counts = counter.transform(worded).select(text_id, "features")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, TimestampType
 
+from wordtide.functions.arrays import with_value
 from wordtide.session import parallelism
 
 BLOCK = "_block"
@@ -35,11 +36,17 @@ def order_block(
     positions = rows.select(position.alias("position"))
     size = rows.count() if size is None else size
     fraction = min(1.0, blocks * SAMPLES_PER_BLOCK / max(size, 1))
-    in_order = F.transform(F.sort_array(F.collect_list("position")), lambda item: F.to_json(item))
-    (sample,) = positions.sample(fraction=fraction, seed=0).agg(in_order).first()
-    cuts = [sample[len(sample) * block // blocks] for block in range(1, blocks)] if sample else []
+    sample = positions.sample(fraction=fraction, seed=0).agg(F.collect_list("position").alias("sample"))
+    cuts = with_value(F.sort_array("sample"), lambda ordered: _evenly_spaced(ordered, blocks - 1))
+    (cuts_json,) = sample.select(F.to_json(cuts)).first()
     cuts_type = ArrayType(positions.schema["position"].dataType)
-    return _rank_among(F.from_json(F.lit(f"[{','.join(cuts)}]"), cuts_type), len(cuts), position)
+    return _rank_among(F.from_json(F.lit(cuts_json), cuts_type), blocks - 1, position)
+
+
+def _evenly_spaced(items: Column, count: int) -> Column:
+    """The ``count`` items that cut an array into equal parts; none if it is empty."""
+    numbers, spacing = F.sequence(F.lit(1), F.lit(count)), F.size(items) / (count + 1)
+    return F.array_compact(F.transform(numbers, lambda n: F.get(items, (n * spacing).cast("int"))))
 
 
 def _exact(rows: DataFrame, name: str) -> Column:
@@ -51,7 +58,7 @@ def _exact(rows: DataFrame, name: str) -> Column:
 def _rank_among(cuts: Column, size: int, position: Column) -> Column:
     """How many of the cuts lie at or before ``position``, found by binary search."""
     cuts = F.sort_array(cuts)
-    steps = F.lit([1 << power for power in reversed(range(max(size.bit_length(), 1)))])
+    steps = F.lit([1 << power for power in reversed(range(size.bit_length()))])
 
     def narrow(rank: Column, step: Column) -> Column:
         return F.when(F.get(cuts, rank + step - 1) <= position, rank + step).otherwise(rank)

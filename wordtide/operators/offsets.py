@@ -1,5 +1,7 @@
 """Positions in topics: where reader groups stand, and whether the offsets are whole."""
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from wordtide.operators.running import running_aggregate
 from wordtide.storage import materialize
 
 PARTITION = ("topic", "partition_id")
+# How the Kafka source spells "after the last record".
+LOG_END = -1
 
 
 def commits_in_force(commits: DataFrame) -> DataFrame:
@@ -26,6 +30,14 @@ def unread_records(records: DataFrame, commits: DataFrame, group: str) -> DataFr
     return ahead.select(*records.columns)
 
 
+def starting_offsets(commits: DataFrame, group: str, topic: str, partitions: int) -> str:
+    """A group's positions as ``KafkaTopic.starting_offsets``, so a new job can take over from it."""
+    own = (F.col("group_name") == group) & (F.col("topic") == topic)
+    in_force = commits_in_force(commits.where(own & F.col("partition_id").between(0, partitions - 1)))
+    positions = dict(in_force.select("partition_id", "next_offset").dropna().collect())
+    return json.dumps({topic: {number: positions.get(number, LOG_END) for number in range(partitions)}})
+
+
 def group_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     """Per group and partition, the records ``waiting`` and the arrival of the oldest of them.
 

@@ -1,8 +1,12 @@
 """Counting and reducing with a caller's own splitters, mappings, keys and rules."""
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordtide.functions.python import python_splitter
 from wordtide.functions.text import neighbour_pairs, normalized_words
 from wordtide.functions.times import as_clock_reading, as_instant
 from wordtide.operators.records import record_lines
@@ -150,3 +154,29 @@ FROM (SELECT {sql.window(60)} AS window_start, conn_id, line,
       FROM socket_lines WHERE line IS NOT NULL)
 GROUP BY ALL
 """
+
+
+def python_process_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts per tagged output of a custom Python function that can feed several from one line.
+
+    Rules give each word exactly one tag. This function picks the mentions, hashtags and numbers
+    out of the socket lines, so a word can reach any number of outputs, or none.
+    """
+    patterns = {"mention": r"@\w+", "hashtag": r"#\w+", "number": r"\d+"}
+
+    def pick_out(line: str) -> Iterator[tuple[str, str]]:
+        for tag, pattern in patterns.items():
+            yield from ((tag, found) for found in re.findall(pattern, line, re.ASCII))
+
+    lines = Capture(spark, data_dir).text_table("socket_lines")
+    splitter = python_splitter(pick_out, "struct<tag: string, word: string>")
+    return count_words(lines, splitter).select("word.*", "count")
+
+
+PYTHON_PROCESS_OUTPUTS_SQL = r"""
+SELECT CASE word[1] WHEN '@' THEN 'mention' WHEN '#' THEN 'hashtag' ELSE 'number' END AS tag,
+       word, count(*) AS count
+FROM (SELECT unnest(regexp_extract_all(line, '[@#]\w+') || regexp_extract_all(line, '\d+')) AS word
+      FROM socket_lines)
+GROUP BY word
+"""

@@ -8,6 +8,8 @@ from wordtide.jobs.topic_names import LINE_TOPIC, SINK_TOPIC, SOURCE_TOPIC
 from wordtide.jobs.window_counts import (
     REPORT_COLUMNS,
     published_counts,
+    start_event_time_count,
+    start_late_output,
     start_top_words,
     start_trend_alerts,
     start_window_publish,
@@ -24,7 +26,7 @@ from wordtide.sources.replay import Replay, play
 from wordtide.sources.topics import FolderTopic
 from wordtide.streaming.clock import drain_wall_clock_windows, in_time_order, on_wall_clock
 from wordtide.streaming.count_windows import CountWindows
-from wordtide.streaming.event_time import count_by_creation_time, is_on_time
+from wordtide.streaming.event_time import EventTimeWindows
 from wordtide.streaming.runtime import write_stream
 
 
@@ -91,14 +93,13 @@ def event_time_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Records that came later than that, or have no date, go to a side output.
     """
-    work, seconds, wait_seconds = Workspace(spark, "event-time-windows"), 5, 60
+    work, windows = Workspace(spark, "event-time-windows"), EventTimeWindows(seconds=5, wait_seconds=60)
     replay = Capture(spark, data_dir).replay_records(*POSITION, "created_at", "payload")
-    counts = count_by_creation_time(record_lines(replay.with_final_tick()), seconds, wait_seconds)
-    set_aside = replay.stream.where(~is_on_time(seconds, wait_seconds))
+    lines, late = record_lines(replay.with_final_tick()), ParquetFolder(work.path("late"))
     play(
         [replay],
-        lambda: write_stream(counts, work.output, work.checkpoint),
-        lambda: write_stream(set_aside, ParquetFolder(work.path("late")), work.path("late-checkpoint")),
+        lambda: start_event_time_count(lines, work.output, work.checkpoint, windows),
+        lambda: start_late_output(replay.stream, late, work.path("late-checkpoint"), windows),
     )
     return work.results("window_start timestamp, word string, count bigint")
 

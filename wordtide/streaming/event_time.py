@@ -1,5 +1,7 @@
 """Windows by the time at which records were created, closed by the time at which they arrive."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,25 +10,34 @@ from wordtide.operators.windows import window_word_count
 from wordtide.streaming.clock import in_time_order
 
 
-def is_on_time(seconds: int, wait_seconds: int) -> Column:
-    """Whether a record is dated and arrived at most ``wait_seconds`` after its window's end."""
-    age = micros_between(window_start(F.col("created_at"), seconds), F.col("arrived_at"))
-    return (age <= (seconds + wait_seconds) * MICROS_PER_SECOND).eqNullSafe(True)
-
-
-def count_by_creation_time(lines: DataFrame, seconds: int, wait_seconds: int) -> DataFrame:
-    """Window counts of the records that are on time.
-
-    A watermark on ``created_at`` alone would let one record that is dated ahead make all others
-    late. So arrivals get a watermark of their own, and Spark follows the lower of the two.
-    """
-    on_time = is_on_time(seconds, wait_seconds)
-    dated = lines.select(
-        F.when(on_time, F.col("created_at")).otherwise(F.col("arrived_at")).alias("time"),
-        F.when(on_time, F.col("line")).alias("line"),
-    )
-    arrivals = lines.select(F.col("arrived_at").alias("time"))
-    both = in_time_order(dated, "time", wait_seconds).unionByName(
-        in_time_order(arrivals, "time", wait_seconds), allowMissingColumns=True
-    )
-    return window_word_count(both, seconds, time="time")
+@dataclass(frozen=True)
+class EventTimeWindows:
+    """Tumbling windows of ``created_at`` that take records until ``wait_seconds`` after their end."""
+
+    seconds: int
+    wait_seconds: int
+
+    def count_words(self, lines: DataFrame) -> DataFrame:
+        """Window counts of the lines that are on time.
+
+        A watermark on ``created_at`` alone would let one record that is dated ahead make all
+        others late. So arrivals get a watermark of their own, and Spark follows the lower one.
+        """
+        on_time = self._is_on_time()
+        dated = lines.select(
+            F.when(on_time, F.col("created_at")).otherwise(F.col("arrived_at")).alias("time"),
+            F.when(on_time, F.col("line")).alias("line"),
+        )
+        arrivals = lines.select(F.col("arrived_at").alias("time"))
+        both = in_time_order(dated, "time", self.wait_seconds).unionByName(
+            in_time_order(arrivals, "time", self.wait_seconds), allowMissingColumns=True
+        )
+        return window_word_count(both, self.seconds, time="time")
+
+    def set_aside(self, records: DataFrame) -> DataFrame:
+        """The records that are undated or came too late to be counted."""
+        return records.where(~self._is_on_time())
+
+    def _is_on_time(self) -> Column:
+        age = micros_between(window_start(F.col("created_at"), self.seconds), F.col("arrived_at"))
+        return (age <= (self.seconds + self.wait_seconds) * MICROS_PER_SECOND).eqNullSafe(True)
