@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import Recorder, at, feed_with_restarts, rows_of
@@ -51,7 +52,8 @@ def test_a_running_count_survives_a_crash_after_writing(spark, inbox, checkpoint
     assert rows_of(folder.read(spark, "word string, count long")) == [("a", 1), ("a", 2), ("a", 3)]
 
 
-def test_watched_files_count_in_order_of_modification(spark, tmp_path, checkpoint):
+@pytest.mark.parametrize("whole_files", [False, True])
+def test_watched_files_count_in_order_of_modification(spark, tmp_path, checkpoint, whole_files):
     watched, sink = tmp_path / "watched", Recorder("file_name", "word", "added", "total")
     watched.mkdir()
     month = 30 * 86_400
@@ -59,7 +61,7 @@ def test_watched_files_count_in_order_of_modification(spark, tmp_path, checkpoin
         for name, (text, modified) in wave.items():
             (watched / name).write_text(text)
             os.utime(watched / name, (modified, modified))
-        drain(start_file_totals(watch_text(spark, str(watched)), sink, checkpoint))
+        drain(start_file_totals(watch_text(spark, str(watched), whole_files), sink, checkpoint))
     assert sink.batches == {
         0: [("y", "red", 1, 2), ("z", "fish", 2, 2), ("z", "red", 1, 1)],
         1: [("x", "red", 1, 3), ("x", "sky", 1, 1)],

@@ -141,6 +141,7 @@ def _reader(group: str) -> Callable[[ArgumentParser], None]:
 def _watched_folder(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="the folder to watch")
     parser.add_argument("--output", required=True, help="a Parquet folder for the updates")
+    parser.add_argument("--whole-files", action="store_true", help="quicker for many small files")
 
 
 def _plan(parser: ArgumentParser) -> None:

@@ -22,7 +22,7 @@ from wordtide.sources.files import watch_text
 from wordtide.sources.generator import StringGenerator
 from wordtide.sources.sockets import read_socket
 from wordtide.sources.topics import FolderTopic, KafkaTopic, Topic
-from wordtide.storage import scratch_folder, shared_root
+from wordtide.storage import Location, ScratchFolder, shared_root
 from wordtide.streaming.clock import on_wall_clock
 
 
@@ -85,7 +85,7 @@ def publish_socket(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def watch_folder(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Carry word totals forward through the text files that appear in a folder."""
-    lines = watch_text(spark, args.input)
+    lines = watch_text(spark, args.input, args.whole_files)
     return start_file_totals(lines, ParquetFolder(args.output), _checkpoint(spark, args))
 
 
@@ -124,12 +124,15 @@ def _checkpoint(spark: SparkSession, args: Namespace) -> str:
     """Progress is kept with the output folder, since the two only make sense together."""
     if args.checkpoint is not None:
         return args.checkpoint
-    return scratch_folder(spark, args.command) if args.output is None else f"{args.output}/_checkpoint"
+    if args.output is not None:
+        return f"{args.output}/_checkpoint"
+    return ScratchFolder(spark, args.command).path
 
 
 def _group_checkpoint(spark: SparkSession, args: Namespace, *topics: str) -> str:
     """A lasting folder per job, reader group and topics, so a group resumes where it left off."""
     if args.checkpoint is not None or args.output is not None:
         return _checkpoint(spark, args)
-    route = "\n".join([args.topic_root or args.brokers, args.group, *topics])
+    place = args.brokers if args.topic_root is None else Location(spark, args.topic_root).uri()
+    route = "\n".join([place, args.group, *topics])
     return f"{shared_root(spark)}/groups/{args.command}-{hashlib.sha256(route.encode()).hexdigest()[:16]}"

@@ -14,15 +14,16 @@ class RehearsedCrash(RuntimeError):
 
 
 class CrashDrill(Sink):
-    """Passes batches on to a sink, and fails once, right after the first has been written."""
+    """Passes batches on to a sink, and fails once, right after batch ``crash_at`` is written."""
 
-    def __init__(self, sink: Sink):
+    def __init__(self, sink: Sink, crash_at: int = 0):
         self._sink = sink
+        self._crash_at = crash_at
         self.has_crashed = False
 
     def write(self, rows: DataFrame, batch_id: int = 0) -> None:
         self._sink.write(rows, batch_id)
-        if not self.has_crashed:
+        if batch_id >= self._crash_at and not self.has_crashed:
             self.has_crashed = True
             raise RehearsedCrash(f"crashing on purpose after writing batch {batch_id}")
 

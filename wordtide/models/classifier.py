@@ -4,14 +4,16 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import normalized_words
 from wordtide.storage import materialize
 
-FEATURES = 1 << 18
-# Weights are whole multiples of one such part, which keeps their sums exact in any order.
+# The model travels to every executor, so many labels must make do with fewer features each.
+MAX_FEATURES = 1 << 18
+MAX_MODEL_CELLS = 1 << 23
+# Weights are scaled by this and rounded, which keeps their sums exact in any order.
 WEIGHT_UNIT = 1000
 
 
@@ -19,8 +21,8 @@ WEIGHT_UNIT = 1000
 class LineClassifier:
     """Multinomial naive Bayes over hashed word counts.
 
-    Training is one aggregation of whole numbers, so it is repeatable. Hashing fixes the model's
-    size per label whatever the vocabulary, and predicting needs no shuffle.
+    Training is one aggregation of whole numbers, so it is repeatable. Hashing bounds the model's
+    size whatever the vocabulary, and predicting needs no shuffle.
     """
 
     labels: list[str]
@@ -34,7 +36,7 @@ class LineClassifier:
         text, so that rare and unknown words favour none. Spark smooths all labels alike; weighing
         them up to equal size has that effect, and the thresholds then restore their true odds.
         """
-        examples = _with_word_counts(materialize(lines.select(label, "line"), "examples"))
+        examples = materialize(lines.select(label, _words().alias("_words")), "examples")
         sizes = dict(examples.groupBy(label).agg(F.sum(F.size("_words")) + 1).collect())
         if not sizes:
             return cls([], None)
@@ -52,17 +54,21 @@ class LineClassifier:
             thresholds=weights,
         )
         weight = F.get(F.lit(weights), F.col("_label").cast("int"))
-        return cls(labels, bayes.fit(numbered.withColumn("_weight", weight)))
+        counted = _counter(min(MAX_FEATURES, MAX_MODEL_CELLS // len(labels))).transform(numbered)
+        return cls(labels, bayes.fit(counted.withColumn("_weight", weight)))
 
     def predict(self, lines: DataFrame, prediction: str) -> DataFrame:
         """Add the column ``prediction``: a label seen in training, or null if there was none."""
         if self.model is None:
             return lines.withColumn(prediction, F.lit(None).cast("string"))
         label = F.get(F.lit(self.labels), F.col("_prediction").cast("int"))
-        scored = self.model.transform(_with_word_counts(lines))
-        return scored.select(*lines.columns, label.alias(prediction))
+        counted = _counter(self.model.numFeatures).transform(lines.withColumn("_words", _words()))
+        return self.model.transform(counted).select(*lines.columns, label.alias(prediction))
 
 
-def _with_word_counts(lines: DataFrame) -> DataFrame:
-    words = lines.withColumn("_words", normalized_words(F.coalesce("line", F.lit(""))))
-    return HashingTF(inputCol="_words", outputCol="_counts", numFeatures=FEATURES).transform(words)
+def _words() -> Column:
+    return normalized_words(F.coalesce("line", F.lit("")))
+
+
+def _counter(features: int) -> HashingTF:
+    return HashingTF(inputCol="_words", outputCol="_counts", numFeatures=features)

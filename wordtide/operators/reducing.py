@@ -9,20 +9,15 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-import wordtide
 from wordtide.operators.blocks import BLOCK, order_block
 
 CombiningRule = Callable[[Any, Any], Any]
 
 VALUE = "value"
 
-# Rules defined in this package travel with their tasks, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(wordtide)
-
 
 def reduce_by_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: CombiningRule

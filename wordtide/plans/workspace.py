@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wordtide.sinks.folder import ParquetFolder
-from wordtide.storage import scratch_folder
+from wordtide.storage import ScratchFolder
 
 
 class Workspace:
@@ -11,7 +11,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, label: str):
         self._spark = spark
-        self._folder = scratch_folder(spark, label)
+        self._folder = ScratchFolder(spark, label).path
         self.checkpoint = self.path("checkpoint")
         self.output = ParquetFolder(self.path("output"))
 

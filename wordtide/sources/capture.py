@@ -1,6 +1,7 @@
 """A capture: the recorded input of text-stream jobs, as a folder of Parquet tables."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,7 +84,8 @@ class Capture:
         slices = max(self._slices(name), 2 if stop_midway else 1)
         if slices == 1:
             return Replay.at_once(_filtered(self.stream(name), where).select(*columns), order)
-        return Replay.in_slices(_filtered(self.table(name), where).select(*columns), slices, order)
+        rows = _filtered(self.table(name), where).select(*columns)
+        return Replay.in_slices(rows, slices, order, prepare=partial(self._spread, name))
 
     def replay_records(self, *columns: str, where: Column | None = None) -> Replay:
         """The topic records in order of arrival, with ``arrived_at`` and the named columns.

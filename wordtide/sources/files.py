@@ -20,6 +20,7 @@ SAMPLE_LINES = (
 # Spark passes over files that are a week older than the newest one, unless told otherwise.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+BINARY_FILE_COLUMNS = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
@@ -27,23 +28,25 @@ def read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return unite([spark.read.text(path, lineSep="\n") for path in paths]).select(_line())
 
 
-def watch_text(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+def watch_text(spark: SparkSession, folder: str, whole_files: bool = False) -> DataFrame:
     """A stream of ``file_name``, ``modified_at`` and ``line`` from files as they appear.
 
-    Each file is read once, oldest first, so it must be complete when it is moved in.
+    Each file is read once, so it must be complete when it is moved in. With ``whole_files`` a
+    file's entire text is one ``line``, which is much quicker when the files are many and small.
     """
     # Left alone, Spark looks up each new file in a task of its own. The source reads this setting
     # from the session for as long as it runs, so it cannot be limited to the query's start.
     if spark.conf.get(LISTING_TASKS, None) is None:
         spark.conf.set(LISTING_TASKS, str(parallelism(spark)))
     reader = spark.readStream.options(**ANY_FILE_AGE)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.text(folder, lineSep="\n").select(
+    origin = (
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
-        _line(),
     )
+    if whole_files:
+        files = reader.format("binaryFile").schema(BINARY_FILE_COLUMNS).load(folder)
+        return files.select(*origin, decode_utf8(F.col("content")).alias("line"))
+    return reader.text(folder, lineSep="\n").select(*origin, _line())
 
 
 def from_lines(spark: SparkSession, lines: Sequence[str] = SAMPLE_LINES) -> DataFrame:

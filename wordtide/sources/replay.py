@@ -14,12 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 from wordtide.operators.blocks import order_block
 from wordtide.session import parallelism, settings
 from wordtide.sources.files import ANY_FILE_AGE
-from wordtide.storage import Location, scratch_folder
+from wordtide.storage import Location, ScratchFolder
 from wordtide.streaming.runtime import drain
 
+JobStarter = Callable[[], StreamingQuery]
+"""Starts a job's query, each time on the same checkpoint."""
+
 # Seconds since the epoch, far beyond any date that a table can hold.
 END_OF_TIME = 10**12
 MIN_FILE_ROWS = 4096
+CLOSING_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
 class Replay:
@@ -28,11 +32,11 @@ class Replay:
     Rows that tie in the order always share a batch. Within a batch, rows come in any order.
     """
 
-    def __init__(self, stream: DataFrame, order: str, folder: str):
+    def __init__(self, stream: DataFrame, order: str, scratch: ScratchFolder):
         self.spark = stream.sparkSession
         self.stream = stream
         self._order = order
-        self._folder = folder
+        self._scratch = scratch
         names = (name for name in self._at("held").names() if name.startswith("slice="))
         self._held = sorted(int(name.removeprefix("slice=")) for name in names)
         self._at("ended").make_folder()
@@ -40,7 +44,7 @@ class Replay:
     @classmethod
     def at_once(cls, stream: DataFrame, order: str = "arrived_at") -> "Replay":
         """Replay a stream that delivers all its rows in one batch, and so needs no ordering."""
-        return cls(stream, order, scratch_folder(stream.sparkSession, "replay"))
+        return cls(stream, order, ScratchFolder(stream.sparkSession, "replay"))
 
     @classmethod
     def in_slices(
@@ -55,15 +59,16 @@ class Replay:
         ``prepare`` is applied after the cuts have been sampled, so its work is done only once.
         """
         spark, size = rows.sparkSession, rows.count()
-        folder = scratch_folder(spark, "replay")
+        scratch = ScratchFolder(spark, "replay")
+        held, released = f"{scratch.path}/held", f"{scratch.path}/released"
         sliced = prepare(rows).withColumn("slice", order_block(rows, [order], slices, size))
         # Enough files per slice to occupy every task, even if few tasks wrote them.
         file_rows = max(size // (slices * parallelism(spark)), MIN_FILE_ROWS)
-        sliced.write.option("maxRecordsPerFile", file_rows).partitionBy("slice").parquet(f"{folder}/held")
+        sliced.write.option("maxRecordsPerFile", file_rows).partitionBy("slice").parquet(held)
 
-        Location(spark, f"{folder}/released").make_folder()
+        Location(spark, released).make_folder()
         reader = spark.readStream.options(recursiveFileLookup=True, **ANY_FILE_AGE)
-        return cls(reader.schema(sliced.drop("slice").schema).parquet(f"{folder}/released"), order, folder)
+        return cls(reader.schema(sliced.drop("slice").schema).parquet(released), order, scratch)
 
     @property
     def slices_left(self) -> int:
@@ -94,18 +99,32 @@ class Replay:
             self.release_slice()
         self._at("ended/notice").make_file(str(END_OF_TIME).encode())
 
+    def close(self) -> None:
+        """Free the sliced copy of the rows."""
+        self._scratch.discard()
+
     def _at(self, name: str) -> Location:
-        return Location(self.spark, f"{self._folder}/{name}")
+        return Location(self.spark, f"{self._scratch.path}/{name}")
 
 
-def play(replays: Sequence[Replay], *jobs: Callable[[], StreamingQuery]) -> None:
+def play(replays: Sequence[Replay], *jobs: JobStarter) -> None:
     """Feed the replays to the jobs until all rows are handled. List a chain's upstream job first.
 
-    Each job is a function that starts its query on a fixed checkpoint. Before the last slice the
-    jobs are stopped, and they resume from their checkpoints to take it with the final tick.
+    Before the last slice the jobs are stopped. They resume from their checkpoints to take it
+    together with the final tick.
     """
-    # Windows that close in mid-replay go out with the next slice, not in a batch of their own.
-    back_to_back = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    _play_all_but_last_slices(replays, jobs)
+    for replay in replays:
+        replay.release_rest()
+    for start in jobs:
+        with settings(replays[0].spark, {CLOSING_BATCHES: "true"}):
+            query = start()
+        drain(query)
+    for replay in replays:
+        replay.close()
+
+
+def _play_all_but_last_slices(replays: Sequence[Replay], jobs: Sequence[JobStarter]) -> None:
     with ExitStack() as running:
         queries: list[StreamingQuery] = []
         while unfinished := [replay for replay in replays if replay.slices_left > 1]:
@@ -113,11 +132,8 @@ def play(replays: Sequence[Replay], *jobs: Callable[[], StreamingQuery]) -> None
                 replay.release_slice()
             for place, start in enumerate(jobs):
                 if place == len(queries):
-                    with settings(replays[0].spark, back_to_back):
+                    # Windows that close meanwhile go out with the next slice, saving a batch each.
+                    with settings(replays[0].spark, {CLOSING_BATCHES: "false"}):
                         queries.append(start())
                     running.callback(queries[place].stop)
                 queries[place].processAllAvailable()
-    for replay in replays:
-        replay.release_rest()
-    for start in jobs:
-        drain(start())

@@ -59,13 +59,6 @@ class Location:
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create a new folder that goes away when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.make_folder()
-        self._system.deleteOnExit(self._path)
-
     def make_file(self, content: bytes) -> None:
         """Create a small file that does not exist yet."""
         with closing(self._system.create(self._path, False)) as stream:
@@ -94,11 +87,20 @@ def shared_root(spark: SparkSession) -> str:
     return f"{root.rstrip('/')}/wordtide"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a fresh shared folder that lasts as long as the application."""
-    path = f"{shared_root(spark)}/scratch/{label}-{uuid.uuid4().hex}"
-    Location(spark, path).make_temporary_folder()
-    return path
+class ScratchFolder(Location):
+    """A new, uniquely named shared folder, removed at the latest when the application ends.
+
+    These folders are the only things that the library ever deletes.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        super().__init__(spark, f"{shared_root(spark)}/scratch/{label}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._system.deleteOnExit(self._path)
+
+    def discard(self) -> None:
+        """Free the space now."""
+        self._system.delete(self._path, True)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -107,7 +109,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage in a way that survives lost executors. It also gives the optimizer the
     true size, and a plain scan on which adaptive execution can split a skewed join.
     """
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
+    path = f"{ScratchFolder(rows.sparkSession, label).path}/rows"
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

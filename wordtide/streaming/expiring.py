@@ -40,7 +40,9 @@ class ExpiringCount(OrderedOperator):
         return counted.unionByName(state.withColumn("added", F.lit(0)))
 
     def results(self, advanced: DataFrame) -> DataFrame:
-        return count_up(advanced)
+        # Most instants hold a key once, and their rows need not be shuffled to be unfolded.
+        single = advanced.where(F.col("added") == 1).drop("added").withColumnRenamed("total", "count")
+        return single.unionByName(count_up(advanced.where(F.col("added") > 1)))
 
     def next_state(self, advanced: DataFrame) -> DataFrame:
         now = advanced.agg(F.max(self.time)).scalar()
