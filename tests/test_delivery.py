@@ -13,6 +13,9 @@ from wordtide.jobs.delivery import (
 from wordtide.jobs.quarantine import decode_with_quarantine, parse_with_quarantine
 from wordtide.jobs.recovery_drill import CrashDrill
 from wordtide.operators.records import drop_retries, record_lines
+from wordtide.plans.delivery import relay_crash_recovery
+from wordtide.session import settings
+from wordtide.sources.capture import MIN_SLICES
 from wordtide.sources.files import from_lines
 from wordtide.sources.topics import RECORD_COLUMNS, FolderTopic
 from wordtide.streaming.runtime import drain, write_stream
@@ -66,6 +69,13 @@ def test_a_crash_repeats_only_the_batch_in_flight(inbox, checkpoint):
     assert Counter(payload for (payload,) in broker.rows) == {b"saved": 1, b"in flight": 2, b"later": 1}
 
 
+def test_the_drill_recovers_in_a_long_replay(spark, small_capture):
+    with settings(spark, {MIN_SLICES: "5"}):
+        tally = rows_of(relay_crash_recovery(spark, small_capture), "sent", "published")
+    assert tally
+    assert all(sent == published for sent, published in tally)
+
+
 def test_record_ids_are_remembered_however_late_a_retry_comes(inbox, checkpoint):
     records, sink = inbox(RECORD_COLUMNS), Recorder("record_offset")
     no_id, year = record(3, b"x"), 365 * 86_400

@@ -75,7 +75,8 @@ def relay_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each line was ``sent`` to and ``published`` by a relay that crashed in mid-run."""
     capture, work = Capture(spark, data_dir), Workspace(spark, "relay-drill")
     replay, sink = _replay_source_topic(capture), _topic(work, SINK_TOPIC)
-    drill = CrashDrill(sink, crash_at=replay.slices_left // 2)
+    # The drill watches a job as it starts, and a replay starts its job anew for the last slice.
+    drill = CrashDrill(sink, crash_at=replay.slices_left - 1)
     play([replay], lambda: drill.run(lambda: start_relay(replay.stream, drill, work.checkpoint)))
     sent = capture.table("topic_records").where(F.col("topic") == SOURCE_TOPIC)
     return tally_lines({"sent": record_lines(sent), "published": record_lines(sink.read(spark))})
