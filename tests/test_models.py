@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import START, at, rows_of, stored_rows
+from tests.helpers import START, at, rows_of, split_normalized, stored_rows, text_of
 from wordtide.models.classifier import LineClassifier
 from wordtide.models.forecast import VolumeForecaster
 from wordtide.models.themes import ThemeFinder
@@ -26,6 +26,18 @@ def test_the_classifier_beats_naming_the_commonest_topic(spark, medium_capture):
     assert gained >= 0.15 * len(found)
 
 
+def test_equal_lines_get_equal_predictions_in_every_run(spark, awkward_capture):
+    rows = stored_rows(awkward_capture, "topic_records")
+    payloads = {(row.topic, row.partition_id, row.record_offset): row.payload for row in rows}
+    guesses = defaultdict(set)
+    for _ in range(2):
+        for *position, predicted in rows_of(estimates.topic_classifier(spark, awkward_capture)):
+            guesses[payloads[tuple(position)]].add(predicted)
+    assert {None, b""} <= set(guesses)
+    assert all(len(topics) == 1 for topics in guesses.values())
+    assert set.union(*guesses.values()) <= {row.topic for row in rows if row.arrived_at < START}
+
+
 @pytest.mark.parametrize(("examples", "predicted"), [([], None), ([("only", None)], "only")])
 def test_the_classifier_with_hardly_any_training(spark, examples, predicted):
     classifier = LineClassifier.train(spark.createDataFrame(examples, "topic string, line string"), "topic")
@@ -75,5 +87,12 @@ def test_themes_separate_two_vocabularies(spark):
     assert [sum(mix.values()) for mix in mixes.values()] == pytest.approx([1] * 61)
 
 
+def test_every_file_with_words_gets_a_whole_mix(spark, awkward_capture):
+    files = stored_rows(awkward_capture, "text_files")
+    mixes = estimates.file_themes(spark, awkward_capture).groupBy("file_id").agg(F.sum("share").alias("sum"))
+    expected = {row.file_id: 1 for row in files if split_normalized(text_of(row.content))}
+    assert dict(rows_of(mixes)) == pytest.approx(expected)
+
+
 def test_texts_without_words_have_no_themes(spark):
     assert ThemeFinder().describe(spark.createDataFrame([(1, "--")], ["id", "line"]), "id").isEmpty()

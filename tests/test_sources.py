@@ -81,10 +81,10 @@ def test_a_captured_table_may_be_a_folder_of_files(spark, small_capture, tmp_pat
 
 def test_a_replay_moves_forward_and_keeps_ties_together(spark, checkpoint):
     rows = spark.createDataFrame([(at(n * 7 % 50), n) for n in range(400)], ["arrived_at", "id"])
-    replay, sink = Replay.in_slices(rows, 5), Recorder()
+    replay, sink = Replay.in_slices(rows, 10), Recorder()
     play([replay], lambda: write_stream(replay.stream, sink, checkpoint))
     assert sink.rows == rows_of(rows)
-    assert len(sink.batches) == 5
+    assert len(sink.batches) == 10
     assert all(earlier[-1][0] < later[0][0] for earlier, later in pairwise(sink.batches.values()))
 
 

@@ -101,7 +101,7 @@ def _feed(rate: int) -> Callable[[ArgumentParser], None]:
 
 def _socket(port: int | None) -> Callable[[ArgumentParser], None]:
     def add_options(parser: ArgumentParser) -> None:
-        parser.add_argument("--host", default=HOST, help="the text server")
+        parser.add_argument("--host", "--hostname", default=HOST, help="the text server")
         source = parser.add_mutually_exclusive_group(required=port is None)
         source.add_argument("--port", type=int, default=port, help="the text server's port")
         source.add_argument("--lines-from", help="watch this folder of text files instead")
@@ -111,7 +111,7 @@ def _socket(port: int | None) -> Callable[[ArgumentParser], None]:
 
 def _brokers(parser: ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group()
-    place.add_argument("--brokers", default=BROKERS, help="the Kafka brokers")
+    place.add_argument("--brokers", "--broker-list", default=BROKERS, help="the Kafka brokers")
     place.add_argument("--topic-root", help="keep topics as folders under this one instead")
 
 
@@ -131,7 +131,7 @@ def _two_topics(parser: ArgumentParser) -> None:
 
 def _reader(group: str) -> Callable[[ArgumentParser], None]:
     def add_options(parser: ArgumentParser) -> None:
-        parser.add_argument("--group", default=group, help="runs of one group continue each other")
+        parser.add_argument("--group", "--groupId", default=group, help="its runs continue each other")
         parser.add_argument("--starting-offsets", default="latest", help="where a new group begins")
         parser.add_argument("--drop-retries", action="store_true", help="take each record id once")
 

@@ -22,7 +22,9 @@ JobStarter = Callable[[], StreamingQuery]
 
 # Seconds since the epoch, far beyond any date that a table can hold.
 END_OF_TIME = 10**12
+
 MIN_FILE_ROWS = 4096
+MAX_SLICES_PER_WRITER = 8
 CLOSING_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
 
@@ -62,6 +64,9 @@ class Replay:
         scratch = ScratchFolder(spark, "replay")
         held, released = f"{scratch.path}/held", f"{scratch.path}/released"
         sliced = prepare(rows).withColumn("slice", order_block(rows, [order], slices, size))
+        if slices > MAX_SLICES_PER_WRITER:
+            # Otherwise every task might write a sliver of every slice.
+            sliced = sliced.hint("rebalance", "slice")
         # Enough files per slice to occupy every task, even if few tasks wrote them.
         file_rows = max(size // (slices * parallelism(spark)), MIN_FILE_ROWS)
         sliced.write.option("maxRecordsPerFile", file_rows).partitionBy("slice").parquet(held)

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 WATERMARK_MARK = "spark.watermarkDelayMs"
 POLL_SECONDS = 0.25
@@ -52,8 +53,11 @@ def _has_fired_all(query: StreamingQuery, seconds: int) -> bool:
     batches = query.recentProgress
     if not batches:
         return False
-    # The ticks are the last source of the plan.
-    busy = [batch for batch in batches if any(source.numInputRows for source in batch.sources[:-1])]
-    last_input = busy[-1] if busy else batches[0]
+    last_input = next(filter(_took_input, reversed(batches)), batches[0])
     last_stamp = last_input.eventTime.get("max", last_input.timestamp)
     return window_of(batches[-1].eventTime["watermark"]) > window_of(last_stamp)
+
+
+def _took_input(batch: StreamingQueryProgress) -> bool:
+    *inputs, _ticks = batch.sources
+    return any(source.startOffset != source.endOffset for source in inputs)

@@ -59,11 +59,12 @@ class DeadlineMatch(OrderedOperator):
         return self.deadline_seconds * MICROS_PER_SECOND
 
     def _nearest_answers(self, events: DataFrame) -> DataFrame:
-        time = F.col(self.time)
-        marked = events.withColumns(
-            {"_backwards": -F.unix_micros(time), "answered_at": F.when(~F.col("_is_request"), time)}
+        time, is_request = F.col(self.time), F.col("_is_request")
+        merged = events.where(is_request).unionByName(events.where(~is_request).distinct())
+        marked = merged.withColumns(
+            {"_backwards": -F.unix_micros(time), "answered_at": F.when(~is_request, time)}
         )
-        # At one instant answers go first. The requests' own columns let that instant be split.
+        # At one instant the answer goes first. The requests' own columns let that instant be split.
         others = [name for name in events.columns if name not in (self.key, self.time, "_is_request")]
         order = ["_backwards", "_is_request", *others]
         return running_aggregate(marked, [self.key], order, {"answered_at": F.min}).drop("_backwards")

@@ -1,8 +1,8 @@
 """The frame for stateful operators whose results depend on the order of rows.
 
 A per-key state function would pull all of a dominant key's rows through one task. These operators
-instead treat each micro-batch as a table, and carry what they must remember in a stored
-table beside the checkpoint. Batches must follow the operator's order; rows within one need not.
+instead treat each micro-batch as a table, and carry what they must remember in a stored table
+beside the checkpoint. Batches must follow the operator's order; rows within one need not.
 """
 
 from abc import ABC, abstractmethod
