@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.helpers import in_order, rows_of
 from wordtide.operators import ranges
 from wordtide.operators.blocks import order_block
+from wordtide.operators.lookup import look_up
 from wordtide.operators.reducing import reduce_by_key, running_reduce
 from wordtide.operators.running import running_sum
 from wordtide.session import settings
@@ -71,6 +72,21 @@ def test_one_long_range_is_unfolded_by_many_tasks(spark):
         assert largest_task_share(numbers, "number") < 0.15
 
 
+def test_a_lookup_too_large_to_broadcast_splits_its_dominant_key(spark):
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    }
+    with settings(spark, scaled_down):
+        rows = spark.range(100_000, numPartitions=16).selectExpr("id", "id % 2 * (id % 100) AS key")
+        joined = look_up(rows, spark.range(100).selectExpr("id AS key", "-id AS value"), ["key"])
+        assert joined.where(F.col("value") == -F.col("key")).count() == 100_000
+        assert largest_task_share(joined.distinct(), "id") < 0.2
+
+
 def test_python_rules_see_values_in_order_across_arrow_batches(spark):
     rows = [(key, place, chr(ord("a") + place % 26)) for key, place in keyed_rows(200)]
     texts, expected = defaultdict(str), []

@@ -64,7 +64,7 @@ def test_rebuilding_a_rollup_replaces_it(spark, tmp_path):
 def test_a_lookup_reads_one_bucket_of_the_index(spark, tmp_path, capsys):
     index = WordIndex(str(tmp_path / "index"))
     index.build(spark.createDataFrame([(1, "To be\nor not to be"), (2, "be")], ["file_id", "line"]))
-    found = index.look_up(spark, "be")
+    found = index.find(spark, "be")
     assert rows_of(found) == [("be", 1, 2, [1, 5], 2), ("be", 2, 1, [0], 2)]
     found.explain("formatted")
     plan = capsys.readouterr().out

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import normalized_words
+from wordtide.operators.lookup import look_up
 from wordtide.operators.words import number_words
 from wordtide.storage import materialize
 
@@ -27,8 +28,8 @@ class WordIndex:
             .agg(F.count("*").alias("count"), F.sort_array(F.collect_list("pos")).alias("positions"))
         )
         postings = materialize(postings, "postings")
-        holders = materialize(postings.groupBy("word").agg(F.count("*").alias("files")), "word-files")
-        index = postings.join(holders, "word").withColumn("bucket", self._bucket(F.col("word")))
+        holders = postings.groupBy("word").agg(F.count("*").alias("files"))
+        index = look_up(postings, holders, ["word"]).withColumn("bucket", self._bucket(F.col("word")))
         # Rebalancing splits the bucket of a dominant word over as many files as it needs.
         in_order = index.hint("rebalance", "bucket").sortWithinPartitions("bucket", "word")
         in_order.write.partitionBy("bucket").parquet(self.path)
@@ -37,7 +38,7 @@ class WordIndex:
         """The whole index."""
         return self._stored(spark).drop("bucket")
 
-    def look_up(self, spark: SparkSession, word: str) -> DataFrame:
+    def find(self, spark: SparkSession, word: str) -> DataFrame:
         """The rows of one word."""
         in_bucket = self._stored(spark).where(F.col("bucket") == self._bucket(F.lit(word)))
         return in_bucket.where(F.col("word") == word).drop("bucket")

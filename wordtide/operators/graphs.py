@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordtide.operators.lookup import look_up
 from wordtide.session import settings
 from wordtide.storage import materialize
 
@@ -76,8 +77,7 @@ def _link_shares(arcs: DataFrame, nodes: DataFrame, weight: str) -> DataFrame:
 
 
 def _with_least_neighbour(arcs: DataFrame) -> DataFrame:
-    least = arcs.groupBy("word").agg(F.min("other").alias("least"))
-    return arcs.join(materialize(least, "least"), "word")
+    return look_up(arcs, arcs.groupBy("word").agg(F.min("other").alias("least")), ["word"])
 
 
 def _large_star(links: DataFrame) -> DataFrame:

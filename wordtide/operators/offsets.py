@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.operators.blocks import BLOCK, order_block
+from wordtide.operators.lookup import look_up
 from wordtide.operators.records import POSITION, distinct_records
 from wordtide.operators.running import running_aggregate
-from wordtide.storage import materialize
 
 PARTITION = ("topic", "partition_id")
 # How the Kafka source spells "after the last record".
@@ -24,10 +24,8 @@ def commits_in_force(commits: DataFrame) -> DataFrame:
 def unread_records(records: DataFrame, commits: DataFrame, group: str) -> DataFrame:
     """The deliveries at or after a group's position. Without a position it starts at the end."""
     positions = commits_in_force(commits.where(F.col("group_name") == group))
-    # As a stored table the positions have a known size, and a skewed join on them can be split.
-    stored = materialize(positions.dropna(subset=["next_offset"]), "positions")
-    ahead = records.join(stored, list(PARTITION)).where(F.col("record_offset") >= F.col("next_offset"))
-    return ahead.select(*records.columns)
+    placed = look_up(records, positions.dropna(subset=["next_offset"]), PARTITION)
+    return placed.where(F.col("record_offset") >= F.col("next_offset")).select(*records.columns)
 
 
 def starting_offsets(commits: DataFrame, group: str, topic: str, partitions: int) -> str:

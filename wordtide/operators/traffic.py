@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.times import micros_between, start_of_window, window_number
+from wordtide.operators.lookup import look_up
 from wordtide.operators.ranges import explode_range
 from wordtide.operators.records import distinct_records, payload_size
 from wordtide.operators.words import unite
@@ -23,13 +24,12 @@ def topic_throughput(deliveries: DataFrame, seconds: int) -> DataFrame:
     sized = deliveries.withColumns(
         {"number": window_number(F.col("arrived_at"), seconds), "size": F.zeroifnull(payload_size())}
     )
-    busy = (
-        distinct_records(sized, "number", "size")
-        .groupBy("topic", "number")
-        .agg(F.count("*").alias("records"), F.sum("size").alias("payload_bytes"))
-    )
+    windows = distinct_records(sized, "number", "size").groupBy("topic", "number")
+    busy = windows.agg(F.count("*").alias("records"), F.sum("size").alias("payload_bytes"))
+    busy = materialize(busy, "busy-windows")
+
     # Each busy window unfolds into the idle ones after it; a topic's first also into those before.
-    first, last = (sized.agg(extreme("number")).scalar() for extreme in (F.min, F.max))
+    first, last = (busy.agg(extreme("number")).scalar() for extreme in (F.min, F.max))
     in_order = Window.partitionBy("topic").orderBy("number")
     spans = busy.withColumns(
         {
@@ -64,7 +64,7 @@ def delay_quantiles(deliveries: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.min(F.when(F.col("delay").cast("double") == F.col("estimates")[i], F.col("delay"))).alias(name)
         for i, name in enumerate(DELAY_QUANTILES)
     )
-    compared = dated.join(materialize(summary, "delay-summary"), "topic")
+    compared = look_up(dated, summary, ["topic"])
     return compared.groupBy("topic", "records").agg(*true_values, F.max("delay").alias("max_us"))
 
 

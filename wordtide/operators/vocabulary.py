@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.text import normalized_words, raw_words, spellings, utf16_length
 from wordtide.functions.times import window_start
+from wordtide.operators.lookup import look_up
 from wordtide.operators.ranking import top_per_group
 from wordtide.operators.routing import length_tag
 from wordtide.operators.running import running_aggregate
@@ -65,10 +66,13 @@ def growth_over_time(lines: DataFrame, by: str, seconds: int) -> DataFrame:
     """Per group and window: the distinct raw words in it, the new ones, and all so far."""
     timed = lines.withColumn("window_start", window_start(F.col("arrived_at"), seconds))
     active = split_words(timed, raw_words, [by, "window_start"]).distinct()
-    new = active.groupBy(by, "word").agg(F.min("window_start").alias("window_start"))
-    both = active.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
-    windows = both.groupBy(by, "window_start").agg(
-        F.count_if(~F.col("is_new")).alias("active_words"), F.count_if("is_new").alias("new_words")
+    # One pass gives a row per window, holding its size, and a row per word, holding its first window.
+    tallies = active.groupingSets([[by, "window_start"], [by, "word"]], by, "window_start", "word").agg(
+        F.min("window_start").alias("first_window"), F.count("*").alias("size")
+    )
+    windows = tallies.groupBy(by, F.col("first_window").alias("window_start")).agg(
+        F.sum(F.when(F.col("word").isNull(), F.col("size"))).alias("active_words"),
+        F.count("word").alias("new_words"),
     )
     so_far = Window.partitionBy(by).orderBy("window_start")
     return windows.withColumn("vocabulary", F.sum("new_words").over(so_far))
@@ -77,10 +81,10 @@ def growth_over_time(lines: DataFrame, by: str, seconds: int) -> DataFrame:
 def keywords(texts: DataFrame, text_id: str, places: int) -> DataFrame:
     """Each text's words with the highest ``score``: their count times the log of their rarity."""
     counts = materialize(count_words(texts, normalized_words, [text_id]), "text-words")
-    holders = materialize(counts.groupBy("word").agg(F.count("*").alias("holders")), "word-holders")
+    holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
     texts_with_words = counts.agg(F.count_distinct(text_id)).scalar()
     score = F.col("count") * F.log(texts_with_words / F.col("holders"))
     # Scores are compared at six decimals, so that floating-point noise cannot break a tie.
-    scored = counts.join(holders, "word").withColumns({"score": score, "rounded": F.round(score, 6)})
+    scored = look_up(counts, holders, ["word"]).withColumns({"score": score, "rounded": F.round(score, 6)})
     best = top_per_group(scored, [text_id], [F.desc("rounded"), "word"], places)
     return best.select(text_id, "place", "word", "count", "score")
