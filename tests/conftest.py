@@ -9,12 +9,14 @@ from tests.helpers import Inbox
 from wordtide.session import build_session
 
 # The tests run many tiny jobs, for which the optimizing compiler costs more than it saves.
+# Generated code that fails to compile must fail a test, instead of just running slowly.
 SESSION_OPTIONS = {
     "spark.master": "local[*]",
     "spark.default.parallelism": "3",
     "spark.sql.shuffle.partitions": "3",
     "spark.driver.memory": "4g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.codegen.fallback": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "FATAL",
 }

@@ -30,6 +30,8 @@ def record_time() -> Column:
 
 def make_headers(values: Mapping[str, Column]) -> Column:
     """Headers holding the text of each value."""
-    entries = (F.struct(F.lit(name), value.cast("string")) for name, value in values.items())
-    typed = (entry.cast("struct<header_key: string, header_value: binary>") for entry in entries)
-    return F.array(*typed).cast(HEADERS_TYPE)
+    entries = [
+        F.struct(F.lit(name).alias("header_key"), value.cast("string").cast("binary").alias("header_value"))
+        for name, value in values.items()
+    ]
+    return F.array(*entries) if entries else F.array().cast(HEADERS_TYPE)

@@ -67,9 +67,9 @@ def count_jumps(lines: DataFrame, seconds: int, min_count: int, min_factor: int)
         "window", F.window("arrived_at", f"{2 * seconds} seconds", f"{seconds} seconds")
     )
     length = seconds * MICROS_PER_SECOND
-    in_later_half = micros_between(F.col("window.start"), F.col("arrived_at")) >= length
+    in_later_half = F.count_if(micros_between(F.col("window.start"), F.col("arrived_at")) >= length)
     counts = words.groupBy("window", "word").agg(
-        F.count_if(in_later_half).alias("count"), F.count_if(~in_later_half).alias("previous_count")
+        in_later_half.alias("count"), (F.count("*") - in_later_half).alias("previous_count")
     )
     needed = F.greatest(F.lit(min_count), min_factor * F.col("previous_count"))
     middle = F.timestamp_micros(F.unix_micros("window.start") + length)
