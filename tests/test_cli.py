@@ -59,6 +59,12 @@ def test_only_the_socket_count_requires_a_port():
         parse("count-socket")
 
 
+def test_a_socket_job_refuses_to_resume(spark, tmp_path):
+    (tmp_path / "_checkpoint" / "offsets").mkdir(parents=True)
+    with pytest.raises(SystemExit, match="cannot be resumed"):
+        launch(spark, "route-socket", "--output", tmp_path)
+
+
 def test_files_given_twice_count_twice(spark, typed, tmp_path):
     cli.run(spark, parse("count-files", "--input", typed, "--input", typed, "--output", tmp_path / "out"))
     expected = ["(hello,1)", "(hello,2)", *(f"(hi,{count})" for count in range(1, 7))]
@@ -108,6 +114,12 @@ def test_lines_flow_through_a_relay_into_window_counts(spark, typed, tmp_path, c
     assert sorted(capsys.readouterr().out.splitlines()) == ["Hi : 1", "hello : 1", "hi : 2"]
 
 
+def test_a_watched_folder_gives_totals_per_file(spark, typed, tmp_path):
+    drain(launch(spark, "watch-folder", "--input", typed, "--output", tmp_path / "out"))
+    updates = spark.read.parquet(str(tmp_path / "out"))
+    assert rows_of(updates, "file_name", "word", "total") == [("first", "hello", 1), ("first", "hi", 3)]
+
+
 def test_a_plan_can_be_stored(spark, small_capture, tmp_path):
     cli.run(spark, parse("plan", "word_totals", "--data", small_capture, "--output", tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["word", "count"]

@@ -95,6 +95,18 @@ def test_only_short_words_are_counted(inbox, checkpoint):
     }
 
 
+def test_recomputing_a_batch_as_after_a_lost_executor_counts_nothing_twice(inbox, checkpoint):
+    class Recomputing(Recorder):
+        def write(self, rows, batch_id=0):
+            rows.write.format("noop").mode("append").save()
+            super().write(rows, batch_id)
+
+    lines, sink = inbox("line string"), Recomputing("count")
+    batches = [("a",)], [("a a",)], [("a",)]
+    feed_with_restarts(lines, lambda: start_running_count(lines.stream, sink, checkpoint), *batches)
+    assert sink.rows == [(1,), (2,), (3,), (4,)]
+
+
 def test_readers_of_a_routed_store_skip_uncommitted_files(spark, inbox, checkpoint, tmp_path):
     lines, store = inbox("line string"), RoutedStore(str(tmp_path / "store"))
     batches = [("hi hello",)], [("ho",)]

@@ -1,24 +1,29 @@
 """Files, the generator, the Kafka column mapping, captures and replays."""
 
-import shutil
 from datetime import UTC, datetime
 from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.comparison import assert_matches_sql
 from tests.helpers import Recorder, at, rows_of
 from wordtide.functions.headers import RECORD_ID, header, record_time
 from wordtide.operators.offsets import starting_offsets
 from wordtide.operators.records import drop_retries, record_lines, to_records
 from wordtide.operators.windows import window_word_count
-from wordtide.sources.capture import Capture
+from wordtide.plans.catalog import defining_sql
+from wordtide.plans.routing import socket_route_and_count
+from wordtide.plans.windows import socket_window_count
+from wordtide.session import settings
+from wordtide.sources import capture
 from wordtide.sources.files import read_text
 from wordtide.sources.generator import StringGenerator
 from wordtide.sources.replay import Replay, play
 from wordtide.sources.topics import RECORD_COLUMNS, from_kafka, to_kafka
+from wordtide.storage import Location
 from wordtide.streaming.clock import in_time_order
-from wordtide.streaming.runtime import drain, write_stream
+from wordtide.streaming.runtime import write_stream
 
 
 def test_text_files_break_at_line_feeds_and_are_read_once_per_mention(spark, tmp_path):
@@ -69,14 +74,14 @@ def test_a_groups_commits_become_starting_offsets(spark):
     assert starting_offsets(commits, "g", "t", partitions=3) == '{"t": {"0": 7, "1": -1, "2": -1}}'
 
 
-def test_a_captured_table_may_be_a_folder_of_files(spark, small_capture, tmp_path, checkpoint):
-    folder = tmp_path / "feed_strings.parquet"
-    folder.mkdir()
-    for part in "ab":
-        shutil.copy(f"{small_capture}/feed_strings.parquet", folder / f"{part}.parquet")
-    sink = Recorder("seq_no")
-    drain(write_stream(Capture(spark, str(tmp_path)).stream("feed_strings"), sink, checkpoint))
-    assert sink.rows == sorted(2 * rows_of(Capture(spark, small_capture).table("feed_strings"), "seq_no"))
+@pytest.mark.parametrize("plan", [socket_route_and_count, socket_window_count])
+def test_a_table_of_unordered_files_larger_than_a_batch(spark, awkward_capture, tmp_path, monkeypatch, plan):
+    table = str(tmp_path / "socket_lines.parquet")
+    with settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+        capture.Capture(spark, awkward_capture).table("socket_lines").repartition(3).write.parquet(table)
+    batch_bytes = Location(spark, table).usage().size_bytes // 2
+    monkeypatch.setattr(capture, "BATCH_BYTES_PER_CORE", batch_bytes // spark.sparkContext.defaultParallelism)
+    assert_matches_sql(plan(spark, str(tmp_path)), defining_sql(plan), str(tmp_path))
 
 
 def test_a_replay_moves_forward_and_keeps_ties_together(spark, checkpoint):

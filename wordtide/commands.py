@@ -99,9 +99,12 @@ def plan(spark: SparkSession, args: Namespace) -> None:
 
 
 def _socket_lines(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.lines_from is None:
-        return read_socket(spark, args.host, args.port)
-    return watch_text(spark, args.lines_from).select(F.uuid().alias("line_id"), "line")
+    if args.lines_from is not None:
+        return watch_text(spark, args.lines_from).select(F.uuid().alias("line_id"), "line")
+    chosen = _chosen_checkpoint(args)
+    if chosen is not None and Location(spark, chosen).names():
+        raise SystemExit("a socket cannot be resumed; give a new --output and --checkpoint")
+    return read_socket(spark, args.host, args.port)
 
 
 def _topic(args: Namespace, name: str, **reader_options: str) -> Topic:
@@ -120,19 +123,17 @@ def _text_sink(output: str | None) -> Sink:
     return PrintSink() if output is None else TextFolder(output)
 
 
+def _chosen_checkpoint(args: Namespace) -> str | None:
+    """By default progress is kept with the output folder, since the two belong together."""
+    return args.checkpoint or (args.output and f"{args.output}/_checkpoint")
+
+
 def _checkpoint(spark: SparkSession, args: Namespace) -> str:
-    """Progress is kept with the output folder, since the two only make sense together."""
-    if args.checkpoint is not None:
-        return args.checkpoint
-    if args.output is not None:
-        return f"{args.output}/_checkpoint"
-    return ScratchFolder(spark, args.command).path
+    return _chosen_checkpoint(args) or ScratchFolder(spark, args.command).path
 
 
 def _group_checkpoint(spark: SparkSession, args: Namespace, *topics: str) -> str:
     """A lasting folder per job, reader group and topics, so a group resumes where it left off."""
-    if args.checkpoint is not None or args.output is not None:
-        return _checkpoint(spark, args)
     place = args.brokers if args.topic_root is None else Location(spark, args.topic_root).uri()
-    route = "\n".join([place, args.group, *topics])
-    return f"{shared_root(spark)}/groups/{args.command}-{hashlib.sha256(route.encode()).hexdigest()[:16]}"
+    route = hashlib.sha256("\n".join([place, args.group, *topics]).encode()).hexdigest()[:16]
+    return _chosen_checkpoint(args) or f"{shared_root(spark)}/groups/{args.command}-{route}"
