@@ -55,10 +55,12 @@ def test_the_forecast_beats_repeating_the_last_window(spark, medium_capture):
     assert error <= 0.8 * baseline
 
 
-def test_forecasts_of_erratic_topics_are_finite_and_not_negative(spark, awkward_capture):
-    forecasts = rows_of(estimates.window_volume_forecast(spark, awkward_capture), "forecast")
-    assert forecasts
-    assert all(0 <= forecast < math.inf for (forecast,) in forecasts)
+@pytest.mark.parametrize("train_until", [START, at(-600)], ids=["erratic training", "no training"])
+def test_every_window_gets_a_finite_forecast_that_is_not_negative(spark, awkward_capture, train_until):
+    forecasts = estimates.window_volume_forecast(spark, awkward_capture, train_until)
+    found = rows_of(forecasts, "window_start", "forecast")
+    assert found[0][0] == train_until
+    assert all(0 <= forecast < math.inf for _, forecast in found)
 
 
 def test_a_forecast_ignores_its_own_and_later_windows(spark):

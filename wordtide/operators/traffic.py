@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.times import micros_between, start_of_window, window_number
@@ -15,10 +15,11 @@ from wordtide.storage import materialize
 DELAY_QUANTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
 
 
-def topic_throughput(deliveries: DataFrame, seconds: int) -> DataFrame:
+def topic_throughput(deliveries: DataFrame, seconds: int, start_by: Column | None = None) -> DataFrame:
     """``records`` and ``payload_bytes`` of every topic in every window that the log spans.
 
-    ``idle_windows`` counts the empty windows in a row that end with this one.
+    ``idle_windows`` counts the empty windows in a row that end with this one. If the log begins
+    after the instant ``start_by``, the windows reach back to that.
     """
     number = F.col("number")
     sized = deliveries.withColumns(
@@ -30,6 +31,8 @@ def topic_throughput(deliveries: DataFrame, seconds: int) -> DataFrame:
 
     # Each busy window unfolds into the idle ones after it; a topic's first also into those before.
     first, last = (busy.agg(extreme("number")).scalar() for extreme in (F.min, F.max))
+    if start_by is not None:
+        first = F.least(first, window_number(start_by, seconds))
     in_order = Window.partitionBy("topic").orderBy("number")
     spans = busy.withColumns(
         {

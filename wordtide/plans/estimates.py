@@ -87,9 +87,10 @@ def window_volume_forecast(
 ) -> DataFrame:
     """Each topic's records per 5 seconds, beside a forecast that knows its minute-long cycle."""
     forecaster = VolumeForecaster(window_seconds=5, cycle_windows=12)
-    traffic = topic_throughput(Capture(spark, data_dir).table("topic_records"), forecaster.window_seconds)
+    deliveries, boundary = Capture(spark, data_dir).table("topic_records"), F.lit(train_until)
+    traffic = topic_throughput(deliveries, forecaster.window_seconds, start_by=boundary)
     volumes = materialize(traffic.select("topic", "window_start", "records"), "volumes")
-    return forecaster.forecast(volumes, F.lit(train_until))
+    return forecaster.forecast(volumes, boundary)
 
 
 def file_themes(spark: SparkSession, data_dir: str) -> DataFrame:
