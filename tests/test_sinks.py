@@ -12,6 +12,7 @@ from tests.helpers import in_order, rows_of
 from wordtide.sinks.folder import ParquetFolder
 from wordtide.sinks.keyed_table import KeyedTable
 from wordtide.storage import materialize, shared_root
+from wordtide.streaming.runtime import drain, for_each_batch
 
 
 def unconfigured_session(master):
@@ -46,6 +47,14 @@ def test_a_folder_shows_a_batch_once_and_a_failed_write_not_at_all(spark, tmp_pa
     assert rows_of(folder.read(spark, "id long")) == [(0,), (1,), (2,)]
 
 
+def test_a_job_that_lost_its_checkpoint_cannot_skip_batches_unnoticed(inbox, tmp_path):
+    rows, folder = inbox("id long"), ParquetFolder(str(tmp_path / "out"))
+    rows.add((1,))
+    drain(for_each_batch(rows.stream, folder.write, str(tmp_path / "first")))
+    with pytest.raises(PySparkException, match="not written from this query's checkpoint"):
+        drain(for_each_batch(rows.stream, folder.write, str(tmp_path / "second")))
+
+
 def test_a_keyed_table_behaves_like_a_dict_across_snapshots(spark, tmp_path):
     table = KeyedTable(str(tmp_path), "key string, value bigint", ["key"], snapshot_every=3)
     pick, expected = random.Random(2), {}

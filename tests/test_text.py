@@ -69,6 +69,17 @@ def test_random_lines_follow_the_plain_rule(spark, expression, rule):
     assert evaluate(spark, expression, lines) == [rule(line) for line in lines]
 
 
+@pytest.mark.parametrize("language", ["tr", "lt"])
+def test_lower_casing_ignores_the_locale(spark, language):
+    locales = spark._jvm.java.util.Locale
+    usual = locales.getDefault()
+    locales.setDefault(locales(language))
+    try:
+        assert evaluate(spark, normalized_words, ["IDLE Ìa İx"]) == [["idle", "a", "i", "x"]]
+    finally:
+        locales.setDefault(usual)
+
+
 def test_each_maximal_malformed_subsequence_becomes_one_replacement(spark):
     pick = random.Random(3)
     edges = bytes.fromhex("0061808f909fa0bfc0c2dfe0e1edeff0f1f4f5ff")

@@ -1,6 +1,6 @@
 """The command line: ``wordtide <command> [options]``."""
 
-from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
+from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -145,6 +145,10 @@ def _watched_folder(parser: ArgumentParser) -> None:
 
 
 def _plan(parser: ArgumentParser) -> None:
-    parser.add_argument("name", choices=sorted(all_plans()), metavar="name", help="%(choices)s")
+    plans = all_plans()
+    summaries = (f"  {name}\n      {plan.__doc__.splitlines()[0]}" for name, plan in plans.items())
+    parser.epilog = "\n".join(["plans:", *summaries])
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.add_argument("name", choices=plans, metavar="name", help="one of the plans below")
     parser.add_argument("--data", required=True, help="the folder of the capture")
     parser.add_argument("--output", help="a new Parquet folder for the whole result")

@@ -29,6 +29,11 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def current_query_id(spark: SparkSession) -> str | None:
+    """While a micro-batch is handled, the id that its query keeps as long as its checkpoint."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def parallelism(spark: SparkSession) -> int:
     """The width of a shuffle: the session's own choice, or else enough to use every core."""
     chosen = spark.conf.get(SHUFFLE_PARTITIONS, None)

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from wordtide.functions.headers import HEADERS_TYPE
+from wordtide.session import current_query_id
 from wordtide.sinks.base import Sink
 from wordtide.sources.files import ANY_FILE_AGE
 from wordtide.storage import Location, write_once
 
-QUERY_ID = "sql.streaming.queryId"
 RECORD_COLUMNS = (
     "topic string, partition_id bigint, record_offset bigint, record_key binary, payload binary, "
     f"created_at timestamp, timestamp_type int, headers {HEADERS_TYPE}, arrived_at timestamp"
@@ -93,8 +93,7 @@ class FolderTopic(Topic):
         return self._load(spark, spark.readStream.options(**ANY_FILE_AGE))
 
     def write(self, rows: DataFrame, batch_id: int = 0) -> None:
-        # A query keeps its id for as long as it keeps its checkpoint.
-        publisher = rows.sparkSession.sparkContext.getLocalProperty(QUERY_ID) or uuid.uuid4()
+        publisher = current_query_id(rows.sparkSession) or uuid.uuid4()
         now = F.current_timestamp().alias("arrived_at")
         records = rows.select(F.lit(self.name).alias("topic"), "payload", "headers", now)
         write_once(records, self._path, f"{publisher}-{batch_id}")

@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtide.session import is_local
+from wordtide.session import current_query_id, is_local
 
 
 class Usage(NamedTuple):
@@ -124,14 +124,21 @@ def write_once(
     """Publish ``rows`` as the folder ``parent/name``, whole or not at all, and only once.
 
     The files are written under a hidden name and then renamed, so readers never see a part of
-    them. If the folder exists, an earlier attempt has succeeded and it is left as it is.
+    them. If the folder exists, an earlier attempt has succeeded and it is left as it is. A stream
+    that finds another query's folder fails, instead of taking its own batch for written.
     """
     spark = rows.sparkSession
     target = Location(spark, f"{parent}/{name}")
+    query_id = current_query_id(spark)
+    signature = f"_query-{query_id}"
     if target.exists():
+        if query_id is not None and signature not in target.names():
+            raise FileExistsError(f"{target.path} was not written from this query's checkpoint")
         # A repeated micro-batch must still be computed, or its state stores would not advance.
         rows.write.format("noop").mode("append").save()
         return
     pending = Location(spark, f"{parent}/_pending/{uuid.uuid4().hex}")
     rows.write.format(file_format).partitionBy(*partition_by).save(pending.path)
+    if query_id is not None:
+        Location(spark, f"{pending.path}/{signature}").make_file(b"")
     pending.move_to(target)
