@@ -53,8 +53,9 @@ SCHEMAS = {
 }
 
 WORDS = (
-    "a b B Hello hello streams it's x_1-y Café İx Kelvin \U0001f600\U0001f600\U0001f600 "
-    "a\U0001f600bc 42 v7 @ @ann #  (a,1) a: %s \\d long>5 a b \u0085 ﻿a � \x00"
+    "a b B Hello hello streams it's x_1-y Café İx \N{KELVIN SIGN}elvin \U0001f600\U0001f600\U0001f600 "
+    "a\U0001f600bc 42 v7 @ @ann #\N{LINE SEPARATOR} (a,1) a: %s \\d long>5 a\N{NO-BREAK SPACE}b \x85 "
+    "\N{BYTE ORDER MARK}a \N{REPLACEMENT CHARACTER} \x00"
 ).split(" ")
 GAPS = [" "] * 8 + ["  ", "\t", "\x0b", "\f", "\r", "\n", "\r\n", "\r\r\n"]
 DAMAGE = [b"\xff", b"\xe2\x82", b"\xed\xa0\x80", b"\xf0\x9f\x98", b"\xc0\xaf"]

@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import in_order, rows_of
+from wordtide.functions.text import raw_words
 from wordtide.operators import ranges
 from wordtide.operators.blocks import order_block
 from wordtide.operators.lookup import look_up
 from wordtide.operators.reducing import reduce_by_key, running_reduce
-from wordtide.operators.running import running_sum
+from wordtide.operators.running import running_sum, running_word_count
 from wordtide.session import settings
 
 WIDE_SHUFFLE = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
@@ -49,6 +50,13 @@ def test_one_key_is_summed_by_many_tasks(spark):
         assert largest_task_share(totals, "total") < 0.25
 
 
+def test_a_text_of_one_word_is_counted_by_many_tasks(spark):
+    with settings(spark, WIDE_SHUFFLE):
+        counts = running_word_count(spark.range(10_000).withColumn("line", F.lit("a a a")), raw_words, ["id"])
+        assert counts.where(F.col("count") != 3 * F.col("id") + F.col("pos") + 1).isEmpty()
+        assert largest_task_share(counts, "count") < 0.1
+
+
 def test_blocks_stay_even_when_the_leading_column_ties(spark):
     rows = spark.range(20_000).withColumn("time", F.timestamp_micros((F.col("id") > 19_990).cast("long")))
     blocks = [block for _, block in rows_of(rows.select("id", order_block(rows, ["time", "id"], 8)))]

@@ -10,6 +10,8 @@ from wordtide.functions.arrays import with_value
 from wordtide.session import parallelism
 
 BLOCK = "_block"
+IS_ROW = "_is_row"
+
 BLOCKS_PER_TASK = 2
 SAMPLES_PER_BLOCK = 64
 
@@ -43,6 +45,14 @@ def order_block(
     return _rank_among(F.from_json(F.lit(cuts_json), cuts_type), blocks - 1, position)
 
 
+def with_openings(blocked: DataFrame, openings: DataFrame) -> DataFrame:
+    """Put the values that open the blocks among the rows, which spares the rows a join.
+
+    ``IS_ROW`` is null for an opening, so sorting by it puts each ahead of its block.
+    """
+    return blocked.withColumn(IS_ROW, F.lit(True)).unionByName(openings, allowMissingColumns=True)
+
+
 def _evenly_spaced(items: Column, count: int) -> Column:
     """The ``count`` items that cut an array into equal parts; none if it is empty."""
     numbers, spacing = F.sequence(F.lit(1), F.lit(count)), F.size(items) / (count + 1)

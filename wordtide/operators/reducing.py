@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.operators.blocks import BLOCK, order_block
+from wordtide.operators.blocks import BLOCK, IS_ROW, order_block, with_openings
 
 CombiningRule = Callable[[Any, Any], Any]
 
@@ -48,9 +48,8 @@ def running_reduce(
     gathered = _scan(summaries.withColumn("_next", next_block), keys, [BLOCK], rule)
     openings = gathered.select(*keys, F.col("_next").alias(BLOCK), VALUE).dropna(subset=[BLOCK])
 
-    opened = blocked.withColumn("_is_row", F.lit(True)).unionByName(openings, allowMissingColumns=True)
-    scanned = _scan(opened, [*keys, BLOCK], ["_is_row", *order], rule)
-    return scanned.where("_is_row").select(*rows.columns)
+    scanned = _scan(with_openings(blocked, openings), [*keys, BLOCK], [IS_ROW, *order], rule)
+    return scanned.where(IS_ROW).select(*rows.columns)
 
 
 def _fold(rows: DataFrame, group: Sequence[str], order: Sequence[str], rule: CombiningRule) -> DataFrame:

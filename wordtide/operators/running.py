@@ -12,13 +12,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.operators.blocks import BLOCK, order_block
-from wordtide.operators.words import Splitter, number_words
+from wordtide.operators.blocks import BLOCK, BLOCKS_PER_TASK, IS_ROW, order_block, with_openings
+from wordtide.operators.words import Splitter, number_words, split_words
 from wordtide.session import parallelism
 
-# Whole blocks are hashed to tasks, so they must be small enough for collisions to even out.
-TEXT_BLOCKS_PER_TASK = 4
-
 Mergeable = Callable[[str], Column]
 """An aggregate that can be applied to its own results, such as ``F.sum``, ``F.min`` or ``F.max``."""
 
@@ -58,22 +55,8 @@ def continue_blocks(
     order: Sequence[str],
     aggregates: Mapping[str, Mergeable],
 ) -> DataFrame:
-    """Run the aggregates through each key's block, starting from its row in ``openings``.
-
-    The openings are sorted in ahead of their blocks, which spares the rows a join.
-    """
-    so_far = (
-        Window.partitionBy(*keys, BLOCK)
-        .orderBy(F.col("_is_row").asc_nulls_first(), *order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        blocked.withColumn("_is_row", F.lit(True))
-        .unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()})
-        .where("_is_row")
-        .drop("_is_row", BLOCK)
-    )
+    """Run the aggregates through each key's block, starting from its row in ``openings``."""
+    return _run_blocks(with_openings(blocked, openings), keys, order, aggregates)
 
 
 def running_sum(
@@ -91,8 +74,27 @@ def running_word_count(
     The texts are gathered by block before they are split. Only they and each block's vocabulary
     are shuffled; the far bulkier occurrences stay in the task that made them.
     """
-    blocks, count = TEXT_BLOCKS_PER_TASK * parallelism(rows.sparkSession), {"count": F.sum}
-    blocked = rows.withColumn(BLOCK, order_block(rows, order, blocks)).repartition(blocks, BLOCK)
-    words = number_words(blocked, splitter, [BLOCK, *order], text).withColumn("count", F.lit(1).cast("long"))
-    openings = block_openings(words, ["word"], count).repartition(blocks, BLOCK)
-    return continue_blocks(words, openings, ["word"], [*order, "pos"], count)
+    blocks, count = BLOCKS_PER_TASK * parallelism(rows.sparkSession), {"count": F.sum}
+    texts = rows.select(*order, text, order_block(rows, order, blocks).alias(BLOCK))
+    words = split_words(texts.repartitionById(blocks, BLOCK), splitter, [BLOCK], text)
+    openings = block_openings(words.withColumn("count", F.lit(1)), ["word"], count)
+
+    def words_or_opening(whole_text: Column) -> Column:
+        return F.when(F.col(IS_ROW), splitter(whole_text)).otherwise(F.array("word"))
+
+    gathered = with_openings(texts, openings).repartitionById(blocks, BLOCK)
+    steps = number_words(gathered, words_or_opening, [BLOCK, IS_ROW, "count", *order], text)
+    counted = _run_blocks(steps.fillna(1, ["count"]), ["word"], [*order, "pos"], count)
+    return counted.select(*order, "pos", "word", "count")
+
+
+def _run_blocks(
+    opened: DataFrame, keys: Sequence[str], order: Sequence[str], aggregates: Mapping[str, Mergeable]
+) -> DataFrame:
+    so_far = (
+        Window.partitionBy(*keys, BLOCK)
+        .orderBy(IS_ROW, *order)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    running = {name: aggregate(name).over(so_far) for name, aggregate in aggregates.items()}
+    return opened.withColumns(running).where(IS_ROW).drop(IS_ROW, BLOCK)
