@@ -8,7 +8,7 @@ from tests.helpers import rows_of
 from wordtide import cli
 from wordtide.operators.records import record_lines
 from wordtide.sources.files import read_text
-from wordtide.sources.topics import FolderTopic
+from wordtide.sources.topics import RECORD_COLUMNS, FolderTopic, KafkaTopic
 from wordtide.streaming.clock import drain_wall_clock_windows
 from wordtide.streaming.runtime import drain
 
@@ -59,6 +59,27 @@ def test_only_the_socket_count_requires_a_port():
         parse("count-socket")
 
 
+def test_broker_options_reach_the_connector(spark, inbox, monkeypatch, checkpoint):
+    subscribed = []
+
+    def read_stream(topic, _):
+        subscribed.append(topic.read_options())
+        return inbox(RECORD_COLUMNS).stream
+
+    monkeypatch.setattr(KafkaTopic, "read_stream", read_stream)
+    options = "--brokers b:1 --topic t --group g --kafka-option maxOffsetsPerTrigger 9".split()
+    launch(spark, "count-topic", *options, "--checkpoint", checkpoint).stop()
+    assert subscribed == [
+        {
+            "kafka.bootstrap.servers": "b:1",
+            "subscribe": "t",
+            "groupIdPrefix": "g",
+            "includeHeaders": "true",
+            "maxOffsetsPerTrigger": "9",
+        }
+    ]
+
+
 def test_a_socket_job_refuses_to_resume(spark, tmp_path):
     (tmp_path / "_checkpoint" / "offsets").mkdir(parents=True)
     with pytest.raises(SystemExit, match="cannot be resumed"):

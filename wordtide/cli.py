@@ -19,11 +19,14 @@ PORT = 12345
 COUNTED_FEED_RATE = 10_000
 PUBLISHED_FEED_RATE = 100
 
+# An idle job would otherwise ask its source for news a hundred times a second.
+LIVE_OPTIONS = {"spark.sql.streaming.pollingDelay": "200ms"}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Parse the arguments and run the command."""
     args = build_parser().parse_args(argv)
-    run(build_session(f"wordtide {args.command}"), args)
+    run(build_session(f"wordtide {args.command}", LIVE_OPTIONS), args)
 
 
 def run(spark: SparkSession, args: Namespace) -> None:
@@ -113,6 +116,14 @@ def _brokers(parser: ArgumentParser) -> None:
     place = parser.add_mutually_exclusive_group()
     place.add_argument("--brokers", "--broker-list", default=BROKERS, help="the Kafka brokers")
     place.add_argument("--topic-root", help="keep topics as folders under this one instead")
+    parser.add_argument(
+        "--kafka-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="any other option of Spark's Kafka connector; repeatable",
+    )
 
 
 def _topic(name: str) -> Callable[[ArgumentParser], None]:

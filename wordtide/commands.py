@@ -109,7 +109,7 @@ def _socket_lines(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _topic(args: Namespace, name: str, **reader_options: str) -> Topic:
     if args.topic_root is None:
-        return KafkaTopic(args.brokers, name, **reader_options)
+        return KafkaTopic(args.brokers, name, options=dict(args.kafka_option), **reader_options)
     return FolderTopic(args.topic_root, name)
 
 

@@ -2,7 +2,8 @@
 
 import uuid
 from abc import abstractmethod
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
@@ -37,13 +38,15 @@ class KafkaTopic(Topic):
     """A Kafka topic. It needs the ``spark-sql-kafka-0-10`` package on the class path.
 
     Writes are at least once. ``starting_offsets`` applies to a stream's first run only; after
-    that its checkpoint holds the position.
+    that its checkpoint holds the position. ``options`` go to the connector as they are, for
+    security settings or a limit such as ``maxOffsetsPerTrigger``.
     """
 
     brokers: str
     name: str
     group: str = "wordtide"
     starting_offsets: str = "latest"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return from_kafka(spark.read.format("kafka").options(**self.read_options()).load())
@@ -64,6 +67,7 @@ class KafkaTopic(Topic):
             "subscribe": self.name,
             "groupIdPrefix": self.group,
             "includeHeaders": "true",
+            **self.options,
         }
 
     def write_options(self) -> dict[str, str]:
@@ -72,6 +76,7 @@ class KafkaTopic(Topic):
             "topic": self.name,
             "kafka.acks": "all",
             "kafka.enable.idempotence": "true",
+            **self.options,
         }
 
 
