@@ -124,15 +124,18 @@ class Capture:
         return BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
 
     def _spread(self, name: str, rows: DataFrame) -> DataFrame:
-        """Deal out a table whose scan would leave most cores idle. Large tables pass untouched."""
-        location = self._location(name)
-        files, size = location.usage()
-        if location.is_folder():
-            scan_tasks = max(files, size // BATCH_BYTES_PER_CORE)
-        else:
-            scan_tasks = min(location.row_groups(), 1 + size // MIN_SPLIT_BYTES)
-        shares = min(self.spark.sparkContext.defaultParallelism, size // MIN_SHARE_BYTES)
-        return rows.repartition(shares) if shares > 2 * scan_tasks else rows
+        return spread_scan(rows, self._location(name))
+
+
+def spread_scan(rows: DataFrame, location: Location) -> DataFrame:
+    """Deal out a table whose scan would leave most cores idle. Large tables pass untouched."""
+    files, size = location.usage()
+    if location.is_folder():
+        scan_tasks = max(files, size // BATCH_BYTES_PER_CORE)
+    else:
+        scan_tasks = min(location.row_groups(), 1 + size // MIN_SPLIT_BYTES)
+    shares = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_SHARE_BYTES)
+    return rows.repartition(shares) if shares > 2 * scan_tasks else rows
 
 
 def _filtered(rows: DataFrame, condition: Column | None) -> DataFrame:
