@@ -71,7 +71,7 @@ def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
 
 
 def test_the_vote_matches_a_plain_nearest_neighbour_search(spark, quality_model):
-    texts = [" | ".join(words_of(prose(n, 30))) + " " + prose(-n, n) for n in range(1, 300)]
+    texts = [" | ".join(words_of(prose(n, 29 - n // 10))) + " " + prose(-n, n) for n in range(1, 300)]
     vectors = quality_model.embed(quality_classifier.term_counts(pa.array(texts)))
     expected = []
     for cosines in vectors @ quality_model.examples.T:

@@ -1,8 +1,10 @@
 """Toxicity by multiple-instance learning: labels on documents, scores on sentences.
 
-A sentence offends with probability ``sigmoid(bias + its features' weights)``. A document is toxic
-unless all its sentences are harmless, which is the noisy-or ``1 - prod(1 - p)``. The weights are
-fitted to document labels through that formula, so the same model tells which sentences offend.
+A sentence's chance of offending rises along a logistic curve with the sum of its features' weights,
+from zero where it has none. A document is toxic unless all its sentences are harmless, which is the
+noisy-or ``1 - prod(1 - p)``. The weights are fitted to document labels through that formula, so the
+same model tells which sentences offend. During the fit a *leak* takes the blame for labels that no
+sentence explains, so harmless text does not come to look toxic by being long.
 
 Features are lower-cased words and their stems, so a marker is known in forms that no label covered.
 Weights are never negative: no amount of harmless text can hide an offending sentence.
@@ -34,11 +36,14 @@ MIN_STEM_BYTES = 4
 MIN_TOXIC_TEXTS = 2
 MIN_LIFT = 3
 
-STEPS = 400
+STEPS = 300
 LEARNING_RATE = 0.15
 # What a unit of weight costs, in units of log likelihood. It keeps chance markers at zero.
 WEIGHT_COST = 0.5
-FIRST_BIAS = -6.0
+# The sum of weights at which a sentence offends about as likely as not.
+MIDPOINT = 3.0
+FIRST_WEIGHT = 0.5
+FIRST_LEAK = 0.05
 
 # A sentence ends at a line feed, or at one of these marks before white space.
 STOPS = ".!?"
@@ -76,7 +81,6 @@ class ToxicityModel:
 
     vocabulary: Vocabulary
     weights: np.ndarray
-    bias: float
 
     def score(self, text: Column) -> Column:
         """The probability that at least one sentence offends; 0 for a text without words."""
@@ -87,8 +91,8 @@ class ToxicityModel:
         words = _lowered_words(texts)
         sentence_of, rows = _sentences(words)
         places, features = self.vocabulary.find(words)
-        logits = self.bias + np.bincount(sentence_of[places], self.weights[features], len(rows))
-        return pa.array(1 - np.exp(-np.bincount(rows, _hazard(logits), len(texts))))
+        evidence = np.bincount(sentence_of[places], self.weights[features], len(rows))
+        return pa.array(1 - np.exp(-np.bincount(rows, _hazard(evidence), len(texts))))
 
 
 def fit_toxicity_model(
@@ -105,11 +109,11 @@ def fit_toxicity_model(
     """
     sample = materialize(labelled_sample(documents, labels, label, max_examples), "examples")
     vocabulary = _screen_features(sample, max_features)
-    bag_type = "sentences int, sentence_of array<int>, features array<int>"
+    bag_type = "sentence_of array<int>, features array<int>"
     bag = map_texts(F.col("text"), partial(_bags, vocabulary), bag_type).alias("bag")
     bags = sample.select(F.xxhash64("text").alias("order"), "label", bag).select("order", "label", "bag.*")
-    weights, bias = _fit_noisy_or(bags.toArrow().sort_by("order"), len(vocabulary.keys))
-    return ToxicityModel(Vocabulary(vocabulary.keys[weights > 0]), weights[weights > 0], bias)
+    weights = _fit_noisy_or(bags.toArrow().sort_by("order"), len(vocabulary.keys))
+    return ToxicityModel(Vocabulary(vocabulary.keys[weights > 0]), weights[weights > 0])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -187,7 +191,7 @@ def _count_features(batches: Batches) -> Batches:
 
 
 def _bags(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    """Each text's number of sentences, and which of them holds which feature."""
+    """For each text, which of its sentences holds which feature."""
     words = _lowered_words(texts)
     sentence_of, rows = _sentences(words)
     places, features = vocabulary.find(words)
@@ -196,43 +200,37 @@ def _bags(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     firsts = np.searchsorted(rows, np.arange(len(texts) + 1))
     offsets = np.searchsorted(words.rows[places], np.arange(len(texts) + 1))
     numbers = sentence_of[places] - firsts[words.rows[places]]
-    lists = (pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in (numbers, features))
-    columns = [np.diff(firsts).astype(np.int32), *lists]
-    return pa.StructArray.from_arrays(columns, ["sentences", "sentence_of", "features"])
+    lists = [pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in (numbers, features)]
+    return pa.StructArray.from_arrays(lists, ["sentence_of", "features"])
 
 
-def _hazard(logits: np.ndarray) -> np.ndarray:
-    """``-log(1 - sigmoid(logits))``, which adds up over the sentences of a document."""
-    return np.logaddexp(0, logits)
+def _hazard(evidence: np.ndarray) -> np.ndarray:
+    """A sentence's ``-log(1 - p)``, which adds up over the sentences of a document."""
+    return np.logaddexp(0, evidence - MIDPOINT) - np.logaddexp(0, -MIDPOINT)
 
 
-def _fit_noisy_or(bags: pa.Table, width: int) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: pa.Table, width: int) -> np.ndarray:
     """Maximize the penalized likelihood of the document labels, by projected Adam steps."""
     toxic = bags["label"].to_numpy() == 1
-    if not toxic.any():
-        return np.zeros(width), -np.inf
-    sizes = bags["sentences"].to_numpy().astype(np.int64)
     features = pc.list_flatten(bags["features"]).to_numpy()
     owners = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["features"]).to_numpy())
-    numbers = (np.cumsum(sizes) - sizes)[owners] + pc.list_flatten(bags["sentence_of"]).to_numpy()
-    _, first, sentence_of = np.unique(numbers, return_index=True, return_inverse=True)
-    rows = owners[first]
-    # The sentences without any feature all score alike, so they are only counted.
-    plain = sizes - np.bincount(rows, minlength=len(bags))
-
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards = _hazard(bias + np.bincount(sentence_of, weights[features], len(rows)))
-        totals = np.bincount(rows, hazards, len(bags)) + plain * _hazard(bias)
+    numbers = owners << 32 | pc.list_flatten(bags["sentence_of"]).to_numpy()
+    sentences, sentence_of = np.unique(numbers, return_inverse=True)
+    rows = sentences >> 32
+
+    def gradient(weights: np.ndarray, log_leak: float) -> np.ndarray:
+        evidence = np.bincount(sentence_of, weights[features], len(rows))
+        totals = np.bincount(rows, _hazard(evidence), len(bags)) + np.exp(log_leak)
         by_total = np.where(toxic, -1 / np.expm1(np.clip(totals, 1e-12, 100)), 1)
-        by_logit = by_total[rows] * -np.expm1(-hazards)
-        by_bias = by_logit.sum() + (by_total * plain).sum() * -np.expm1(-_hazard(bias))
-        return np.append(np.bincount(features, by_logit[sentence_of], width) + WEIGHT_COST, by_bias)
+        by_evidence = by_total[rows] / (1 + np.exp(MIDPOINT - evidence))
+        by_weight = np.bincount(features, by_evidence[sentence_of], width) + WEIGHT_COST
+        return np.append(by_weight, by_total.sum() * np.exp(log_leak))
 
-    values = np.append(np.zeros(width), FIRST_BIAS)
+    values = np.append(np.full(width, FIRST_WEIGHT), np.log(FIRST_LEAK))
     mean, square = np.zeros(width + 1), np.zeros(width + 1)
     for step in range(1, STEPS + 1):
         slope = gradient(values[:-1], values[-1])
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         values -= LEARNING_RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
         values[:-1] = np.maximum(values[:-1], 0)
-    return values[:-1], float(values[-1])
+    return values[:-1]
