@@ -71,8 +71,9 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 
     Files are streamed, so they may have any size. One that is cut off or malformed is an error.
     """
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}").select("path")
-    return map_batches(one_per_task(files), _read_files, "header binary, payload binary")
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.{warc,warc.gz}")
+    uris = one_per_task(files.select("_metadata.file_path"))
+    return map_batches(uris, _read_files, "header binary, payload binary")
 
 
 def _write_file(folder_uri: str, batches: Batches) -> Batches:
@@ -89,7 +90,7 @@ def _write_file(folder_uri: str, batches: Batches) -> Batches:
 
 def _read_files(batches: Batches) -> Batches:
     rows, size = [], 0
-    for uri in (path for batch in batches for path in batch["path"].to_pylist()):
+    for uri in (path for batch in batches for path in batch["file_path"].to_pylist()):
         with open_file(uri) as stored:
             stream = gzip.GzipFile(fileobj=stored) if uri.endswith(".gz") else io.BufferedReader(stored)
             for header, payload in _records(stream, uri):
