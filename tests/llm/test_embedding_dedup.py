@@ -87,8 +87,20 @@ def test_the_plan_describes_every_vector(spark, small_capture):
 def test_a_beam_as_wide_as_the_graph_finds_every_match_once(size):
     vectors = unit(np.random.default_rng(size).standard_normal((size, 4))).astype(np.float32)
     graph = Graph.build(vectors)
-    found = [pair for rows, nodes in graph.within(vectors, 0.8, size) for pair in zip(rows, nodes)]
-    assert sorted(found) == list(zip(*np.nonzero(vectors @ vectors.T >= 0.8)))
+    found = [pair for rows, nodes in graph.candidates(vectors, 0.8, size) for pair in zip(rows, nodes)]
+    close = vectors @ vectors.T >= 0.8
+    assert sorted(pair for pair in found if close[pair]) == list(zip(*np.nonzero(close)))
+
+
+def test_crowds_of_near_copies_hide_nothing_from_a_narrow_beam():
+    pick = np.random.default_rng(2)
+    centres = unit(pick.standard_normal((1500, 32)))
+    crowds = np.repeat(centres[:10], 200, axis=0) + 0.1 * unit(pick.standard_normal((2000, 32)))
+    vectors = pick.permutation(unit(np.vstack([centres, crowds]))).astype(np.float32)
+    found = np.zeros((len(centres), len(vectors)), bool)
+    for pairs in Graph.build(vectors).candidates(centres.astype(np.float32), 0.9, beam=16):
+        found[pairs] = True
+    assert found[centres @ vectors.T >= 0.95].mean() >= 0.995
 
 
 def test_each_layer_holds_a_sixteenth_of_the_one_below():

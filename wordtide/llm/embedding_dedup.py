@@ -40,7 +40,10 @@ AUDIT_PROBES = 256
 # The search follows links this far below the threshold, which also covers single-precision error.
 SEARCH_SLACK = 0.03
 
-_GRAPH_COLUMNS = "shard long, width int, node long, copies long, vector array<double>, layers array<array<int>>"
+_GRAPH_COLUMNS = (
+    "shard long, width int, node long, copies long, vector array<double>, "
+    "layers array<array<int>>, slot long, anchor int"
+)
 _MEETING_COLUMNS = f"{STAR_COLUMNS}, n_links long, meeting long, beam long, recall double"
 
 
@@ -104,7 +107,7 @@ def _build_graphs(nodes: DataFrame, shards: int) -> DataFrame:
     order = F.xxhash64("digest")
     dealt = nodes.select(F.pmod(order, shards).alias("shard"), "width", "node", "copies", "vector", order.alias("order"))
     gathered = dealt.repartition(4 * shards, "shard", "width")
-    return materialize(map_groups(gathered, ["shard", "width"], _build, f"{_GRAPH_COLUMNS}, slot long"), "graphs")
+    return materialize(map_groups(gathered, ["shard", "width"], _build, _GRAPH_COLUMNS), "graphs")
 
 
 def _seat_shards(graphs: DataFrame, shards: int) -> DataFrame:
@@ -140,12 +143,12 @@ def _unit_vectors(rows: pa.Table) -> np.ndarray:
 
 
 def _build(shard: pa.Table) -> pa.Table:
-    """Give each vector its ``slot`` in the graph and its neighbours' slots, bottom layer first."""
+    """Give each vector its ``slot``, that of its ``anchor`` and those of its neighbours, bottom layer first."""
     shard = shard.sort_by("order").drop_columns("order")
-    layers = Graph.build(_unit_vectors(shard).astype(np.float32)).layers[::-1]
-    lists = [[links[slot] for links in layers if slot < len(links)] for slot in range(len(shard))]
+    graph, slots = Graph.build(_unit_vectors(shard).astype(np.float32)), range(len(shard))
+    lists = [[links[slot] for links in reversed(graph.layers) if slot < len(links)] for slot in slots]
     linked = shard.append_column("layers", pa.array(lists, pa.list_(pa.list_(pa.int32()))))
-    return linked.append_column("slot", pa.array(np.arange(len(shard))))
+    return linked.append_column("slot", pa.array(slots)).append_column("anchor", pa.array(graph.anchors))
 
 
 @dataclass(frozen=True)
@@ -163,10 +166,11 @@ class _Host:
         for level in reversed(range(levels[0])):
             lists = pc.list_element(rows["layers"][: np.count_nonzero(levels > level)], level)
             layers.append(pc.list_flatten(lists).to_numpy().reshape(len(lists), -1))
-        return cls(Graph(vectors.astype(np.float32), layers), vectors, threshold)
+        return cls(Graph(vectors.astype(np.float32), layers, rows["anchor"].to_numpy()), vectors, threshold)
 
     def matches(self, queries: np.ndarray, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for rows, slots in self.graph.within(queries.astype(np.float32), self.threshold - SEARCH_SLACK, beam):
+        least = self.threshold - SEARCH_SLACK
+        for rows, slots in self.graph.candidates(queries.astype(np.float32), least, beam):
             linked = np.einsum("ij,ij->i", queries[rows], self.vectors[slots]) >= self.threshold
             yield rows[linked], slots[linked]
 

@@ -3,10 +3,16 @@
 This follows Malkov and Yashunin (2018), with each step taken for a whole block of queries at once.
 The vectors come in random order, so a node's level can follow from its place: every layer holds a
 prefix of the layer below. A node's list of neighbours is padded with the node itself.
+
+A crowd of near copies would fill every beam that touches it, and so hide what lies behind it. A
+vector that is inserted very close to a node therefore gets no links. It is *anchored* to that node,
+and becomes a candidate whenever a search comes near enough to its anchor.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -14,18 +20,22 @@ import numpy as np
 DEGREE = 16
 MAX_DEGREE = 2 * DEGREE
 BUILD_BEAM = 40
+ANCHOR_COSINE = 0.9
 
 MAX_BLOCK_QUERIES = 512
 VISITED_BYTES = 32 << 20
 GATHERED_NUMBERS = 4 << 20
 
+Pairs = Iterator[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Graph:
-    """Unit ``vectors`` in single precision, and their neighbours in ``layers``, top layer first."""
+    """Unit ``vectors`` in single precision, their neighbours in ``layers`` from the top, and ``anchors``."""
 
     vectors: np.ndarray
     layers: list[np.ndarray]
+    anchors: np.ndarray
 
     @classmethod
     def build(cls, vectors: np.ndarray) -> "Graph":
@@ -35,18 +45,19 @@ class Graph:
             sizes.insert(0, sizes[0] // DEGREE)
         everyone = np.arange(len(vectors), dtype=np.int32)
         links = np.repeat(everyone[:, None], MAX_DEGREE, axis=1)
-        layers, present = [], 1
+        layers, anchors, present = [], everyone.copy(), 1
         for size in sizes:
             while present < size:
-                so_far = cls(vectors, [*layers, links[:present]])
+                so_far = cls(vectors, [*layers, links[:present]], anchors)
                 wave = everyone[present : min(size, 2 * present, present + so_far.block_queries)]
                 so_far._insert(wave, links)
                 present += len(wave)
             layers.append(links[:size].copy())
         # A ring through the bottom layer keeps it connected, so a wide enough beam is exhaustive.
-        ring = np.roll(everyone, -1)
+        ring, linked = everyone.copy(), everyone[anchors == everyone]
+        ring[linked] = np.roll(linked, -1)
         ring = np.where((links == ring[:, None]).any(axis=1), everyone, ring)
-        return cls(vectors, [*layers[:-1], np.column_stack([links, ring])])
+        return cls(vectors, [*layers[:-1], np.column_stack([links, ring])], anchors)
 
     @property
     def block_queries(self) -> int:
@@ -57,8 +68,30 @@ class Graph:
     def _gathered_lists(self) -> int:
         return max(1, GATHERED_NUMBERS // (MAX_DEGREE * self.vectors.shape[1]))
 
-    def within(self, queries: np.ndarray, least: float, beam: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The pairs of a query's index and a node found at a cosine of ``least`` or more, each once.
+    @cached_property
+    def _radii(self) -> np.ndarray:
+        """For each node, the greatest angle to a vector that is anchored to it."""
+        cosines = np.ones(len(self.vectors), np.float32)
+        np.minimum.at(cosines, self.anchors, np.einsum("ij,ij->i", self.vectors, self.vectors[self.anchors]))
+        return np.arccos(cosines)
+
+    def candidates(self, queries: np.ndarray, least: float, beam: int) -> Pairs:
+        """Pairs of a query's index and a vector's that may have a cosine of ``least`` or more.
+
+        Each pair comes once, in portions of bounded size.
+        """
+        members, sizes = np.argsort(self.anchors, kind="stable"), np.bincount(self.anchors)
+        bounds = np.cos(np.minimum(math.acos(max(least, -1)) + self._radii, math.pi))
+        last_members, portion = np.cumsum(sizes), self._gathered_lists * MAX_DEGREE
+        for rows, nodes in self._reach(queries, bounds, beam):
+            ends = np.cumsum(sizes[nodes])
+            for first in range(0, ends.max(initial=0), portion):
+                numbers = np.arange(first, min(first + portion, ends[-1]))
+                pairs = np.searchsorted(ends, numbers, side="right")
+                yield rows[pairs], members[last_members[nodes[pairs]] - (ends[pairs] - numbers)]
+
+    def _reach(self, queries: np.ndarray, bounds: np.ndarray, beam: int) -> Pairs:
+        """The pairs of a query and a node whose cosine was found to reach that node's bound.
 
         The beam leads to a query's neighbourhood. From there, links are followed for as long as they
         stay within it, so the number of matches is not limited by the beam.
@@ -66,7 +99,7 @@ class Graph:
         for first in range(0, len(queries), self.block_queries):
             block = queries[first : first + self.block_queries]
             nodes, cosines = self._nearest(block, beam)
-            rows, places = np.nonzero(cosines >= least)
+            rows, places = np.nonzero(cosines >= bounds[nodes])
             reached = np.zeros((len(block), len(self.vectors)), bool)
             frontier = [np.stack([rows, nodes[rows, places]])]
             reached[*frontier[0]] = True
@@ -76,7 +109,7 @@ class Graph:
                 steps = (rows[:, None] * len(self.vectors) + self.layers[-1][nodes]).ravel()
                 rows, nodes = np.divmod(np.unique(steps[~reached.ravel()[steps]]), len(self.vectors))
                 reached[rows, nodes] = True
-                close = np.einsum("ij,ij->i", block[rows], self.vectors[nodes]) >= least
+                close = np.einsum("ij,ij->i", block[rows], self.vectors[nodes]) >= bounds[nodes]
                 frontier += [pairs for pairs in (rest, np.stack([rows[close], nodes[close]])) if pairs.size]
 
     def _nearest(self, queries: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
@@ -115,9 +148,10 @@ class Graph:
 
     def _insert(self, wave: np.ndarray, links: np.ndarray) -> None:
         """Link new nodes to what a search finds and to each other, and add the links back."""
-        queries = self.vectors[wave]
-        found, cosines = self._nearest(queries, BUILD_BEAM)
-        peers = wave[np.argsort(queries @ queries.T, axis=1)[:, -DEGREE // 2 :]]
+        found, cosines = self._nearest(self.vectors[wave], BUILD_BEAM)
+        free = self._anchor(wave, found, cosines)
+        wave, found, cosines = wave[free], found[free], cosines[free]
+        peers = wave[np.argsort(self.vectors[wave] @ self.vectors[wave].T, axis=1)[:, -DEGREE // 2 :]]
         candidates = np.hstack([np.where(cosines > -np.inf, found, wave[:, None]), peers])
         links[wave, :DEGREE] = self._diverse(wave, candidates, DEGREE)
 
@@ -133,6 +167,15 @@ class Graph:
             offered[rows, places[now]] = sources[now]
             links[owners] = self._trimmed(owners, np.hstack([links[owners], offered]))
 
+    def _anchor(self, wave: np.ndarray, found: np.ndarray, cosines: np.ndarray) -> np.ndarray:
+        """Anchor new vectors to close nodes or to earlier ones of their wave, and tell which stay free."""
+        held = cosines.max(axis=1) >= ANCHOR_COSINE
+        self.anchors[wave[held]] = found[held, cosines[held].argmax(axis=1)]
+        if len(rest := wave[~held]):
+            firsts = (self.vectors[rest] @ self.vectors[rest].T >= ANCHOR_COSINE).argmax(axis=1)
+            self.anchors[rest] = np.where(firsts[firsts] == firsts, rest[firsts], rest)
+        return self.anchors[wave] == wave
+
     def _trimmed(self, owners: np.ndarray, candidates: np.ndarray) -> np.ndarray:
         """All the candidates of each owner if they fit its list, or else a diverse choice."""
         padding_last = np.argsort(candidates == owners[:, None], axis=1, kind="stable")
