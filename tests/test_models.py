@@ -45,6 +45,13 @@ def test_the_classifier_with_hardly_any_training(spark, examples, predicted):
     assert rows_of(guesses, "guess") == [(predicted,)] * 3
 
 
+def test_the_classifier_keeps_its_width_or_refuses(spark):
+    examples = spark.range(40).selectExpr("string(id) AS topic", "concat('w', id) AS line")
+    assert LineClassifier.train(examples, "topic", features=1 << 12).model.numFeatures == 1 << 12
+    with pytest.raises(ValueError, match="at most 32 labels"):
+        LineClassifier.train(examples, "topic", features=1 << 20)
+
+
 def test_the_forecast_beats_repeating_the_last_window(spark, medium_capture):
     traffic = rows_of(audits.window_throughput(spark, medium_capture), "topic", "window_start", "records")
     previous = {(topic, start.timestamp() + 5): records for topic, start, records in traffic}
@@ -82,13 +89,23 @@ def test_themes_separate_two_vocabularies(spark):
     texts = [(number, " ".join(["the", *pick.choices(subjects[number % 2], k=30)])) for number in range(60)]
     table = spark.createDataFrame([*texts, (60, "the"), (61, None)], ["id", "line"])
     mixes = defaultdict(dict)
-    for row in ThemeFinder(themes=2, max_text_share=0.6).describe(table, "id").collect():
+    for row in ThemeFinder(themes=2).describe(table, "id").collect():
         (stem,) = {word[:3] for word in row.main_words}
         mixes[row.id][stem] = row.share
     assert all(mixes[number][("sea", "sky")[number % 2]] > 0.9 for number in range(60))
     assert [sum(mix.values()) for mix in mixes.values()] == pytest.approx([1] * 61)
 
 
+def test_themes_made_only_of_rare_words_are_told_apart(spark):
+    pick, widespread = random.Random(3), [f"usual{number}" for number in range(9000)]
+    subjects = [[f"{stem}{number}" for number in range(10_000)] for stem in ("sea", "sky")]
+    texts = [(n, " ".join([*widespread, *pick.sample(subjects[n % 2], 2500)])) for n in range(40)]
+    shares = ThemeFinder(themes=2).describe(spark.createDataFrame(texts, ["id", "line"]), "id")
+    leading = rows_of(shares.where("share > 0.9"), "id", "theme", "main_words")
+    assert [theme for _, theme, _ in leading] in ([0, 1] * 20, [1, 0] * 20)
+    assert all(word.startswith(("sea", "sky")[n % 2]) for n, _, words in leading for word in words)
+
+
 def test_every_file_with_words_gets_a_whole_mix(spark, awkward_capture):
     files = stored_rows(awkward_capture, "text_files")
     mixes = estimates.file_themes(spark, awkward_capture).groupBy("file_id").agg(F.sum("share").alias("sum"))

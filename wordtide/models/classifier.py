@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from wordtide.functions.text import normalized_words
 from wordtide.storage import materialize
 
-# The model travels to every executor, so many labels must make do with fewer features each.
-MAX_FEATURES = 1 << 18
-MAX_MODEL_CELLS = 1 << 23
+FEATURES = 1 << 18
+# The model holds a number per label and feature, and travels to every executor.
+MAX_MODEL_CELLS = 1 << 25
 # Weights are scaled by this and rounded, which keeps their sums exact in any order.
 WEIGHT_UNIT = 1000
 
@@ -29,15 +29,23 @@ class LineClassifier:
     model: NaiveBayesModel | None
 
     @classmethod
-    def train(cls, lines: DataFrame, label: str, neutral_sightings: float = 6.0) -> "LineClassifier":
-        """Learn the column ``label`` from ``line``.
+    def train(
+        cls, lines: DataFrame, label: str, neutral_sightings: float = 6.0, features: int = FEATURES
+    ) -> "LineClassifier":
+        """Learn the column ``label`` from ``line``, with all words hashed into ``features`` buckets.
+
+        It is an error if that many features for each label exceed ``MAX_MODEL_CELLS``.
 
         Every word starts with ``neutral_sightings`` spread over the labels in proportion to their
         text, so that rare and unknown words favour none. Spark smooths all labels alike; weighing
         them up to equal size has that effect, and the thresholds then restore their true odds.
         """
         examples = materialize(lines.select(label, _words().alias("_words")), "examples")
-        sizes = dict(examples.groupBy(label).agg(F.sum(F.size("_words")) + 1).collect())
+        per_label = examples.groupBy(label).agg(F.sum(F.size("_words")) + 1)
+        max_labels = MAX_MODEL_CELLS // features
+        sizes = dict(per_label.take(max_labels + 1))
+        if len(sizes) > max_labels:
+            raise ValueError(f"{features} features allow at most {max_labels} labels; ask for fewer features")
         if not sizes:
             return cls([], None)
         labels = sorted(sizes)
@@ -54,7 +62,7 @@ class LineClassifier:
             thresholds=weights,
         )
         weight = F.get(F.lit(weights), F.col("_label").cast("int"))
-        counted = _counter(min(MAX_FEATURES, MAX_MODEL_CELLS // len(labels))).transform(numbered)
+        counted = _counter(features).transform(numbered)
         return cls(labels, bayes.fit(counted.withColumn("_weight", weight)))
 
     def predict(self, lines: DataFrame, prediction: str) -> DataFrame:

@@ -2,62 +2,88 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import normalized_words
+from wordtide.operators.ranking import top_per_group
 from wordtide.storage import materialize
 
+# What a word of every text weighs, beside one of a single text.
+LEAST_WEIGHT = 0.001
+# Spark starts every cell of the model at about 1. A corpus must outweigh that, or one theme takes all.
+LEAST_WEIGHT_PER_CELL = 10
+
 
 @dataclass(frozen=True)
 class ThemeFinder:
-    """Online variational LDA, whose model holds ``themes * vocabulary_size`` numbers at any scale.
+    """Online variational LDA, whose model holds ``themes * buckets`` numbers at any scale.
 
-    Words found in more than ``max_text_share`` of the texts say little about any of them, and are
-    used only if there are no others.
+    Every word of every text is hashed into a bucket, so none is left out however large the
+    vocabulary is. Widespread words say little about any text, and are weighed down.
     """
 
     themes: int = 8
     main_words: int = 10
-    vocabulary_size: int = 8192
-    max_text_share: float = 0.3
+    buckets: int = 1 << 16
     passes: int = 12
     seed: int = 42
 
     def describe(self, texts: DataFrame, text_id: str) -> DataFrame:
         """One row per text with words and ``theme``: its ``share`` and the theme's ``main_words``.
 
-        A text's shares add up to 1. They are even if the model knows none of its words.
+        A text's shares add up to 1.
         """
         worded = texts.select(text_id, normalized_words(F.col("line")).alias("words"))
         worded = materialize(worded, "words").where(F.size("words") > 0)
-        vocabulary = self._vocabulary(worded)
-        if not vocabulary:
+        if worded.isEmpty():
             types = {"theme": "int", "share": "double", "main_words": "array<string>"}
             return worded.select(text_id, *(F.lit(None).cast(types[name]).alias(name) for name in types))
 
-        counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-        counts = counter.transform(worded).select(text_id, "features")
+        counts = self._count(worded).select(text_id, "counts")
+        weights = self._weights(counts)
+        weighed = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+        features = weighed.transform(counts)
         model = LDA(
             k=self.themes, maxIter=self.passes, subsamplingRate=1.0, learningOffset=1.0, seed=self.seed
-        ).fit(counts)
-
-        described = model.describeTopics(self.main_words).select("topic", "termIndices").collect()
-        main_words = F.array(*(F.lit([vocabulary[i] for i in terms]) for _, terms in sorted(described)))
-        mixes = model.transform(counts).select(text_id, vector_to_array("topicDistribution").alias("mix"))
-        shares = mixes.select("*", F.posexplode("mix").alias("theme", "share"))
-        share = F.when(F.array_max("mix") > 0, F.col("share")).otherwise(1 / self.themes)
-        return shares.select(
-            text_id, "theme", share.alias("share"), F.get(main_words, "theme").alias("main_words")
-        )
-
-    def _vocabulary(self, worded: DataFrame) -> list[str]:
-        """The words that the most texts hold, without those that nearly all do."""
-        holders = worded.select(F.explode(F.array_distinct("words")).alias("word")).groupBy("word").count()
-        is_common = F.col("count") > self.max_text_share * worded.agg(F.count("*")).scalar()
-        ranked = holders.withColumn("is_common", is_common).orderBy("is_common", F.desc("count"), "word")
-        best = ranked.limit(self.vocabulary_size).collect()
-        return [row.word for row in best if not row.is_common] or [row.word for row in best]
+        ).fit(features)
+
+        mix = F.posexplode(vector_to_array("topicDistribution")).alias("theme", "share")
+        shares = model.transform(features).select(text_id, mix)
+        named = shares.join(F.broadcast(self._name_themes(worded, model)), "theme")
+        return named.select(text_id, "theme", "share", "main_words")
+
+    def _count(self, worded: DataFrame) -> DataFrame:
+        return HashingTF(inputCol="words", outputCol="counts", numFeatures=self.buckets).transform(worded)
+
+    def _weights(self, counts: DataFrame) -> np.ndarray:
+        """What an occurrence in each bucket weighs: more if fewer texts use it, and 1 or more on average."""
+        summary = Summarizer.metrics("count", "sum", "numNonZeros").summary(counts["counts"])
+        ((texts, occurrences, holders),) = counts.select(summary).first()
+        rarity = np.log((1 + texts) / (1 + holders.toArray())) / np.log(1 + texts)
+        weights = np.maximum(rarity, LEAST_WEIGHT)
+        wanted = max(occurrences.toArray().sum(), LEAST_WEIGHT_PER_CELL * self.themes * self.buckets)
+        return weights * wanted / occurrences.dot(weights)
+
+    def _name_themes(self, worded: DataFrame, model: LDAModel) -> DataFrame:
+        """One row per ``theme``. The words of a bucket share its weight by their counts."""
+        vocabulary = worded.select(F.explode("words").alias("word")).groupBy("word").count()
+        hashed = self._count(vocabulary.withColumn("words", F.array("word")))
+        placed = hashed.select("word", "count", F.unwrap_udt("counts")["indices"][0].alias("bucket"))
+        part = F.col("count") / F.sum("count").over(Window.partitionBy("bucket"))
+
+        by_theme = pa.FixedSizeListArray.from_arrays(model.topicsMatrix().toArray().ravel(), self.themes)
+        columns = {"bucket": np.arange(self.buckets), "weights": by_theme.cast(pa.list_(pa.float64()))}
+        buckets = worded.sparkSession.createDataFrame(pa.table(columns))
+        weighed = placed.withColumn("part", part).join(F.broadcast(buckets), "bucket")
+        scores = weighed.select("word", "part", F.posexplode("weights").alias("theme", "weight"))
+        order = [F.desc(F.col("weight") * F.col("part")), "word"]
+        best = top_per_group(scores, ["theme"], order, self.main_words)
+        in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+        return best.groupBy("theme").agg(in_order.alias("main_words"))
