@@ -22,6 +22,12 @@ SESSION_OPTIONS = {
 }
 
 
+def recorded_capture(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def spark():
     return build_session("wordtide-tests", SESSION_OPTIONS)
@@ -29,12 +35,12 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_capture():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return recorded_capture("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_capture():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return recorded_capture("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,12 +1,18 @@
 """The commands, with folders standing in for sockets and brokers."""
 
+import os
+import subprocess
+import sys
 import time
+from pathlib import Path
 
 import pytest
 
-from tests.helpers import rows_of
-from wordtide import cli
-from wordtide.operators.records import record_lines
+from tests.helpers import AppendingSink, at, record, rows_of
+from wordtide import cli, commands
+from wordtide.jobs.recovery_drill import CrashDrill
+from wordtide.operators.records import drop_retries, record_lines
+from wordtide.sources.capture import COLUMNS
 from wordtide.sources.files import read_text
 from wordtide.sources.topics import RECORD_COLUMNS, FolderTopic, KafkaTopic
 from wordtide.streaming.clock import drain_wall_clock_windows
@@ -109,6 +115,78 @@ def test_the_feed_is_published_while_it_runs(spark, tmp_path):
     assert "547345cae1" in lines_of(record_lines(FolderTopic(str(tmp_path), "source-topic").read(spark)))
 
 
+def test_a_second_run_of_the_feed_is_not_taken_for_a_retry(spark, tmp_path):
+    for _ in range(2):
+        query = launch(spark, "publish-feed", "--topic-root", tmp_path)
+        run_until(query, lambda: any(batch.numInputRows for batch in query.recentProgress))
+    stored = FolderTopic(str(tmp_path), "source-topic").read(spark)
+    assert lines_of(record_lines(drop_retries(stored))) == lines_of(record_lines(stored))
+    assert lines_of(record_lines(stored)).count("547345cae1") == 2
+
+
+def test_lines_published_again_after_a_crash_keep_their_ids(spark, typed, monkeypatch, checkpoint):
+    (typed / "second").write_text("same\nsame\n")
+    broker = AppendingSink("payload", "headers.header_value")
+    drill = CrashDrill(broker)
+    monkeypatch.setattr(KafkaTopic, "stream_writer", lambda _, rows: drill.stream_writer(rows))
+    drain(
+        drill.run(lambda: launch(spark, "publish-socket", "--lines-from", typed, "--checkpoint", checkpoint))
+    )
+    assert len(broker.rows) == 6
+    by_id = {record_id: payload for payload, (record_id,) in broker.rows}
+    assert sorted(by_id.values()) == [b"hi Hi hello hi", b"same", b"same"]
+
+
+def test_two_processes_of_one_group_relay_each_record_once(spark, typed, tmp_path):
+    drain(launch(spark, "publish-socket", "--lines-from", typed, "--topic", "t", "--topic-root", tmp_path))
+    # Its empty settings folder leaves the process without spark.checkpoint.dir, like a plain install.
+    environment = os.environ | {
+        "SPARK_CONF_DIR": str(typed), "PYTHONPATH": str(Path(cli.__file__).parents[1])
+    }
+    script = (
+        "from wordtide import cli, commands; from wordtide.streaming.runtime import drain; "
+        "args = cli.build_parser().parse_args(); drain(args.handler(cli.build_session(), args))"
+    )
+    command = [sys.executable, "-c", script, "relay", "--source-topic", "t", "--topic-root", str(tmp_path)]
+    for _ in range(2):
+        subprocess.run(command, env=environment, cwd=tmp_path, check=True, timeout=300)
+    assert lines_of(record_lines(FolderTopic(str(tmp_path), "sink-topic").read(spark))) == ["hi Hi hello hi"]
+
+
+@pytest.fixture
+def commits(spark, tmp_path):
+    path = str(tmp_path / "commits")
+    spark.createDataFrame([(1, "g", "t", 0, 1, at(0))], COLUMNS["offset_commits"]).write.parquet(path)
+    return path
+
+
+def test_commands_start_from_a_groups_commits(spark, commits, tmp_path, capsys):
+    log = spark.createDataFrame([record(0, b"read"), record(1, b"backlog")], RECORD_COLUMNS)
+    log.write.parquet(str(tmp_path / "t" / "captured"))
+    options = ("--topic-root", tmp_path, "--group", "g", "--commits", commits)
+    for name in ("first", "second"):
+        drain(launch(spark, "relay", "--source-topic", "t", *options, "--checkpoint", tmp_path / name))
+    drain_wall_clock_windows(launch(spark, "count-topic", "--topic", "t", "--window", 1, *options), 1)
+    assert lines_of(record_lines(FolderTopic(str(tmp_path), "sink-topic").read(spark))) == ["backlog"]
+    assert capsys.readouterr().out.splitlines() == ["backlog : 1"]
+
+
+def test_commits_reach_the_connector_as_starting_offsets(spark, commits, inbox, monkeypatch, tmp_path):
+    starts = []
+
+    def read_stream(topic, _):
+        starts.append(topic.starting_offsets)
+        return inbox(RECORD_COLUMNS).stream
+
+    monkeypatch.setattr(KafkaTopic, "read_stream", read_stream)
+    monkeypatch.setattr(commands, "lasting_root", lambda _: None)
+    options = ("--topic", "t", "--group", "g", "--commits", commits, "--partitions", 2)
+    with pytest.raises(SystemExit, match="lasting folder"):
+        launch(spark, "count-topic", *options)
+    launch(spark, "count-topic", *options, "--checkpoint", tmp_path / "progress").stop()
+    assert starts == ['{"t": {"0": 1, "1": -1}}']
+
+
 def test_socket_windows_are_printed(spark, typed, capsys):
     drain_wall_clock_windows(launch(spark, "count-socket", "--lines-from", typed, "--window", 1), 1)
     assert sorted(capsys.readouterr().out.splitlines()) == ["Hi : 1", "hello : 1", "hi : 2"]

@@ -2,30 +2,31 @@
 
 from collections import Counter
 
-from tests.helpers import Recorder, at, feed_with_restarts, record, rows_of
+import pytest
+from pyspark.errors import StreamingQueryException
+
+from tests.helpers import AppendingSink, Recorder, at, feed_with_restarts, record, rows_of
+from wordtide.functions.python import python_splitter
 from wordtide.jobs.delivery import (
     lines_once,
     on_publisher_clock,
+    start_fanout,
     start_publish,
     start_record_dedup,
     start_relay,
 )
 from wordtide.jobs.quarantine import decode_with_quarantine, parse_with_quarantine
+from wordtide.jobs.reader_group import ReaderGroup
 from wordtide.jobs.recovery_drill import CrashDrill
 from wordtide.operators.records import drop_retries, record_lines
 from wordtide.plans.delivery import relay_crash_recovery
 from wordtide.session import settings
-from wordtide.sources.capture import MIN_SLICES
+from wordtide.sources.capture import COLUMNS, MIN_SLICES
 from wordtide.sources.files import from_lines
 from wordtide.sources.topics import RECORD_COLUMNS, FolderTopic
-from wordtide.streaming.runtime import drain, write_stream
-
-
-class AppendingSink(Recorder):
-    """Keeps every write, as a broker does."""
+from wordtide.streaming.runtime import LateRowsError, drain, write_stream
 
-    def write(self, rows, batch_id=0):
-        super().write(rows, len(self.batches))
+COUNT_STATE_ROWS = {"spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "true"}
 
 
 def test_readers_see_a_repeated_publish_once_but_equal_lines_each(spark, inbox, tmp_path, checkpoint):
@@ -41,6 +42,66 @@ def test_readers_see_a_repeated_publish_once_but_equal_lines_each(spark, inbox,
     assert sink.rows == [(at(1), "same")] * 2
 
 
+@pytest.mark.parametrize("second", [1, -at(0).timestamp()], ids=["today", "at the epoch"])
+def test_ids_that_share_an_instant_survive_in_separate_batches(inbox, checkpoint, second):
+    records, sink = inbox(RECORD_COLUMNS), Recorder("line")
+    batches = ([record(0, name, ids=[name], second=second)] for name in (b"1", b"2", b"1", b"3"))
+    lines = lines_once(records.stream, slack_seconds=0)
+    feed_with_restarts(records, lambda: write_stream(lines, sink, checkpoint), *batches)
+    assert sink.rows == [("1",), ("2",), ("3",)]
+
+
+def test_ids_expire_and_a_record_from_before_then_is_an_error(spark, inbox, checkpoint):
+    records = inbox(RECORD_COLUMNS)
+    lines = lines_once(records.stream, slack_seconds=10)
+    records.add(record(0, b"a", ids=[b"1"]), record(1, b"no id"), record(2, b"b", ids=[b"2"], second=60))
+    with settings(spark, COUNT_STATE_ROWS):
+        drain(query := write_stream(lines, Recorder(), checkpoint))
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    with pytest.raises(LateRowsError):
+        feed_with_restarts(records, lambda: write_stream(lines, Recorder(), checkpoint), [record(3, b"old")])
+
+
+def test_a_fanout_completes_every_topic_after_a_crash_between_two(spark, inbox, tmp_path, checkpoint):
+    records, (red, blue) = inbox(RECORD_COLUMNS), (
+        FolderTopic(str(tmp_path), name) for name in ("red", "blue")
+    )
+    drill, pick = CrashDrill(red), python_splitter(str.split)
+    both = record(0, b"red blue red")
+    records.add(both, both, record(1, b"blue"), record(2, b"blue"), record(3, b""), record(4, None))
+
+    def start():
+        return start_fanout(records.stream, pick, {"red": drill, "blue": blue}, checkpoint)
+
+    drain(query := drill.run(start))
+    drill.confirm()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 6
+    assert rows_of(red.read(spark), "payload") == [(b"red blue red",)]
+    assert rows_of(blue.read(spark), "payload") == [(b"blue",), (b"blue",), (b"red blue red",)]
+    with pytest.raises(StreamingQueryException, match="no sink: green"):
+        feed_with_restarts(records, start, [record(5, b"green")])
+
+
+def test_a_group_moves_on_only_after_publishing_and_needs_no_checkpoint_to_resume(spark, inbox, tmp_path):
+    records, broker = inbox(RECORD_COLUMNS), AppendingSink("payload")
+    group = ReaderGroup("g", "t", str(tmp_path / "positions"))
+    commits = spark.createDataFrame(
+        [(1, "g", "t", 0, 1, at(-1)), (2, "g", "t", 0, 9, at(0))], COLUMNS["offset_commits"]
+    )
+    group.take_over(commits, at(0))
+    records.add(record(0, b"read before"), record(1, b"backlog"), record(1, b"backlog"))
+    with pytest.raises(StreamingQueryException, match="on purpose"):
+        drain(group.start_relay(records.stream, CrashDrill(Recorder()), str(tmp_path / "crashed")))
+    assert rows_of(group.positions(spark)) == [("t", 0, 1)]
+
+    drain(group.start_relay(records.stream, broker, str(tmp_path / "second")))
+    records.add(record(5, b"new"))
+    group.take_over(commits, at(0))
+    drain(group.start_relay(records.stream, broker, str(tmp_path / "third")))
+    assert broker.rows == [(b"backlog",), (b"new",)]
+    assert rows_of(group.positions(spark)) == [("t", 0, 6)]
+
+
 def test_the_relay_passes_on_values_only(spark, inbox, tmp_path, checkpoint):
     records, topic = inbox(RECORD_COLUMNS), FolderTopic(str(tmp_path), "copy")
     # The malformed payload is made up for the test.
@@ -66,6 +127,7 @@ def test_a_crash_repeats_only_the_batch_in_flight(inbox, checkpoint):
         [record(1, b"in flight")],
         [record(2, b"later")],
     )
+    drill.confirm()
     assert Counter(payload for (payload,) in broker.rows) == {b"saved": 1, b"in flight": 2, b"later": 1}
 
 
@@ -76,6 +138,12 @@ def test_the_drill_recovers_in_a_long_replay(spark, small_capture):
     assert all(sent == published for sent, published in tally)
 
 
+def test_a_drill_without_a_crash_fails(spark, small_capture, monkeypatch):
+    monkeypatch.setattr(CrashDrill, "write", lambda *_: None)
+    with pytest.raises(RuntimeError, match="never reached"):
+        relay_crash_recovery(spark, small_capture)
+
+
 def test_record_ids_are_remembered_however_late_a_retry_comes(inbox, checkpoint):
     records, sink = inbox(RECORD_COLUMNS), Recorder("record_offset")
     no_id, year = record(3, b"x"), 365 * 86_400

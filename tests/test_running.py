@@ -1,19 +1,24 @@
 """Running aggregates and reduces over tables, and how evenly they share out a dominant key."""
 
 import random
+import re
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import in_order, rows_of
 from wordtide.functions.text import raw_words
-from wordtide.operators import ranges
+from wordtide.operators import lookup, ranges
 from wordtide.operators.blocks import order_block
 from wordtide.operators.lookup import look_up
 from wordtide.operators.reducing import reduce_by_key, running_reduce
-from wordtide.operators.running import running_sum, running_word_count
+from wordtide.operators.running import running_aggregate, running_sum, running_word_count
 from wordtide.session import settings
+from wordtide.streaming import count_windows
+from wordtide.streaming.expiring import ExpiringCount
+from wordtide.streaming.reducing import RunningAggregate
 
 WIDE_SHUFFLE = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
 
@@ -57,6 +62,50 @@ def test_a_text_of_one_word_is_counted_by_many_tasks(spark):
         assert largest_task_share(counts, "count") < 0.1
 
 
+def test_a_running_word_count_shuffles_its_texts_once_and_its_occurrences_never(spark, capsys):
+    with settings(spark, WIDE_SHUFFLE):
+        running_word_count(spark.range(99).selectExpr("id", "string(id) line"), raw_words, ["id"]).explain()
+    # One shuffle gathers the texts. The others take each block's vocabulary to its words.
+    shuffles = re.findall(r"Exchange (\w+)\((\w+)", capsys.readouterr().out)
+    assert [key for _, key in shuffles] == ["direct_shuffle_partition_id", "word", "word"]
+
+
+def one_word_in_eight_seconds(spark):
+    return spark.range(40_000).select(
+        F.lit("a").alias("word"), F.expr("timestamp_micros(200 * id) arrived_at")
+    )
+
+
+def test_a_burst_of_one_word_is_given_expiring_counts_by_many_tasks(spark):
+    with settings(spark, WIDE_SHUFFLE):
+        counts = ExpiringCount(idle_seconds=60).apply(one_word_in_eight_seconds(spark))
+        assert counts.where("count != unix_micros(arrived_at) / 200 + 1").isEmpty()
+        assert largest_task_share(counts, "count") < 0.25
+
+
+def test_a_burst_of_one_word_is_cut_into_count_windows_by_many_tasks(spark, monkeypatch):
+    numbered = []
+
+    def watched(*arguments):
+        numbered.append(running_aggregate(*arguments))
+        return numbered[-1]
+
+    monkeypatch.setattr(count_windows, "running_aggregate", watched)
+    with settings(spark, WIDE_SHUFFLE):
+        assert count_windows.CountWindows(size=100).apply(one_word_in_eight_seconds(spark)).count() == 400
+        assert largest_task_share(*numbered, "total") < 0.25
+
+
+def test_a_rule_of_spark_aggregates_splits_its_key_and_runs_no_python(spark, capsys):
+    with settings(spark, WIDE_SHUFFLE):
+        rows = spark.range(50_000).selectExpr("'hot' AS key", "id", "id - id % 7 * 2 AS peak")
+        peaks = RunningAggregate(["key"], ["id"], {"peak": F.max}).apply(rows)
+        assert peaks.where("peak != id - id % 7").isEmpty()
+        assert largest_task_share(peaks, "peak") < 0.25
+        peaks.explain()
+    assert not re.search("Python|Arrow|Pandas", capsys.readouterr().out)
+
+
 def test_blocks_stay_even_when_the_leading_column_ties(spark):
     rows = spark.range(20_000).withColumn("time", F.timestamp_micros((F.col("id") > 19_990).cast("long")))
     blocks = [block for _, block in rows_of(rows.select("id", order_block(rows, ["time", "id"], 8)))]
@@ -95,7 +144,28 @@ def test_a_lookup_too_large_to_broadcast_splits_its_dominant_key(spark):
         assert largest_task_share(joined.distinct(), "id") < 0.2
 
 
-def test_python_rules_see_values_in_order_across_arrow_batches(spark):
+@pytest.mark.parametrize(("limit", "passed"), [(3, [None, 1]), (2, [None, 1, 2])])
+def test_a_key_screen_broadcasts_only_a_counted_few(spark, monkeypatch, limit, passed):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_KEYS", limit)
+    screen = lookup.key_screen(spark.createDataFrame([(1,), (1,), (None,)], "key int"), ["key"])
+    table = spark.createDataFrame([(1,), (2,), (None,)], "key long")
+    assert rows_of(screen(table)) == [(key,) for key in passed]
+
+
+@pytest.mark.parametrize("partitions", ["2", "5"])
+def test_a_rule_that_cannot_be_regrouped_is_applied_from_left_to_right(spark, partitions):
+    def smooth(so_far, value):
+        return 0.9 * so_far + 0.1 * value
+
+    table = spark.range(1, 41).selectExpr("'k' AS key", "id", "double(id) AS value")
+    expected = [(value,) for value in accumulate(range(1, 41), smooth)]
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        assert rows_of(running_reduce(table, ["key"], ["id"], smooth), "value") == expected
+        assert rows_of(reduce_by_key(table, ["key"], ["id"], smooth), "value") == expected[-1:]
+
+
+@pytest.mark.parametrize("associative", [False, True])
+def test_python_rules_see_values_in_order_across_arrow_batches(spark, associative):
     rows = [(key, place, chr(ord("a") + place % 26)) for key, place in keyed_rows(200)]
     texts, expected = defaultdict(str), []
     for key, place, letter in rows:
@@ -103,5 +173,6 @@ def test_python_rules_see_values_in_order_across_arrow_batches(spark):
         expected.append((key, place, texts[key]))
     table = spark.createDataFrame(rows[::-1], "key string, place long, value string")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
-        assert rows_of(running_reduce(table, ["key"], ["place"], str.__add__)) == in_order(expected)
-        assert rows_of(reduce_by_key(table, ["key"], ["place"], str.__add__)) == in_order(texts.items())
+        arguments = table, ["key"], ["place"], str.__add__
+        assert rows_of(running_reduce(*arguments, associative=associative)) == in_order(expected)
+        assert rows_of(reduce_by_key(*arguments, associative=associative)) == in_order(texts.items())

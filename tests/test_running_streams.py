@@ -1,6 +1,8 @@
 """Jobs that answer every row, batch by batch and across restarts."""
 
 import os
+from itertools import accumulate
+from operator import sub
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,14 +10,19 @@ from pyspark.sql import functions as F
 from tests.helpers import Recorder, at, feed_with_restarts, rows_of
 from wordtide.jobs.recovery_drill import CrashDrill
 from wordtide.jobs.routing import RoutedStore, start_route_and_count
-from wordtide.jobs.running_counts import start_file_totals, start_new_words, start_running_count
+from wordtide.jobs.running_counts import (
+    start_file_totals,
+    start_new_words,
+    start_running_count,
+    start_running_sums,
+)
 from wordtide.operators.routing import LENGTH_TAGS
 from wordtide.sinks.folder import ParquetFolder
 from wordtide.sources.files import watch_text
 from wordtide.streaming.count_windows import CountWindows
 from wordtide.streaming.expiring import ExpiringCount
 from wordtide.streaming.framing import LineFraming
-from wordtide.streaming.reducing import RunningReduce
+from wordtide.streaming.reducing import RunningAggregate, RunningReduce
 from wordtide.streaming.runtime import drain
 
 TIMED_WORDS = "word string, arrived_at timestamp"
@@ -68,6 +75,29 @@ def test_watched_files_count_in_order_of_modification(spark, tmp_path, checkpoin
     }
 
 
+def test_a_backlog_of_files_is_taken_in_bounded_batches_oldest_first(spark, tmp_path, checkpoint):
+    watched, sink = tmp_path / "watched", Recorder("file_name", "total")
+    watched.mkdir()
+    for modified, name in enumerate("zyx"):
+        (watched / name).write_text("word")
+        os.utime(watched / name, (modified + 1, modified + 1))
+    drain(start_file_totals(watch_text(spark, str(watched), batch_bytes=8), sink, checkpoint))
+    assert sink.batches == {0: [("y", 2), ("z", 1)], 1: [("x", 3)]}
+
+
+def test_running_sums_take_zero_negative_and_null_weights_across_restarts(inbox, checkpoint):
+    rows, sink = inbox("key string, id long, size int, gain double"), Recorder("id", "bytes", "balance")
+    totals = {"bytes": "size", "balance": "gain"}
+    feed_with_restarts(
+        rows,
+        lambda: start_running_sums(rows.stream, ["key"], ["id"], totals, sink, checkpoint),
+        [("a", 2, -5, None), ("a", 1, 5, None), (None, 3, 1, 0.5)],
+        [("a", 4, 0, -1.5)],
+        [(None, 5, None, 0.25), ("a", 6, -2, 0.0)],
+    )
+    assert sink.rows == [(1, 5, 0), (2, 0, 0), (3, 1, 0.5), (4, 0, -1.5), (5, 1, 0.75), (6, -2, -1.5)]
+
+
 def test_a_word_is_announced_once(inbox, checkpoint):
     lines, sink = inbox("id long, line string"), Recorder("word", "id")
     feed_with_restarts(
@@ -95,6 +125,13 @@ def test_only_short_words_are_counted(inbox, checkpoint):
     }
 
 
+def test_three_outputs_share_one_read_of_the_lines(inbox, checkpoint):
+    lines = inbox("line string")
+    lines.add(*[("hi hello streams",)] * 7)
+    drain(query := start_route_and_count(lines.stream, {tag: Recorder() for tag in LENGTH_TAGS}, checkpoint))
+    assert sum(batch.numInputRows for batch in query.recentProgress) == 7
+
+
 def test_recomputing_a_batch_as_after_a_lost_executor_counts_nothing_twice(inbox, checkpoint):
     class Recomputing(Recorder):
         def write(self, rows, batch_id=0):
@@ -129,6 +166,14 @@ def test_idle_words_are_forgotten(spark, inbox, checkpoint):
     assert rows_of(remembered, "word", "total") == [("a", 3), ("b", 1), ("d", 2)]
 
 
+def test_expired_words_leave_the_disk(spark, inbox, checkpoint):
+    words, counter = inbox(TIMED_WORDS), ExpiringCount(idle_seconds=60)
+    batches = ([(word, at(100 * number))] for number, word in enumerate("abcd"))
+    feed_with_restarts(words, lambda: counter.start(words.stream, Recorder(), checkpoint), *batches)
+    folder = counter.state_table(words.stream, checkpoint).path
+    assert rows_of(spark.read.parquet(folder, recursiveFileLookup=True), "word") == [("c",), ("d",)]
+
+
 def test_count_windows_span_batches_and_survive_a_crash(spark, inbox, checkpoint):
     words, sink, windows = inbox(TIMED_WORDS), Recorder(), CountWindows(size=3)
     drill = CrashDrill(sink)
@@ -163,6 +208,18 @@ def test_a_running_reduce_keeps_keys_that_skip_a_batch(inbox, checkpoint):
     assert sink.rows == [(1, "a"), (2, "ab"), (3, "x"), (4, "abc"), (5, "xy")]
 
 
+@pytest.mark.parametrize(
+    ("reducer", "rule"),
+    [(RunningReduce(["key"], ["id"], sub), sub), (RunningAggregate(["key"], ["id"], {"value": F.max}), max)],
+    ids=["python", "spark"],
+)
+def test_a_rule_gives_the_same_results_across_batches(inbox, checkpoint, reducer, rule):
+    rows, sink = inbox("key string, id long, value long"), Recorder("id", "value")
+    values = [(None, number, number * 7 % 23) for number in range(30)]
+    feed_with_restarts(rows, lambda: reducer.start(rows.stream, sink, checkpoint), values[:11], values[11:])
+    assert sink.rows == list(enumerate(accumulate((value for _, _, value in values), rule)))
+
+
 def test_framing_joins_what_reads_and_batches_have_split(inbox, checkpoint):
     reads, sink, framing = inbox("conn_id long, chunk_no long, payload binary"), Recorder(), LineFraming()
     feed_with_restarts(

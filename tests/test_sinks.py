@@ -1,7 +1,7 @@
 """Folders and keyed tables: whole writes, repeated writes, upserts, deletes and snapshots."""
 
 import random
-from pathlib import Path
+import shutil
 from types import SimpleNamespace
 
 import pytest
@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.helpers import in_order, rows_of
+from wordtide.sinks.console import PrintSink
 from wordtide.sinks.folder import ParquetFolder
 from wordtide.sinks.keyed_table import KeyedTable
 from wordtide.storage import materialize, shared_root
@@ -67,7 +68,33 @@ def test_a_keyed_table_behaves_like_a_dict_across_snapshots(spark, tmp_path):
         expected = {key: value for key, value in expected.items() if (key, version, True) not in changes}
         assert rows_of(table.read(spark)) == in_order(expected.items())
     assert rows_of(table.read(spark, before=4)) == before
-    assert [int(Path(path).name.split("-")[0]) for path in table.superseded_folders(spark)] == [0, 1, 2]
+    assert table.versions(spark) == [3, 4]
+
+
+def test_a_keyed_table_stays_small_and_every_write_can_be_repeated(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), "key string, value bigint", ["key"], snapshot_every=3)
+    one = spark.range(1).selectExpr("'a' AS key", "1L AS value")
+    for version in range(8):
+        for _ in range(2):
+            table.merge(one, version, {"value": F.col("stored.value") + F.col("value")})
+        assert len(list(tmp_path.glob("0*"))) <= 4
+    assert rows_of(table.read(spark)) == [("a", 8)]
+
+
+def test_a_keyed_table_removes_only_the_versions_that_this_process_wrote(spark, tmp_path):
+    KeyedTable(str(tmp_path / "elsewhere"), "id bigint", ["id"]).replace(spark.range(1))
+    table = KeyedTable(str(shutil.copytree(tmp_path / "elsewhere", tmp_path / "found")), "id bigint", ["id"])
+    for _ in range(3):
+        table.replace(spark.range(2))
+    assert table.versions(spark) == [0, 2, 3]
+    assert table.superseded_folders(spark) == [f"{table.path}/000000000000-snapshot"]
+
+
+def test_printing_on_the_executors_fetches_nothing(spark, monkeypatch, capsys):
+    lines = spark.range(3).selectExpr("string(id) AS line")
+    monkeypatch.delattr(type(lines), "toLocalIterator")
+    PrintSink(on_executors=True).write(lines)
+    assert capsys.readouterr().out == ""
 
 
 def test_merging_a_version_twice_counts_it_once(spark, tmp_path):

@@ -1,15 +1,14 @@
 """Files, the generator, the Kafka column mapping, captures and replays."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.comparison import assert_matches_sql
 from tests.helpers import Recorder, at, rows_of
 from wordtide.functions.headers import RECORD_ID, header, record_time
-from wordtide.operators.offsets import starting_offsets
+from wordtide.operators.offsets import starting_offsets, takeover_positions
 from wordtide.operators.records import drop_retries, record_lines, to_records
 from wordtide.operators.windows import window_word_count
 from wordtide.plans.catalog import defining_sql
@@ -25,6 +24,8 @@ from wordtide.storage import Location
 from wordtide.streaming.clock import in_time_order
 from wordtide.streaming.runtime import write_stream
 
+TIMED_LINES = "arrived_at timestamp, line string"
+
 
 def test_text_files_break_at_line_feeds_and_are_read_once_per_mention(spark, tmp_path):
     path = tmp_path / "some notes"
@@ -71,7 +72,8 @@ def test_a_groups_commits_become_starting_offsets(spark):
     rows = [(1, "g", 0, 9, at(0)), (2, "g", 0, 7, at(0)), (3, "g", 1, 5, at(0)), (0, "g", 1, None, at(1))]
     columns = ["commit_id", "group_name", "partition_id", "next_offset", "committed_at"]
     commits = spark.createDataFrame([*rows, (4, "other", 2, 3, at(0))], columns).selectExpr("*", "'t' topic")
-    assert starting_offsets(commits, "g", "t", partitions=3) == '{"t": {"0": 7, "1": -1, "2": -1}}'
+    positions = takeover_positions(commits, "g", "t", at(2))
+    assert starting_offsets(positions, "t", partitions=3) == '{"t": {"0": 7, "1": -1, "2": -1}}'
 
 
 @pytest.mark.parametrize("plan", [socket_route_and_count, socket_window_count])
@@ -93,9 +95,15 @@ def test_a_replay_moves_forward_and_keeps_ties_together(spark, checkpoint):
     assert all(earlier[-1][0] < later[0][0] for earlier, later in pairwise(sink.batches.values()))
 
 
-def test_a_replay_refuses_times_that_a_watermark_would_drop(spark, checkpoint):
-    rows = spark.createDataFrame([(datetime(1969, 1, 1, tzinfo=UTC), "a")], ["arrived_at", "line"])
-    replay = Replay.in_slices(rows, 1)
-    counts = window_word_count(in_time_order(replay.with_final_tick()), 5)
-    with pytest.raises(StreamingQueryException, match="before 1970"):
-        play([replay], lambda: write_stream(counts, Recorder(), checkpoint))
+def test_even_a_small_table_is_replayed_in_two_slices(spark, small_capture):
+    assert capture.Capture(spark, small_capture).replay("socket_lines", "arrived_at").slices_left == 2
+
+
+@pytest.mark.parametrize("seconds", [5, 7])
+def test_lines_of_any_age_are_counted_in_epoch_aligned_windows(spark, checkpoint, seconds):
+    epoch, length = datetime(1970, 1, 1, tzinfo=UTC), timedelta(seconds=seconds)
+    times = [datetime(2, 1, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC), epoch, at(1)]
+    replay, sink = Replay.in_slices(spark.createDataFrame(zip(times, "abcd"), TIMED_LINES), 2), Recorder()
+    counts = window_word_count(in_time_order(replay.with_final_tick()), seconds)
+    play([replay], lambda: write_stream(counts.drop("window_end"), sink, checkpoint))
+    assert sink.rows == [(time - (time - epoch) % length, word, 1) for time, word in zip(times, "abcd")]

@@ -1,13 +1,23 @@
 """Stored tables stay right under repeats, disorder, reruns and restarts."""
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.helpers import at, feed_with_restarts, record, rows_of
 from wordtide.functions.styles import Style
 from wordtide.jobs.file_count import export_counts
-from wordtide.jobs.stored_tables import LatestLines, LoadedCounts, TopicArchive, WindowRollup, WordTotals
+from wordtide.jobs.stored_tables import (
+    CurrentWordTotals,
+    LatestLines,
+    LoadedCounts,
+    TopicArchive,
+    WindowRollup,
+    WordTotals,
+)
 from wordtide.jobs.word_index import WordIndex
+from wordtide.sinks.keyed_table import KeyedTable
 from wordtide.sources.topics import RECORD_COLUMNS
+from wordtide.streaming.runtime import drain
 
 
 def test_word_totals_count_a_record_once_across_batches(spark, inbox, tmp_path, checkpoint):
@@ -29,6 +39,30 @@ def test_an_older_record_neither_replaces_nor_revives_an_entry(spark, inbox, tmp
     assert rows_of(latest.table.read(spark), "key_hex", "line") == [("FF", "new")]
 
 
+def test_words_are_taken_back_once_even_if_a_batch_is_repeated(
+    spark, inbox, tmp_path, checkpoint, monkeypatch
+):
+    records, totals = inbox(RECORD_COLUMNS), CurrentWordTotals(str(tmp_path / "current"))
+    real_write = KeyedTable.write
+
+    def start():
+        return totals.start(records.stream, checkpoint)
+
+    def write_and_crash(table, rows, batch_id):
+        real_write(table, rows, batch_id)
+        raise OSError("made-up failure after the totals were stored")
+
+    first = [record(0, b"a b B", key=b"1", second=5), record(1, b"a c", key=b"2", second=5)]
+    feed_with_restarts(records, start, first)
+    assert rows_of(totals.table.read(spark)) == [("a", 2), ("b", 2), ("c", 1)]
+    records.add(record(2, b"b d", key=b"1", second=6), record(3, None, key=b"2", second=6))
+    with monkeypatch.context() as broken, pytest.raises(StreamingQueryException, match="made-up failure"):
+        broken.setattr(KeyedTable, "write", write_and_crash)
+        drain(start())
+    feed_with_restarts(records, start, [*first, record(4, b"no key")])
+    assert rows_of(totals.table.read(spark)) == [("b", 1), ("d", 1)]
+
+
 def test_the_archive_holds_each_record_once_and_unchanged(spark, inbox, tmp_path, checkpoint):
     records, archive = inbox(RECORD_COLUMNS), TopicArchive(str(tmp_path / "archive"))
     first, second = record(0, b"\xff", key=b"k", ids=[b"1", None], second=-1), record(1, None)

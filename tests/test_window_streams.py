@@ -2,15 +2,25 @@
 
 from datetime import UTC, datetime
 
-from tests.helpers import Recorder, at, feed_with_restarts, rows_of
-from wordtide.jobs.window_counts import start_event_time_count, start_late_output, start_window_report
+import pytest
+
+from tests.helpers import Recorder, at, feed_with_restarts, record, rows_of
+from wordtide.jobs.window_counts import (
+    start_event_time_count,
+    start_late_output,
+    start_top_words,
+    start_trend_alerts,
+    start_window_report,
+)
+from wordtide.operators.records import POSITION, record_lines
 from wordtide.operators.windows import activity_sessions, merged_window_count
 from wordtide.sinks.folder import TextFolder
+from wordtide.sources.topics import RECORD_COLUMNS
 from wordtide.streaming.clock import drain_wall_clock_windows, in_time_order, on_wall_clock
 from wordtide.streaming.event_time import EventTimeWindows
 from wordtide.streaming.matching import DeadlineMatch
 from wordtide.streaming.reducing import WindowReduce
-from wordtide.streaming.runtime import drain, write_stream
+from wordtide.streaming.runtime import LateRowsError, drain, write_stream
 
 TIMED_LINES = "arrived_at timestamp, line string"
 
@@ -112,3 +122,56 @@ def test_a_python_rule_carries_an_open_window_over(spark, inbox, checkpoint):
     assert sink.batches == {0: [], 1: [(at(0), "k", "abc")]}
     table = spark.createDataFrame(first + second, columns)
     assert rows_of(reducer.apply(table)) == [(at(0), "k", "abc"), (at(5), None, "d")]
+
+
+def redelivered_batches():
+    """Three records of one instant, repeated within and across batches, and a much later one."""
+    first, second, third = (record(offset, b"a", second=2) for offset in range(3))
+    return [first, first], [first, second], [second, third], [record(9, None, second=500)]
+
+
+def test_top_words_count_a_redelivery_once(inbox, checkpoint):
+    records, sink = inbox(RECORD_COLUMNS), Recorder("window_start", "word", "count")
+    batches = redelivered_batches()
+    feed_with_restarts(records, lambda: start_top_words(records.stream, sink, checkpoint), *batches)
+    assert sink.rows == [(at(0), "a", 3)]
+
+
+def test_event_time_windows_count_and_set_aside_a_redelivery_once(inbox, checkpoint, tmp_path):
+    records, sink, late = inbox(RECORD_COLUMNS), Recorder("word", "count"), Recorder("record_offset")
+    lines, windows = record_lines(records.stream), EventTimeWindows(5, wait_seconds=60, identity=POSITION)
+    undated = ("t", 0, 7, None, b"a", None, -1, [], at(2))
+    records.add(undated, undated)
+    batches = redelivered_batches()
+    feed_with_restarts(records, lambda: start_event_time_count(lines, sink, checkpoint, windows), *batches)
+    drain(start_late_output(records.stream, late, str(tmp_path / "late"), windows))
+    assert (sink.rows, late.rows) == ([("a", 3)], [(7,)])
+
+
+@pytest.mark.parametrize(("opening", "alerts"), [([], []), ([record(-1, None, second=-1)], [(at(0), 3)])])
+def test_trends_count_a_redelivery_once_and_pass_over_the_first_window(inbox, checkpoint, opening, alerts):
+    records, sink = inbox(RECORD_COLUMNS), Recorder("window_start", "count")
+    first, *later = redelivered_batches()
+
+    def start():
+        return start_trend_alerts(records.stream, sink, checkpoint, min_count=2)
+
+    feed_with_restarts(records, start, opening + first, *later)
+    assert sink.rows == alerts
+
+
+def test_a_redelivered_request_is_answered_once(inbox, checkpoint):
+    requests, answers = inbox(RECORD_COLUMNS), inbox(RECORD_COLUMNS)
+    matcher, sink = DeadlineMatch("payload", deadline_seconds=60), Recorder("record_offset", "delay_us")
+    both = matcher.both_sides(
+        requests.stream.select("record_offset", "arrived_at", "payload"), answers.stream
+    )
+    answers.add(*[record(0, b"a", second=3)] * 2, record(1, None, second=500))
+    feed_with_restarts(requests, lambda: matcher.start(both, sink, checkpoint), *redelivered_batches())
+    assert sink.rows == [(offset, 1_000_000) for offset in range(3)]
+
+
+def test_a_line_for_a_closed_window_is_not_lost_in_silence(inbox, checkpoint):
+    lines, batches = inbox(TIMED_LINES), ([(at(60), "a")], [(at(0), "late")])
+    with pytest.raises(LateRowsError):
+        feed_with_restarts(lines, lambda: start_window_report(lines.stream, Recorder(), checkpoint), *batches)

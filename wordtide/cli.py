@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from wordtide import commands
+from wordtide.jobs.delivery import RETRY_SECONDS
 from wordtide.jobs.topic_names import LINE_TOPIC, SINK_TOPIC, SOURCE_TOPIC
 from wordtide.jobs.window_counts import PRINTED_WINDOW_SECONDS, PUBLISHED_WINDOW_SECONDS
 from wordtide.plans.catalog import all_plans
@@ -144,7 +145,10 @@ def _reader(group: str) -> Callable[[ArgumentParser], None]:
     def add_options(parser: ArgumentParser) -> None:
         parser.add_argument("--group", "--groupId", default=group, help="its runs continue each other")
         parser.add_argument("--starting-offsets", default="latest", help="where a new group begins")
+        parser.add_argument("--commits", help="a Parquet table of commits to take the group over from")
+        parser.add_argument("--partitions", type=int, help="how many the topic has; for --commits on Kafka")
         parser.add_argument("--drop-retries", action="store_true", help="take each record id once")
+        parser.add_argument("--retry-seconds", type=int, default=RETRY_SECONDS, help="how long ids are kept")
 
     return add_options
 
@@ -153,6 +157,7 @@ def _watched_folder(parser: ArgumentParser) -> None:
     parser.add_argument("--input", required=True, help="the folder to watch")
     parser.add_argument("--output", required=True, help="a Parquet folder for the updates")
     parser.add_argument("--whole-files", action="store_true", help="quicker for many small files")
+    parser.add_argument("--batch-mb", type=int, default=1024, help="how much of a backlog to take at once")
 
 
 def _plan(parser: ArgumentParser) -> None:

@@ -2,27 +2,31 @@
 
 import hashlib
 from argparse import Namespace
+from dataclasses import replace
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.jobs import file_count
-from wordtide.jobs.delivery import start_publish, start_relay
+from wordtide.jobs.delivery import lines_once, publisher_id, start_publish, start_relay
+from wordtide.jobs.reader_group import ReaderGroup
 from wordtide.jobs.routing import start_route_and_count
 from wordtide.jobs.running_counts import start_file_totals, start_running_count
 from wordtide.jobs.window_counts import start_window_publish, start_window_report
-from wordtide.operators.records import drop_retries, record_lines
+from wordtide.operators.offsets import from_positions, starting_offsets
+from wordtide.operators.records import record_lines
 from wordtide.operators.routing import LENGTH_TAGS
 from wordtide.plans.catalog import all_plans
 from wordtide.sinks.base import Sink
 from wordtide.sinks.console import PrintSink
 from wordtide.sinks.folder import ParquetFolder, TextFolder
-from wordtide.sources.files import watch_text
+from wordtide.sources.files import watch_numbered_lines, watch_text
 from wordtide.sources.generator import StringGenerator
 from wordtide.sources.sockets import read_socket
 from wordtide.sources.topics import FolderTopic, KafkaTopic, Topic
-from wordtide.storage import Location, ScratchFolder, shared_root
+from wordtide.storage import Location, ScratchFolder, lasting_root, materialize
 from wordtide.streaming.clock import on_wall_clock
 
 
@@ -51,30 +55,34 @@ def route_socket(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def count_topic(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Count the words of a topic in windows of the wall clock."""
-    lines = on_wall_clock(record_lines(_subscribe(spark, args, args.topic)))
-    checkpoint = _group_checkpoint(spark, args, args.topic)
+    group, checkpoint = _join_group(spark, args, args.topic)
+    lines = _timed_lines(_subscribe(spark, args, group), args)
     return start_window_report(lines, _text_sink(args.output), checkpoint, args.window)
 
 
 def count_topic_to_topic(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Count the words of a topic in windows, and publish the counts to another topic."""
-    lines = on_wall_clock(record_lines(_subscribe(spark, args, args.source_topic)))
-    checkpoint = _group_checkpoint(spark, args, args.source_topic, args.sink_topic)
+    group, checkpoint = _join_group(spark, args, args.source_topic, args.sink_topic)
+    lines = _timed_lines(_subscribe(spark, args, group), args)
     return start_window_publish(lines, _topic(args, args.sink_topic), checkpoint, args.window)
 
 
 def relay(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Copy the values of one topic to another."""
-    checkpoint = _group_checkpoint(spark, args, args.source_topic, args.sink_topic)
-    records = _subscribe(spark, args, args.source_topic)
-    return start_relay(records, _topic(args, args.sink_topic), checkpoint)
+    group, checkpoint = _join_group(spark, args, args.source_topic, args.sink_topic)
+    records, sink = _subscribe(spark, args, group), _topic(args, args.sink_topic)
+    if args.drop_retries:
+        records = lines_once(records.withColumn("arrived_at", F.current_timestamp()), args.retry_seconds)
+    start = group.start_relay if group.is_stored(spark) else start_relay
+    return start(records, sink, checkpoint)
 
 
 def publish_feed(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish generated strings to a topic."""
     feed = StringGenerator(args.seed, args.rate).stream(spark)
-    named = feed.withColumn("record_id", F.concat_ws(":", F.lit(args.seed), "id"))
-    return start_publish(named, _topic(args, args.topic), _checkpoint(spark, args), "record_id")
+    checkpoint = _checkpoint(spark, args)
+    named = feed.withColumn("record_id", F.concat_ws(":", F.lit(publisher_id(spark, checkpoint)), "id"))
+    return start_publish(named, _topic(args, args.topic), checkpoint, "record_id")
 
 
 def publish_socket(spark: SparkSession, args: Namespace) -> StreamingQuery:
@@ -85,7 +93,7 @@ def publish_socket(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def watch_folder(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Carry word totals forward through the text files that appear in a folder."""
-    lines = watch_text(spark, args.input, args.whole_files)
+    lines = watch_text(spark, args.input, args.whole_files, args.batch_mb << 20)
     return start_file_totals(lines, ParquetFolder(args.output), _checkpoint(spark, args))
 
 
@@ -100,7 +108,7 @@ def plan(spark: SparkSession, args: Namespace) -> None:
 
 def _socket_lines(spark: SparkSession, args: Namespace) -> DataFrame:
     if args.lines_from is not None:
-        return watch_text(spark, args.lines_from).select(F.uuid().alias("line_id"), "line")
+        return watch_numbered_lines(spark, args.lines_from)
     chosen = _chosen_checkpoint(args)
     if chosen is not None and Location(spark, chosen).names():
         raise SystemExit("a socket cannot be resumed; give a new --output and --checkpoint")
@@ -113,10 +121,24 @@ def _topic(args: Namespace, name: str, **reader_options: str) -> Topic:
     return FolderTopic(args.topic_root, name)
 
 
-def _subscribe(spark: SparkSession, args: Namespace, name: str) -> DataFrame:
-    topic = _topic(args, name, group=args.group, starting_offsets=args.starting_offsets)
-    records = topic.read_stream(spark)
-    return drop_retries(records) if args.drop_retries else records
+def _subscribe(spark: SparkSession, args: Namespace, group: ReaderGroup) -> DataFrame:
+    """The group's topic, from its stored positions if it has any."""
+    topic = _topic(args, group.topic, group=group.name, starting_offsets=args.starting_offsets)
+    if not group.is_stored(spark):
+        return topic.read_stream(spark)
+    positions = materialize(group.positions(spark), "positions")
+    if isinstance(topic, FolderTopic):
+        return from_positions(topic.read_stream(spark), positions)
+    if args.partitions is None:
+        raise SystemExit("give --partitions, since Kafka must be told where to start in each of them")
+    offsets = starting_offsets(positions, group.topic, args.partitions)
+    return replace(topic, starting_offsets=offsets).read_stream(spark)
+
+
+def _timed_lines(records: DataFrame, args: Namespace) -> DataFrame:
+    if args.drop_retries:
+        return lines_once(on_wall_clock(records, memory_seconds=args.retry_seconds))
+    return on_wall_clock(record_lines(records))
 
 
 def _text_sink(output: str | None) -> Sink:
@@ -132,8 +154,21 @@ def _checkpoint(spark: SparkSession, args: Namespace) -> str:
     return _chosen_checkpoint(args) or ScratchFolder(spark, args.command).path
 
 
-def _group_checkpoint(spark: SparkSession, args: Namespace, *topics: str) -> str:
-    """A lasting folder per job, reader group and topics, so a group resumes where it left off."""
-    place = args.brokers if args.topic_root is None else Location(spark, args.topic_root).uri()
+def _join_group(spark: SparkSession, args: Namespace, *topics: str) -> tuple[ReaderGroup, str]:
+    """The group that reads the first of the topics, and its checkpoint.
+
+    Both lie in a lasting folder per job, group and topics, so that the next process finds them.
+    """
+    if args.topic_root is not None:
+        root, place = f"{args.topic_root}/_groups", ""
+    else:
+        root, place = (shared := lasting_root(spark)) and f"{shared}/groups", args.brokers
     route = hashlib.sha256("\n".join([place, args.group, *topics]).encode()).hexdigest()[:16]
-    return _chosen_checkpoint(args) or f"{shared_root(spark)}/groups/{args.command}-{route}"
+    home = f"{root}/{args.command}-{route}" if root else _chosen_checkpoint(args)
+    if home is None:
+        raise SystemExit("a reader group needs a lasting folder; give --checkpoint or spark.checkpoint.dir")
+    group = ReaderGroup(args.group, topics[0], f"{home}/positions")
+    if args.commits is not None:
+        log = None if args.topic_root is None else _topic(args, group.topic).read(spark)
+        group.take_over(spark.read.parquet(args.commits), datetime.now(UTC), log)
+    return group, _chosen_checkpoint(args) or home

@@ -4,12 +4,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
+EPOCH = "1970-01-01"
+
+
+def floor_divide(number: Column, divisor: int) -> Column:
+    """Exact integer division, rounded toward minus infinity."""
+    return F.call_function("div", number - F.pmod(number, F.lit(divisor)), F.lit(divisor))
 
 
 def window_number(time: Column, seconds: int) -> Column:
     """The number of the epoch-aligned window that holds ``time``; negative before 1970."""
-    micros, length = F.unix_micros(time), F.lit(seconds * MICROS_PER_SECOND)
-    return F.call_function("div", micros - F.pmod(micros, length), length)
+    return floor_divide(F.unix_micros(time), seconds * MICROS_PER_SECOND)
 
 
 def start_of_window(number: Column, seconds: int) -> Column:
@@ -27,17 +32,22 @@ def micros_between(earlier: Column, later: Column) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
-def as_instant(reading: Column, origin: str = "1970-01-01") -> Column:
-    """Place a zone-less clock reading on the time line, with ``origin`` at the epoch."""
-    elapsed = (reading - F.lit(origin).cast("timestamp_ntz")).cast("decimal(20,6)")
+def later_by(time: Column, seconds: int) -> Column:
+    """The instant that many seconds after ``time``, or before it if they are negative."""
+    return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS_PER_SECOND)
+
+
+def as_instant(reading: Column) -> Column:
+    """The instant at which a UTC clock shows a zone-less reading."""
+    elapsed = (reading - F.lit(EPOCH).cast("timestamp_ntz")).cast("decimal(20,6)")
     return F.timestamp_seconds(elapsed)
 
 
-def as_clock_reading(instant: Column, origin: str = "1970-01-01") -> Column:
-    """The inverse of ``as_instant``. With the default origin it is the reading of a UTC clock."""
+def as_clock_reading(instant: Column) -> Column:
+    """The zone-less reading of a UTC clock at an instant."""
     seconds = F.unix_micros(instant).cast("decimal(20,0)") / MICROS_PER_SECOND
     elapsed = seconds.cast("decimal(20,6)").cast("interval second")
-    return F.lit(origin).cast("timestamp_ntz") + elapsed
+    return F.lit(EPOCH).cast("timestamp_ntz") + elapsed
 
 
 def utc_hour_label(instant: Column) -> Column:

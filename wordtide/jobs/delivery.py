@@ -1,16 +1,32 @@
 """Streaming jobs that move values into and between topics."""
 
-from pyspark.sql import DataFrame
+import uuid
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.functions.headers import RECORD_ID, header, record_time
-from wordtide.operators.records import drop_retries, record_lines, to_records
+from wordtide.operators.records import POSITION, position_id, record_lines, retry_identity, to_records
+from wordtide.operators.words import Splitter
 from wordtide.sinks.base import Sink
-from wordtide.streaming.clock import in_time_order
-from wordtide.streaming.runtime import for_each_batch, write_stream
+from wordtide.storage import Location
+from wordtide.streaming.clock import once_each
+from wordtide.streaming.runtime import cached, for_each_batch, write_stream
 from wordtide.streaming.totals import first_occurrences, with_totals
 
+# How long after a write its retry may come.
+RETRY_SECONDS = 600
+
+
+def publisher_id(spark: SparkSession, checkpoint: str) -> str:
+    """A name for the job on this checkpoint: the same when it resumes, and new when it starts afresh."""
+    folder = Location(spark, f"{checkpoint}/publisher")
+    if not folder.names():
+        Location(spark, f"{folder.path}/{uuid.uuid4().hex}").make_file(b"")
+    return folder.names()[0]
+
 
 def start_publish(
     lines: DataFrame, topic: Sink, checkpoint: str, record_id: str, time: str | None = None
@@ -27,13 +43,14 @@ def on_publisher_clock(records: DataFrame) -> DataFrame:
     return records.withColumn("arrived_at", record_time())
 
 
-def lines_once(records: DataFrame, slack_seconds: int = 0) -> DataFrame:
-    """The lines of records on the publisher's clock, each once however often it was written.
+def lines_once(records: DataFrame, slack_seconds: int = RETRY_SECONDS) -> DataFrame:
+    """The lines of a stream of records, each once however often it was written.
 
-    Ids are forgotten as that clock moves on. A broker shows a publisher's batch bit by bit, so
-    there ``slack_seconds`` must cover the time that one batch spans.
+    Ids are forgotten as ``arrived_at`` moves on, but not before ``slack_seconds`` have passed. On the
+    publisher's clock, a record from further back cannot be told from a retry, and ``drain`` fails.
     """
-    return record_lines(drop_retries(in_time_order(records, slack_seconds=slack_seconds), "arrived_at"))
+    identified = records.withColumn("_id", retry_identity())
+    return record_lines(once_each(identified, ["_id"], slack_seconds).drop("_id"))
 
 
 def start_relay(records: DataFrame, topic: Sink, checkpoint: str) -> StreamingQuery:
@@ -41,6 +58,29 @@ def start_relay(records: DataFrame, topic: Sink, checkpoint: str) -> StreamingQu
     return write_stream(to_records(record_lines(records)), topic, checkpoint)
 
 
+def start_fanout(
+    records: DataFrame, pick: Splitter, topics: Mapping[str, Sink], checkpoint: str
+) -> StreamingQuery:
+    """Publish the line of each record once to every topic that ``pick`` names for it, if any.
+
+    ``pick`` gives an array of names among ``topics``; any other name is an error. The source is read
+    once for all topics, and its redeliveries are dropped. A copy's record id is its source position,
+    so a batch that is repeated after a failure in mid-write shows readers no duplicate.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            for name, topic in topics.items():
+                topic.write(to_records(batch.where(F.col("target") == name), "record_id"), batch_id)
+
+    lines = record_lines(once_each(records, POSITION)).dropna(subset=["line"])
+    picked = lines.withColumn("target", F.explode(F.array_distinct(pick(F.col("line")))))
+    unknown = F.raise_error(F.concat(F.lit("a topic was picked that has no sink: "), "target"))
+    target = F.when(F.col("target").isin(*topics), F.col("target")).otherwise(unknown).alias("target")
+    copies = picked.select(target, position_id().alias("record_id"), "line")
+    return for_each_batch(copies, publish, checkpoint)
+
+
 def start_record_dedup(records: DataFrame, sink: Sink, checkpoint: str) -> StreamingQuery:
     """Write the first record of each topic and record id, however late its repeats come.
 

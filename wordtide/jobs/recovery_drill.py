@@ -27,6 +27,11 @@ class CrashDrill(Sink):
             self.has_crashed = True
             raise RehearsedCrash(f"crashing on purpose after writing batch {batch_id}")
 
+    def confirm(self) -> None:
+        """Fail unless the crash has happened; a drill without one proves nothing."""
+        if not self.has_crashed:
+            raise RuntimeError(f"the job never reached batch {self._crash_at}, where it was to crash")
+
     def run(self, start: Callable[[], StreamingQuery]) -> StreamingQuery:
         """Start a job that writes here, and start it again from its checkpoint when it crashes."""
         query = start()

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.functions.styles import Style
 from wordtide.functions.text import raw_words
+from wordtide.operators.ranges import count_up, explode_range
 from wordtide.operators.routing import LENGTH_RULES, MAIN, Rule, route, tagged_output
 from wordtide.operators.words import split_words, with_line
 from wordtide.session import parallelism
@@ -15,7 +16,7 @@ from wordtide.sinks.base import Sink
 from wordtide.sinks.folder import ParquetFolder
 from wordtide.sinks.keyed_table import KeyedTable
 from wordtide.streaming.runtime import cached, for_each_batch, write_stream
-from wordtide.streaming.totals import running_counts, with_totals
+from wordtide.streaming.totals import batch_totals, with_totals
 
 
 def start_route_and_count(
@@ -28,13 +29,14 @@ def start_route_and_count(
     """
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch_totals(batch, ["tag", "word"])) as totals:
             for tag, sink in outputs.items():
-                words = tagged_output(batch, tag)
+                words = tagged_output(totals, tag).select("word", "added", "total")
                 if tag == MAIN:
-                    counts = running_counts(words, ["word"])
+                    counts = count_up(words)
                 else:
-                    counts = words.select("word", F.lit(1).cast("long").alias("count"))
+                    repeated = explode_range(words, F.lit(1), F.col("added"), "copy")
+                    counts = repeated.select("word", F.lit(1).cast("long").alias("count"))
                 sink.write(with_line(counts, Style.SPACED), batch_id)
 
     # The rows and their totals both draw on this one shuffle, instead of each scanning the source.

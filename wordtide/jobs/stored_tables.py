@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wordtide.functions.text import raw_words
+from wordtide.functions.text import normalized_words, raw_words
 from wordtide.functions.times import utc_hour_label, window_start
 from wordtide.operators.records import POSITION, payload_size, record_lines
 from wordtide.operators.windows import roll_up_word_counts
 from wordtide.operators.words import split_words
+from wordtide.session import parallelism
 from wordtide.sinks.folder import ParquetFolder
 from wordtide.sinks.keyed_table import DELETED, KeyedTable
 from wordtide.sources.topics import RECORD_COLUMNS
-from wordtide.streaming.runtime import for_each_batch, write_stream
+from wordtide.streaming.runtime import cached, for_each_batch, write_stream
 from wordtide.streaming.totals import first_occurrences, with_totals
 
 
@@ -50,7 +51,12 @@ class LatestLines:
         self.table = KeyedTable(path, columns, ["topic", "key_hex"])
 
     def start(self, records: DataFrame, checkpoint: str) -> StreamingQuery:
-        """Apply records in any order. Deletions stay in the state, so no old record undoes one."""
+        """Apply records in any order."""
+        return write_stream(self.changes(records), self.table, checkpoint, "update")
+
+    @staticmethod
+    def changes(records: DataFrame) -> DataFrame:
+        """The entries that each batch touches. Deletions stay in the state, so no old record undoes one."""
         newest = F.max(F.struct("arrived_at", "partition_id", "record_offset", "payload"))
         latest = (
             records.where(F.col("record_key").isNotNull())
@@ -58,8 +64,35 @@ class LatestLines:
             .agg(newest.alias("newest"))
             .select("topic", "key_hex", "newest.*")
         )
-        changes = record_lines(latest).withColumn(DELETED, F.col("payload").isNull())
-        return write_stream(changes, self.table, checkpoint, "update")
+        return record_lines(latest).withColumn(DELETED, F.col("payload").isNull()).drop("payload")
+
+
+class CurrentWordTotals:
+    """Each normalized word's ``count`` in the senders' latest lines. A word that is in none has no row."""
+
+    def __init__(self, path: str):
+        self.table = KeyedTable(f"{path}/totals", "word string, count bigint", ["word"])
+        self._latest = LatestLines(f"{path}/lines")
+
+    def start(self, records: DataFrame, checkpoint: str) -> StreamingQuery:
+        """Add the words of each new line and take back those of the line it replaces, in any order."""
+        lines, total = self._latest.table, F.col("stored.count") + F.col("count")
+
+        def apply(batch: DataFrame, batch_id: int) -> None:
+            # Spark cannot cache a batch that claims a sort order. This drops the claim and moves no row.
+            with cached(batch.coalesce(parallelism(batch.sparkSession))) as changes:
+                # Both tables are read as they were before this batch, so repeating it changes nothing.
+                stored = lines.read(changes.sparkSession, before=batch_id, for_keys_of=changes)
+                replaced = stored.select(*lines.keys, F.col("line").alias("old_line"))
+                paired = changes.join(replaced, list(lines.keys), "left")
+                signed = paired.selectExpr("stack(2, line, 1, old_line, -1) AS (line, sign)")
+                words = split_words(signed, normalized_words, ["sign"]).groupBy("word")
+                moves = words.agg(F.sum("sign").alias("count")).where(F.col("count") != 0)
+                when_matched = {"count": total, DELETED: total == 0}
+                self.table.merge(moves.withColumn(DELETED, F.lit(False)), batch_id, when_matched)
+                lines.write(changes, batch_id)
+
+        return for_each_batch(self._latest.changes(records), apply, checkpoint, "update")
 
 
 class TopicArchive:
@@ -122,7 +155,7 @@ class LoadedCounts:
         self._table = KeyedTable(path, columns, StructType.fromDDL(key_columns).names)
 
     def load(self, counts: DataFrame, load_no: int) -> None:
-        """Add one ``count`` per key. Load numbers must rise; repeating one changes nothing."""
+        """Add one ``count`` per key. Load numbers must rise; repeating a recent one changes nothing."""
         spark = counts.sparkSession
         done = self._table.versions(spark)
         if load_no in done:

@@ -1,10 +1,11 @@
 """Streaming jobs that count words per window, and report each window once, when it closes.
 
 Their ``lines`` hold ``arrived_at`` and ``line``, come in time order and include ticks, as those of
-``on_wall_clock`` and ``Replay.with_final_tick`` do.
+``on_wall_clock`` and ``Replay.with_final_tick`` do. Jobs that take ``records`` count each position
+once, however often it is delivered.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,13 +13,14 @@ from wordtide.functions.headers import record_time
 from wordtide.functions.styles import Style
 from wordtide.functions.text import normalized_words
 from wordtide.operators.ranking import top_per_group
-from wordtide.operators.records import record_lines, to_records
+from wordtide.operators.records import POSITION, record_lines, to_records
 from wordtide.operators.windows import count_jumps, window_word_count
 from wordtide.operators.words import with_line
 from wordtide.sinks.base import Sink
-from wordtide.streaming.clock import in_time_order
+from wordtide.sinks.folder import ParquetFolder
+from wordtide.streaming.clock import in_time_order, once_each
 from wordtide.streaming.event_time import EventTimeWindows
-from wordtide.streaming.runtime import for_each_batch, write_stream
+from wordtide.streaming.runtime import cached, for_each_batch, write_stream
 
 PRINTED_WINDOW_SECONDS = 5
 PUBLISHED_WINDOW_SECONDS = 1
@@ -66,7 +68,7 @@ def start_late_output(
 
 
 def start_top_words(
-    lines: DataFrame, sink: Sink, checkpoint: str, seconds: int = 5, places: int = 5
+    records: DataFrame, sink: Sink, checkpoint: str, seconds: int = 5, places: int = 5
 ) -> StreamingQuery:
     """Write the most frequent normalized words of each ``topic`` and window."""
 
@@ -75,23 +77,33 @@ def start_top_words(
         order = [F.desc("count"), "word"]
         sink.write(top_per_group(closed, ["topic", "window_start"], order, places), batch_id)
 
-    counts = window_word_count(in_time_order(lines), seconds, splitter=normalized_words, by=["topic"])
+    lines = record_lines(once_each(records, POSITION))
+    counts = window_word_count(lines, seconds, splitter=normalized_words, by=["topic"])
     return for_each_batch(counts, emit, checkpoint)
 
 
 def start_trend_alerts(
-    lines: DataFrame,
+    records: DataFrame,
     sink: Sink,
     checkpoint: str,
-    since: Column,
     seconds: int = 60,
     min_count: int = 10,
     min_factor: int = 3,
 ) -> StreamingQuery:
     """Write the words whose count jumps from one window to the next.
 
-    ``since`` is the instant at which the stream began. Its window has nothing to be compared with
-    and gives no alerts.
+    The stream's first window has nothing to be compared with and gives no alerts. The job notes it
+    beside the checkpoint when it closes.
     """
-    jumps = count_jumps(in_time_order(lines), seconds, min_count, min_factor)
-    return write_stream(jumps.where(F.col("window_start") > since), sink, checkpoint)
+    first_window = ParquetFolder(f"{checkpoint}/first-window")
+
+    def emit(closed: DataFrame, batch_id: int) -> None:
+        spark = closed.sparkSession
+        with cached(closed):
+            if closed.count() and not first_window.holds(spark):
+                first_window.write(closed.agg(F.min("window_start").alias("began")))
+            began = first_window.read(spark, "began timestamp").scalar()
+            sink.write(closed.where(F.col("word").isNotNull() & (F.col("window_start") > began)), batch_id)
+
+    lines = record_lines(once_each(records, POSITION))
+    return for_each_batch(count_jumps(lines, seconds, min_count, min_factor), emit, checkpoint)

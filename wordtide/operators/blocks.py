@@ -15,9 +15,6 @@ IS_ROW = "_is_row"
 BLOCKS_PER_TASK = 2
 SAMPLES_PER_BLOCK = 64
 
-# Rows that are merged per key and instant need no sample: a stretch of time bounds their number.
-INSTANT_BLOCK_SECONDS = 10
-
 
 def order_block(
     rows: DataFrame, order: Sequence[str], blocks: int | None = None, size: int | None = None
@@ -45,6 +42,14 @@ def order_block(
     return _rank_among(F.from_json(F.lit(cuts_json), cuts_type), blocks - 1, position)
 
 
+def quantile_block(rows: DataFrame, order: str, blocks: int) -> tuple[Column, int]:
+    """Like ``order_block`` for one column of times or integers, and the rows' number, in one pass."""
+    position = _exact(rows, order).cast("long")
+    quantiles = F.percentile_approx(position, [place / blocks for place in range(1, blocks)] or [1.0])
+    size, cuts_json = rows.agg(F.count("*"), F.to_json(F.slice(quantiles, 1, blocks - 1))).first()
+    return _rank_among(F.from_json(F.lit(cuts_json or "[]"), "array<long>"), blocks, position), size
+
+
 def with_openings(blocked: DataFrame, openings: DataFrame) -> DataFrame:
     """Put the values that open the blocks among the rows, which spares the rows a join.
 

@@ -1,12 +1,15 @@
 """Attaching per-key values to rows among which one key may dominate."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.storage import materialize
 
+# A key travels as an 8-byte hash, so this many of them come to a few dozen megabytes in memory.
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner-join ``rows`` with a table that has one row per key.
@@ -19,3 +22,19 @@ def look_up(rows: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFra
     stored = materialize(per_key, "lookup").withColumnsRenamed(renamed)
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(stored, same_key).drop(*renamed.values())
+
+
+def key_screen(rows: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter that keeps at least those rows of a large table whose keys ``rows`` holds.
+
+    The rows are counted now. If they are few, hashes of their keys are broadcast, so the rest of the
+    table never reaches a shuffle. Otherwise everything passes, and a later join does the work.
+    """
+    if rows.count() > MAX_BROADCAST_KEYS:
+        return lambda table: table
+
+    def screen(table: DataFrame) -> DataFrame:
+        hashes = rows.select(F.xxhash64(*(F.col(key).cast(table.schema[key].dataType) for key in keys)))
+        return table.join(F.broadcast(hashes.toDF("_hash")), F.xxhash64(*keys) == F.col("_hash"), "left_semi")
+
+    return screen

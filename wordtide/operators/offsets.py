@@ -1,6 +1,7 @@
 """Positions in topics: where reader groups stand, and whether the offsets are whole."""
 
 import json
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,12 +29,36 @@ def unread_records(records: DataFrame, commits: DataFrame, group: str) -> DataFr
     return placed.where(F.col("record_offset") >= F.col("next_offset")).select(*records.columns)
 
 
-def starting_offsets(commits: DataFrame, group: str, topic: str, partitions: int) -> str:
-    """A group's positions as ``KafkaTopic.starting_offsets``, so a new job can take over from it."""
-    own = (F.col("group_name") == group) & (F.col("topic") == topic)
-    in_force = commits_in_force(commits.where(own & F.col("partition_id").between(0, partitions - 1)))
-    positions = dict(in_force.select("partition_id", "next_offset").dropna().collect())
-    return json.dumps({topic: {number: positions.get(number, LOG_END) for number in range(partitions)}})
+def takeover_positions(
+    commits: DataFrame, group: str, topic: str, at: datetime, log: DataFrame | None = None
+) -> DataFrame:
+    """The ``next_offset`` in each partition for a job that takes over a group at an instant.
+
+    That is the group's last commit before then. Where it has none, it is the end that the ``log`` of
+    records had reached by then. A partition with neither gets no row.
+    """
+    in_topic = F.col("topic") == topic
+    earlier = commits.where(in_topic & (F.col("group_name") == group) & (F.col("committed_at") < at))
+    committed = commits_in_force(earlier).drop("group_name").dropna()
+    if log is None:
+        return committed
+    arrived = log.where(in_topic & (F.col("arrived_at") < at)).groupBy(*PARTITION)
+    both = committed.join(arrived.agg((F.max("record_offset") + 1).alias("log_end")), list(PARTITION), "full")
+    return both.select(*PARTITION, F.coalesce("next_offset", "log_end").alias("next_offset")).dropna()
+
+
+def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
+    """The records at or after their partition's ``next_offset``, and all of a partition without one."""
+    offset = F.coalesce("record_offset", F.raise_error("records without offsets have no place in a group"))
+    placed = records.join(positions, list(PARTITION), "left")
+    return placed.where(offset >= F.coalesce("next_offset", offset)).select(*records.columns)
+
+
+def starting_offsets(positions: DataFrame, topic: str, partitions: int) -> str:
+    """Positions as ``KafkaTopic.starting_offsets``. A partition without one starts at its end."""
+    own = positions.where((F.col("topic") == topic) & F.col("partition_id").between(0, partitions - 1))
+    known = dict(own.select("partition_id", "next_offset").collect())
+    return json.dumps({topic: {number: known.get(number, LOG_END) for number in range(partitions)}})
 
 
 def group_lag(records: DataFrame, commits: DataFrame) -> DataFrame:

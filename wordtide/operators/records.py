@@ -51,11 +51,27 @@ def to_records(lines: DataFrame, record_id: str | None = None, time: str | None
     )
 
 
-def drop_retries(records: DataFrame, time: str | None = None) -> DataFrame:
-    """Keep one record per record id; records without an id all stay.
+def position_id() -> Column:
+    """A record's position as text, fit to be the record id of a copy."""
+    return F.concat_ws(":", "partition_id", "record_offset", "topic")
 
-    A broker may hold a write twice if the publisher failed in the middle of it. On a stream the
-    ids are remembered for good, unless ``time`` names a watermarked column that a retry repeats.
+
+def source_position() -> list[Column]:
+    """The ``partition_id`` and ``record_offset`` in a record id that ``position_id`` made."""
+    parts = F.split(header(RECORD_ID).cast("string"), ":")
+    return [parts[place].cast("long").alias(name) for place, name in enumerate(POSITION[1:])]
+
+
+def retry_identity() -> Column:
+    """What the writes of one record share: its id. A record without one is like no other."""
+    return F.coalesce(header(RECORD_ID), F.uuid().cast("binary"))
+
+
+def drop_retries(records: DataFrame) -> DataFrame:
+    """Keep one record of a table per record id; records without an id all stay.
+
+    A broker may hold a write twice if the publisher failed in the middle of it.
     """
-    identified = records.withColumn("_id", F.coalesce(header(RECORD_ID), F.uuid().cast("binary")))
-    return identified.dropDuplicates(["_id"] if time is None else ["_id", time]).drop("_id")
+    if records.isStreaming:
+        raise ValueError("this would keep every id for ever; use jobs.delivery.lines_once on a stream")
+    return records.withColumn("_id", retry_identity()).dropDuplicates(["_id"]).drop("_id")

@@ -1,8 +1,9 @@
 """Reducing with a caller's own Python rule.
 
 A rule combines an earlier and a later value into one of the same type, without changing either;
-structs reach it as dicts. It may depend on order, but it must be associative. That lets a key's
-rows be folded block by block in many tasks, each of which holds one Arrow batch at a time.
+structs reach it as dicts. By default a key's values are streamed through it strictly from left to
+right, by one task that holds one Arrow batch at a time. If the caller declares the rule
+``associative``, a key is instead folded block by block in many tasks. Order is kept either way.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -20,9 +21,11 @@ VALUE = "value"
 
 
 def reduce_by_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: CombiningRule
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rule: CombiningRule, associative: bool = False
 ) -> DataFrame:
     """One row per key, whose ``value`` combines all the key's values in ``order``."""
+    if not associative:
+        return _fold(rows, keys, order, rule)
     blocked = rows.withColumn(BLOCK, order_block(rows, order))
     return _fold(_fold(blocked, [*keys, BLOCK], order, rule), keys, [BLOCK], rule)
 
@@ -33,11 +36,16 @@ def running_reduce(
     order: Sequence[str],
     rule: CombiningRule,
     opening: DataFrame | None = None,
+    associative: bool = False,
 ) -> DataFrame:
     """Replace each row's ``value`` by the combination of the key's values up to and including it.
 
     ``opening`` holds, per key, a ``value`` that precedes all rows.
     """
+    if not associative:
+        opened = with_openings(rows, rows.limit(0) if opening is None else opening)
+        return _scan(opened, keys, [IS_ROW, *order], rule).where(IS_ROW).select(*rows.columns)
+
     blocked = rows.withColumn(BLOCK, order_block(rows, order))
     summaries = _fold(blocked, [*keys, BLOCK], order, rule)
     if opening is not None:

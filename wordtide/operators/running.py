@@ -12,13 +12,16 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtide.operators.blocks import BLOCK, BLOCKS_PER_TASK, IS_ROW, order_block, with_openings
+from wordtide.operators.blocks import BLOCK, IS_ROW, order_block, with_openings
 from wordtide.operators.words import Splitter, number_words, split_words
 from wordtide.session import parallelism
 
 Mergeable = Callable[[str], Column]
 """An aggregate that can be applied to its own results, such as ``F.sum``, ``F.min`` or ``F.max``."""
 
+# The stored text whose occurrences one task sorts.
+TEXT_BYTES_PER_BLOCK = 64 << 20
+
 
 def running_aggregate(
     rows: DataFrame,
@@ -67,16 +70,17 @@ def running_sum(
 
 
 def running_word_count(
-    rows: DataFrame, splitter: Splitter, order: Sequence[str], text: str = "line"
+    rows: DataFrame, splitter: Splitter, order: Sequence[str], text: str = "line", size_bytes: int = 0
 ) -> DataFrame:
     """Give every occurrence in a text column its ``pos`` and the word's ``count`` so far.
 
-    The texts are gathered by block before they are split. Only they and each block's vocabulary
-    are shuffled; the far bulkier occurrences stay in the task that made them.
+    A first scan sums each block's vocabulary. That and the texts are then gathered by block, so the
+    texts are shuffled once, and the far bulkier occurrences stay in the task that made them. Given
+    the table's ``size_bytes``, there are enough blocks to bound what one task sorts.
     """
-    blocks, count = BLOCKS_PER_TASK * parallelism(rows.sparkSession), {"count": F.sum}
+    blocks, count = max(parallelism(rows.sparkSession), size_bytes // TEXT_BYTES_PER_BLOCK), {"count": F.sum}
     texts = rows.select(*order, text, order_block(rows, order, blocks).alias(BLOCK))
-    words = split_words(texts.repartitionById(blocks, BLOCK), splitter, [BLOCK], text)
+    words = split_words(texts, splitter, [BLOCK], text)
     openings = block_openings(words.withColumn("count", F.lit(1)), ["word"], count)
 
     def words_or_opening(whole_text: Column) -> Column:

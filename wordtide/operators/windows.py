@@ -4,6 +4,7 @@ Windows are aligned to the epoch and exclude their end. Spark combines the rows
 key before the shuffle, so a dominant word costs one row per task and window.
 """
 
+import math
 from collections.abc import Sequence
 from itertools import pairwise
 
@@ -11,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import normalized_words, raw_words
-from wordtide.functions.times import MICROS_PER_SECOND, micros_between, window_start
+from wordtide.functions.times import MICROS_PER_SECOND, later_by, micros_between, window_start
+from wordtide.operators.timeline import Timeline
 from wordtide.operators.words import Splitter, count_words, split_words, unite
 
 
@@ -24,10 +26,9 @@ def window_aggregate(
     slide_seconds: int | None = None,
 ) -> DataFrame:
     """One row per window and key: ``window_start``, ``window_end``, the keys and the aggregates."""
-    window = F.window(time, f"{seconds} seconds", f"{slide_seconds or seconds} seconds")
-    grouped = rows.groupBy(window, *keys).agg(*aggregates)
-    bounds = (F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"))
-    return grouped.select(*bounds, *grouped.columns[1:])
+    timeline = Timeline.of(rows, time)
+    grouped = rows.groupBy(timeline.windows(seconds, slide_seconds), *keys)
+    return timeline.with_bounds(grouped.agg(*aggregates))
 
 
 def window_word_count(
@@ -38,10 +39,17 @@ def window_word_count(
     splitter: Splitter = raw_words,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``count`` of each ``word`` in each tumbling or sliding window."""
-    words = split_words(lines, splitter, [time, *by])
-    count = F.count("*").alias("count")
-    return window_aggregate(words, time, [*by, "word"], [count], seconds, slide_seconds)
+    """The ``count`` of each ``word`` in each tumbling or sliding window.
+
+    Sliding windows are summed from the panes that they share, so each occurrence is counted once.
+    """
+    timeline, pane_seconds = Timeline.of(lines, time), math.gcd(seconds, slide_seconds or seconds)
+    words = split_words(lines, splitter, [timeline.column, *by])
+    counts = words.groupBy(timeline.windows(pane_seconds), *by, "word").count()
+    if pane_seconds < seconds:
+        sliding = timeline.windows(seconds, slide_seconds, of="window")
+        counts = counts.groupBy(sliding, *by, "word").agg(F.sum("count").alias("count"))
+    return timeline.with_bounds(counts)
 
 
 def merged_window_count(inputs: Sequence[DataFrame], seconds: int) -> DataFrame:
@@ -49,33 +57,37 @@ def merged_window_count(inputs: Sequence[DataFrame], seconds: int) -> DataFrame:
 
     Give every stream its own watermark: a window then waits for the slowest of them.
     """
-    lines = unite(
-        [rows.select("arrived_at", "line", F.lit(i).alias("source")) for i, rows in enumerate(inputs)]
-    )
+    time = Timeline.of(inputs[0]).column
+    lines = unite([rows.select(time, "line", F.lit(i).alias("source")) for i, rows in enumerate(inputs)])
     holds_word = [F.max(F.col("source") == i).cast("int") for i in range(len(inputs))]
     aggregates = [F.count("*").alias("count"), sum(holds_word).alias("sources")]
-    words = split_words(lines, raw_words, ["arrived_at", "source"])
-    return window_aggregate(words, "arrived_at", ["word"], aggregates, seconds)
+    words = split_words(lines, raw_words, [time, "source"])
+    return window_aggregate(words, time, ["word"], aggregates, seconds)
 
 
 def count_jumps(lines: DataFrame, seconds: int, min_count: int, min_factor: int) -> DataFrame:
     """Words whose ``count`` in a window is at least ``min_factor`` times their ``previous_count``.
 
-    One sliding window of twice the length sees both counts, so no join over time is needed.
+    One sliding window of twice the length sees both counts, so no join over time is needed. Each
+    window that holds any line, even one without words, also gives a row whose word is null.
     """
-    words = split_words(lines, normalized_words, ["arrived_at"]).withColumn(
-        "window", F.window("arrived_at", f"{2 * seconds} seconds", f"{seconds} seconds")
-    )
-    length = seconds * MICROS_PER_SECOND
-    in_later_half = F.count_if(micros_between(F.col("window.start"), F.col("arrived_at")) >= length)
-    counts = words.groupBy("window", "word").agg(
-        in_later_half.alias("count"), (F.count("*") - in_later_half).alias("previous_count")
-    )
-    needed = F.greatest(F.lit(min_count), min_factor * F.col("previous_count"))
-    middle = F.timestamp_micros(F.unix_micros("window.start") + length)
-    return counts.where(F.col("count") >= needed).select(
-        middle.alias("window_start"), "word", "count", "previous_count"
+
+    def words_and_null(line: Column) -> Column:
+        return F.array_append(normalized_words(F.coalesce(line, F.lit(""))), None)
+
+    timeline = Timeline.of(lines)
+    words = split_words(lines, words_and_null, [timeline.column])
+    age = micros_between(F.col("window.start"), F.col(timeline.column))
+    in_later_half = F.count_if(age >= seconds * MICROS_PER_SECOND)
+    counts = (
+        words.withColumn("window", timeline.windows(2 * seconds, seconds))
+        .groupBy("window", "word")
+        .agg(in_later_half.alias("count"), (F.count("*") - in_later_half).alias("previous_count"))
     )
+    jump = F.greatest(F.lit(min_count), min_factor * F.col("previous_count"))
+    reported = counts.where(F.col("count") >= F.when(F.col("word").isNull(), 1).otherwise(jump))
+    middle = later_by(timeline.true_time(F.col("window.start")), seconds)
+    return reported.select(middle.alias("window_start"), "word", "count", "previous_count")
 
 
 def activity_sessions(lines: DataFrame, key: str, gap_seconds: int) -> DataFrame:
@@ -83,9 +95,10 @@ def activity_sessions(lines: DataFrame, key: str, gap_seconds: int) -> DataFrame
 
     Rows without a key only move the clock.
     """
-    sessions = lines.groupBy(key, F.session_window("arrived_at", f"{gap_seconds} seconds")).agg(
-        F.min("arrived_at").alias("first_at"),
-        F.max("arrived_at").alias("last_at"),
+    timeline = Timeline.of(lines)
+    sessions = lines.groupBy(key, F.session_window(timeline.column, f"{gap_seconds} seconds")).agg(
+        timeline.true_time(F.min(timeline.column)).alias("first_at"),
+        timeline.true_time(F.max(timeline.column)).alias("last_at"),
         F.count(key).alias("lines"),
         F.sum(F.size(raw_words(F.col("line")))).alias("words"),
     )

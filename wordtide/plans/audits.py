@@ -91,10 +91,7 @@ FROM {sql.RECORDS} GROUP BY line HAVING in_source <> in_sink
 def mirror_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each value took to reach the mirror; null if it missed a 60-second deadline."""
     capture, work = Capture(spark, data_dir), Workspace(spark, "mirror-latency")
-    replays = [
-        capture.replay_records("partition_id", "record_offset", "payload", where=F.col("topic") == topic)
-        for topic in MIRRORED_TOPICS
-    ]
+    replays = [capture.replay_records("payload", topic=topic) for topic in MIRRORED_TOPICS]
     matcher = DeadlineMatch(key="line", deadline_seconds=60)
     both = matcher.both_sides(*(record_lines(replay.with_final_tick()).drop("payload") for replay in replays))
     play(replays, lambda: matcher.start(both, work.output, work.checkpoint))

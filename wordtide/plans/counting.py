@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.styles import Style
 from wordtide.functions.text import decode_utf8, normalized_words, raw_words
-from wordtide.jobs.running_counts import start_new_words, start_running_count
+from wordtide.functions.times import floor_divide, micros_between
+from wordtide.jobs.running_counts import start_new_words, start_running_count, start_running_sums
 from wordtide.operators.blocks import order_block
 from wordtide.operators.printed import file_count_totals
 from wordtide.operators.records import POSITION, distinct_records, payload_size, record_lines
@@ -15,6 +16,7 @@ from wordtide.plans import sql
 from wordtide.plans.workspace import Workspace
 from wordtide.sources.capture import Capture
 from wordtide.sources.replay import play
+from wordtide.streaming.clock import once_each
 from wordtide.streaming.expiring import ExpiringCount
 from wordtide.streaming.runtime import drain
 
@@ -53,8 +55,9 @@ FROM {sql.normalized_words(_ALL_LINES)} GROUP BY word
 
 def column_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every word occurrence in the documents with its running count, in document order."""
-    documents = Capture(spark, data_dir).table("documents")
-    return running_word_count(documents, normalized_words, ["doc_id"], text="text")
+    capture = Capture(spark, data_dir)
+    documents, size_bytes = capture.table("documents"), capture.size_bytes("documents")
+    return running_word_count(documents, normalized_words, ["doc_id"], "text", size_bytes)
 
 
 COLUMN_RUNNING_COUNT_SQL = f"""
@@ -86,6 +89,31 @@ FROM {sql.RECORDS} WHERE record_key IS NOT NULL
 """
 
 
+def stream_field_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At every keyed record of the streamed topics, its sender's bytes and signed delay so far."""
+    work, order = Workspace(spark, "field-sums"), ["arrived_at", *POSITION]
+    delay = floor_divide(micros_between(F.col("created_at"), F.col("arrived_at")), 1000)
+    fields = F.hex("record_key").alias("key_hex"), payload_size().alias("bytes"), delay.alias("delay_ms")
+    is_keyed = F.col("record_key").isNotNull()
+    replay = Capture(spark, data_dir).replay("topic_records", *order, *fields, where=is_keyed)
+    rows, sums = once_each(replay.stream, POSITION), {"total_bytes": "bytes", "total_delay_ms": "delay_ms"}
+    play([replay], lambda: start_running_sums(rows, ["key_hex"], order, sums, work.output, work.checkpoint))
+    return work.results(
+        "topic string, partition_id bigint, record_offset bigint, key_hex string, "
+        "total_bytes bigint, total_delay_ms bigint"
+    )
+
+
+STREAM_FIELD_SUMS_SQL = f"""
+SELECT topic, partition_id, record_offset, hex(record_key) AS key_hex,
+       (sum(coalesce(octet_length(payload), 0)) OVER so_far)::BIGINT AS total_bytes,
+       (sum(coalesce(delay // 1000 - (delay % 1000 < 0)::INT, 0)) OVER so_far)::BIGINT AS total_delay_ms
+FROM (SELECT *, epoch_us(arrived_at) - epoch_us(created_at) AS delay FROM {sql.RECORDS})
+WHERE record_key IS NOT NULL
+WINDOW so_far AS (PARTITION BY record_key ORDER BY arrived_at, topic, partition_id, record_offset)
+"""
+
+
 def feed_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running word count of the streamed feed, in which nearly every word is a new key."""
     work, feed = Workspace(spark, "feed-count"), Capture(spark, data_dir).stream("feed_strings")
@@ -121,7 +149,7 @@ FROM {sql.normalized_words(sql.FILES)} LEFT JOIN openings USING (word)
 def expiring_running_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running word count of all topics, which forgets a word after a minute without it."""
     work, counter = Workspace(spark, "expiring-count"), ExpiringCount(idle_seconds=60)
-    replay = Capture(spark, data_dir).replay("topic_records", "arrived_at", "payload", stop_midway=True)
+    replay = Capture(spark, data_dir).replay("topic_records", "arrived_at", "payload")
     words = split_words(record_lines(replay.stream), raw_words, ["arrived_at"])
     play([replay], lambda: counter.start(words, work.output, work.checkpoint))
     return work.results("word string, arrived_at timestamp, count bigint")
@@ -144,7 +172,7 @@ FROM lives
 def first_seen_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each normalized word, announced once with the first record of any topic that holds it."""
     work, order = Workspace(spark, "new-words"), ["arrived_at", *POSITION]
-    replay = Capture(spark, data_dir).replay("topic_records", *order, "payload", stop_midway=True)
+    replay = Capture(spark, data_dir).replay("topic_records", *order, "payload")
     lines = record_lines(replay.stream)
     play([replay], lambda: start_new_words(lines, order, work.output, work.checkpoint))
     announced = work.results(

@@ -1,16 +1,22 @@
 """Publishing, relaying and chains of jobs, with folders as their topics."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wordtide.functions.headers import RECORD_ID, number_header
 from wordtide.jobs.delivery import (
     lines_once,
     on_publisher_clock,
+    start_fanout,
     start_publish,
     start_record_dedup,
     start_relay,
 )
+from wordtide.jobs.reader_group import ReaderGroup
 from wordtide.jobs.recovery_drill import CrashDrill
 from wordtide.jobs.topic_names import LINE_TOPIC, SINK_TOPIC, SOURCE_TOPIC
 from wordtide.jobs.window_counts import (
@@ -19,8 +25,9 @@ from wordtide.jobs.window_counts import (
     start_window_publish,
     start_window_report,
 )
-from wordtide.operators.records import POSITION, drop_retries, payload_size, record_lines
+from wordtide.operators.records import POSITION, drop_retries, payload_size, record_lines, source_position
 from wordtide.operators.traffic import tally_lines
+from wordtide.operators.words import unite
 from wordtide.plans import sql
 from wordtide.plans.windows import SOCKET_WINDOW_COUNT_SQL
 from wordtide.plans.workspace import Workspace
@@ -29,6 +36,11 @@ from wordtide.sources.replay import Replay, play
 from wordtide.sources.topics import FolderTopic
 from wordtide.streaming.runtime import drain
 
+TAKEOVER = datetime(2024, 3, 1, tzinfo=UTC)
+
+# A line goes to each of these topics if one of its words has that form.
+WORD_TOPICS = {"mention-topic": r"@\S+", "hashtag-topic": r"#\S+", "number-topic": "[0-9]+"}
+
 
 def feed_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a reader of the source topic sees once the feed has been published: each row once."""
@@ -76,8 +88,11 @@ def relay_crash_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     capture, work = Capture(spark, data_dir), Workspace(spark, "relay-drill")
     replay, sink = _replay_source_topic(capture), _topic(work, SINK_TOPIC)
     # The drill watches a job as it starts, and a replay starts its job anew for the last slice.
-    drill = CrashDrill(sink, crash_at=replay.slices_left - 1)
+    batches = replay.slices_left
+    drill = CrashDrill(sink, crash_at=batches - 1)
     play([replay], lambda: drill.run(lambda: start_relay(replay.stream, drill, work.checkpoint)))
+    if batches:
+        drill.confirm()
     sent = capture.table("topic_records").where(F.col("topic") == SOURCE_TOPIC)
     return tally_lines({"sent": record_lines(sent), "published": record_lines(sink.read(spark))})
 
@@ -88,12 +103,80 @@ FROM {sql.DELIVERIES} WHERE topic = 'source-topic' GROUP BY line
 """
 
 
+def group_takeover_relay(
+    spark: SparkSession, data_dir: str, group_name: str = "relay-group", at: datetime = TAKEOVER
+) -> DataFrame:
+    """The records that a relay publishes after taking over a reader group, and the positions it saves.
+
+    Each start of the relay gets a new checkpoint, so only the stored positions tell it where to go on.
+    """
+    capture, work, starts = Capture(spark, data_dir), Workspace(spark, "takeover"), count()
+    group, sink = ReaderGroup(group_name, SOURCE_TOPIC, work.path("positions")), _topic(work, SINK_TOPIC)
+    group.take_over(capture.table("offset_commits"), at, log=capture.table("topic_records"))
+    in_topic = F.col("topic") == SOURCE_TOPIC
+    replay = capture.replay("topic_records", *POSITION, "payload", order="record_offset", where=in_topic)
+    play([replay], lambda: group.start_relay(replay.stream, sink, work.path(f"start-{next(starts)}")))
+    saved = group.positions(spark).select("partition_id", F.col("next_offset").alias("saved_offset"))
+    relayed = record_lines(sink.read(spark)).select(*source_position(), "line")
+    return relayed.join(saved, "partition_id", "left")
+
+
+GROUP_TAKEOVER_RELAY_SQL = f"""
+WITH log AS (
+    SELECT *, 1 + max(record_offset) FILTER (arrived_at < '{TAKEOVER}')
+        OVER (PARTITION BY partition_id) AS log_end
+    FROM {sql.RECORDS} WHERE topic = 'source-topic'
+), committed AS (
+    SELECT partition_id, next_offset FROM offset_commits
+    WHERE group_name = 'relay-group' AND topic = 'source-topic' AND committed_at < '{TAKEOVER}'
+    QUALIFY row_number() OVER (PARTITION BY partition_id ORDER BY committed_at DESC, commit_id DESC) = 1
+)
+SELECT partition_id, record_offset, line,
+       1 + max(record_offset) OVER (PARTITION BY partition_id) AS saved_offset
+FROM log LEFT JOIN committed USING (partition_id)
+WHERE record_offset >= coalesce(next_offset, log_end, record_offset)
+"""
+
+
+def topic_fanout_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What readers see after lines were sent to a topic each for mentions, hashtags and numbers.
+
+    The job crashes once, when only the first of the topics has got the last batch, and is restarted.
+    """
+
+    def pick(line: Column) -> Column:
+        fits = (F.when(line.rlike(rf"(?<!\S){word}(?!\S)"), name) for name, word in WORD_TOPICS.items())
+        return F.array_compact(F.array(*fits))
+
+    work = Workspace(spark, "fanout")
+    replay = Capture(spark, data_dir).replay_records("payload", topic=SOURCE_TOPIC)
+    first, *others = topics = [_topic(work, name) for name in WORD_TOPICS]
+    batches = replay.slices_left
+    drill = CrashDrill(first, crash_at=batches - 1)
+
+    def start() -> StreamingQuery:
+        sinks = {first.name: drill} | {topic.name: topic for topic in others}
+        return start_fanout(replay.stream, pick, sinks, work.checkpoint)
+
+    play([replay], lambda: drill.run(start))
+    if batches:
+        drill.confirm()
+    seen = record_lines(unite([drop_retries(topic.read(spark)) for topic in topics]))
+    return seen.select(F.col("topic").alias("sink_topic"), *source_position(), "line")
+
+
+TOPIC_FANOUT_PUBLISH_SQL = f"""
+SELECT DISTINCT CASE WHEN word LIKE '@_%' THEN 'mention-topic' WHEN word LIKE '#_%' THEN 'hashtag-topic'
+                     WHEN regexp_full_match(word, '[0-9]+') THEN 'number-topic' END AS sink_topic,
+       partition_id, record_offset, line
+FROM {sql.raw_words(sql.DELIVERIES)} WHERE topic = 'source-topic' AND sink_topic IS NOT NULL
+"""
+
+
 def record_id_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that are left when redeliveries and publisher retries have been dropped."""
     work = Workspace(spark, "record-dedup")
-    replay = Capture(spark, data_dir).replay(
-        "topic_records", *POSITION, "arrived_at", "payload", "headers", stop_midway=True
-    )
+    replay = Capture(spark, data_dir).replay_records("payload", "headers")
     play([replay], lambda: start_record_dedup(replay.stream, work.output, work.checkpoint))
     kept = work.results("topic string, partition_id bigint, record_offset bigint, payload binary")
     return record_lines(kept).drop("payload")
@@ -111,12 +194,13 @@ QUALIFY id IS NULL
 def feed_to_relay_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each line is in the feed, in the topic it is published to, and in its relay."""
     capture, work = Capture(spark, data_dir), Workspace(spark, "feed-relay-chain")
-    replay = capture.replay("feed_strings", "seq_no", "line", order="seq_no", stop_midway=True)
+    replay = capture.replay("feed_strings", "seq_no", "emitted_at", "line", order="emitted_at")
     middle, sink = _topic(work, SOURCE_TOPIC), _topic(work, SINK_TOPIC)
+    received = lines_once(on_publisher_clock(middle.read_stream(spark)))
     play(
         [replay],
-        lambda: start_publish(replay.stream, middle, work.path("publisher"), record_id="seq_no"),
-        lambda: start_relay(drop_retries(middle.read_stream(spark)), sink, work.path("relay")),
+        lambda: start_publish(replay.stream, middle, work.path("publisher"), "seq_no", "emitted_at"),
+        lambda: start_relay(received, sink, work.path("relay")),
     )
     hops = {
         "fed": capture.table("feed_strings"),
@@ -173,7 +257,7 @@ def _topic(work: Workspace, name: str) -> FolderTopic:
 
 def _replay_source_topic(capture: Capture) -> Replay:
     in_topic = F.col("topic") == SOURCE_TOPIC
-    return capture.replay("topic_records", "arrived_at", "payload", where=in_topic, stop_midway=True)
+    return capture.replay("topic_records", "arrived_at", "payload", where=in_topic)
 
 
 def _downstream_lines(replay: Replay, topic: FolderTopic) -> DataFrame:

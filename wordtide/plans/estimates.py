@@ -17,6 +17,7 @@ from wordtide.operators.sketches import (
     vocabulary_sketches,
     window_vocabulary_size,
 )
+from wordtide.operators.timeline import CLOCK
 from wordtide.operators.traffic import delay_quantiles, topic_throughput
 from wordtide.operators.words import split_words
 from wordtide.plans.workspace import Workspace
@@ -36,7 +37,7 @@ def approx_window_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, "vocabulary-size")
     replay = Capture(spark, data_dir).replay("topic_records", "topic", "arrived_at", "payload")
     lines = record_lines(in_time_order(replay.with_final_tick()))
-    words = split_words(lines, raw_words, ["topic", "arrived_at"])
+    words = split_words(lines, raw_words, ["topic", CLOCK])
     sizes = window_vocabulary_size(words, by="topic", seconds=60)
     play([replay], lambda: write_stream(sizes, work.output, work.checkpoint))
     return work.results("topic string, window_start timestamp, occurrences bigint, distinct_estimate bigint")

@@ -7,9 +7,16 @@ from pyspark.sql import functions as F
 
 from wordtide.functions.text import normalized_words, raw_words
 from wordtide.functions.times import window_start
-from wordtide.jobs.stored_tables import LatestLines, LoadedCounts, TopicArchive, WindowRollup, WordTotals
+from wordtide.jobs.stored_tables import (
+    CurrentWordTotals,
+    LatestLines,
+    LoadedCounts,
+    TopicArchive,
+    WindowRollup,
+    WordTotals,
+)
 from wordtide.jobs.word_index import WordIndex
-from wordtide.operators.records import POSITION, record_lines
+from wordtide.operators.records import record_lines
 from wordtide.operators.words import count_words
 from wordtide.plans import sql
 from wordtide.plans.workspace import Workspace
@@ -27,9 +34,7 @@ def stream_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of word totals after all topics have streamed into it."""
     work = Workspace(spark, "word-totals")
     totals = WordTotals(work.path("table"))
-    replay = Capture(spark, data_dir).replay(
-        "topic_records", *POSITION, "arrived_at", "payload", stop_midway=True
-    )
+    replay = Capture(spark, data_dir).replay_records("payload")
     play([replay], lambda: totals.start(replay.stream, work.checkpoint))
     return totals.table.read(spark)
 
@@ -44,9 +49,7 @@ def topic_latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of each sender's latest line per topic after all topics have streamed into it."""
     work = Workspace(spark, "latest-lines")
     latest = LatestLines(work.path("table"))
-    replay = Capture(spark, data_dir).replay(
-        "topic_records", *POSITION, "arrived_at", "record_key", "payload", stop_midway=True
-    )
+    replay = Capture(spark, data_dir).replay_records("record_key", "payload")
     play([replay], lambda: latest.start(replay.stream, work.checkpoint))
     return latest.table.read(spark)
 
@@ -59,11 +62,25 @@ QUALIFY line IS NOT NULL AND 1 = row_number() OVER (
 """
 
 
+def retracting_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word totals over each sender's latest line, lowered again when a line is replaced or deleted."""
+    work = Workspace(spark, "current-totals")
+    totals = CurrentWordTotals(work.path("tables"))
+    replay = Capture(spark, data_dir).replay_records("record_key", "payload")
+    play([replay], lambda: totals.start(replay.stream, work.checkpoint))
+    return totals.table.read(spark)
+
+
+RETRACTING_WORD_TOTALS_SQL = f"""
+SELECT word, count(*) AS count FROM {sql.normalized_words(f"({TOPIC_LATEST_BY_KEY_SQL})")} GROUP BY word
+"""
+
+
 def topic_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listing of an archive in which all topics have been landed for later replay."""
     work = Workspace(spark, "archive")
     archive = TopicArchive(work.path("records"))
-    replay = Capture(spark, data_dir).replay("topic_records", "*", stop_midway=True)
+    replay = Capture(spark, data_dir).replay("topic_records", "*")
     play([replay], lambda: archive.start(replay.stream, work.checkpoint))
     return archive.listing(spark)
 

@@ -1,23 +1,24 @@
 """Counting and reducing with a caller's own splitters, mappings, keys and rules."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.python import python_splitter
-from wordtide.functions.text import neighbour_pairs, normalized_words
-from wordtide.functions.times import as_clock_reading, as_instant
+from wordtide.functions.text import neighbour_pairs, normalized_words, utf16_length
+from wordtide.functions.times import as_clock_reading, as_instant, window_start
 from wordtide.operators.records import record_lines
 from wordtide.operators.windows import window_aggregate
 from wordtide.operators.words import count_templates, count_words
 from wordtide.plans import sql
 from wordtide.plans.workspace import Workspace
+from wordtide.sinks.folder import ParquetFolder
 from wordtide.sources.capture import Capture
 from wordtide.sources.replay import play
 from wordtide.streaming.clock import in_time_order
-from wordtide.streaming.reducing import RunningReduce, WindowReduce
+from wordtide.streaming.reducing import RunningAggregate, RunningReduce, WindowReduce
 from wordtide.streaming.runtime import write_stream
 
 
@@ -58,25 +59,17 @@ WHERE template IS NOT NULL GROUP BY head
 
 
 def user_running_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A running reduce under a custom Python rule: each connection's longest line so far."""
-
-    def keep_longer(earlier: dict, later: dict) -> dict:
-        return later if later["best_length"] > earlier["best_length"] else earlier
-
+    """A running reduce under a custom rule: each connection's longest line so far, the earlier on a tie."""
     work, has_line = Workspace(spark, "running-reduce"), F.col("line").isNotNull()
-    replay = Capture(spark, data_dir).replay(
-        "socket_lines", "line_id", "conn_id", "arrived_at", "line", where=has_line, stop_midway=True
-    )
-    own_best = F.struct(
-        F.col("line_id").alias("best_line_id"), F.length("line").cast("long").alias("best_length")
-    )
-    values = replay.stream.withColumn("value", own_best).drop("line")
-    reducer = RunningReduce(["conn_id"], ["arrived_at", "line_id"], keep_longer)
-    play([replay], lambda: reducer.start(values, work.output, work.checkpoint))
-    results = work.results(
-        "line_id bigint, conn_id bigint, value struct<best_line_id: bigint, best_length: bigint>"
-    )
-    return results.select("line_id", "conn_id", "value.*")
+    order = ["arrived_at", "line_id"]
+    shortness = (-F.length("line")).cast("long").alias("shortness")
+    replay = Capture(spark, data_dir).replay("socket_lines", "conn_id", *order, shortness, where=has_line)
+    candidates = replay.stream.select("conn_id", *order, F.struct("shortness", *order).alias("best"))
+    reducer = RunningAggregate(["conn_id"], order, {"best": F.min})
+    play([replay], lambda: reducer.start(candidates, work.output, work.checkpoint))
+    results = work.results("line_id bigint, conn_id bigint, best struct<shortness: bigint, line_id: bigint>")
+    best = "best.line_id AS best_line_id", "-best.shortness AS best_length"
+    return results.selectExpr("line_id", "conn_id", *best)
 
 
 USER_RUNNING_REDUCE_SQL = """
@@ -90,9 +83,7 @@ FROM (SELECT line_id, conn_id,
 
 def user_window_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """A windowed reduce under custom aggregates: hourly count, sum and extremes of event values."""
-    # Event times have no zone. Counting them from year 1 keeps all of them above the watermark.
-    work, origin = Workspace(spark, "window-reduce"), "0001-01-01"
-    time = as_instant(F.col("ts"), origin).alias("time")
+    work, time = Workspace(spark, "window-reduce"), as_instant(F.col("ts")).alias("time")
     replay = Capture(spark, data_dir).replay(
         "events", time, "event_type", "value", order="time", where=F.col("ts").isNotNull()
     )
@@ -105,7 +96,7 @@ def user_window_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     events = in_time_order(replay.with_final_tick(), "time")
     hours = window_aggregate(events, "time", ["event_type"], rule, seconds=3600)
-    hours = hours.withColumn("window_start", as_clock_reading(F.col("window_start"), origin))
+    hours = hours.withColumn("window_start", as_clock_reading(F.col("window_start")))
     play([replay], lambda: write_stream(hours, work.output, work.checkpoint))
     return work.results(
         "window_start timestamp_ntz, event_type string, count bigint, "
@@ -141,7 +132,7 @@ def python_window_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     stretch = "struct<first: string, last: string, lines: bigint, repeats: bigint>"
     one_line = F.when(F.col("line").isNotNull(), F.struct("line", "line", F.lit(1), F.lit(0)).cast(stretch))
     values = replay.with_final_tick().withColumn("value", one_line).drop("line")
-    reducer = WindowReduce(["conn_id"], ["arrived_at", "line_id"], append_stretch, seconds=60)
+    reducer = WindowReduce(["conn_id"], ["arrived_at", "line_id"], append_stretch, 60, associative=True)
     play([replay], lambda: reducer.start(values, work.output, work.checkpoint))
     results = work.results(f"window_start timestamp, conn_id bigint, value {stretch}")
     return results.select("window_start", "conn_id", "value.lines", "value.repeats")
@@ -156,6 +147,62 @@ GROUP BY ALL
 """
 
 
+def _smooth(so_far: float, length: float) -> float:
+    return 0.9 * so_far + 0.1 * length
+
+
+def left_to_right_reduce(
+    spark: SparkSession, data_dir: str, rule: Callable[[float, float], float] = _smooth
+) -> DataFrame:
+    """Each connection's smoothed line length, after every line and over each minute alone.
+
+    The rule cannot be regrouped, so each connection's lengths are combined strictly in order.
+    """
+
+    def combine(earlier: dict, later: dict) -> dict:
+        smoothed = rule(earlier["smoothed"], later["smoothed"])
+        return {"line_id": later["line_id"], "lines": earlier["lines"] + 1, "smoothed": smoothed}
+
+    work, has_line = Workspace(spark, "strict-reduce"), F.col("line").isNotNull()
+    keys, order, seconds = ["conn_id"], ["arrived_at", "line_id"], 60
+    value_type = "struct<line_id: bigint, lines: bigint, smoothed: double>"
+    one_line = F.struct("line_id", F.lit(1), utf16_length(F.col("line"))).cast(value_type).alias("value")
+    replay = Capture(spark, data_dir).replay("socket_lines", *keys, *order, one_line, where=has_line)
+    per_minute, minutes = WindowReduce(keys, order, combine, seconds), ParquetFolder(work.path("minutes"))
+    play(
+        [replay],
+        lambda: RunningReduce(keys, order, combine).start(replay.stream, work.output, work.checkpoint),
+        lambda: per_minute.start(replay.with_final_tick(), minutes, work.path("minute-checkpoint")),
+    )
+
+    def in_scope(scope: str, results: DataFrame) -> DataFrame:
+        columns = "value.line_id", "conn_id", "window_start", "value.lines", "value.smoothed"
+        return results.select(F.lit(scope).alias("scope"), *columns)
+
+    running = work.results(f"conn_id bigint, arrived_at timestamp, value {value_type}")
+    running = running.withColumn("window_start", window_start(F.col("arrived_at"), seconds))
+    closed = minutes.read(spark, f"conn_id bigint, window_start timestamp, value {value_type}")
+    return in_scope("running", running).union(in_scope("window", closed))
+
+
+LEFT_TO_RIGHT_REDUCE_SQL = f"""
+WITH measured AS (
+    SELECT line_id, conn_id, arrived_at, {sql.window(60)} AS window_start, {sql.WORD_LENGTH}::DOUBLE AS size
+    FROM (SELECT *, line AS word FROM socket_lines WHERE line IS NOT NULL)
+), gathered AS (
+    SELECT 'running' AS scope, line_id, conn_id, window_start,
+           list(size) OVER (PARTITION BY conn_id ORDER BY arrived_at, line_id) AS sizes
+    FROM measured
+    UNION ALL
+    SELECT 'window', last(line_id ORDER BY arrived_at, line_id), conn_id, window_start,
+           list(size ORDER BY arrived_at, line_id)
+    FROM measured GROUP BY conn_id, window_start
+)
+SELECT * EXCLUDE (sizes), len(sizes) AS lines, list_reduce(sizes, lambda a, b: 0.9 * a + 0.1 * b) AS smoothed
+FROM gathered
+"""
+
+
 def python_process_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts per tagged output of a custom Python function that can feed several from one line.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.functions.text import raw_words
+from wordtide.jobs.drift import DriftWatch
 from wordtide.jobs.topic_names import LINE_TOPIC, SINK_TOPIC, SOURCE_TOPIC
 from wordtide.jobs.window_counts import (
     REPORT_COLUMNS,
@@ -61,7 +62,7 @@ FROM {sql.raw_words(sql.DELIVERIES)} WHERE topic = 'line-topic' GROUP BY window_
 def topic_to_topic_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the source topic in 1-second windows, as read back from the sink topic."""
     work = Workspace(spark, "published-windows")
-    replay = _replay_topic(Capture(spark, data_dir), SOURCE_TOPIC, stop_midway=True)
+    replay = _replay_topic(Capture(spark, data_dir), SOURCE_TOPIC)
     lines, sink = record_lines(replay.with_final_tick()), FolderTopic(work.path("topics"), SINK_TOPIC)
     play([replay], lambda: start_window_publish(lines, sink, work.checkpoint))
     return published_counts(sink.read(spark))
@@ -93,8 +94,9 @@ def event_time_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Records that came later than that, or have no date, go to a side output.
     """
-    work, windows = Workspace(spark, "event-time-windows"), EventTimeWindows(seconds=5, wait_seconds=60)
-    replay = Capture(spark, data_dir).replay_records(*POSITION, "created_at", "payload")
+    work = Workspace(spark, "event-time-windows")
+    windows = EventTimeWindows(seconds=5, wait_seconds=60, identity=POSITION)
+    replay = Capture(spark, data_dir).replay_records("created_at", "payload")
     lines, late = record_lines(replay.with_final_tick()), ParquetFolder(work.path("late"))
     play(
         [replay],
@@ -170,10 +172,8 @@ GROUP BY ALL HAVING count(*) = 100
 
 def window_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most frequent normalized words of each topic in every 5-second window."""
-    work = Workspace(spark, "top-words")
-    replay = Capture(spark, data_dir).replay_records("topic", "payload")
-    lines = record_lines(replay.with_final_tick())
-    play([replay], lambda: start_top_words(lines, work.output, work.checkpoint))
+    work, replay = Workspace(spark, "top-words"), Capture(spark, data_dir).replay_records("payload")
+    play([replay], lambda: start_top_words(replay.with_final_tick(), work.output, work.checkpoint))
     return work.results("topic string, window_start timestamp, place bigint, word string, count bigint")
 
 
@@ -189,11 +189,8 @@ QUALIFY place <= 5
 
 def trending_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that reach 10 occurrences in a minute, and three times those of the minute before."""
-    capture, work = Capture(spark, data_dir), Workspace(spark, "trends")
-    (began,) = capture.table("topic_records").agg(F.unix_micros(F.min("arrived_at"))).first()
-    replay = capture.replay_records("payload")
-    lines, since = record_lines(replay.with_final_tick()), F.timestamp_micros(F.lit(began))
-    play([replay], lambda: start_trend_alerts(lines, work.output, work.checkpoint, since))
+    work, replay = Workspace(spark, "trends"), Capture(spark, data_dir).replay_records("payload")
+    play([replay], lambda: start_trend_alerts(replay.with_final_tick(), work.output, work.checkpoint))
     return work.results("window_start timestamp, word string, count bigint, previous_count bigint")
 
 
@@ -210,6 +207,34 @@ WHERE this.count >= greatest(10, 3 * previous_count)
 """
 
 
+def histogram_drift_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each topic's words in every 5-second window match the histogram of the text files."""
+    capture, work = Capture(spark, data_dir), Workspace(spark, "drift")
+    watch = DriftWatch(work.path("baseline"))
+    watch.store_baseline(capture.file_texts())
+    replay = capture.replay("topic_records", "topic", "arrived_at", "payload")
+    play([replay], lambda: watch.start(record_lines(replay.with_final_tick()), work.output, work.checkpoint))
+    return work.results(
+        "topic string, window_start timestamp, occurrences bigint, unknown_occurrences bigint, overlap double"
+    )
+
+
+HISTOGRAM_DRIFT_WATCH_SQL = f"""
+WITH baseline AS (
+    SELECT word, count(*) / sum(count(*)) OVER () AS usual
+    FROM {sql.normalized_words(sql.FILES)} GROUP BY word
+), counts AS (
+    SELECT topic, {sql.window(5)} AS window_start, word, count(*) AS count
+    FROM {sql.normalized_words(sql.DELIVERIES)} GROUP BY ALL
+)
+SELECT topic, window_start, sum(count)::BIGINT AS occurrences,
+       sum(if(usual IS NULL, count, 0))::BIGINT AS unknown_occurrences,
+       sum(least(share, coalesce(usual, 0))) AS overlap
+FROM (SELECT *, count / sum(count) OVER (PARTITION BY topic, window_start) AS share FROM counts)
+LEFT JOIN baseline USING (word) GROUP BY ALL
+"""
+
+
 def merged_stream_window_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the sockets, the line topic and the feed together, in 5-second windows."""
     capture, work = Capture(spark, data_dir), Workspace(spark, "merged-windows")
@@ -236,6 +261,6 @@ def _replay_socket(capture: Capture) -> Replay:
     return capture.replay("socket_lines", "arrived_at", "line")
 
 
-def _replay_topic(capture: Capture, topic: str, stop_midway: bool = False) -> Replay:
+def _replay_topic(capture: Capture, topic: str) -> Replay:
     in_topic = F.col("topic") == topic
-    return capture.replay("topic_records", "arrived_at", "payload", where=in_topic, stop_midway=stop_midway)
+    return capture.replay("topic_records", "arrived_at", "payload", where=in_topic)

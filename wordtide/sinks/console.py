@@ -1,17 +1,33 @@
 """Printing results for a person to watch."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, Row
+
+from wordtide.session import is_local
 from wordtide.sinks.base import Sink
 
 
+@dataclass(frozen=True)
 class PrintSink(Sink):
-    """Prints every ``line`` to standard output, fetching one partition at a time.
+    """Prints every ``line``. Unlike Spark's console sink it neither frames nor truncates.
 
-    Unlike Spark's console sink it neither frames nor truncates. Use a folder for bulk output.
+    ``on_executors`` lets each task print to its executor's log, so that the lines never pass through
+    one process. That is the default on a cluster. Otherwise they go to this process's standard
+    output, one partition at a time.
     """
 
+    on_executors: bool | None = None
+
     def write(self, rows: DataFrame, batch_id: int = 0) -> None:
-        for (line,) in rows.select("line").toLocalIterator(prefetchPartitions=True):
-            print(line)
-        print(end="", flush=True)
+        def print_all(lines: Iterable[Row]) -> None:
+            for (line,) in lines:
+                print(line)
+            print(end="", flush=True)
+
+        on_executors = not is_local(rows.sparkSession) if self.on_executors is None else self.on_executors
+        if on_executors:
+            rows.select("line").foreachPartition(print_all)
+        else:
+            print_all(rows.select("line").toLocalIterator(prefetchPartitions=True))

@@ -1,6 +1,7 @@
 """A Parquet table with one row per key, which takes upserts and deletes."""
 
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -9,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wordtide.operators.lookup import key_screen
 from wordtide.operators.words import unite
 from wordtide.sinks.base import Sink
-from wordtide.storage import Location, write_once
+from wordtide.storage import Location, OwnFolder, write_once
+from wordtide.streaming.runtime import cached
 
 DELETED = "deleted"
 STORED = "stored"
@@ -28,6 +31,10 @@ class Commit(NamedTuple):
         return f"{self.version:012d}-{'snapshot' if self.is_snapshot else 'changes'}"
 
 
+# For each table's path, the versions that this process has written and not removed yet.
+_own_folders: defaultdict[str, dict[Commit, OwnFolder]] = defaultdict(dict)
+
+
 @dataclass(frozen=True)
 class KeyedTable(Sink):
     """Numbered folders of Parquet files: a snapshot, followed by the changes since.
@@ -35,6 +42,9 @@ class KeyedTable(Sink):
     A write costs as much as its changes, and every ``snapshot_every`` writes they are folded into
     a new snapshot. Nothing is changed in place, so readers always see whole versions and a version
     written twice counts once. ``columns`` is the schema as a DDL string.
+
+    The newest version and the ``history`` before it stay readable; a retry needs one. A writer
+    removes the older folders that it made itself, so an endless job needs bounded space.
     """
 
     path: str
@@ -42,6 +52,11 @@ class KeyedTable(Sink):
     keys: Sequence[str]
     partition_by: Sequence[str] = ()
     snapshot_every: int = 16
+    history: int = 1
+
+    def __post_init__(self) -> None:
+        if self.history < 1:
+            raise ValueError("history must be at least 1, or a failed write could not be repeated")
 
     def write(self, rows: DataFrame, batch_id: int = 0) -> None:
         """Insert or update one row per key. A true ``deleted`` column removes the key instead."""
@@ -62,21 +77,25 @@ class KeyedTable(Sink):
 
         Those expressions can refer to the row's own columns and to ``stored.<column>``.
         """
-        table = self.read(rows.sparkSession, before=version).select(F.struct("*").alias(STORED))
         is_new = F.col(STORED).isNull()
-        merged = rows.join(table, self._same_key(STORED), "left").withColumns(
-            {name: F.when(is_new, F.col(name)).otherwise(new) for name, new in when_matched.items()}
-        )
-        self.write(merged.drop(STORED), version)
+        values = {name: F.when(is_new, F.col(name)).otherwise(new) for name, new in when_matched.items()}
+        with cached(rows):
+            known = self.read(rows.sparkSession, before=version, for_keys_of=rows)
+            paired = rows.join(known.select(F.struct("*").alias(STORED)), self._same_key(STORED), "left")
+            self.write(paired.withColumns(values).drop(STORED), version)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table, by default as the next version."""
-        if version is None:
-            version = max(self.versions(rows.sparkSession), default=-1) + 1
+        version = self.next_version(rows.sparkSession) if version is None else version
         self._commit(rows.to(StructType.fromDDL(self.columns)), Commit(version, is_snapshot=True))
 
-    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was just before the given version."""
+    def read(
+        self, spark: SparkSession, before: int | None = None, for_keys_of: DataFrame | None = None
+    ) -> DataFrame:
+        """The table as it is now, or as it was just before the given version.
+
+        With ``for_keys_of``, rows under other keys may be left out, which spares them a shuffle.
+        """
         schema = self._stored_schema()
         parts = [
             spark.read.schema(schema).parquet(f"{self.path}/{commit.name}").select(*schema.names)
@@ -84,29 +103,37 @@ class KeyedTable(Sink):
         ]
         if not parts:
             return spark.createDataFrame([], self.columns).limit(0)
-        snapshot, *changes = parts
+        snapshot, *changes = parts if for_keys_of is None else map(key_screen(for_keys_of, self.keys), parts)
         snapshot = snapshot.drop(DELETED)
         return self._apply(self._latest(changes), snapshot) if changes else snapshot
 
     def versions(self, spark: SparkSession) -> list[int]:
-        """The versions written so far, ascending."""
+        """The stored versions, ascending."""
         return [commit.version for commit in self._commits(spark)]
 
+    def next_version(self, spark: SparkSession) -> int:
+        return max(self.versions(spark), default=-1) + 1
+
     def superseded_folders(self, spark: SparkSession) -> list[str]:
-        """Folders that neither a new reader nor a retry needs; a retention job may remove them."""
-        commits = self._commits(spark)
-        if not commits:
-            return []
-        needed = {commits[-1], *self._live_commits(spark, before=commits[-1].version)}
-        return [f"{self.path}/{commit.name}" for commit in commits if commit not in needed]
+        """Folders that earlier processes have left and nothing needs; a retention job may remove them."""
+        return [f"{self.path}/{commit.name}" for commit in self._superseded(self._commits(spark))]
+
+    def _superseded(self, commits: Sequence[Commit]) -> Sequence[Commit]:
+        """Those before the snapshot on which the oldest readable version rests."""
+        snapshots = (place for place, commit in enumerate(commits[: -self.history]) if commit.is_snapshot)
+        return commits[: max(snapshots, default=0)]
 
     def _stored_schema(self) -> StructType:
         return StructType.fromDDL(f"{self.columns}, {DELETED} boolean")
 
     def _commit(self, rows: DataFrame, commit: Commit) -> None:
-        earlier = {done.version: done for done in self._commits(rows.sparkSession)}
-        name = earlier.get(commit.version, commit).name
-        write_once(rows, self.path, name, partition_by=self.partition_by)
+        commits = {done.version: done for done in self._commits(rows.sparkSession)}
+        commit, own = commits.setdefault(commit.version, commit), _own_folders[self.path]
+        if made := write_once(rows, self.path, commit.name, partition_by=self.partition_by):
+            own[commit] = made
+        for superseded in self._superseded(sorted(commits.values())):
+            if superseded in own:
+                own.pop(superseded).discard()
 
     def _commits(self, spark: SparkSession) -> list[Commit]:
         names = Location(spark, self.path).names()

@@ -69,37 +69,24 @@ class Capture:
         return self._spread(name, reader.parquet(path))
 
     def replay(
-        self,
-        name: str,
-        *columns: str | Column,
-        order: str = "arrived_at",
-        where: Column | None = None,
-        stop_midway: bool = False,
+        self, name: str, *columns: str | Column, order: str = "arrived_at", where: Column | None = None
     ) -> Replay:
-        """Columns of the table as a stream that follows ``order``. Repeated rows stay.
+        """Columns of the table as a stream that follows ``order``. Repeated rows stay."""
+        rows = self.table(name) if where is None else self.table(name).where(where)
+        return Replay.in_slices(rows.select(*columns), self.slices(name), order, partial(self._spread, name))
 
-        A table that fits one micro-batch is streamed in place, unless ``stop_midway`` asks that
-        the job be stopped and resumed in the middle of it.
-        """
-        slices = max(self._slices(name), 2 if stop_midway else 1)
-        if slices == 1:
-            return Replay.at_once(_filtered(self.stream(name), where).select(*columns), order)
-        rows = _filtered(self.table(name), where).select(*columns)
-        return Replay.in_slices(rows, slices, order, prepare=partial(self._spread, name))
+    def replay_records(self, *columns: str | Column, topic: str | None = None) -> Replay:
+        """The deliveries of one topic or of all, with ``arrived_at``, their position and the columns."""
+        in_topic = None if topic is None else F.col("topic") == topic
+        return self.replay("topic_records", "arrived_at", *POSITION, *columns, where=in_topic)
 
-    def replay_records(self, *columns: str, where: Column | None = None) -> Replay:
-        """The topic records in order of arrival, with ``arrived_at`` and the named columns.
+    def size_bytes(self, name: str) -> int:
+        return self._location(name).usage().size_bytes
 
-        A broker hands Spark each offset once, so the capture's redeliveries are left out.
-        """
-        wanted = ["arrived_at", *columns]
-        beside_position = [name for name in wanted if name not in POSITION]
-
-        def once_each(deliveries: DataFrame) -> DataFrame:
-            return distinct_records(deliveries, *beside_position).select(*wanted)
-
-        rows = _filtered(self.table("topic_records"), where)
-        return Replay.in_slices(rows, self._slices("topic_records"), prepare=once_each)
+    def slices(self, name: str) -> int:
+        """In how many micro-batches a table is replayed. Even the smallest takes two."""
+        needed = 1 + self.size_bytes(name) // self._batch_bytes()
+        return max(needed, 2, int(self.spark.conf.get(MIN_SLICES, "0")))
 
     def file_texts(self) -> DataFrame:
         """The text files, with the whole decoded content of each in ``line``."""
@@ -116,10 +103,6 @@ class Capture:
     def _location(self, name: str) -> Location:
         return Location(self.spark, f"{self.folder}/{name}.parquet")
 
-    def _slices(self, name: str) -> int:
-        needed = 1 + self._location(name).usage().size_bytes // self._batch_bytes()
-        return max(needed, int(self.spark.conf.get(MIN_SLICES, "1")))
-
     def _batch_bytes(self) -> int:
         return BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
 
@@ -136,7 +119,3 @@ def spread_scan(rows: DataFrame, location: Location) -> DataFrame:
         scan_tasks = min(location.row_groups(), 1 + size // MIN_SPLIT_BYTES)
     shares = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_SHARE_BYTES)
     return rows.repartition(shares) if shares > 2 * scan_tasks else rows
-
-
-def _filtered(rows: DataFrame, condition: Column | None) -> DataFrame:
-    return rows if condition is None else rows.where(condition)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtide.functions.text import decode_utf8, without_final_cr
+from wordtide.functions.text import decode_utf8, text_lines, without_final_cr
 from wordtide.operators.words import unite
 from wordtide.session import parallelism
 
@@ -28,27 +28,41 @@ def read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return unite([spark.read.text(path, lineSep="\n") for path in paths]).select(_line())
 
 
-def watch_text(spark: SparkSession, folder: str, whole_files: bool = False) -> DataFrame:
-    """A stream of ``file_name``, ``modified_at`` and ``line`` from files as they appear.
+def watch_text(
+    spark: SparkSession, folder: str, whole_files: bool = False, batch_bytes: int | None = None
+) -> DataFrame:
+    """A stream of ``file_path``, ``file_name``, ``modified_at`` and ``line`` from files as they appear.
 
     Each file is read once, so it must be complete when it is moved in. With ``whole_files`` a
     file's entire text is one ``line``, which is much quicker when the files are many and small.
+    ``batch_bytes`` cuts a backlog into micro-batches of about that size, oldest files first.
     """
     # Left alone, Spark looks up each new file in a task of its own. The source reads this setting
     # from the session for as long as it runs, so it cannot be limited to the query's start.
     if spark.conf.get(LISTING_TASKS, None) is None:
         spark.conf.set(LISTING_TASKS, str(parallelism(spark)))
     reader = spark.readStream.options(**ANY_FILE_AGE)
-    origin = (
-        F.col("_metadata.file_name").alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-    )
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
+    origin = "_metadata.file_path", "_metadata.file_name", modified_at
     if whole_files:
         files = reader.format("binaryFile").schema(BINARY_FILE_COLUMNS).load(folder)
         return files.select(*origin, decode_utf8(F.col("content")).alias("line"))
     return reader.text(folder, lineSep="\n").select(*origin, _line())
 
 
+def watch_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream of ``line`` rows from files as they appear, each with a ``line_id`` that a retry repeats.
+
+    The id comes from the file and the line's place in it, for which each file is read in one piece.
+    """
+    files = watch_text(spark, folder, whole_files=True)
+    file_id = F.md5(F.concat_ws(":", F.unix_micros("modified_at"), "file_path")).alias("file_id")
+    lines = files.select(file_id, "line").select("file_id", F.posexplode(text_lines(F.col("line"))))
+    return lines.select(F.concat_ws(":", "file_id", "pos").alias("line_id"), F.col("col").alias("line"))
+
+
 def from_lines(spark: SparkSession, lines: Sequence[str] = SAMPLE_LINES) -> DataFrame:
     """A table of ``line`` rows from a list."""
     return spark.createDataFrame([(line,) for line in lines], "line string")

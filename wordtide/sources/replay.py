@@ -1,7 +1,7 @@
 """Replaying recorded rows through a streaming job in the order in which they happened.
 
 Stored order means nothing, but windows and running results need time to move forward. A replay
-cuts the rows into consecutive slices in one pass and releases one slice per micro-batch.
+cuts the rows into consecutive slices and releases one slice per micro-batch.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtide.operators.blocks import order_block
+from wordtide.operators.blocks import quantile_block
 from wordtide.session import parallelism, settings
 from wordtide.sources.files import ANY_FILE_AGE
 from wordtide.storage import Location, ScratchFolder
-from wordtide.streaming.runtime import drain
+from wordtide.streaming.runtime import catch_up, drain
 
 JobStarter = Callable[[], StreamingQuery]
 """Starts a job's query, each time on the same checkpoint."""
@@ -43,11 +43,6 @@ class Replay:
         self._held = sorted(int(name.removeprefix("slice=")) for name in names)
         self._at("ended").make_folder()
 
-    @classmethod
-    def at_once(cls, stream: DataFrame, order: str = "arrived_at") -> "Replay":
-        """Replay a stream that delivers all its rows in one batch, and so needs no ordering."""
-        return cls(stream, order, ScratchFolder(stream.sparkSession, "replay"))
-
     @classmethod
     def in_slices(
         cls,
@@ -58,12 +53,13 @@ class Replay:
     ) -> "Replay":
         """Replay a table in up to ``slices`` batches of similar size.
 
-        ``prepare`` is applied after the cuts have been sampled, so its work is done only once.
+        ``prepare`` is applied after the cuts have been found, so its work is done only once.
         """
-        spark, size = rows.sparkSession, rows.count()
+        spark = rows.sparkSession
+        number, size = quantile_block(rows, order, slices)
         scratch = ScratchFolder(spark, "replay")
         held, released = f"{scratch.path}/held", f"{scratch.path}/released"
-        sliced = prepare(rows).withColumn("slice", order_block(rows, [order], slices, size))
+        sliced = prepare(rows).withColumn("slice", number)
         if slices > MAX_SLICES_PER_WRITER:
             # Otherwise every task might write a sliver of every slice.
             sliced = sliced.hint("rebalance", "slice")
@@ -83,15 +79,12 @@ class Replay:
         """Add a tick after the last slice, so that every window closes.
 
         ``stream`` is the replay's own, or one further down a chain of jobs. Either way its time
-        is the replay's order column, which must not lie before 1970, where watermarks begin.
+        is the replay's order column.
         """
-        time = F.col(self._order)
-        too_early = F.raise_error(F.lit(f"cannot replay a {self._order} before 1970 into windows"))
         rows = self.stream if stream is None else stream
-        checked = rows.withColumn(self._order, F.when(F.unix_micros(time) < 0, too_early).otherwise(time))
         notices = self.spark.readStream.text(self._at("ended").path)
         tick = notices.select(F.timestamp_seconds(F.col("value").cast("long")).alias(self._order))
-        return checked.unionByName(tick, allowMissingColumns=True)
+        return rows.unionByName(tick, allowMissingColumns=True)
 
     def release_slice(self) -> None:
         """Let the stream see the next slice."""
@@ -141,4 +134,4 @@ def _play_all_but_last_slices(replays: Sequence[Replay], jobs: Sequence[JobStart
                     with settings(replays[0].spark, {CLOSING_BATCHES: "false"}):
                         queries.append(start())
                     running.callback(queries[place].stop)
-                queries[place].processAllAvailable()
+                catch_up(queries[place])

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from wordtide.functions.headers import HEADERS_TYPE
 from wordtide.session import current_query_id
 from wordtide.sinks.base import Sink
-from wordtide.sources.files import ANY_FILE_AGE
 from wordtide.storage import Location, write_once
 
 RECORD_COLUMNS = (
@@ -85,7 +84,8 @@ class FolderTopic(Topic):
     """A topic kept as the Parquet folder ``root/name``, for chaining jobs without a broker.
 
     Any number of jobs can publish to it, and each of their micro-batches is stored exactly once.
-    Records have neither keys nor offsets, and streams start at the first of them.
+    Published records have neither keys nor offsets, but files of captured records keep theirs.
+    Streams start at the first record, and remember the names of one week's files.
     """
 
     root: str
@@ -95,7 +95,7 @@ class FolderTopic(Topic):
         return self._load(spark, spark.read)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark, spark.readStream.options(**ANY_FILE_AGE))
+        return self._load(spark, spark.readStream)
 
     def write(self, rows: DataFrame, batch_id: int = 0) -> None:
         publisher = current_query_id(rows.sparkSession) or uuid.uuid4()

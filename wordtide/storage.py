@@ -72,36 +72,43 @@ class Location:
             raise OSError(f"could not rename {self.path} to {target.path}")
 
 
+def lasting_root(spark: SparkSession) -> str | None:
+    """The shared folder, if ``spark.checkpoint.dir`` names one that a later process can find again."""
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    return root and f"{root.rstrip('/')}/wordtide"
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 
     Only a local session may leave it unset; it then gets a temporary folder.
     """
+    if root := lasting_root(spark):
+        return root
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root is None:
+    if context.getCheckpointDir() is None:
         if not is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="wordtide-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/wordtide"
+    return f"{context.getCheckpointDir()}/wordtide"
 
 
-class ScratchFolder(Location):
-    """A new, uniquely named shared folder, removed at the latest when the application ends.
+class OwnFolder(Location):
+    """A folder that this process has made. These are the only things that the library ever deletes."""
+
+    def discard(self) -> None:
+        """Free the space now."""
+        self._system.delete(self._path, True)
 
-    These folders are the only things that the library ever deletes.
-    """
+
+class ScratchFolder(OwnFolder):
+    """A new, uniquely named shared folder, removed at the latest when the application ends."""
 
     def __init__(self, spark: SparkSession, label: str):
         super().__init__(spark, f"{shared_root(spark)}/scratch/{label}-{uuid.uuid4().hex}")
         self.make_folder()
         self._system.deleteOnExit(self._path)
 
-    def discard(self) -> None:
-        """Free the space now."""
-        self._system.delete(self._path, True)
-
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` to shared storage and read them back.
@@ -120,12 +127,14 @@ def write_once(
     name: str,
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
-) -> None:
+) -> OwnFolder | None:
     """Publish ``rows`` as the folder ``parent/name``, whole or not at all, and only once.
 
     The files are written under a hidden name and then renamed, so readers never see a part of
     them. If the folder exists, an earlier attempt has succeeded and it is left as it is. A stream
     that finds another query's folder fails, instead of taking its own batch for written.
+
+    The folder is returned only if this call made it.
     """
     spark = rows.sparkSession
     target = Location(spark, f"{parent}/{name}")
@@ -136,9 +145,10 @@ def write_once(
             raise FileExistsError(f"{target.path} was not written from this query's checkpoint")
         # A repeated micro-batch must still be computed, or its state stores would not advance.
         rows.write.format("noop").mode("append").save()
-        return
+        return None
     pending = Location(spark, f"{parent}/_pending/{uuid.uuid4().hex}")
     rows.write.format(file_format).partitionBy(*partition_by).save(pending.path)
     if query_id is not None:
         Location(spark, f"{pending.path}/{signature}").make_file(b"")
     pending.move_to(target)
+    return OwnFolder(spark, target.path)

@@ -6,32 +6,63 @@ else. It holds no words, but it moves the watermark. A live job ticks once a sec
 ticks once, at its end.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from wordtide.functions.times import later_by
+from wordtide.operators.timeline import CLOCK, CLOCK_LEAD_SECONDS, Timeline
+
 WATERMARK_MARK = "spark.watermarkDelayMs"
+# Watermarks move in whole milliseconds.
+WATERMARK_STEP_SECONDS = 0.001
 POLL_SECONDS = 0.25
 
 
-def on_wall_clock(lines: DataFrame) -> DataFrame:
-    """Set ``arrived_at`` to the time at which the job handles each line, and tick every second."""
-    ticks = lines.sparkSession.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1)
-    ticking = lines.unionByName(ticks.load().select(), allowMissingColumns=True)
-    return ticking.withColumn("arrived_at", F.current_timestamp())
+def on_wall_clock(lines: DataFrame, memory_seconds: int = 0) -> DataFrame:
+    """Set ``arrived_at`` to the time at which the job handles each line, and tick every second.
+
+    ``memory_seconds`` is how long ``once_each`` will remember a row. Spark takes that from the
+    watermark's delay; the ticks run ahead by as much, so windows still close on time.
+    """
+    rate = lines.sparkSession.readStream.format("rate").options(rowsPerSecond=1, numPartitions=1)
+    ticks = rate.load().select(later_by(F.current_timestamp(), memory_seconds).alias("arrived_at"))
+    stamped = lines.withColumn("arrived_at", F.current_timestamp())
+    ticking = stamped.unionByName(ticks, allowMissingColumns=True)
+    return ticking.withWatermark("arrived_at", f"{memory_seconds} seconds")
 
 
-def in_time_order(rows: DataFrame, time: str = "arrived_at", slack_seconds: int = 0) -> DataFrame:
+def in_time_order(rows: DataFrame, time: str = "arrived_at", slack_seconds: float = 0) -> DataFrame:
     """Declare that no row is more than ``slack_seconds`` older than those of earlier batches.
 
-    A watermark that the caller has already put on ``time`` takes precedence.
+    This adds the watermarked column ``CLOCK``, which later steps must keep. A watermark that the
+    rows have already takes precedence. ``drain`` fails if a row breaks the promise.
     """
-    if WATERMARK_MARK in rows.schema[time].metadata:
+    if CLOCK in rows.columns or WATERMARK_MARK in rows.schema[time].metadata:
         return rows
-    return rows.withWatermark(time, f"{slack_seconds} seconds")
+    clocked = rows.withColumn(CLOCK, later_by(F.col(time), CLOCK_LEAD_SECONDS))
+    return clocked.withWatermark(CLOCK, f"{round(slack_seconds * 1000)} milliseconds")
+
+
+def once_each(rows: DataFrame, identity: Sequence[str], slack_seconds: int = 0) -> DataFrame:
+    """One row per ``identity`` of a stream in order of ``arrived_at``, in state that expires.
+
+    Spark takes a row for late when it lies on the watermark, so that is kept a step further back
+    and rows that tie in time may come in different batches.
+    """
+    ordered = in_time_order(rows, slack_seconds=slack_seconds + WATERMARK_STEP_SECONDS)
+    return ordered.dropDuplicatesWithinWatermark(list(identity))
+
+
+def windowed_by(rows: DataFrame, time: Column) -> DataFrame:
+    """Let windows hold rows by another ``time``, while their watermark still follows the arrivals."""
+    timeline = Timeline.of(rows)
+    reading = timeline.reading(time).alias(timeline.column, metadata=rows.schema[timeline.column].metadata)
+    return rows.select(reading, *rows.drop(timeline.column).columns)
 
 
 def drain_wall_clock_windows(query: StreamingQuery, seconds: int) -> None:
@@ -54,8 +85,9 @@ def _has_fired_all(query: StreamingQuery, seconds: int) -> bool:
     if not batches:
         return False
     last_input = next(filter(_took_input, reversed(batches)), batches[0])
-    last_stamp = last_input.eventTime.get("max", last_input.timestamp)
-    return window_of(batches[-1].eventTime["watermark"]) > window_of(last_stamp)
+    # The least time of a batch is that of its lines, since ticks may run ahead.
+    last_stamp = last_input.eventTime.get("min") if _took_input(last_input) else None
+    return window_of(batches[-1].eventTime["watermark"]) > window_of(last_stamp or last_input.timestamp)
 
 
 def _took_input(batch: StreamingQueryProgress) -> bool:

@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.functions.times import window_number
-from wordtide.operators.blocks import INSTANT_BLOCK_SECONDS
+from wordtide.operators.blocks import order_block
 from wordtide.operators.ranges import explode_range
 from wordtide.operators.running import running_aggregate
 from wordtide.streaming.ordered import OrderedOperator, state_of_keys_in
@@ -41,7 +40,7 @@ class CountWindows(OrderedOperator):
         weighted = rows.withColumn("total", F.col("added")).unionByName(
             state_of_keys_in(rows, state, self.keys).withColumn("added", F.lit(0))
         )
-        stretch = window_number(F.col(self.time), INSTANT_BLOCK_SECONDS)
+        stretch = order_block(rows, [self.time])
         order = [self.time, "added"]
         counted = running_aggregate(weighted, self.keys, order, {"total": F.sum}, stretch)
 

@@ -1,42 +1,46 @@
 """Windows by the time at which records were created, closed by the time at which they arrive."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.times import MICROS_PER_SECOND, micros_between, window_start
+from wordtide.operators.timeline import CLOCK
 from wordtide.operators.windows import window_word_count
-from wordtide.streaming.clock import in_time_order
+from wordtide.streaming.clock import WATERMARK_STEP_SECONDS, in_time_order, once_each, windowed_by
 
 
 @dataclass(frozen=True)
 class EventTimeWindows:
-    """Tumbling windows of ``created_at`` that take records until ``wait_seconds`` after their end."""
+    """Tumbling windows of ``created_at`` that take records until ``wait_seconds`` after their end.
+
+    If there are ``identity`` columns, rows that agree in them are one record.
+    """
 
     seconds: int
     wait_seconds: int
+    identity: Sequence[str] = ()
 
     def count_words(self, lines: DataFrame) -> DataFrame:
         """Window counts of the lines that are on time.
 
-        A watermark on ``created_at`` alone would let one record that is dated ahead make all
-        others late. So arrivals get a watermark of their own, and Spark follows the lower one.
+        A watermark on ``created_at`` would let one record that is dated ahead make all others late.
+        So the watermark follows the arrivals, and only the windows go by creation.
         """
         on_time = self._is_on_time()
-        dated = lines.select(
-            F.when(on_time, F.col("created_at")).otherwise(F.col("arrived_at")).alias("time"),
-            F.when(on_time, F.col("line")).alias("line"),
-        )
-        arrivals = lines.select(F.col("arrived_at").alias("time"))
-        both = in_time_order(dated, "time", self.wait_seconds).unionByName(
-            in_time_order(arrivals, "time", self.wait_seconds), allowMissingColumns=True
-        )
-        return window_word_count(both, self.seconds, time="time")
+        time = F.when(on_time, F.col("created_at")).otherwise(F.col("arrived_at"))
+        counted = self._arrivals(lines).withColumn("line", F.when(on_time, F.col("line")))
+        return window_word_count(windowed_by(counted, time), self.seconds)
 
     def set_aside(self, records: DataFrame) -> DataFrame:
         """The records that are undated or came too late to be counted."""
-        return records.where(~self._is_on_time())
+        return self._arrivals(records.where(~self._is_on_time())).drop(CLOCK)
+
+    def _arrivals(self, rows: DataFrame) -> DataFrame:
+        ordered = in_time_order(rows, slack_seconds=self.wait_seconds + WATERMARK_STEP_SECONDS)
+        return once_each(ordered, self.identity) if self.identity else ordered
 
     def _is_on_time(self) -> Column:
         age = micros_between(window_start(F.col("created_at"), self.seconds), F.col("arrived_at"))

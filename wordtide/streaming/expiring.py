@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.times import MICROS_PER_SECOND, micros_between, window_number
-from wordtide.operators.blocks import BLOCK, INSTANT_BLOCK_SECONDS
+from wordtide.operators.blocks import BLOCK, order_block
 from wordtide.operators.ranges import count_up
 from wordtide.operators.running import continue_blocks
 from wordtide.streaming.ordered import OrderedOperator
@@ -32,8 +32,9 @@ class ExpiringCount(OrderedOperator):
         return rows.groupBy(*self.keys, self.time).agg(F.count("*").alias("added"))
 
     def advance(self, rows: DataFrame, state: DataFrame) -> DataFrame:
-        # No block is longer than the idle limit, so a count can restart only between blocks.
-        block = window_number(F.col(self.time), min(self.idle_seconds, INSTANT_BLOCK_SECONDS))
+        # No block is longer than the idle limit, so a count can restart only between blocks. The
+        # sampled cuts divide those stretches further, however little time the batch spans.
+        block = window_number(F.col(self.time), self.idle_seconds) + order_block(rows, [self.time])
         instants = rows.withColumns({BLOCK: block, "total": F.col("added")})
         openings = self._openings(instants, state)
         counted = continue_blocks(instants, openings, self.keys, [self.time], {"total": F.sum})

@@ -19,7 +19,8 @@ class DeadlineMatch(OrderedOperator):
     the two sides are walked together backwards in time, remembering the nearest answer.
 
     A request is reported once both streams have passed its deadline, and the state holds only the
-    rows since then. Rows with a null key, such as ticks, only move their stream's clock.
+    rows since then. Rows with a null key, such as ticks, only move their stream's clock. Requests
+    that are equal in all their columns count once.
     """
 
     key: str
@@ -60,8 +61,7 @@ class DeadlineMatch(OrderedOperator):
 
     def _nearest_answers(self, events: DataFrame) -> DataFrame:
         time, is_request = F.col(self.time), F.col("_is_request")
-        merged = events.where(is_request).unionByName(events.where(~is_request).distinct())
-        marked = merged.withColumns(
+        marked = events.distinct().withColumns(
             {"_backwards": -F.unix_micros(time), "answered_at": F.when(~is_request, time)}
         )
         # At one instant the answer goes first. The requests' own columns let that instant be split.

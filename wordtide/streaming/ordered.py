@@ -55,11 +55,12 @@ class OrderedOperator(ABC):
         save_state = table.write if self.state_keys else table.replace
 
         def step(batch: DataFrame, batch_id: int) -> None:
-            # Reading the version before this batch makes a repeated batch give the same rows.
-            state = table.read(batch.sparkSession, before=batch_id)
-            with cached(self.condense(batch)) as fresh, cached(self.advance(fresh, state)) as advanced:
-                sink.write(self.results(advanced), batch_id)
-                save_state(self.next_state(advanced), batch_id)
+            with cached(self.condense(batch)) as fresh:
+                # Reading the version before this batch makes a repeated batch give the same rows.
+                state = table.read(batch.sparkSession, batch_id, fresh if self.state_keys else None)
+                with cached(self.advance(fresh, state)) as advanced:
+                    sink.write(self.results(advanced), batch_id)
+                    save_state(self.next_state(advanced), batch_id)
 
         return for_each_batch(rows, step, checkpoint)
 

@@ -1,23 +1,63 @@
 """A caller's own combining rule on a stream: after every row, or once per window."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtide.functions.times import window_start
+from wordtide.operators.blocks import BLOCK, order_block
 from wordtide.operators.reducing import VALUE, CombiningRule, reduce_by_key, running_reduce
+from wordtide.operators.running import Mergeable, block_openings, continue_blocks
 from wordtide.streaming.ordered import OrderedOperator, state_of_keys_in
 
 
+@dataclass(frozen=True)
+class RunningAggregate(OrderedOperator):
+    """Replaces each column in ``aggregates`` by its aggregate over the key's rows so far.
+
+    This is a running reduce under Spark's own aggregates, so it stays in the JVM, and a dominant key
+    is shared by many tasks. ``order`` must not tie in a key.
+    """
+
+    keys: Sequence[str]
+    order: Sequence[str]
+    aggregates: Mapping[str, Mergeable]
+
+    @property
+    def state_keys(self) -> Sequence[str]:
+        return self.keys
+
+    def state_shape(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.keys, *self.aggregates)
+
+    def advance(self, rows: DataFrame, state: DataFrame) -> DataFrame:
+        blocked = rows.withColumn(BLOCK, order_block(rows, self.order))
+        carried = state_of_keys_in(rows, state, self.keys).withColumn(BLOCK, F.lit(-1))
+        so_far = blocked.unionByName(carried, allowMissingColumns=True)
+        openings = block_openings(so_far, self.keys, self.aggregates)
+        return continue_blocks(blocked, openings, self.keys, self.order, self.aggregates)
+
+    def results(self, advanced: DataFrame) -> DataFrame:
+        return advanced
+
+    def next_state(self, advanced: DataFrame) -> DataFrame:
+        last = F.max_by(F.struct(*self.aggregates), F.struct(*self.order)).alias("_last")
+        return advanced.groupBy(*self.keys).agg(last).select(*self.keys, "_last.*")
+
+
 @dataclass(frozen=True)
 class RunningReduce(OrderedOperator):
-    """Replaces each row's ``value`` by the key's result so far. ``order`` must not tie in a key."""
+    """Replaces each row's ``value`` by the key's result so far under a Python rule.
+
+    ``order`` must not tie in a key. Only an ``associative`` rule lets tasks share a dominant key.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     rule: CombiningRule
+    associative: bool = False
 
     @property
     def state_keys(self) -> Sequence[str]:
@@ -28,7 +68,7 @@ class RunningReduce(OrderedOperator):
 
     def advance(self, rows: DataFrame, state: DataFrame) -> DataFrame:
         opening = state_of_keys_in(rows, state, self.keys)
-        return running_reduce(rows, self.keys, self.order, self.rule, opening)
+        return running_reduce(rows, self.keys, self.order, self.rule, opening, self.associative)
 
     def results(self, advanced: DataFrame) -> DataFrame:
         return advanced
@@ -49,6 +89,7 @@ class WindowReduce(OrderedOperator):
     order: Sequence[str]
     rule: CombiningRule
     seconds: int
+    associative: bool = False
 
     def state_shape(self, rows: DataFrame) -> DataFrame:
         return self._windowed(rows).select("window_start", *self.keys, VALUE)
@@ -75,4 +116,4 @@ class WindowReduce(OrderedOperator):
 
     def _reduce(self, values: DataFrame) -> DataFrame:
         present = values.where(F.col(VALUE).isNotNull() & F.col("window_start").isNotNull())
-        return reduce_by_key(present, ["window_start", *self.keys], self.order, self.rule)
+        return reduce_by_key(present, ["window_start", *self.keys], self.order, self.rule, self.associative)

@@ -32,6 +32,10 @@ LOCAL_DISK_DEFAULTS = {
 }
 
 
+class LateRowsError(RuntimeError):
+    """Rows came behind a watermark, so that the results lack them."""
+
+
 def write_stream(rows: DataFrame, sink: Sink, checkpoint: str, mode: str = "append") -> StreamingQuery:
     """Start sending a stream to a sink. Starting again on the same checkpoint resumes it."""
     return _start(rows.sparkSession, sink.stream_writer(rows).outputMode(mode), checkpoint)
@@ -56,10 +60,18 @@ def for_each_batch(
     return _start(rows.sparkSession, writer, checkpoint)
 
 
+def catch_up(query: StreamingQuery) -> None:
+    """Let a query handle all input that exists now. Fail if Spark has dropped any of it as late."""
+    query.processAllAvailable()
+    operators = (operator for batch in query.recentProgress for operator in batch.stateOperators)
+    if late := sum(operator.numRowsDroppedByWatermark for operator in operators):
+        raise LateRowsError(f"{late} rows came later than the stream's slack allows; rerun it with more")
+
+
 def drain(query: StreamingQuery) -> None:
-    """Let a query handle all input that exists now, then stop it."""
+    """Let a query catch up, then stop it."""
     try:
-        query.processAllAvailable()
+        catch_up(query)
     finally:
         query.stop()
 
