@@ -60,27 +60,31 @@ def measure(documents: DataFrame, size: Column | None = None) -> DataFrame:
 
     Rows that agree in ``doc_id``, ``source`` and ``text`` are one document. A null size is 0.
     """
-    size = word_count(F.col("text")) if size is None else size
-    rows = documents.select(_key().alias("key"), F.col("source").cast("string"), size.cast("long").alias("size"))
+    size = word_count(F.col("text")) if size is None else size.cast("long")
+    rows = documents.select(_key().alias("key"), F.col("source").cast("string"), size.alias("size"))
     return materialize(rows.groupBy("key", "source").agg(F.zeroifnull(F.max("size")).alias("size")), "sizes")
 
 
-def mix_sources(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: int = 1, seed: int = 0) -> Mix:
+def mix_sources(
+    sized: DataFrame, weights: DataFrame, budget: float, max_epochs: int = 1, seed: int = 0
+) -> Mix:
     """Fill ``budget`` from measured documents, by the ``weight`` that each ``source`` is given.
 
     No document is taken over ``max_epochs`` times, so a source's target stops at that many times its
-    size and the excess is shared among the others by weight. Documents are taken whole, and the mix
-    never exceeds the budget. Null is a source like any other. Nothing is taken from a source without
-    a positive weight, nor is a document of size 0. Ties in finish time go by the seeded shuffle, so
-    the result does not depend on partitioning.
+    size and the excess is shared among the others by weight. Documents are taken whole: each source
+    ends within one of its documents of its target, and the mix never exceeds the budget.
+
+    Null is a source like any other. Nothing is taken from a source without a positive weight, nor is
+    a document of size 0. Ties in finish time go by the seeded shuffle, so the result does not depend
+    on partitioning.
     """
     if max_epochs < 1 or budget < 0:
         raise ValueError("max_epochs must be at least 1, and the budget must not be negative")
     targets = materialize(_targets(sized, weights, budget, max_epochs), "targets")
     queue = materialize(_finish_times(sized, targets, max_epochs, seed), "queue")
-    served = running_sum(queue, [], ["finish", "draw", "key"], F.col("size"), "position")
-    schedule = served.where(F.col("position") <= budget).withColumn("position", F.col("position") - F.col("size"))
-    return Mix(sized, targets, schedule.drop("draw"))
+    served = running_sum(queue, [], ["finish", "draw", "key"], F.col("size"), "end")
+    schedule = served.where(F.col("end") <= budget).withColumn("position", F.col("end") - F.col("size"))
+    return Mix(sized, targets, schedule.drop("draw", "end"))
 
 
 def _key() -> Column:
@@ -100,7 +104,8 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: in
     limit, weight = F.col("source_size") * max_epochs, F.col("weight")
 
     # The sums run from the last source to fill, so each covers a source and all that fill after it.
-    lined_up = sources.where(weight > 0).select("source", (-limit / weight).alias("turn"), limit.alias("room"), weight)
+    turn = (-limit / weight).alias("turn")
+    lined_up = sources.where(weight > 0).select("source", turn, limit.alias("room"), weight)
     still_open = running_aggregate(lined_up, [], ["turn", "source"], {"room": F.sum, "weight": F.sum})
     (room,) = lined_up.agg(F.zeroifnull(F.sum("room"))).first()
     (per_weight,) = still_open.agg(F.zeroifnull(F.max((budget - (room - F.col("room"))) / weight))).first()
@@ -108,6 +113,7 @@ def _targets(sized: DataFrame, weights: DataFrame, budget: float, max_epochs: in
 
 
 def _finish_times(sized: DataFrame, targets: DataFrame, max_epochs: int, seed: int) -> DataFrame:
+    """Each source's queue, up to the entry that reaches its target."""
     epochs = F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))
     entries = sized.where(F.col("size") > 0).withColumn("epoch", epochs)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epoch", "key"), 1)
@@ -117,4 +123,6 @@ def _finish_times(sized: DataFrame, targets: DataFrame, max_epochs: int, seed: i
     block = F.col("epoch") * (ranges + 1) + F.floor(F.col("draw") / 2.0**63 * ranges)
     queued = running_aggregate(shuffled, ["source"], ["draw", "key"], {"queued": F.sum}, block)
     timed = look_up(queued, targets.where(F.col("target") > 0), ["source"])
-    return timed.select("key", "source", "size", "epoch", "draw", (F.col("queued") / F.col("target")).alias("finish"))
+    needed = timed.where(F.col("queued") - F.col("size") < F.col("target"))
+    finish = (F.col("queued") / F.col("target")).alias("finish")
+    return needed.select("key", "source", "size", "epoch", "draw", finish)
