@@ -34,7 +34,9 @@ def quality_model(spark):
 def toxicity_model(spark):
     texts = [(n, prose(n) if n % 5 else insulted(prose(n), n)) for n in range(300)]
     labels = spark.createDataFrame([(n, None, int(n % 5 == 0)) for n in range(301)], LABEL_COLUMNS)
-    return toxicity.fit_toxicity_model(with_clashes(documents(spark, [*texts, (300, None)])), with_clashes(labels))
+    return toxicity.fit_toxicity_model(
+        with_clashes(documents(spark, [*texts, (300, None)])), with_clashes(labels)
+    )
 
 
 @pytest.mark.parametrize(("label", "least_accuracy"), [("quality", 0.97), ("toxic", 0.92)])
@@ -46,7 +48,8 @@ def test_held_out_accuracy(spark, medium_capture, label, least_accuracy):
     for doc_id, held_out, score, predicted in report:
         assert held_out == (zlib.crc32(str(doc_id).encode()) % folds == fold)
         assert 0 <= score <= 1 and predicted == (score >= threshold)
-    hits = [truth[doc_id] == predicted for doc_id, held_out, _, predicted in report if held_out and doc_id in truth]
+    unseen = {doc_id: predicted for doc_id, held_out, _, predicted in report if held_out}
+    hits = [truth[doc_id] == unseen[doc_id] for doc_id in unseen.keys() & truth.keys()]
     assert np.mean(hits) >= least_accuracy
 
 
@@ -58,12 +61,16 @@ def test_held_out_labels_and_partitioning_change_no_score(spark, small_capture,
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     texts = spark.read.parquet(f"{small_capture}/documents.parquet").select("doc_id", "text")
     texts.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
-    before, after = (dict(rows_of(plan(spark, folder), "doc_id", "score")) for folder in (small_capture, str(tmp_path)))
+    before, after = (
+        dict(rows_of(plan(spark, folder), "doc_id", "score")) for folder in (small_capture, str(tmp_path))
+    )
     assert after == pytest.approx(before, abs=1e-4)
 
 
 def test_the_sample_is_bounded_and_skips_unusable_labels(spark):
-    texts = documents(spark, [(1, "a"), (1, "b"), (2, "c"), (3, "c"), (4, "d"), (5, "e"), (None, "f"), (7, None)])
+    texts = documents(
+        spark, [(1, "a"), (1, "b"), (2, "c"), (3, "c"), (4, "d"), (5, "e"), (None, "f"), (7, None)]
+    )
     marks = [(1, 0), (1, 0), (2, 0), (3, 1), (4, None), (5, 9), (None, 1), (6, 1), (7, 0)]
     labels = spark.createDataFrame(marks, "doc_id long, toxic int")
     assert rows_of(labelled_sample(texts, labels, "toxic", 10)) == [("", 0), ("b", 0), ("c", 1)]
@@ -95,13 +102,17 @@ def test_quality_of_odd_rows(spark, quality_model):
 
 def test_a_document_scores_the_noisy_or_of_its_sentences(spark, toxicity_model):
     sentences = [prose(1, 4), "You NUMBSKULL!", "Ka lo\n", "Version 2.0?", prose(2, 4)]
-    scores = toxicity.score_toxicity(documents(spark, list(enumerate([" ".join(sentences), *sentences]))), toxicity_model)
+    scores = toxicity.score_toxicity(
+        documents(spark, list(enumerate([" ".join(sentences), *sentences]))), toxicity_model
+    )
     whole, *parts = (score for _, score in rows_of(scores))
     assert 1 - whole == pytest.approx(np.prod(1 - np.array(parts)))
 
 
 def test_the_offending_sentence_is_located_even_in_an_unseen_form(spark, toxicity_model):
-    texts = [(1, "Ka lo mi. Élo dunderheaded ta!\nSu ta vo."), (2, prose(500)), (3, f"{LONG_TEXT}\nNincompoop")]
+    texts = [
+        (1, "Ka lo mi. Élo dunderheaded ta!\nSu ta vo."), (2, prose(500)), (3, f"{LONG_TEXT}\nNincompoop")
+    ]
     found = toxicity.offending_sentences(documents(spark, texts), toxicity_model)
     assert rows_of(found, "doc_id", "sentence") == [(1, " Élo dunderheaded ta!"), (3, "Nincompoop")]
 
@@ -117,6 +128,10 @@ def test_toxicity_of_odd_rows(spark, toxicity_model):
 
 def test_without_labels_nothing_with_words_is_rejected(spark):
     nothing, no_labels = documents(spark, []), spark.createDataFrame([], LABEL_COLUMNS)
-    judge, guard = quality_classifier.fit_quality_model(nothing, no_labels), toxicity.fit_toxicity_model(nothing, no_labels)
+    judge, guard = quality_classifier.fit_quality_model(
+        nothing, no_labels
+    ), toxicity.fit_toxicity_model(nothing, no_labels)
     for table, expected in ((documents(spark, [(1, "some words"), (2, None)]), [(1,)]), (nothing, [])):
-        assert rows_of(toxicity.drop_toxic(quality_classifier.keep_quality(table, judge), guard), "doc_id") == expected
+        assert rows_of(
+            toxicity.drop_toxic(quality_classifier.keep_quality(table, judge), guard), "doc_id"
+        ) == expected

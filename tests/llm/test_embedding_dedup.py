@@ -79,8 +79,12 @@ def test_no_vectors(spark):
 
 def test_the_plan_describes_every_vector(spark, small_capture):
     report = plans.embedding_near_dedup(spark, small_capture)
-    assert report.dtypes == [("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")]
-    assert rows_of(report, "vec_id") == rows_of(spark.read.parquet(f"{small_capture}/embeddings.parquet"), "vec_id")
+    assert report.dtypes == [
+        ("vec_id", "bigint"), ("n_links", "bigint"), ("component_id", "bigint"), ("kept", "boolean")
+    ]
+    assert rows_of(report, "vec_id") == rows_of(
+        spark.read.parquet(f"{small_capture}/embeddings.parquet"), "vec_id"
+    )
 
 
 @pytest.mark.parametrize("size", [1, 2, 17, 300])

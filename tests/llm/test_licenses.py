@@ -37,11 +37,17 @@ def test_headers_beat_the_nearest_licence_file_which_beats_those_above(spark):
         "app/main.py": (prose(1), "MIT", "inherited", root),
         "/app//deep/er/still.py": (None, "MIT", "inherited", root),
         "app/license.py": ("def check_license(key): return key", "MIT", "inherited", root),
-        "app/own.py": (commented(wording("Apache-2.0")) + prose(2, 900), "Apache-2.0", "header", "app/own.py"),
+        "app/own.py": (
+            commented(wording("Apache-2.0")) + prose(2, 900), "Apache-2.0", "header", "app/own.py"
+        ),
         "app/own.c": (f"/* {wording('GPL-2.0')} */ {prose(3, 900)}", "GPL-2.0", "header", "app/own.c"),
-        "app/tag.rs": ("// SPDX-License-Identifier: LGPL-2.1\nfn main() {}", "LGPL-2.1", "header", "app/tag.rs"),
+        "app/tag.rs": (
+            "// SPDX-License-Identifier: LGPL-2.1\nfn main() {}", "LGPL-2.1", "header", "app/tag.rs"
+        ),
         "app/docs/LICENSE.md": ("Ask us for a license.", "MIT", "inherited", root),
-        vendored: (f"All rights reserved.\n\n{wording('BSD-3-Clause')}", "BSD-3-Clause", "license_file", vendored),
+        vendored: (
+            f"All rights reserved.\n\n{wording('BSD-3-Clause')}", "BSD-3-Clause", "license_file", vendored
+        ),
         "app/vendor/zip/src/zip.c": ("", "BSD-3-Clause", "inherited", vendored),
         "app/vendor/zipper/other.c": ("", "MIT", "inherited", root),
         "application/main.py": (prose(4), None, None, None),
@@ -50,7 +56,9 @@ def test_headers_beat_the_nearest_licence_file_which_beats_those_above(spark):
     }
     files = spark.createDataFrame([(1, path, row[0]) for path, row in expected.items()], FILE_COLUMNS)
     scanned = scan_licenses(with_clashes(files))
-    found = {path: tuple(rest) for path, *rest in rows_of(scanned, "path", "license", "origin", "license_path")}
+    found = {
+        path: tuple(rest) for path, *rest in rows_of(scanned, "path", "license", "origin", "license_path")
+    }
     assert found == {path: row[1:] for path, row in expected.items()}
 
 
@@ -61,13 +69,17 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     def vector(text):
         counts = Counter(re.findall(r"\w+", text.lower()))
         holders = {term: max(sum(term in other.split() for other in texts), 1) for term in counts}
-        weights = {term: (1 + math.log(counts[term])) * (1 + math.log(5 / (1 + holders[term]))) for term in counts}
+        weights = {
+            term: (1 + math.log(counts[term])) * (1 + math.log(5 / (1 + holders[term]))) for term in counts
+        }
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
     cosine = sum(weight * vector(template).get(term, 0) for term, weight in vector(texts[0]).items())
     files = spark.createDataFrame([(n, f"{n}.txt", text) for n, text in enumerate(texts)], FILE_COLUMNS)
     templates = [Template("Tide-B", template), Template("Tide-A", template)]
-    found = rows_of(scan_licenses(files, templates, min_similarity=0.1).dropna(), "doc_id", "license", "similarity")
+    found = rows_of(
+        scan_licenses(files, templates, min_similarity=0.1).dropna(), "doc_id", "license", "similarity"
+    )
     assert found == [(0, "Tide-A", pytest.approx(cosine))]
 
 
@@ -83,7 +95,9 @@ def test_every_notice_in_the_corpus_is_found_and_nothing_else(spark, medium_capt
 @pytest.mark.parametrize("rows", [ODD_ROWS, []], ids=["odd", "empty"])
 def test_every_row_gets_a_result(spark, rows):
     files = spark.createDataFrame([(doc_id, source, text) for doc_id, text, source in rows], FILE_COLUMNS)
-    assert rows_of(scan_licenses(files)) == [(*row, None, None, None, None) for row in rows_of(files, "doc_id", "path")]
+    assert rows_of(scan_licenses(files)) == [
+        (*row, None, None, None, None) for row in rows_of(files, "doc_id", "path")
+    ]
 
 
 def test_a_template_that_no_header_could_match_is_refused(spark):

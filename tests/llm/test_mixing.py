@@ -21,7 +21,9 @@ def plain_targets(sizes):
     full, budget = {}, 1.5 * sum(sizes.values())
     while True:
         rest = [name for name in names if name not in full]
-        shares = {name: (budget - sum(full.values())) * weights[name] / sum(map(weights.get, rest)) for name in rest}
+        shares = {
+            name: (budget - sum(full.values())) * weights[name] / sum(map(weights.get, rest)) for name in rest
+        }
         over = {name: 2 * sizes[name] for name in rest if shares[name] > 2 * sizes[name]}
         if not over:
             return full | shares
@@ -51,11 +53,15 @@ def test_the_plan_meets_its_targets_alike_at_any_width(spark, medium_capture):
 
 
 def test_the_schedule_is_the_queues_in_order_of_finish_time(spark):
-    pick = random.Random(4)
-    rows = [(n, "w " * pick.randint(1, 9), pick.choice(["hot", "hot", "hot", None, "muted", "unlisted"])) for n in range(900)]
-    weights = spark.createDataFrame([("hot", 3.0), (None, 1.0), ("muted", 0.0), ("absent", 9.0)], ["source", "weight"])
+    pick, sources = random.Random(4), ["hot", "hot", "hot", None, "muted", "unlisted"]
+    rows = [(n, "w " * pick.randint(1, 9), pick.choice(sources)) for n in range(900)]
+    weights = spark.createDataFrame(
+        [("hot", 3.0), (None, 1.0), ("muted", 0.0), ("absent", 9.0)], ["source", "weight"]
+    )
     mix = mix_sources(measure(documents(spark, rows)), weights, budget=4000, max_epochs=3)
-    assert rows_of(mix.targets, "source", "target") == [(None, 1000), ("hot", 3000), ("muted", 0), ("unlisted", 0)]
+    assert rows_of(mix.targets, "source", "target") == [
+        (None, 1000), ("hot", 3000), ("muted", 0), ("unlisted", 0)
+    ]
 
     schedule = rows_of(mix.schedule, "position", "finish", "source", "size", "epoch")
     assert [row[0] for row in schedule] == [0, *accumulate(row[3] for row in schedule[:-1])]

@@ -61,7 +61,12 @@ def test_each_piece_gets_the_tightest_gap_and_the_loser_of_a_conflict_the_next(s
 
 @pytest.mark.parametrize(
     "lengths",
-    [[51] * 40, [100] * 5 + [34] * 12, [1] * 3000 + [55] * 20, random.Random(1).choices(range(1, 101), k=500)],
+    [
+        [51] * 40,
+        [100] * 5 + [34] * 12,
+        [1] * 3000 + [55] * 20,
+        random.Random(1).choices(range(1, 101), k=500),
+    ],
     ids=["over half", "thirds", "mostly tiny", "uniform"],
 )
 def test_hard_mixes_come_close_to_sequential_best_fit(spark, lengths):
@@ -70,7 +75,8 @@ def test_hard_mixes_come_close_to_sequential_best_fit(spark, lengths):
 
 def test_odd_rows_can_be_read_back_from_their_sequences(spark):
     packed = pack_documents(with_clashes(documents(spark, ODD_ROWS)), word_encoding(), capacity=256)
-    sequences = {number: (ids_in(ids), list(zip(*marks))) for number, ids, *marks in rows_of(assemble_sequences(packed))}
+    assembled = rows_of(assemble_sequences(packed))
+    sequences = {number: (ids_in(ids), list(zip(*marks))) for number, ids, *marks in assembled}
     found = []
     for *place, length, sequence_id, offset in rows_of(packed.drop("token_ids")):
         ids, marks = sequences[sequence_id]

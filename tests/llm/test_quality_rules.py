@@ -25,7 +25,9 @@ def test_the_plan_matches_its_sql(spark, medium_capture):
 def test_the_plan_matches_its_sql_on_odd_texts(spark, tmp_path):
     numbered = [(number, text) for number, (_, text, _) in enumerate(ODD_ROWS)]
     documents(spark, numbered).write.parquet(str(tmp_path / "documents.parquet"))
-    assert_matches_sql(plans.quality_rule_ledger(spark, str(tmp_path)), plans.QUALITY_RULE_LEDGER_SQL, str(tmp_path))
+    assert_matches_sql(
+        plans.quality_rule_ledger(spark, str(tmp_path)), plans.QUALITY_RULE_LEDGER_SQL, str(tmp_path)
+    )
 
 
 def test_measurements_by_hand(spark):

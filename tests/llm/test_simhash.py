@@ -11,7 +11,12 @@ from tests.helpers import in_order, rows_of, stored_rows
 from tests.llm.samples import ODD_ROWS, documents, least_reachable, prose, with_clashes, words_of
 from wordtide.llm import plans
 from wordtide.llm.components import connected_components
-from wordtide.llm.simhash import PivotTable, drop_near_duplicates, fingerprint_components, near_duplicate_groups
+from wordtide.llm.simhash import (
+    PivotTable,
+    drop_near_duplicates,
+    fingerprint_components,
+    near_duplicate_groups,
+)
 from wordtide.session import settings
 
 MANY_TASKS = {
@@ -40,7 +45,9 @@ def plain_report(rows):
     for (doc_id, *_), group in zip(rows, groups):
         if doc_id is not None:
             firsts[group] = min(doc_id, firsts.get(group, doc_id))
-    return in_order((row[0], f"{bits:016x}", firsts.get(group)) for row, bits, group in zip(rows, fingerprints, groups))
+    return in_order(
+        (row[0], f"{bits:016x}", firsts.get(group)) for row, bits, group in zip(rows, fingerprints, groups)
+    )
 
 
 def test_the_plan_matches_brute_force(spark, medium_capture):
@@ -50,7 +57,9 @@ def test_the_plan_matches_brute_force(spark, medium_capture):
 
 def test_odd_rows_match_brute_force(spark):
     groups = near_duplicate_groups(with_clashes(documents(spark, ODD_ROWS)))
-    assert rows_of(groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))) == plain_report(ODD_ROWS)
+    assert rows_of(
+        groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+    ) == plain_report(ODD_ROWS)
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
@@ -58,7 +67,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     table = with_clashes(documents(spark, [*ODD_ROWS, (21, text), (20, text.upper() + " and more")]))
     kept = drop_near_duplicates(table)
     assert kept.dtypes == table.dtypes
-    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [None, -(2**63), 1, 4, 5, 6, 7, 8, 8, 20, 2**63 - 1]
+    assert [doc_id for (doc_id,) in rows_of(kept, "doc_id")] == [
+        None, -(2**63), 1, 4, 5, 6, 7, 8, 8, 20, 2**63 - 1
+    ]
 
 
 def test_no_documents(spark):

@@ -24,7 +24,9 @@ TEXTS = strategies.lists(strategies.sampled_from(AWKWARD_PIECES) | strategies.te
 @hypothesis_settings(max_examples=300, deadline=None, database=None, derandomize=True)
 def test_encoding_word_by_word_changes_no_id(texts):
     ids, ends = word_encoding().encode(pa.array(texts, pa.string()))
-    assert [part.tolist() for part in np.split(ids, ends)[:-1]] == [plain_ids(word_encoding(), text) for text in texts]
+    assert [
+        part.tolist() for part in np.split(ids, ends)[:-1]
+    ] == [plain_ids(word_encoding(), text) for text in texts]
 
 
 def test_words_are_still_encoded_when_the_memo_is_full(monkeypatch):
@@ -39,7 +41,9 @@ def test_a_tokenizer_that_keeps_spaces_cannot_be_run_word_by_word():
 
 
 def test_the_plan_matches_the_plain_tokenizer(spark, small_capture):
-    stored = sorted((row.doc_id, plain_ids(word_encoding(), row.text)) for row in stored_rows(small_capture, "documents"))
+    stored = sorted(
+        (row.doc_id, plain_ids(word_encoding(), row.text)) for row in stored_rows(small_capture, "documents")
+    )
     starts = accumulate((len(ids) for _, ids in stored), initial=0)
     expected = [(doc_id, start, len(ids), checksum(ids)) for (doc_id, ids), start in zip(stored, starts)]
     assert rows_of(plans.token_id_files(spark, small_capture)) == expected
@@ -52,7 +56,9 @@ def test_the_plan_matches_the_plain_tokenizer(spark, small_capture):
 def test_odd_rows_make_the_round_trip(spark, tmp_path, file_name, end_id, ignores_spacing, length, id_type):
     encoding, folder = Encoding.named(file_name, end_id, ignores_spacing), tmp_path / "token files"
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        manifest = rows_of(write_token_files(with_clashes(documents(spark, ODD_ROWS)), str(folder), encoding, length))
+        manifest = rows_of(
+            write_token_files(with_clashes(documents(spark, ODD_ROWS)), str(folder), encoding, length)
+        )
     found = rows_of(read_token_files(spark, str(folder)), "start", "doc_id", "token_ids")
     expected = in_order((doc_id, plain_ids(encoding, text)) for doc_id, text, _ in ODD_ROWS)
     assert in_order((doc_id, ids_in(ids)) for _, doc_id, ids in found) == expected
@@ -68,11 +74,15 @@ def test_odd_rows_make_the_round_trip(spark, tmp_path, file_name, end_id, ignore
         for index in (0, sequences // 2, sequences - 1):
             ids, mask = stored[index]
             assert len(ids) == len(mask) == length and not ids.flags.owndata
-            assert ids[mask.to_pylist()].tolist() == stream[first_token : first_token + size][index * length :][:length]
+            assert ids[mask.to_pylist()].tolist() == stream[
+                first_token : first_token + size
+            ][index * length :][:length]
 
 
 def test_a_document_may_span_several_record_batches(spark, tmp_path):
-    write_token_files(documents(spark, [(1, "a"), (2, "b " * 2_200_000), (3, "c")]), str(tmp_path), word_encoding())
+    write_token_files(
+        documents(spark, [(1, "a"), (2, "b " * 2_200_000), (3, "c")]), str(tmp_path), word_encoding()
+    )
     found = rows_of(read_token_files(spark, str(tmp_path)))
     assert [row[:2] for row in found] == [(1, 0), (2, 2), (3, 2_200_003)]
     assert ids_in(found[1][2]) == plain_ids(word_encoding(), "b")[:1] * 2_200_000 + [1]

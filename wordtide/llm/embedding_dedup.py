@@ -73,15 +73,13 @@ def near_duplicate_vectors(
     vector = F.col("embedding").cast("array<double>")
     digest = F.when(_is_usable(vector), F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector)))
     rows = embeddings.select("vec_id", vector.alias("vector"), digest.alias("digest"))
-    merged = rows.where(_is_usable(F.col("vector"))).groupBy("digest")
-    distinct = merged.agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first"))
-    nodes = materialize(distinct.withColumns({"node": F.monotonically_increasing_id(), "width": F.size("vector")}), "vectors")
+    nodes = _distinct_vectors(rows.where(_is_usable(F.col("vector"))))
 
     (numbers,) = nodes.agg(F.zeroifnull(F.sum("width"))).first()
     shards = max(MIN_SHARDS, math.ceil(numbers / shard_numbers))
     search = partial(_meet, threshold, target_recall, first_beam)
-    met = map_groups(_seat_shards(_build_graphs(nodes, shards), shards), ["meeting", "width"], search, _MEETING_COLUMNS)
-    found = materialize(met, "matches")
+    seated = _seat_shards(_build_graphs(nodes, shards), shards)
+    found = materialize(map_groups(seated, ["meeting", "width"], search, _MEETING_COLUMNS), "matches")
 
     described = _describe_nodes(nodes, found.where(F.col("node").isNotNull()))
     component = F.when(F.col("digest").isNull(), F.col("vec_id")).otherwise(F.col("component_id"))
@@ -103,9 +101,20 @@ def _is_usable(vector: Column) -> Column:
     return (largest > 0) & (largest < math.inf) & (F.size(F.array_compact(vector)) == F.size(vector))
 
 
+def _distinct_vectors(rows: DataFrame) -> DataFrame:
+    """A stored ``node`` for each distinct vector, with its ``copies`` and the ``first`` of their ids."""
+    distinct = rows.groupBy("digest").agg(
+        F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first")
+    )
+    numbered = distinct.withColumns({"node": F.monotonically_increasing_id(), "width": F.size("vector")})
+    return materialize(numbered, "vectors")
+
+
 def _build_graphs(nodes: DataFrame, shards: int) -> DataFrame:
     order = F.xxhash64("digest")
-    dealt = nodes.select(F.pmod(order, shards).alias("shard"), "width", "node", "copies", "vector", order.alias("order"))
+    shard = F.pmod(order, shards).alias("shard")
+    dealt = nodes.select(shard, "width", "node", "copies", "vector", order.alias("order"))
+    # With more tasks than shards, few shards have to share one.
     gathered = dealt.repartition(4 * shards, "shard", "width")
     return materialize(map_groups(gathered, ["shard", "width"], _build, _GRAPH_COLUMNS), "graphs")
 
@@ -131,8 +140,8 @@ def _describe_nodes(nodes: DataFrame, matches: DataFrame) -> DataFrame:
     counts = matches.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     linked = nodes.join(counts.join(connected_components(matches), "node"), "node", "left")
     n_links = F.zeroifnull("n_links") + F.col("copies") - 1
-    grouped = linked.select("digest", "first", n_links.alias("n_links"), F.coalesce("component", "node").alias("group"))
-    grouped = materialize(grouped, "groups")
+    group = F.coalesce("component", "node").alias("group")
+    grouped = materialize(linked.select("digest", "first", n_links.alias("n_links"), group), "groups")
     return look_up(grouped, grouped.groupBy("group").agg(F.min("first").alias("component_id")), ["group"])
 
 
@@ -143,7 +152,7 @@ def _unit_vectors(rows: pa.Table) -> np.ndarray:
 
 
 def _build(shard: pa.Table) -> pa.Table:
-    """Give each vector its ``slot``, that of its ``anchor`` and those of its neighbours, bottom layer first."""
+    """Give each vector its ``slot``, that of its ``anchor`` and its neighbours', bottom layer first."""
     shard = shard.sort_by("order").drop_columns("order")
     graph, slots = Graph.build(_unit_vectors(shard).astype(np.float32)), range(len(shard))
     lists = [[links[slot] for links in reversed(graph.layers) if slot < len(links)] for slot in slots]

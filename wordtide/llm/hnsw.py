@@ -188,7 +188,8 @@ class Graph:
 
     def _diverse(self, owners: np.ndarray, candidates: np.ndarray, count: int) -> np.ndarray:
         """Up to ``count`` candidates, nearest first, skipping any that is nearer to a chosen one."""
-        cosines = np.where(candidates == owners[:, None], -np.inf, self._cosines(self.vectors[owners], candidates))
+        cosines = self._cosines(self.vectors[owners], candidates)
+        cosines[candidates == owners[:, None]] = -np.inf
         order = np.argsort(-cosines, axis=1)
         candidates, cosines = (np.take_along_axis(values, order, axis=1) for values in (candidates, cosines))
         points = self.vectors.take(candidates, axis=0)

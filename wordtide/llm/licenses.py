@@ -120,7 +120,8 @@ def _inverse_frequencies(files: DataFrame, total: int) -> DataFrame:
 def _unit_vectors(texts: DataFrame, idf: DataFrame) -> DataFrame:
     """A row with a ``weight`` for each ``term`` of each ``passage``, which the other columns identify."""
     keys = [name for name in texts.columns if name != "passage"]
-    counts = texts.select(*keys, F.explode(_terms(F.col("passage"))).alias("term")).groupBy(*keys, "term").count()
+    terms = texts.select(*keys, F.explode(_terms(F.col("passage"))).alias("term"))
+    counts = terms.groupBy(*keys, "term").count()
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(1.0))
     length = F.sqrt(F.sum(weight * weight).over(Window.partitionBy(*keys)))
     return counts.join(idf, "term", "left").select(*keys, "term", (weight / length).alias("weight"))
@@ -151,4 +152,5 @@ def _inheritance(listing: DataFrame, judged: DataFrame) -> DataFrame:
     directories = listing.select("directory").dropna().distinct()
     depths = directories.withColumn("depth", F.explode(F.sequence(F.lit(0), F.size("directory"))))
     reached = depths.withColumn("ancestor", F.slice("directory", 1, F.col("depth"))).join(best, "ancestor")
-    return materialize(reached.groupBy("directory").agg(F.max_by("offer", "depth").alias("inherited")), "inherited")
+    nearest = reached.groupBy("directory").agg(F.max_by("offer", "depth").alias("inherited"))
+    return materialize(nearest, "inherited")

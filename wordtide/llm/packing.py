@@ -39,13 +39,14 @@ def cut_pieces(documents: DataFrame, encoding: Encoding, capacity: int = CAPACIT
     encoded = documents.select("doc_id", encoding.token_ids(F.col("text")).alias("ids"))
     total = (F.octet_length("ids") / ID_BYTES).cast("long")
     starts = F.posexplode(F.sequence(F.lit(0), total - 1, F.lit(capacity))).alias("piece", "start")
+    first_byte = (F.col("start") * ID_BYTES + 1).cast("int")
     pieces = encoded.select("*", starts).select(
         F.monotonically_increasing_id().alias("piece_id"),
         "doc_id",
         "piece",
         "start",
         F.least(total - F.col("start"), F.lit(capacity)).alias("length"),
-        F.substring("ids", (F.col("start") * ID_BYTES + 1).cast("int"), capacity * ID_BYTES).alias("token_ids"),
+        F.substring("ids", first_byte, capacity * ID_BYTES).alias("token_ids"),
     )
     return materialize(pieces, "pieces")
 
@@ -58,9 +59,7 @@ def best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     _check(capacity)
     spark = pieces.sparkSession
-    state = pieces.select(
-        F.lit(True).alias("is_piece"), F.col("piece_id").cast("long").alias("id"), F.col("length").alias("size")
-    )
+    state = pieces.selectExpr("true AS is_piece", "bigint(piece_id) AS id", "length AS size")
     placed = spark.createDataFrame([], "sequence_id long, piece_id long, length long").limit(0)
     sequences = 0
     while (census := _Census.of(state, capacity)).pieces.any():
@@ -71,7 +70,8 @@ def best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         placed = placed.union(stored.select("id", F.inline("taken")))
         state, sequences = stored.drop("taken").where(F.col("size") > 0), sequences + opened
     before = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "piece_id")
-    return placed.select("piece_id", "sequence_id", (F.sum("length").over(before) - F.col("length")).alias("offset"))
+    offset = F.sum("length").over(before) - F.col("length")
+    return placed.select("piece_id", "sequence_id", offset.alias("offset"))
 
 
 def pack_documents(documents: DataFrame, encoding: Encoding, capacity: int = CAPACITY) -> DataFrame:
@@ -82,10 +82,12 @@ def pack_documents(documents: DataFrame, encoding: Encoding, capacity: int = CAP
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """Each ``sequence_id`` with its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id"))).alias("parts")
-    token_ids = F.expr("listagg(token_ids) WITHIN GROUP (ORDER BY offset)").alias("token_ids")
-    sequences = packed.groupBy("sequence_id").agg(token_ids, parts)
-    return sequences.selectExpr("sequence_id", "token_ids", "parts.doc_id AS doc_ids", "parts.offset AS offsets")
+    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id")))
+    return packed.groupBy("sequence_id").agg(
+        F.expr("listagg(token_ids) WITHIN GROUP (ORDER BY offset)").alias("token_ids"),
+        parts["doc_id"].alias("doc_ids"),
+        parts["offset"].alias("offsets"),
+    )
 
 
 @dataclass(frozen=True)
@@ -152,7 +154,8 @@ def _update(matched: DataFrame) -> DataFrame:
         F.when(is_taken, -F.col("size")).otherwise(F.col("size")).alias("change"),
         F.when(is_taken, F.struct("id", "size")).alias("piece"),
     )
-    return changes.groupBy("is_piece", "id").agg(F.sum("change").alias("size"), F.collect_list("piece").alias("taken"))
+    entries = changes.groupBy("is_piece", "id")
+    return entries.agg(F.sum("change").alias("size"), F.collect_list("piece").alias("taken"))
 
 
 def _check(capacity: int) -> None:

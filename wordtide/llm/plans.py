@@ -57,7 +57,8 @@ WITH texts AS (
         list(word) OVER (in_text ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS five
     FROM placed WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
 ), repeated AS (
-    SELECT doc_id, place FROM windows WHERE len(five) = 5 QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1
+    SELECT doc_id, place FROM windows WHERE len(five) = 5
+    QUALIFY count(*) OVER (PARTITION BY doc_id, five) > 1
 ), measured AS (
     SELECT doc_id, len(words) AS n_words,
         length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
@@ -129,7 +130,8 @@ WITH hashed AS (
 )
 SELECT page_id, strlen(body) AS payload_bytes,
     array_to_string(
-        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || substr(bits, n, 5))::INT] FOR n IN range(1, 160, 5)], ''
+        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[1 + ('0b' || substr(bits, n, 5))::INT]
+         FOR n IN range(1, 160, 5)], ''
     ) AS payload_digest,
     if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
 FROM grouped

@@ -112,7 +112,8 @@ def apply_policy(ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
     """The ledger with ``kept``, the names of the ``failed_rules`` and the ``policy`` version."""
     names = (F.when(_has(policy.failures(), rule), rule.name) for rule in policy.rules)
     failed = F.array_compact(F.array(*names).cast("array<string>"))
-    return ledger.withColumns({"kept": policy.keeps(), "failed_rules": failed, "policy": F.lit(policy.version)})
+    verdict = {"kept": policy.keeps(), "failed_rules": failed, "policy": F.lit(policy.version)}
+    return ledger.withColumns(verdict)
 
 
 def ablations(ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
@@ -122,8 +123,8 @@ def ablations(ledger: DataFrame, policy: Policy = PROSE_POLICY) -> DataFrame:
     so they would stay without it. ``implied_bits`` are the failures that always come with it: if
     they hold another rule, this one is redundant. They are null for a rule that nothing fails.
     """
-    entries = (F.struct(F.lit(rule.name).alias("rule"), F.lit(rule.bit).alias("bit")) for rule in policy.rules)
-    patterns = _tally(ledger, failures=policy.failures()).select("*", F.inline(F.array(*entries)))
+    entries = F.array(*(F.struct(F.lit(rule.name), F.lit(rule.bit)) for rule in policy.rules))
+    patterns = _tally(ledger, failures=policy.failures()).select("*", F.inline(entries).alias("rule", "bit"))
     fails = F.bit_get("failures", "bit") == 1
     alone = fails & (F.bit_count("failures") == 1)
     return patterns.groupBy("rule", "bit").agg(

@@ -197,7 +197,8 @@ def _sweep(table: PivotTable, meetings: np.ndarray, values: np.ndarray) -> tuple
         if not len(lower):
             break
         pairs = lower[leaders[lower] != leaders[lower + shift]]
-        survivors = pairs[np.abs(distances[pairs] - distances[pairs + shift]).max(axis=1) <= table.max_distance]
+        lower_bounds = np.abs(distances[pairs] - distances[pairs + shift]).max(axis=1)
+        survivors = pairs[lower_bounds <= table.max_distance]
         near = survivors[np.bitwise_count(bits[survivors] ^ bits[survivors + shift]) <= table.max_distance]
         leaders = unite(leaders, near, near + shift)
     led = np.flatnonzero(leaders != np.arange(len(bits)))

@@ -41,10 +41,9 @@ def write_token_files(
     if sequence_length < 1:
         raise ValueError("sequence_length must be at least 1")
     spark = documents.sparkSession
-    # The last key lets the ranges divide even a large group of identical rows.
-    texts = documents.select(
-        F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"), F.spark_partition_id().alias("origin")
-    )
+    # The origin lets the ranges divide even a large group of identical rows.
+    tie, origin = F.xxhash64("text").alias("tie"), F.spark_partition_id().alias("origin")
+    texts = documents.select(F.col("doc_id").cast("long"), "text", tie, origin)
     order = F.asc_nulls_last("doc_id"), "tie"
     ranged = texts.repartitionByRange(*order, "origin").sortWithinPartitions(*order)
     write = partial(_write_file, claim_folder(spark, folder), encoding, sequence_length)

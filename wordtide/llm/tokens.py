@@ -112,7 +112,8 @@ class _WordEncoder(_TextEncoder):
             encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoded.ids, np.int64))
             counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-        return pa.ListArray.from_arrays(np.append(0, np.cumsum(joined(counts))), joined(ids).astype(np.uint32))
+        offsets = np.append(0, np.cumsum(joined(counts)))
+        return pa.ListArray.from_arrays(offsets, joined(ids).astype(np.uint32))
 
 
 @lru_cache(maxsize=2)

@@ -126,7 +126,9 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
     return documents.where(model.score(F.col("text")) < threshold)
 
 
-def offending_sentences(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def offending_sentences(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The ``doc_id``, ``sentence_no``, ``sentence`` and ``score`` of those that reach ``threshold``.
 
     Sentences are numbered from 0 and keep their white space, so together they make up the text.
@@ -184,7 +186,8 @@ def _count_features(batches: Batches) -> Batches:
             words = _lowered_words(batch["text"][part])
             spellings, owners, keys = _features(words)
             used = pd.DataFrame({"row": words.rows, "spelling": spellings}).drop_duplicates()
-            pairs = used.merge(pd.DataFrame({"spelling": owners, "key": keys})).drop_duplicates(["row", "key"])
+            features = pd.DataFrame({"spelling": owners, "key": keys})
+            pairs = used.merge(features).drop_duplicates(["row", "key"])
             marks = pd.Series(batch["label"][part].to_numpy()[pairs["row"]], pairs["key"], np.int64)
             counts = marks.groupby("key", sort=False).agg(texts="size", toxic="sum")
             yield pa.RecordBatch.from_pandas(counts.reset_index())
