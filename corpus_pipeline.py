@@ -69,7 +69,8 @@ def main() -> None:
     parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
     parser.add_argument("output", help="new folder for the sequences")
     arguments = parser.parse_args()
-    assemble_sequences(run(build_session("corpus-pipeline"), arguments.corpus)).write.parquet(arguments.output)
+    pieces = run(build_session("corpus-pipeline"), arguments.corpus)
+    assemble_sequences(pieces).write.parquet(arguments.output)
 
 
 if __name__ == "__main__":
