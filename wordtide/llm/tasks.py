@@ -1,6 +1,7 @@
 """Running this package's array code inside Spark tasks."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from functools import cache
@@ -78,7 +79,7 @@ def _ship_library(context: SparkContext) -> None:
         for name, source in _modules(files("wordtide"), "wordtide"):
             bundle.writestr(name, source.read_bytes())
     spark = SparkSession.active()
-    target = Location(spark, f"{ScratchFolder(spark, 'code').path}/wordtide-modules.zip")
+    target = Location(spark, f"{ScratchFolder(spark, 'code').path}/wordtide-{uuid.uuid4().hex}.zip")
     target.make_file(content.getvalue())
     context.addPyFile(target.uri())
 
