@@ -19,7 +19,7 @@ from wordtide.llm.quality_classifier import keep_quality
 from wordtide.llm.simhash import drop_near_duplicates
 from wordtide.llm.toxicity import drop_toxic
 from wordtide.session import build_session
-from wordtide.storage import materialize
+from wordtide.storage import ScratchFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +58,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the corpus's documents, writing each result as Parquet for the next to read."""
-    docs = Corpus(spark, sf_dir).spread("documents")
+    docs, previous = Corpus(spark, sf_dir).spread("documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = ScratchFolder(spark, name)
+        stage(spark, docs, sf_dir).write.parquet(f"{folder.path}/rows")
+        if previous is not None:
+            previous.discard()
+        docs, previous = spark.read.parquet(f"{folder.path}/rows"), folder
     return docs
 
 
