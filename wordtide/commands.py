@@ -2,6 +2,7 @@
 
 import hashlib
 from argparse import Namespace
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import UTC, datetime
 
@@ -87,7 +88,7 @@ def publish_feed(spark: SparkSession, args: Namespace) -> StreamingQuery:
 
 def publish_socket(spark: SparkSession, args: Namespace) -> StreamingQuery:
     """Publish socket lines to a topic."""
-    lines = _socket_lines(spark, args)
+    lines = _socket_lines(spark, args, watch_numbered_lines)
     return start_publish(lines, _topic(args, args.topic), _checkpoint(spark, args), "line_id")
 
 
@@ -106,9 +107,9 @@ def plan(spark: SparkSession, args: Namespace) -> None:
         result.write.parquet(args.output)
 
 
-def _socket_lines(spark: SparkSession, args: Namespace) -> DataFrame:
+def _socket_lines(spark: SparkSession, args: Namespace, watch: Callable = watch_text) -> DataFrame:
     if args.lines_from is not None:
-        return watch_numbered_lines(spark, args.lines_from)
+        return watch(spark, args.lines_from)
     chosen = _chosen_checkpoint(args)
     if chosen is not None and Location(spark, chosen).names():
         raise SystemExit("a socket cannot be resumed; give a new --output and --checkpoint")

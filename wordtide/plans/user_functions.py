@@ -1,7 +1,7 @@
 """Counting and reducing with a caller's own splitters, mappings, keys and rules."""
 
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -147,20 +147,14 @@ GROUP BY ALL
 """
 
 
-def _smooth(so_far: float, length: float) -> float:
-    return 0.9 * so_far + 0.1 * length
-
-
-def left_to_right_reduce(
-    spark: SparkSession, data_dir: str, rule: Callable[[float, float], float] = _smooth
-) -> DataFrame:
+def left_to_right_reduce(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each connection's smoothed line length, after every line and over each minute alone.
 
     The rule cannot be regrouped, so each connection's lengths are combined strictly in order.
     """
 
-    def combine(earlier: dict, later: dict) -> dict:
-        smoothed = rule(earlier["smoothed"], later["smoothed"])
+    def smooth(earlier: dict, later: dict) -> dict:
+        smoothed = 0.9 * earlier["smoothed"] + 0.1 * later["smoothed"]
         return {"line_id": later["line_id"], "lines": earlier["lines"] + 1, "smoothed": smoothed}
 
     work, has_line = Workspace(spark, "strict-reduce"), F.col("line").isNotNull()
@@ -168,10 +162,10 @@ def left_to_right_reduce(
     value_type = "struct<line_id: bigint, lines: bigint, smoothed: double>"
     one_line = F.struct("line_id", F.lit(1), utf16_length(F.col("line"))).cast(value_type).alias("value")
     replay = Capture(spark, data_dir).replay("socket_lines", *keys, *order, one_line, where=has_line)
-    per_minute, minutes = WindowReduce(keys, order, combine, seconds), ParquetFolder(work.path("minutes"))
+    per_minute, minutes = WindowReduce(keys, order, smooth, seconds), ParquetFolder(work.path("minutes"))
     play(
         [replay],
-        lambda: RunningReduce(keys, order, combine).start(replay.stream, work.output, work.checkpoint),
+        lambda: RunningReduce(keys, order, smooth).start(replay.stream, work.output, work.checkpoint),
         lambda: per_minute.start(replay.with_final_tick(), minutes, work.path("minute-checkpoint")),
     )
 
