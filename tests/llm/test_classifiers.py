@@ -117,6 +117,14 @@ def test_the_offending_sentence_is_located_even_in_an_unseen_form(spark, toxicit
     assert rows_of(found, "doc_id", "sentence") == [(1, " Élo dunderheaded ta!"), (3, "Nincompoop")]
 
 
+def test_a_marker_that_was_only_seen_beside_another_counts_alone(spark):
+    markers = {0: "numbskull. Ka nincompoop", 5: "numbskull"}
+    texts = documents(spark, [(n, f"{prose(n)} {markers.get(n % 10, '')}") for n in range(300)])
+    labels = texts.select("doc_id", (F.col("doc_id") % 5 == 0).alias("toxic"))
+    model = toxicity.fit_toxicity_model(texts, labels)
+    assert model.score_texts(pa.array(["Lo nincompoop mi."]))[0].as_py() > 0.5
+
+
 def test_toxicity_of_odd_rows(spark, toxicity_model):
     table = with_clashes(documents(spark, [*ODD_ROWS, (30, "numbskull")]))
     scores = rows_of(toxicity.score_toxicity(table, toxicity_model))

@@ -38,8 +38,12 @@ MIN_LIFT = 3
 
 STEPS = 300
 LEARNING_RATE = 0.15
-# What a unit of weight costs, in units of log likelihood. It keeps chance markers at zero.
-WEIGHT_COST = 0.5
+# A unit of weight costs this much log likelihood, divided by the strength of its feature's link with
+# the label. That keeps chance markers at zero.
+WEIGHT_COST = 10
+# In each step a toxic text hides this share of its features, so that markers which mostly come
+# together learn to count alone.
+DROPOUT = 0.5
 # The sum of weights at which a sentence offends about as likely as not.
 MIDPOINT = 3.0
 FIRST_WEIGHT = 0.5
@@ -108,11 +112,11 @@ def fit_toxicity_model(
     occurrences are fetched for the fit. Without toxic examples, the model finds nothing toxic.
     """
     sample = materialize(labelled_sample(documents, labels, label, max_examples), "examples")
-    vocabulary = _screen_features(sample, max_features)
+    vocabulary, strengths = _screen_features(sample, max_features)
     bag_type = "sentence_of array<int>, features array<int>"
     bag = map_texts(F.col("text"), partial(_bags, vocabulary), bag_type).alias("bag")
     bags = sample.select(F.xxhash64("text").alias("order"), "label", bag).select("order", "label", "bag.*")
-    weights = _fit_noisy_or(bags.toArrow().sort_by("order"), len(vocabulary.keys))
+    weights = _fit_noisy_or(bags.toArrow().sort_by("order"), WEIGHT_COST / strengths)
     return ToxicityModel(Vocabulary(vocabulary.keys[weights > 0]), weights[weights > 0])
 
 
@@ -167,16 +171,17 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return spellings, np.concatenate(owners), np.concatenate(keys).view(np.int64)
 
 
-def _screen_features(sample: DataFrame, max_features: int) -> Vocabulary:
-    """The features whose presence in a text says most for label 1."""
+def _screen_features(sample: DataFrame, max_features: int) -> tuple[Vocabulary, np.ndarray]:
+    """The features whose presence in a text says most for label 1, and how strongly each does."""
     texts, toxic_texts = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     counted = map_batches(sample, _count_features, "key long, texts long, toxic long")
     totals = counted.groupBy("key").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
     toxic, harmless = F.col("toxic"), F.col("texts") - F.col("toxic")
     lift = (toxic / max(toxic_texts, 1)) / ((harmless + 0.5) / (texts - toxic_texts + 1))
     telling = totals.where((toxic >= MIN_TOXIC_TEXTS) & (lift >= MIN_LIFT))
-    best = telling.orderBy(F.desc(toxic * F.log(lift)), "key").limit(max_features)
-    return Vocabulary(np.sort(best.select("key").toArrow()["key"].to_numpy()))
+    rated = telling.select("key", (toxic * F.log(lift)).alias("strength"))
+    best = rated.orderBy(F.desc("strength"), "key").limit(max_features).toArrow().sort_by("key")
+    return Vocabulary(best["key"].to_numpy()), best["strength"].to_numpy()
 
 
 def _count_features(batches: Batches) -> Batches:
@@ -212,21 +217,23 @@ def _hazard(evidence: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, evidence - MIDPOINT) - np.logaddexp(0, -MIDPOINT)
 
 
-def _fit_noisy_or(bags: pa.Table, width: int) -> np.ndarray:
+def _fit_noisy_or(bags: pa.Table, costs: np.ndarray) -> np.ndarray:
     """Maximize the penalized likelihood of the document labels, by projected Adam steps."""
-    toxic = bags["label"].to_numpy() == 1
+    toxic, width, chance = bags["label"].to_numpy() == 1, len(costs), np.random.default_rng(0)
     features = pc.list_flatten(bags["features"]).to_numpy()
     owners = np.repeat(np.arange(len(bags)), pc.list_value_length(bags["features"]).to_numpy())
     numbers = owners << 32 | pc.list_flatten(bags["sentence_of"]).to_numpy()
     sentences, sentence_of = np.unique(numbers, return_inverse=True)
     rows = sentences >> 32
+    uses, use_of = np.unique(owners << 32 | features, return_inverse=True)
 
     def gradient(weights: np.ndarray, log_leak: float) -> np.ndarray:
-        evidence = np.bincount(sentence_of, weights[features], len(rows))
+        shown = (chance.random(len(uses)) >= DROPOUT)[use_of] | ~toxic[owners]
+        evidence = np.bincount(sentence_of, weights[features] * shown, len(rows))
         totals = np.bincount(rows, _hazard(evidence), len(bags)) + np.exp(log_leak)
         by_total = np.where(toxic, -1 / np.expm1(np.clip(totals, 1e-12, 100)), 1)
         by_evidence = by_total[rows] / (1 + np.exp(MIDPOINT - evidence))
-        by_weight = np.bincount(features, by_evidence[sentence_of], width) + WEIGHT_COST
+        by_weight = np.bincount(features, by_evidence[sentence_of] * shown, width) + costs
         return np.append(by_weight, by_total.sum() * np.exp(log_leak))
 
     values = np.append(np.full(width, FIRST_WEIGHT), np.log(FIRST_LEAK))
