@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,10 +36,15 @@ MODULES = (
 
 
 def all_plans() -> dict[str, Plan]:
-    """Every public function of the plan modules."""
+    """Every plan over a capture."""
+    return plans_in(*MODULES)
+
+
+def plans_in(*modules: ModuleType) -> dict[str, Plan]:
+    """The public functions of some plan modules."""
     return {
         name: function
-        for module in MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
