@@ -73,6 +73,8 @@ def test_the_schedule_is_the_queues_in_order_of_finish_time(spark):
         assert finish == pytest.approx(served[source] / {"hot": 3000, None: 1000}[source])
         assert abs(served["hot"] / 3 - served[None]) <= 9
     assert 4000 - 9 < served.total() <= 4000
+    texts = mix.take(documents(spark, rows), in_order=True).collect()
+    assert [(row.source, len(words_of(row.text))) for row in texts] == [row[2:4] for row in schedule]
 
 
 def test_odd_rows_are_repeated_as_their_usage_says(spark):

@@ -8,6 +8,7 @@ from tests.helpers import rows_of
 from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
 from wordtide.llm import plans
 from wordtide.llm import quality_rules as rules
+from wordtide.llm.__main__ import main
 
 TEXTS = [(1, prose(1, 40)), (2, "too short"), (3, prose(3, 20).upper()), (4, "TOO LOUD"), (5, "spam " * 30)]
 
@@ -30,6 +31,12 @@ def test_the_plan_matches_its_sql_on_odd_texts(spark, tmp_path):
     )
 
 
+def test_the_report_can_be_stored_from_the_command_line(spark, small_capture, tmp_path):
+    main(["quality_rule_ledger", "--data", small_capture, "--output", str(tmp_path / "report")])
+    stored = spark.read.parquet(str(tmp_path / "report"))
+    assert_matches_sql(stored, plans.QUALITY_RULE_LEDGER_SQL, small_capture)
+
+
 def test_measurements_by_hand(spark):
     texts = [(1, "a b c d e x a b c d e"), (2, "z z z z z z"), (3, "é#\n \né#\n \né# \né#"), (4, None)]
     columns = "doc_id n_words word_chars n_symbols n_dup_lines n_repeat_words n_stutters".split()

@@ -42,11 +42,6 @@ def document_key(*content: str) -> Column:
     return F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64(*marks).alias("content"))
 
 
-def take_documents(documents: DataFrame, key: Column, decisions: DataFrame) -> DataFrame:
-    """Each document as often as ``copies`` says in the row of ``decisions`` that has its ``key``.
-
-    All columns are kept. Rows with one key count as one document and are merged before the shuffle.
-    """
-    rows = documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
-    chosen = rows.join(decisions.select("key", "copies"), "key")
-    return chosen.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
+def rows_by_key(documents: DataFrame, key: Column) -> DataFrame:
+    """Each ``key`` with one whole ``row`` that has it. Repeats are merged before the shuffle."""
+    return documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])

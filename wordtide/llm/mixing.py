@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.llm.documents import document_key, take_documents
+from wordtide.llm.documents import document_key, rows_by_key
 from wordtide.llm.tasks import map_texts
 from wordtide.llm.words import Words
 from wordtide.operators.lookup import look_up
@@ -37,17 +37,19 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Every document with its source's figures, its ``copies`` and the size they have ``taken``."""
-        counted = self.sized.join(self._copies(), "key", "left").fillna(0, ["copies"])
+        copies = self.schedule.groupBy("key").agg(F.count("*").alias("copies"))
+        counted = self.sized.join(copies, "key", "left").fillna(0, ["copies"])
         taken = (F.col("size") * F.col("copies")).alias("taken")
         described = look_up(counted, self.targets, ["source"])
         return described.select("key.doc_id", "size", "source_size", "target", taken, "source", "copies")
 
-    def take(self, documents: DataFrame) -> DataFrame:
-        """The documents that were measured, with all their columns, as often as each is taken."""
-        return take_documents(documents, _key(), self._copies())
+    def take(self, documents: DataFrame, in_order: bool = False) -> DataFrame:
+        """The documents that were measured, with all their columns, as often as each is taken.
 
-    def _copies(self) -> DataFrame:
-        return self.schedule.groupBy("key").agg(F.count("*").alias("copies"))
+        ``in_order`` sorts them as they are scheduled, at the price of one more shuffle of the texts.
+        """
+        taken = rows_by_key(documents, _key()).join(self.schedule, "key")
+        return (taken.orderBy("position") if in_order else taken).select("row.*")
 
 
 def word_count(text: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wordtide.llm.components import STAR_COLUMNS, connected_components, stars, unite
-from wordtide.llm.documents import document_key, take_documents
+from wordtide.llm.documents import document_key, rows_by_key
 from wordtide.llm.tasks import Batches, joined, map_batches, map_texts
 from wordtide.llm.words import as_bytes
 from wordtide.operators.lookup import look_up
@@ -107,9 +107,9 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each group, with all its columns: that with the least id, nulls last."""
     key = document_key("text")
-    winners = _grouped(documents, key, shingle_words, max_distance).groupBy("group")
-    decisions = winners.agg(F.min("key").alias("key")).select("key", F.lit(1).alias("copies"))
-    return take_documents(documents, key, materialize(decisions, "winners"))
+    groups = _grouped(documents, key, shingle_words, max_distance).groupBy("group")
+    winners = materialize(groups.agg(F.min("key").alias("key")).select("key"), "winners")
+    return rows_by_key(documents, key).join(winners, "key").select("row.*")
 
 
 def fingerprint_components(
