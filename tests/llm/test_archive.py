@@ -6,6 +6,8 @@ import hashlib
 import zlib
 from datetime import UTC, datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -70,7 +72,9 @@ def test_foreign_records_come_back_byte_for_byte_with_each_payload_stored_once(s
 
     manifest = write_warc(archive.records(), str(tmp_path / "the export"))
     files = [tmp_path / "the export" / name for (name,) in rows_of(manifest, "file")]
-    assert sorted(member for path in files for member in gzip_members(path.read_bytes())) == sorted(records * 4)
+    assert sorted(
+        member for path in files for member in gzip_members(path.read_bytes())
+    ) == sorted(records * 4)
 
 
 def test_revisits_name_their_response_and_small_payloads_are_always_responses(spark, tmp_path):
@@ -78,8 +82,12 @@ def test_revisits_name_their_response_and_small_payloads_are_always_responses(sp
     pages = [*PAGES[:5], PAGES[0], (None, "http://c.example/", "<p>é</p>")]
     archive.add_pages(spark.createDataFrame(pages, PAGE_COLUMNS), FETCHED_AT, min_revisit_bytes=1)
     names = "Page-ID WARC-Type WARC-Record-ID WARC-Refers-To WARC-Payload-Digest WARC-Target-URI".split()
-    found = rows_of(archive.records().select(*(field(F.col("header"), name).alias(name) for name in names), "payload"))
-    kinds = {None: "revisit", "-1": "response", "3": "revisit", "5": "revisit", "6": "response", "7": "response"}
+    found = rows_of(
+        archive.records().select(*(field(F.col("header"), name).alias(name) for name in names), "payload")
+    )
+    kinds = {
+        None: "revisit", "-1": "response", "3": "revisit", "5": "revisit", "6": "response", "7": "response"
+    }
     assert [row[:2] for row in found] == list(kinds.items())
     assert len({row[2] for row in found}) == len(found)
 
@@ -91,12 +99,25 @@ def test_revisits_name_their_response_and_small_payloads_are_always_responses(sp
 
 @pytest.mark.parametrize("stored", [[b"changed"], []], ids=["changed", "lost"])
 def test_a_damaged_archive_fails_loudly(spark, tmp_path, stored):
-    address = hashlib.sha256(b"original").digest()
-    spark.createDataFrame([(b"h", address)], "header binary, address binary").write.parquet(f"{tmp_path}/headers")
-    payloads = spark.createDataFrame([(address, data) for data in stored], "address binary, payload binary")
-    payloads.write.parquet(f"{tmp_path}/payloads")
+    archive = ContentArchive(spark, str(tmp_path))
+    archive.add_records(spark.createDataFrame([(b"h", b"original")], "header binary, payload binary"))
+    (path,) = tmp_path.glob("payloads*/*.parquet")
+    table = pq.read_table(path)[: len(stored)]
+    pq.write_table(table.set_column(1, "payload", pa.array(stored, pa.binary())), path)
+    path.with_name(f".{path.name}.crc").unlink()
     with pytest.raises(PySparkException, match="lost or changed"):
-        ContentArchive(spark, str(tmp_path)).records().collect()
+        archive.records().collect()
+
+
+def test_payloads_are_shuffled_only_if_very_many_records_share_them(spark, tmp_path, monkeypatch, capsys):
+    archive = ContentArchive(spark, str(tmp_path / "it's 100% mine"))
+    records = spark.range(30).selectExpr("binary(string(id)) header", "binary(string(least(id, 9))) payload")
+    archive.add_records(records)
+    archive.records().explain()
+    plan = capsys.readouterr().out
+    assert "Bucketed: true" in plan and plan.count("Exchange hashpartitioning") == 1
+    monkeypatch.setattr("wordtide.llm.archive.MAX_BUCKETED_REFERENCES", 5)
+    assert rows_of(archive.records()) == rows_of(records)
 
 
 def test_a_file_that_is_cut_off_fails_loudly(spark, tmp_path):

@@ -4,24 +4,33 @@ It is two Parquet tables. ``payloads`` holds each distinct payload once under it
 *address*. ``headers`` holds each record's exact header bytes and the address of its payload. A join
 gives the records back byte for byte. Addresses are verified both ways: payloads that share one are
 compared when they are stored, and each payload is hashed again when it is read.
+
+The payloads are bucketed by address, so that join moves only the headers.
 """
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtide.llm.warc import header_block, sha1_base32
 from wordtide.operators.lookup import look_up
-from wordtide.session import settings
+from wordtide.session import parallelism, settings
 from wordtide.storage import Location, materialize
 
 PAGE_ID_FIELD = "Page-ID"
 # The standard's name for a revisit that stands for a payload found elsewhere.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-_TABLES = {"payloads": "address binary, payload binary", "headers": "header binary, address binary"}
+# A payload with more records than this would crowd its bucket's task, and is joined apart.
+MAX_BUCKETED_REFERENCES = 10_000
+
+_PAYLOAD_FOLDER = "payloads-"
 # The shuffled payloads are as large as the input, so their files should not outlive the write.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -41,7 +50,7 @@ class ContentArchive:
         """Store every row of ``header`` and ``payload``, repeated ones too. Null counts as empty."""
         payload = _bytes("payload")
         self._add_payloads(records.select(payload.alias("payload")))
-        self._append("headers", records.select(_bytes("header").alias("header"), _address(payload)))
+        self._add_headers(records.select(_bytes("header").alias("header"), _address(payload)))
 
     def add_pages(self, pages: DataFrame, fetched_at: datetime, min_revisit_bytes: int = 0) -> None:
         """Store a record for each row of ``page_id``, ``url`` and ``html``.
@@ -60,48 +69,78 @@ class ContentArchive:
             F.octet_length(payload).alias("size"),
             sha1_base32(payload).alias("sha1"),
         )
-        captures = materialize(described.distinct().withColumn("record_id", _record_id(fetched_at)), "captures")
+        named = described.distinct().withColumn("record_id", _record_id(fetched_at))
+        captures = materialize(named, "captures")
         identity = F.struct(F.col("page_id").isNull(), "page_id", "record_id", "url")
         originals = captures.groupBy("address").agg(F.min(identity).alias("original"))
         revisits = (F.col("size") >= min_revisit_bytes) & (F.col("record_id") != F.col("original.record_id"))
         header = _page_header(revisits, fetched_at).cast("binary").alias("header")
         carried = F.when(~revisits, F.col("address")).alias("address")
-        self._append("headers", look_up(captures, originals, ["address"]).select(header, carried))
+        self._add_headers(look_up(captures, originals, ["address"]).select(header, carried))
 
     def payloads(self) -> DataFrame:
         """Each stored ``payload`` under its ``address``."""
-        return self._table("payloads")
+        with self._payload_table() as table:
+            return self.spark.table(table)
 
     def records(self) -> DataFrame:
         """The ``header`` and ``payload`` of every record. A lost or changed payload is an error."""
-        headers, stored = self._table("headers"), self.payloads()
-        # Records without a payload are dealt out by their header, so that they don't crowd one task.
-        wanted = F.coalesce(headers["address"], F.unhex(F.md5("header")))
-        # The stored size says little about the size in memory, so neither side may be broadcast.
-        joined = headers.join(stored.hint("merge"), wanted == stored["address"], "left")
-        damage = F.concat(F.lit("the archive has lost or changed payload "), F.hex(headers["address"]))
-        payload = (
-            F.when(headers["address"].isNull(), F.lit(b""))
-            .when(_address(F.col("payload")) == headers["address"], F.col("payload"))
-            .otherwise(F.raise_error(damage))
-        )
-        return joined.select("header", payload.alias("payload"))
+        headers = self.spark.read.schema("header binary, address binary").parquet(f"{self.folder}/headers")
+        address, stored = F.col("address"), self.payloads()
+        references = headers.dropna().groupBy("address").count()
+        popular = materialize(references.where(F.col("count") > MAX_BUCKETED_REFERENCES), "popular")
+        damage = F.raise_error(F.concat(F.lit("the archive has lost or changed payload "), F.hex(address)))
+
+        def rebuilt(wanted: DataFrame, payloads: DataFrame) -> DataFrame:
+            # The stored size of payloads says little about their size in memory, so none is broadcast.
+            joined = wanted.join(payloads.hint("merge"), "address", "left")
+            payload = F.when(_address(F.col("payload")) == address, F.col("payload")).otherwise(damage)
+            return joined.select("header", payload.alias("payload"))
+
+        bare = headers.where(address.isNull()).select("header", F.lit(b"").alias("payload"))
+        records = bare.union(rebuilt(headers.dropna().join(popular, "address", "left_anti"), stored))
+        if popular.isEmpty():
+            return records
+        # Outside their buckets, adaptive execution can split the join of these few payloads.
+        few = materialize(stored.join(popular, "address", "left_semi"), "popular-payloads")
+        crowds = materialize(headers.join(popular, "address", "left_semi"), "popular-headers")
+        return records.union(rebuilt(crowds, few))
 
     def _add_payloads(self, rows: DataFrame) -> None:
         copies = rows.groupBy(_address(F.col("payload")))
         least, greatest = F.min("payload"), F.max("payload")
         verified = F.when(least == greatest, least).otherwise(F.raise_error("two payloads share an address"))
         distinct = copies.agg(verified.alias("payload"))
-        with settings(self.spark, _FREE_SHUFFLES):
-            self._append("payloads", distinct.join(self.payloads().select("address"), "address", "left_anti"))
+        with self._payload_table() as table, settings(self.spark, _FREE_SHUFFLES):
+            known = self.spark.table(table).select("address")
+            distinct.join(known, "address", "left_anti").write.insertInto(table)
 
-    def _append(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder}/{name}", mode="append", compression="zstd")
+    def _add_headers(self, rows: DataFrame) -> None:
+        rows.write.parquet(f"{self.folder}/headers", mode="append", compression="zstd")
 
-    def _table(self, name: str) -> DataFrame:
-        if not Location(self.spark, f"{self.folder}/{name}").exists():
-            return self.spark.createDataFrame([], _TABLES[name]).limit(0)
-        return self.spark.read.schema(_TABLES[name]).parquet(f"{self.folder}/{name}")
+    @contextmanager
+    def _payload_table(self) -> Iterator[str]:
+        """A short-lived catalog name for the payloads, since Spark knows of buckets only through one.
+
+        The table is external, so its files stay. Their folder is named after the number of buckets,
+        which is the width of a shuffle in the session that starts the archive.
+        """
+        names = Location(self.spark, self.folder).names()
+        found = (name for name in names if name.startswith(_PAYLOAD_FOLDER))
+        buckets = int(next(found, "").removeprefix(_PAYLOAD_FOLDER) or parallelism(self.spark))
+        location = Location(self.spark, f"{self.folder}/{_PAYLOAD_FOLDER}{buckets}")
+        location.make_folder()
+        table, path = f"wordtide_payloads_{uuid.uuid4().hex}", unquote(location.uri())
+        self.spark.sql(
+            f"CREATE TABLE {table} (address binary, payload binary) USING parquet "
+            f"CLUSTERED BY (address) SORTED BY (address) INTO {buckets} BUCKETS "
+            "OPTIONS (compression 'zstd') LOCATION {path}",
+            path=path,
+        )
+        try:
+            yield table
+        finally:
+            self.spark.sql(f"DROP TABLE {table}")
 
 
 def _bytes(name: str) -> Column:
