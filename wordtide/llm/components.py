@@ -47,7 +47,9 @@ def connected_components(star_rows: DataFrame) -> DataFrame:
     """Each ``node`` of the stars with its ``component``, which is named by one of its members."""
     levels = []
     for step in count(1):
-        gathered = star_rows.select("node", "root").repartition("node")
+        # A busy node repeats the same few roots, so they are merged before the shuffle.
+        merged = star_rows.groupBy("node").agg(F.collect_set("root").alias("roots"))
+        gathered = merged.select("node", F.explode("roots").alias("root"))
         contracted = map_batches(gathered, partial(_contract, step), f"{STAR_COLUMNS}, goes_on boolean")
         stored = materialize(contracted, "stars")
         levels.append(stored.where(~F.col("goes_on")))
