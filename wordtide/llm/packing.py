@@ -59,7 +59,7 @@ def best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     _check(capacity)
     spark = pieces.sparkSession
-    state = pieces.selectExpr("true AS is_piece", "bigint(piece_id) AS id", "length AS size")
+    state = pieces.selectExpr("true AS is_piece", "bigint(piece_id) AS id", "bigint(length) AS size")
     placed = spark.createDataFrame([], "sequence_id long, piece_id long, length long").limit(0)
     sequences = 0
     while (census := _Census.of(state, capacity)).pieces.any():
