@@ -97,13 +97,15 @@ def test_themes_separate_two_vocabularies(spark):
 
 
 def test_themes_made_only_of_rare_words_are_told_apart(spark):
-    pick, widespread = random.Random(3), [f"usual{number}" for number in range(9000)]
+    pick = random.Random(3)
     subjects = [[f"{stem}{number}" for number in range(10_000)] for stem in ("sea", "sky")]
-    texts = [(n, " ".join([*widespread, *pick.sample(subjects[n % 2], 2500)])) for n in range(40)]
-    shares = ThemeFinder(themes=2).describe(spark.createDataFrame(texts, ["id", "line"]), "id")
-    leading = rows_of(shares.where("share > 0.9"), "id", "theme", "main_words")
-    assert [theme for _, theme, _ in leading] in ([0, 1] * 20, [1, 0] * 20)
-    assert all(word.startswith(("sea", "sky")[n % 2]) for n, _, words in leading for word in words)
+    long_texts = [pick.sample(subjects[number % 2], 2500) for number in range(32)]
+    # Each of the short texts is one of the 20,000 words, and so has a theme only if that word is modelled.
+    texts = [["the", *words] for words in long_texts] + [[pick.choice(words)] for words in long_texts * 6]
+    table = spark.createDataFrame(enumerate(map(" ".join, texts)), ["id", "line"])
+    leading = rows_of(ThemeFinder(themes=2).describe(table, "id").where("share > 0.6"), "id", "main_words")
+    right = {number for number, words in leading if set(words) <= set(subjects[number % 2])}
+    assert right >= set(range(32)) and len(right) >= 0.85 * len(texts)
 
 
 def test_every_file_with_words_gets_a_whole_mix(spark, awkward_capture):

@@ -8,17 +8,21 @@ from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import ElementwiseProduct, HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wordtide.functions.arrays import with_value
 from wordtide.functions.text import normalized_words
 from wordtide.operators.ranking import top_per_group
+from wordtide.session import parallelism
 from wordtide.storage import materialize
 
 # What a word of every text weighs, beside one of a single text.
 LEAST_WEIGHT = 0.001
-# Spark starts every cell of the model at about 1. A corpus must outweigh that, or one theme takes all.
-LEAST_WEIGHT_PER_CELL = 10
+# Spark starts every cell of the model at about 1. A corpus must match that, or one theme takes all.
+LEAST_WEIGHT_PER_CELL = 1
+# What each cell keeps without any evidence. It is small, since many buckets may be unused.
+CELL_PRIOR = 0.01
 
 
 @dataclass(frozen=True)
@@ -26,12 +30,14 @@ class ThemeFinder:
     """Online variational LDA, whose model holds ``themes * buckets`` numbers at any scale.
 
     Every word of every text is hashed into a bucket, so none is left out however large the
-    vocabulary is. Widespread words say little about any text, and are weighed down.
+    vocabulary is. Widespread words say little about any text, and are weighed down. Long texts are
+    modelled passage by passage, because the cost of inference grows much faster than a text's length.
     """
 
     themes: int = 8
     main_words: int = 10
     buckets: int = 1 << 16
+    passage_words: int = 4096
     passes: int = 12
     seed: int = 42
 
@@ -40,25 +46,41 @@ class ThemeFinder:
 
         A text's shares add up to 1.
         """
-        worded = texts.select(text_id, normalized_words(F.col("line")).alias("words"))
-        worded = materialize(worded, "words").where(F.size("words") > 0)
+        worded = materialize(self._passages(texts, text_id), "passages")
         if worded.isEmpty():
             types = {"theme": "int", "share": "double", "main_words": "array<string>"}
             return worded.select(text_id, *(F.lit(None).cast(types[name]).alias(name) for name in types))
 
-        counts = self._count(worded).select(text_id, "counts")
+        counts = self._count(worded).select(text_id, F.size("words").alias("size"), "counts")
         weights = self._weights(counts)
         weighed = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
         features = weighed.transform(counts)
         model = LDA(
-            k=self.themes, maxIter=self.passes, subsamplingRate=1.0, learningOffset=1.0, seed=self.seed
+            k=self.themes,
+            maxIter=self.passes,
+            topicConcentration=CELL_PRIOR,
+            subsamplingRate=1.0,
+            learningOffset=1.0,
+            seed=self.seed,
         ).fit(features)
 
         mix = F.posexplode(vector_to_array("topicDistribution")).alias("theme", "share")
-        shares = model.transform(features).select(text_id, mix)
+        mixes = model.transform(features).select(text_id, "size", mix).groupBy(text_id, "theme")
+        shares = mixes.agg((F.sum(F.col("share") * F.col("size")) / F.sum("size")).alias("share"))
         named = shares.join(F.broadcast(self._name_themes(worded, model)), "theme")
         return named.select(text_id, "theme", "share", "main_words")
 
+    def _passages(self, texts: DataFrame, text_id: str) -> DataFrame:
+        """All the ``words`` of each text, in rows of at most ``passage_words``, spread over the tasks."""
+
+        def cut(words: Column) -> Column:
+            starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(self.passage_words))
+            return F.transform(starts, lambda start: F.slice(words, start, self.passage_words))
+
+        passages = F.posexplode(with_value(normalized_words(F.col("line")), cut)).alias("place", "words")
+        rows = texts.select(text_id, passages).where(F.size("words") > 0)
+        return rows.repartition(parallelism(texts.sparkSession), text_id, "place").drop("place")
+
     def _count(self, worded: DataFrame) -> DataFrame:
         return HashingTF(inputCol="words", outputCol="counts", numFeatures=self.buckets).transform(worded)
 
