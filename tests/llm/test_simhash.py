@@ -72,6 +72,13 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     ]
 
 
+def test_dropping_copies_shuffles_the_full_rows_once(spark, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        drop_near_duplicates(documents(spark, [(1, "a")])).explain()
+    # The other shuffle is that of the winners' keys.
+    assert capsys.readouterr().out.count("Exchange") == 2
+
+
 def test_no_documents(spark):
     assert rows_of(near_duplicate_groups(documents(spark, []))) == []
 

@@ -44,4 +44,6 @@ def document_key(*content: str) -> Column:
 
 def rows_by_key(documents: DataFrame, key: Column) -> DataFrame:
     """Each ``key`` with one whole ``row`` that has it. Repeats are merged before the shuffle."""
-    return documents.select(key.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
+    # Keys read back from Parquet have nullable fields. If these had not, a join would shuffle again.
+    as_stored = key.cast(documents.select(key).schema[0].dataType.simpleString())
+    return documents.select(as_stored.alias("key"), F.struct("*").alias("row")).dropDuplicates(["key"])
