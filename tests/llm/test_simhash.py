@@ -114,10 +114,11 @@ def test_pivots_bound_distances_from_below_and_rule_out_strangers():
     assert np.mean(bounds > 3) > 0.98
 
 
-def test_a_long_chain_spread_over_tasks_is_one_component(spark):
+@pytest.mark.parametrize("last_step_rows", [0, 10_000], ids=["contracted to the end", "finished at once"])
+def test_a_long_chain_spread_over_tasks_is_one_component(spark, last_step_rows):
     links = spark.range(3000).where("id != 1499").select(F.col("id").alias("root"))
     star_rows = links.select("root", F.explode(F.array("root", F.col("root") + 1)).alias("node"))
     with settings(spark, MANY_TASKS):
-        spans = connected_components(star_rows).groupBy("component")
+        spans = connected_components(star_rows, last_step_rows).groupBy("component")
         found = rows_of(spans.agg(F.min("node"), F.max("node"), F.count("*")).drop("component"))
     assert found == [(0, 1499, 1500), (1500, 3000, 1501)]

@@ -7,6 +7,7 @@ no node has more rows than there were tasks.
 Each step gathers the rows of a node and merges the roots that it hangs from. Only those roots go on
 to the next step. Leaders are drawn at random anew in every step, as in Bögeholz et al.,
 "In-database connected component analysis" (2020), so long chains also shrink by a constant factor.
+Every step is a barrier for the whole cluster, so once few enough roots are left, one task merges them.
 """
 
 from functools import partial
@@ -22,6 +23,7 @@ from wordtide.llm.words import scramble
 from wordtide.storage import materialize
 
 STAR_COLUMNS = "node long, root long"
+LAST_STEP_ROWS = 10_000
 
 
 def stars(ends: np.ndarray, other_ends: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -43,8 +45,12 @@ def unite(leaders: np.ndarray, ends: np.ndarray, other_ends: np.ndarray) -> np.n
     return leaders
 
 
-def connected_components(star_rows: DataFrame) -> DataFrame:
-    """Each ``node`` of the stars with its ``component``, which is named by one of its members."""
+def connected_components(star_rows: DataFrame, last_step_rows: int = LAST_STEP_ROWS) -> DataFrame:
+    """Each ``node`` of the stars with its ``component``, which is named by one of its members.
+
+    The stars are contracted at least once, and then until at most ``last_step_rows`` rows go on.
+    That bounds the last task and has no effect on which nodes belong together.
+    """
     levels = []
     for step in count(1):
         # A busy node repeats the same few roots, so they are merged before the shuffle.
@@ -54,13 +60,13 @@ def connected_components(star_rows: DataFrame) -> DataFrame:
         stored = materialize(contracted, "stars")
         levels.append(stored.where(~F.col("goes_on")))
         star_rows = stored.where("goes_on")
-        if star_rows.isEmpty():
+        if star_rows.count() <= last_step_rows:
             break
-    labels = levels.pop().select("node", F.col("root").alias("component"))
+    labels = materialize(map_batches(star_rows.repartition(1), _finish, "node long, component long"), "roots")
     for level in reversed(levels):
         lifted = level.join(labels.withColumnRenamed("node", "root"), "root", "left")
         labels = lifted.select("node", F.coalesce("component", "root").alias("component"))
-    return materialize(labels, "components") if levels else labels
+    return materialize(labels, "components")
 
 
 def _contract(seed: int, batches: Batches) -> Batches:
@@ -72,3 +78,8 @@ def _contract(seed: int, batches: Batches) -> Batches:
     merged = stars(roots[apart], parents[places][apart], seed)
     for (node, root), goes_on in (((settled, parents), False), (merged, True)):
         yield pa.record_batch({"node": node, "root": root, "goes_on": np.full(len(node), goes_on)})
+
+
+def _finish(batches: Batches) -> Batches:
+    nodes, components = stars(*gather_columns(batches, "node", "root"))
+    yield pa.record_batch({"node": nodes, "component": components})
