@@ -136,10 +136,8 @@ def test_toxicity_of_odd_rows(spark, toxicity_model):
 
 def test_without_labels_nothing_with_words_is_rejected(spark):
     nothing, no_labels = documents(spark, []), spark.createDataFrame([], LABEL_COLUMNS)
-    judge, guard = quality_classifier.fit_quality_model(
-        nothing, no_labels
-    ), toxicity.fit_toxicity_model(nothing, no_labels)
+    judge = quality_classifier.fit_quality_model(nothing, no_labels)
+    guard = toxicity.fit_toxicity_model(nothing, no_labels)
     for table, expected in ((documents(spark, [(1, "some words"), (2, None)]), [(1,)]), (nothing, [])):
-        assert rows_of(
-            toxicity.drop_toxic(quality_classifier.keep_quality(table, judge), guard), "doc_id"
-        ) == expected
+        kept = toxicity.drop_toxic(quality_classifier.keep_quality(table, judge), guard)
+        assert rows_of(kept, "doc_id") == expected

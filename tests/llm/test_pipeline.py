@@ -21,9 +21,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, medium_capture):
     assert set(decent) > set(harmless) > set(distinct) > set(mixed)
 
     labels = stored_rows(medium_capture, "labels")
-    junk, toxic = {
-        row.doc_id for row in labels if not row.quality
-    }, {row.doc_id for row in labels if row.toxic}
+    junk = {row.doc_id for row in labels if not row.quality}
+    toxic = {row.doc_id for row in labels if row.toxic}
     clean = {row.doc_id for row in labels} - junk - toxic
     assert len(junk & set(decent)) <= 0.05 * len(junk)
     assert len(toxic & set(harmless)) <= 0.2 * len(toxic)
