@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import in_order, rows_of
 from wordtide.functions.text import raw_words
-from wordtide.operators import lookup, ranges
-from wordtide.operators.blocks import order_block
+from wordtide.operators import lookup, ranges, running
+from wordtide.operators.blocks import BLOCK, order_block, with_openings, with_order_block
 from wordtide.operators.lookup import look_up
 from wordtide.operators.reducing import reduce_by_key, running_reduce
 from wordtide.operators.running import running_aggregate, running_sum, running_word_count
@@ -19,6 +19,7 @@ from wordtide.session import settings
 from wordtide.streaming import count_windows
 from wordtide.streaming.expiring import ExpiringCount
 from wordtide.streaming.reducing import RunningAggregate
+from wordtide.streaming.totals import running_sums, with_sums
 
 WIDE_SHUFFLE = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.enabled": "false"}
 
@@ -55,6 +56,22 @@ def test_one_key_is_summed_by_many_tasks(spark):
         assert largest_task_share(totals, "total") < 0.25
 
 
+def test_the_sums_of_a_batch_cut_only_a_crowded_key_into_blocks(spark, monkeypatch):
+    opened = []
+
+    def watched(blocked, openings):
+        opened.extend(rows_of(openings, "key"))
+        return with_openings(blocked, openings)
+
+    monkeypatch.setattr(running, "with_openings", watched)
+    with settings(spark, WIDE_SHUFFLE):
+        rows = spark.range(40_000).selectExpr("if(id % 2 = 0, NULL, id % 2000) AS key", "id", "1 AS size")
+        totals = running_sums(with_sums(rows, ["key"], ["size"]), ["key"], ["id"], {"total": "size"})
+        assert rows_of(totals, "id", "total") == [(n, n // (2000 if n % 2 else 2) + 1) for n in range(40_000)]
+        assert largest_task_share(totals, "total") < 0.25
+    assert set(opened) == {(None,)}
+
+
 def test_a_text_of_one_word_is_counted_by_many_tasks(spark):
     with settings(spark, WIDE_SHUFFLE):
         counts = running_word_count(spark.range(10_000).withColumn("line", F.lit("a a a")), raw_words, ["id"])
@@ -113,6 +130,14 @@ def test_blocks_stay_even_when_the_leading_column_ties(spark):
     assert max(Counter(blocks).values()) < 2 * 20_000 / 8
 
 
+def test_the_compiled_search_finds_the_same_blocks(spark, capsys):
+    rows, order = spark.range(5000).selectExpr("timestamp_micros(nullif(id % 3, 0)) at", "id"), ["at", "id"]
+    blocked = with_order_block(rows, order, rows, 5000)
+    assert rows_of(blocked, "id", BLOCK) == rows_of(rows.select("id", order_block(rows, order)))
+    blocked.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(("run_length", "max_spans"), [(ranges.RUN_LENGTH, ranges.MAX_SPANS), (3, 4)])
 def test_ranges_unfold_exactly(spark, monkeypatch, run_length, max_spans):
     monkeypatch.setattr(ranges, "RUN_LENGTH", run_length)

@@ -75,6 +75,18 @@ def test_watched_files_count_in_order_of_modification(spark, tmp_path, checkpoin
     }
 
 
+def test_files_in_many_subfolders_count_once_across_a_restart(spark, tmp_path, checkpoint):
+    watched, sink = tmp_path / "watched", Recorder("file_name", "total")
+    for day, numbers in enumerate([range(1, 41), range(41, 44)]):
+        for number in numbers:
+            file = watched / str(day) / f"shelf{number}" / f"{number:02d}"
+            file.parent.mkdir(parents=True)
+            file.write_text("word")
+            os.utime(file, (number, number))
+        drain(start_file_totals(watch_text(spark, str(watched), True, subfolders=True), sink, checkpoint))
+    assert sink.rows == [(f"{number:02d}", number) for number in range(1, 44)]
+
+
 def test_a_backlog_of_files_is_taken_in_bounded_batches_oldest_first(spark, tmp_path, checkpoint):
     watched, sink = tmp_path / "watched", Recorder("file_name", "total")
     watched.mkdir()
