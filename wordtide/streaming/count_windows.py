@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wordtide.operators.blocks import order_block
+from wordtide.operators.blocks import BLOCK, is_crowded, with_order_block
 from wordtide.operators.ranges import explode_range
 from wordtide.operators.running import running_aggregate
 from wordtide.streaming.ordered import OrderedOperator, state_of_keys_in
@@ -40,9 +40,10 @@ class CountWindows(OrderedOperator):
         weighted = rows.withColumn("total", F.col("added")).unionByName(
             state_of_keys_in(rows, state, self.keys).withColumn("added", F.lit(0))
         )
-        stretch = order_block(rows, [self.time])
-        order = [self.time, "added"]
-        counted = running_aggregate(weighted, self.keys, order, {"total": F.sum}, stretch)
+        instants, order = rows.count(), [self.time, "added"]
+        blocked = with_order_block(weighted, [self.time], rows, instants)
+        stretch = F.when(is_crowded(rows, self.keys, instants), F.col(BLOCK)).otherwise(0)
+        counted = running_aggregate(blocked, self.keys, order, {"total": F.sum}, stretch)
 
         last_row = F.col("total")
         first_row = F.least(last_row - F.col("added") + 1, last_row)

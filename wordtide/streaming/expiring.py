@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.times import MICROS_PER_SECOND, micros_between, window_number
-from wordtide.operators.blocks import BLOCK, order_block
+from wordtide.operators.blocks import BLOCK, IS_ROW, is_crowded, with_openings, with_order_block
 from wordtide.operators.ranges import count_up
 from wordtide.operators.running import continue_blocks
-from wordtide.streaming.ordered import OrderedOperator
+from wordtide.streaming.ordered import Keep, OrderedOperator
 
 
 @dataclass(frozen=True)
@@ -29,25 +29,40 @@ class ExpiringCount(OrderedOperator):
         return rows.select(*self.keys, self.time, F.lit(0).cast("long").alias("total"))
 
     def condense(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys, self.time).agg(F.count("*").alias("added"))
+        return rows.select(*self.keys, self.time)
 
     def advance(self, rows: DataFrame, state: DataFrame) -> DataFrame:
+        return self.advance_once(rows, state, keep=lambda spans: spans)
+
+    def advance_once(self, rows: DataFrame, state: DataFrame, keep: Keep) -> DataFrame:
+        """The rows in their blocks, beside one span per key and block. Only the spans need keeping."""
         # No block is longer than the idle limit, so a count can restart only between blocks. The
-        # sampled cuts divide those stretches further, however little time the batch spans.
-        block = window_number(F.col(self.time), self.idle_seconds) + order_block(rows, [self.time])
-        instants = rows.withColumns({BLOCK: block, "total": F.col("added")})
-        openings = self._openings(instants, state)
-        counted = continue_blocks(instants, openings, self.keys, [self.time], {"total": F.sum})
-        return counted.unionByName(state.withColumn("added", F.lit(0)))
+        # sampled cuts divide a crowded key's stretches further, however little time the batch spans.
+        size = rows.count()
+        cut = F.when(is_crowded(rows, self.keys, size), F.col(BLOCK)).otherwise(0)
+        block = window_number(F.col(self.time), self.idle_seconds) + cut
+        blocked = with_order_block(rows, [self.time], rows, size)
+        steps = blocked.withColumns({BLOCK: block, "total": F.lit(1).cast("long")})
+        advanced = with_openings(steps, keep(self._spans(steps, state)))
+        return advanced.withColumn("_bursts", is_crowded(rows, self.keys, size, within=[self.time]))
 
     def results(self, advanced: DataFrame) -> DataFrame:
-        # Most instants hold a key once, and their rows need not be shuffled to be unfolded.
-        single = advanced.where(F.col("added") == 1).drop("added").withColumnRenamed("total", "count")
-        return single.unionByName(count_up(advanced.where(F.col("added") > 1)))
+        def counted(steps: DataFrame, spans: DataFrame) -> DataFrame:
+            openings = spans.select(*self.keys, BLOCK, F.col("_opening").alias("total"))
+            return continue_blocks(steps, openings, self.keys, [self.time], {"total": F.sum})
+
+        place, bursts = [*self.keys, self.time, BLOCK], F.col("_bursts")
+        rows, spans = advanced.where(IS_ROW), advanced.where(F.col("_opening") > 0)
+        steady = counted(rows.where(~bursts).select(*place, "total"), spans.where(~bursts))
+        # No cut divides an instant, so a key that crowds one is counted by instants and unfolded.
+        instants = rows.where(bursts).groupBy(*place).agg(F.count("*").alias("added"))
+        bursting = counted(instants.withColumn("total", F.col("added")), spans.where(bursts))
+        return steady.withColumnRenamed("total", "count").unionByName(count_up(bursting))
 
     def next_state(self, advanced: DataFrame) -> DataFrame:
-        now = advanced.agg(F.max(self.time)).scalar()
-        recent = advanced.where(micros_between(F.col(self.time), now) <= self._idle_micros)
+        spans = advanced.where(F.col(IS_ROW).isNull())
+        now = spans.agg(F.max(self.time)).scalar()
+        recent = spans.where(micros_between(F.col(self.time), now) <= self._idle_micros)
         latest = F.max(F.struct(self.time, "total")).alias("_latest")
         return recent.groupBy(*self.keys).agg(latest).select(*self.keys, "_latest.*")
 
@@ -55,10 +70,13 @@ class ExpiringCount(OrderedOperator):
     def _idle_micros(self) -> int:
         return self.idle_seconds * MICROS_PER_SECOND
 
-    def _openings(self, instants: DataFrame, state: DataFrame) -> DataFrame:
-        """The count with which each key enters each block. The state is a block before all."""
+    def _spans(self, steps: DataFrame, state: DataFrame) -> DataFrame:
+        """The count with which each key enters each block, and the time and ``total`` of its last row there.
+
+        The state is a block before all.
+        """
         spans = (
-            instants.unionByName(state, allowMissingColumns=True)
+            steps.unionByName(state, allowMissingColumns=True)
             .groupBy(*self.keys, BLOCK)
             .agg(
                 F.min(self.time).alias("_first"),
@@ -75,5 +93,6 @@ class ExpiringCount(OrderedOperator):
             }
         )
         forgotten = F.max(F.when(F.col("_continues"), 0).otherwise(F.col("_before"))).over(in_order)
-        openings = spans.select(*self.keys, BLOCK, (F.col("_before") - forgotten).alias("total"))
-        return openings.where(F.col("total") > 0)
+        spans = spans.withColumn("_opening", F.col("_before") - forgotten)
+        ending = F.col("_last").alias(self.time), (F.col("_opening") + F.col("_size")).alias("total")
+        return spans.select(*self.keys, BLOCK, "_opening", *ending)

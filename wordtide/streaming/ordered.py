@@ -6,7 +6,8 @@ beside the checkpoint. Batches must follow the operator's order; rows within one
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +16,9 @@ from wordtide.sinks.base import Sink
 from wordtide.sinks.keyed_table import KeyedTable
 from wordtide.streaming.runtime import cached, for_each_batch
 
+Keep = Callable[[DataFrame], DataFrame]
+"""Caches rows until their batch is done."""
+
 
 class OrderedOperator(ABC):
     """One step from a batch and the state before it to results and the state after it."""
@@ -36,6 +40,10 @@ class OrderedOperator(ABC):
     def advance(self, rows: DataFrame, state: DataFrame) -> DataFrame:
         """The work on a condensed batch that ``results`` and ``next_state`` share."""
 
+    def advance_once(self, rows: DataFrame, state: DataFrame, keep: Keep) -> DataFrame:
+        """``advance``, cached so that its work is done only once. An operator may keep less than all."""
+        return keep(self.advance(rows, state))
+
     @abstractmethod
     def results(self, advanced: DataFrame) -> DataFrame:
         """The rows that the batch gives."""
@@ -55,12 +63,12 @@ class OrderedOperator(ABC):
         save_state = table.write if self.state_keys else table.replace
 
         def step(batch: DataFrame, batch_id: int) -> None:
-            with cached(self.condense(batch)) as fresh:
+            with cached(self.condense(batch)) as fresh, ExitStack() as kept:
                 # Reading the version before this batch makes a repeated batch give the same rows.
                 state = table.read(batch.sparkSession, batch_id, fresh if self.state_keys else None)
-                with cached(self.advance(fresh, state)) as advanced:
-                    sink.write(self.results(advanced), batch_id)
-                    save_state(self.next_state(advanced), batch_id)
+                advanced = self.advance_once(fresh, state, lambda part: kept.enter_context(cached(part)))
+                sink.write(self.results(advanced), batch_id)
+                save_state(self.next_state(advanced), batch_id)
 
         return for_each_batch(rows, step, checkpoint)
 
