@@ -3,15 +3,21 @@
 import math
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
+import numpy as np
 import pytest
+from pyspark.ml.clustering import LDA
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from tests.helpers import START, at, rows_of, split_normalized, stored_rows, text_of
+from wordtide.models import lda
 from wordtide.models.classifier import LineClassifier
 from wordtide.models.forecast import VolumeForecaster
 from wordtide.models.themes import ThemeFinder
 from wordtide.plans import audits, estimates
+from wordtide.session import settings
 from wordtide.sources.files import from_lines
 
 
@@ -117,3 +123,55 @@ def test_every_file_with_words_gets_a_whole_mix(spark, awkward_capture):
 
 def test_texts_without_words_have_no_themes(spark):
     assert ThemeFinder().describe(spark.createDataFrame([(1, "--")], ["id", "line"]), "id").isEmpty()
+
+
+def test_each_passage_is_hashed_only_once(spark):
+    hashed = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def tallied(words):
+        hashed.add(1)
+        return words
+
+    class TallyingFinder(ThemeFinder):
+        def _count(self, worded):
+            is_passages = "id" in worded.columns
+            return super()._count(worded.withColumn("words", tallied("words")) if is_passages else worded)
+
+    table = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "c d")], "id long, line string")
+    found = TallyingFinder(themes=2, buckets=64, passage_words=2, passes=2).describe(table, "id")
+    assert Counter(row.id for row in found.collect()) == {1: 2, None: 2}
+    assert hashed.value == 5
+
+
+@pytest.mark.parametrize("count", [1, 60], ids=["some passes draw nothing", "texts of many lengths"])
+def test_themes_equal_those_of_sparks_own_lda(spark, count):
+    pick = random.Random(5)
+    bags = [Counter(pick.choices(range(number % 3, 300, 3), k=1 + 5 * number)) for number in range(count)]
+    texts = spark.createDataFrame([(Vectors.sparse(300, dict(bag)),) for bag in bags], ["features"])
+    options = {"topicConcentration": 0.01, "subsamplingRate": 1.0, "learningOffset": 1.0}
+    expected = LDA(k=3, maxIter=6, seed=7, **options).fit(texts)
+    mixes = [row.topicDistribution.toArray() for row in expected.transform(texts).collect()]
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        model = lda.fit_themes(texts, themes=3, buckets=300, passes=6, cell_prior=0.01, seed=7)
+        shares = [row.shares for row in model.transform(texts).collect()]
+    assert model.cells.T == pytest.approx(expected.topicsMatrix().toArray())
+    assert model.prior == pytest.approx(expected.estimatedDocConcentration().toArray())
+    assert np.array(shares) == pytest.approx(np.array(mixes))
+
+
+def test_texts_settle_together_as_they_would_alone_but_in_far_fewer_steps(monkeypatch):
+    pick = np.random.default_rng(1)
+    lengths = pick.integers(1, 200, 300)
+    total, firsts = lengths.sum(), np.cumsum(lengths) - lengths
+    bags = lda.Bags(pick.integers(0, 500, total), pick.random(total), firsts, lengths)
+    model = pick.gamma(0.3, size=(500, 4)), np.full(4, 0.25), np.ones(4)
+    digamma = Mock(wraps=lda._digamma)
+    monkeypatch.setattr(lda, "_digamma", digamma)
+
+    together = lda.settle(bags, *model)
+    steps_together = digamma.call_count
+    alone = [lda.settle(bags._replace(firsts=firsts[[n]], lengths=lengths[[n]]), *model) for n in range(300)]
+    assert together == pytest.approx(np.concatenate(alone), rel=1e-9)
+    assert 10 * steps_together < digamma.call_count - steps_together

@@ -4,18 +4,18 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.feature import ElementwiseProduct, HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtide.functions.arrays import with_value
 from wordtide.functions.text import normalized_words
+from wordtide.models.lda import ThemeModel, fit_themes
 from wordtide.operators.ranking import top_per_group
-from wordtide.session import parallelism
+from wordtide.session import parallelism, settings
 from wordtide.storage import materialize
+from wordtide.streaming.runtime import cached
 
 # What a word of every text weighs, beside one of a single text.
 LEAST_WEIGHT = 0.001
@@ -23,6 +23,8 @@ LEAST_WEIGHT = 0.001
 LEAST_WEIGHT_PER_CELL = 1
 # What each cell keeps without any evidence. It is small, since many buckets may be unused.
 CELL_PRIOR = 0.01
+# A passage may fill thousands of buckets, so the cache is built from few rows at a time.
+CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.batchSize": "512"}
 
 
 @dataclass(frozen=True)
@@ -52,20 +54,15 @@ class ThemeFinder:
             return worded.select(text_id, *(F.lit(None).cast(types[name]).alias(name) for name in types))
 
         counts = self._count(worded).select(text_id, F.size("words").alias("size"), "counts")
-        weights = self._weights(counts)
-        weighed = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
-        features = weighed.transform(counts)
-        model = LDA(
-            k=self.themes,
-            maxIter=self.passes,
-            topicConcentration=CELL_PRIOR,
-            subsamplingRate=1.0,
-            learningOffset=1.0,
-            seed=self.seed,
-        ).fit(features)
-
-        mix = F.posexplode(vector_to_array("topicDistribution")).alias("theme", "share")
-        mixes = model.transform(features).select(text_id, "size", mix).groupBy(text_id, "theme")
+        with settings(texts.sparkSession, CACHE_SETTINGS), cached(counts):
+            weights = self._weights(counts)
+            weighed = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features")
+            features = weighed.transform(counts).drop("counts")
+            model = fit_themes(features, self.themes, self.buckets, self.passes, CELL_PRIOR, self.seed)
+            inferred = materialize(model.transform(features), "mixes")
+
+        mix = F.posexplode("shares").alias("theme", "share")
+        mixes = inferred.select(text_id, "size", mix).groupBy(text_id, "theme")
         shares = mixes.agg((F.sum(F.col("share") * F.col("size")) / F.sum("size")).alias("share"))
         named = shares.join(F.broadcast(self._name_themes(worded, model)), "theme")
         return named.select(text_id, "theme", "share", "main_words")
@@ -93,14 +90,14 @@ class ThemeFinder:
         wanted = max(occurrences.toArray().sum(), LEAST_WEIGHT_PER_CELL * self.themes * self.buckets)
         return weights * wanted / occurrences.dot(weights)
 
-    def _name_themes(self, worded: DataFrame, model: LDAModel) -> DataFrame:
+    def _name_themes(self, worded: DataFrame, model: ThemeModel) -> DataFrame:
         """One row per ``theme``. The words of a bucket share its weight by their counts."""
         vocabulary = worded.select(F.explode("words").alias("word")).groupBy("word").count()
         hashed = self._count(vocabulary.withColumn("words", F.array("word")))
         placed = hashed.select("word", "count", F.unwrap_udt("counts")["indices"][0].alias("bucket"))
         part = F.col("count") / F.sum("count").over(Window.partitionBy("bucket"))
 
-        by_theme = pa.FixedSizeListArray.from_arrays(model.topicsMatrix().toArray().ravel(), self.themes)
+        by_theme = pa.FixedSizeListArray.from_arrays(model.cells.T.ravel(), self.themes)
         columns = {"bucket": np.arange(self.buckets), "weights": by_theme.cast(pa.list_(pa.float64()))}
         buckets = worded.sparkSession.createDataFrame(pa.table(columns))
         weighed = placed.withColumn("part", part).join(F.broadcast(buckets), "bucket")
